@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kindred.functions.numbers import cast_if_matches
+
 DAY_KEY = r"([0-9]{2})-([0-9]{1,2})-([0-9]{1,2})"
-MICROS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
 
 
 def parse_day_key(day_key: str) -> date | None:
@@ -29,21 +31,21 @@ def require_day_keys(day_keys: list[str]) -> None:
         raise ValueError(f"Expected real days written as yy-mm-dd, got {malformed}")
 
 
-def date_of_key(day_key: Column) -> Column:
+def date_of_key(day_key: str) -> Column:
     """The column form of :func:`parse_day_key`."""
-    return F.when(day_key.rlike(rf"\A{DAY_KEY}\z"), F.concat(F.lit("20"), day_key).try_cast("date"))
+    return cast_if_matches(f"concat('20', {day_key})", rf"\A20{DAY_KEY}\z", "date")
 
 
 def key_of_date(day: Column) -> Column:
     """The day key of a date, with leading zeros."""
-    return F.date_format(day, "yy-MM-dd")
+    return F.substring(day.cast("string"), -8, 8)
 
 
-def utc_date(moment: Column) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / MICROS_PER_DAY).cast("int"))
+def utc_date(moment: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({moment}) / {SECONDS_PER_DAY})))")
 
 
-def iso_date(text: Column) -> Column:
+def iso_date(text: str) -> Column:
     """A real date written exactly as yyyy-mm-dd; null for placeholders such as 0000-00-00."""
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    return cast_if_matches(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "date")

@@ -1,5 +1,7 @@
 """Integers in untrusted text, and arithmetic that never fails a job."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,14 +9,19 @@ BARE_INTEGER = r"\A[+-]?[0-9]+\z"
 PADDED_INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 
 
-def bare_int(text: Column) -> Column:
+def cast_if_matches(text: str, pattern: str, data_type: str) -> Column:
+    """Cast the column ``text`` where it matches ``pattern``; a cast alone accepts far more."""
+    return F.expr(f"if({text} RLIKE r'{pattern}', try_cast({text} AS {data_type}), NULL)")
+
+
+def bare_int(text: str) -> Column:
     """A 32-bit integer written as an optional sign and digits; null for any other text."""
-    return F.when(text.rlike(BARE_INTEGER), text.try_cast("int"))
+    return cast_if_matches(text, BARE_INTEGER, "int")
 
 
-def padded_bigint(text: Column) -> Column:
+def padded_bigint(text: str) -> Column:
     """A 64-bit integer, possibly with white space around it; null for any other text."""
-    return F.when(text.rlike(PADDED_INTEGER), text.try_cast("bigint"))
+    return cast_if_matches(text, PADDED_INTEGER, "bigint")
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
@@ -28,4 +35,14 @@ def at_decimals(column: str, decimals: int) -> Column:
     Sums of doubles differ in their last bits with the order of the additions. Ranking on this
     key keeps a result independent of how the rows were partitioned.
     """
-    return F.rint(F.col(column) * 10.0**decimals)
+    return F.expr(f"rint({column} * 1e{decimals})")
+
+
+def bucket_of(column: str, buckets: int) -> Column:
+    """Deal the values of a column evenly and repeatably into the numbers below ``buckets``."""
+    return F.expr(f"int(pmod(xxhash64({column}), {buckets}))")
+
+
+def at_least(part: str, share: Fraction, whole: str) -> str:
+    """SQL that tells exactly whether one whole number is ``share`` or more of another."""
+    return f"({part}) * {share.denominator} >= ({whole}) * {share.numerator}"

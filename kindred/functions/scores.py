@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 LOWEST_SCORE = 1
 HIGHEST_SCORE = 10
 
-
-def on_scale(score: str = "score") -> Column:
-    """Whether a score is an opinion: 0 means that none was given, and other values are faults."""
-    return F.col(score).between(LOWEST_SCORE, HIGHEST_SCORE)
+# Whether a score is an opinion: 0 means that none was given, and other values are faults.
+ON_SCALE = f"score BETWEEN {LOWEST_SCORE} AND {HIGHEST_SCORE}"
 
 
 def clamp_to_scale(prediction: Column) -> Column:
@@ -17,7 +15,7 @@ def clamp_to_scale(prediction: Column) -> Column:
     return F.greatest(F.lit(float(LOWEST_SCORE)), F.least(F.lit(float(HIGHEST_SCORE)), prediction))
 
 
-def population_sd(count: Column, total: Column, squares: Column) -> Column:
-    """The standard deviation from integer sums, which makes it exactly 0 for equal scores."""
-    total = total.cast("double")
-    return F.try_divide(F.sqrt(count * squares.cast("double") - total * total), count)
+def population_sd(count: str, total: str, squares: str) -> str:
+    """SQL for the standard deviation from whole-number sums, so equal scores give exactly 0."""
+    mean = f"try_divide({total}, {count})"
+    return f"sqrt(abs(try_divide({squares}, {count}) - pow({mean}, 2)))"

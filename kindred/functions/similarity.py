@@ -23,11 +23,11 @@ class Measure:
     divisor: Literal["total_weight", "total_similarity"]
 
 
-_SQUARED_COSINE = "least(dot_sum * dot_sum / (user_squares * profile_squares), 1)"
+_SQUARED_COSINE = "least(pow(dot_sum, 2) / (double(user_squares) * profile_squares), 1)"
 
 # ln(Σrm / √(Σr² + Σm²)). The squares are added, so it grows with the number of shared titles.
 LOG_OVERLAP = Measure(
-    closeness="if(dot_sum > 0, dot_sum * dot_sum / (user_squares + profile_squares), null)",
+    closeness="if(dot_sum > 0, pow(dot_sum, 2) / (double(user_squares) + profile_squares), null)",
     similarity="ln(closeness) / 2",
     divisor="total_weight",
 )

@@ -1,0 +1,38 @@
+"""Ratings in shards of whole lists, and the vectors that pass between a shard's task and Spark."""
+
+from collections.abc import Sequence
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from kindred.functions.numbers import bucket_of
+from kindred.operators.relational import summarise
+
+RATINGS_PER_SHARD = 1_000_000
+TITLE_SUMS = "anime_id bigint, sums array<double>"
+
+
+def in_shards(ratings: DataFrame, owner: str = "user_name") -> DataFrame:
+    """Add a ``shard`` per ``owner``, and give each shard a partition of its own."""
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, ceil(ratings.count() / RATINGS_PER_SHARD))
+    return ratings.withColumn("shard", bucket_of(owner, shards)).repartitionById(shards, "shard")
+
+
+def add_up(parts: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Add the arrays in ``sums`` element by element, per ``keys``."""
+    totals = ", ".join(f"sum(sums[{index}])" for index in range(width))
+    return summarise(parts, keys, sums=f"array({totals})")
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays as the rows of a matrix."""
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())

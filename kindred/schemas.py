@@ -6,7 +6,9 @@ COMPLETED = 2
 COMPLETED_LABEL = "Completed"
 
 DEFAULT_TOPIC = "anime-events"
+DEFAULT_BATCH_TABLE = "user_score"
 
+PROFILE_KEY = ["profile_id"]
 RATING_KEY = ["user_name", "anime_id"]
 RATING_COLUMNS = ["user_name", "anime_id", "score"]
 EVENT_COLUMNS = ["user_name", "anime_id", "score", "status"]

@@ -8,22 +8,29 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from kindred.runtime import scratch_folder
-from kindred.schemas import DEFAULT_TOPIC
+from kindred.schemas import DEFAULT_BATCH_TABLE, DEFAULT_TOPIC
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Where events land and where the warehouse keeps its tables."""
+    """Where events land and where the warehouse keeps its tables.
+
+    ``profile_owner`` says whose list to use if the profile table holds several people's. With a
+    ``trigger_interval`` such as "1 minute" streams run until they are stopped; without one they
+    end when they have caught up.
+    """
 
     landing_root: str
     warehouse_root: str
     topic: str = DEFAULT_TOPIC
     file_prefix: str = DEFAULT_TOPIC
     database: str = "anime"
-    batch_table: str = "user_score"
+    batch_table: str = DEFAULT_BATCH_TABLE
     base_table: str = "completed_list"
     profile_table: str = "my_completed_list"
     suggestion_table: str = "suggestion"
+    profile_owner: str | None = None
+    trigger_interval: str | None = None
 
     @classmethod
     def from_file(cls, path: str) -> Self:

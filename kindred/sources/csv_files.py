@@ -16,7 +16,12 @@ from kindred.functions.numbers import bare_int
 from kindred.sources.files import path_segment, scan_position, unescape_path
 
 # A quote inside a quoted cell is doubled, and blanks belong to the cell.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "maxColumns": "1000000",
+}
 
 
 def read_by_position(spark: SparkSession, path: str | list[str], cells: list[str]) -> DataFrame:
@@ -67,7 +72,7 @@ def split_lines(lines: DataFrame, cells: list[str]) -> DataFrame:
 
 def with_types(records: DataFrame, types: dict[str, str]) -> DataFrame:
     """Type the numeric cells. One that is not a bare 32-bit integer is null; its row stays."""
-    numbers = {cell: bare_int(F.col(cell)) for cell, kind in types.items() if kind == "int"}
+    numbers = {cell: bare_int(cell) for cell, kind in types.items() if kind == "int"}
     return records.withColumns(numbers | {"anime_id": numbers["anime_id"].cast("bigint")})
 
 

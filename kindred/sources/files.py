@@ -1,8 +1,13 @@
 """Folder housekeeping on whichever file system Spark itself reads: local, HDFS or object store."""
 
-from pyspark.sql import Column, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kindred.operators.relational import summarise
+from kindred.runtime import broadcast_if_small
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -30,6 +35,11 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that a glob pattern matches."""
+        entries = self._system.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in entries]
+
     def size(self, path: str) -> int:
         """The bytes in a file or folder tree; 0 if it is missing."""
         if not self.exists(path):
@@ -43,6 +53,36 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def put_in_place(self, finished: str, target: str) -> None:
+        """Give a ``finished`` folder its real name. What had that name is kept under a hidden one."""
+        if self.exists(target):
+            parent, _, name = target.rpartition("/")
+            self.rename(target, f"{parent}/_earlier-{name}-{uuid.uuid4().hex}")
+        self.rename(finished, target)
+
+
+class Versions:
+    """Numbered folders, of which the newest complete one counts."""
+
+    def __init__(self, files: Files, folder: str):
+        self.folder = folder
+        self._files = files
+
+    def current(self) -> str | None:
+        paths = (f"{self.folder}/{name}" for name in reversed(self._files.subfolders(self.folder)))
+        return next(filter(self._files.is_complete, paths), None)
+
+    def unused(self) -> str:
+        """The path for the next version. It skips whatever a stopped job left behind."""
+        number = max(map(int, self._files.subfolders(self.folder)), default=0) + 1
+        return f"{self.folder}/{number:010d}"
+
+    def add(self, rows: DataFrame) -> str:
+        """Write ``rows`` as the next version, in Parquet."""
+        path = self.unused()
+        rows.write.parquet(path)
+        return path
+
 
 def unescape_path(text: Column) -> Column:
     """Undo the percent escapes in a path that a scan reports. A plus sign stands for itself."""
@@ -67,3 +107,18 @@ def scan_position(file: Column) -> Column:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
+
+
+def number_lines(lines: DataFrame, within: str, name: str) -> DataFrame:
+    """Count the rows of an unfiltered scan from 1 in ``position`` order, per value of ``within``.
+
+    Only one count per file split is sorted. The lines stay where they were read.
+    """
+    split = [within, "split_file", "split_start"]
+    placed = lines.selectExpr("*", "position.file AS split_file", "position.block AS split_start")
+    splits = summarise(placed, split, size="count(*)", last_row="max(position.row)")
+    last_number = F.sum("size").over(Window.partitionBy(within).orderBy(split[1:]))
+    shifts = splits.select(*split, (last_number - F.col("last_row")).alias("shift"))
+    return placed.join(broadcast_if_small(shifts), split).selectExpr(
+        *lines.columns, f"position.row + shift AS {name}"
+    )

@@ -14,9 +14,8 @@ from kindred.sources.files import Files
 
 KAFKA_SCHEME = "kafka://"
 
-# How messages are sent, and how many go into one sent and one consumed batch.
+# How sent batches are compressed, and how many messages a consumed batch holds.
 COMPRESSION = "gzip"
-MESSAGES_PER_SEND = 100_000
 MESSAGES_PER_BATCH = 25_000
 
 

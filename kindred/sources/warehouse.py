@@ -5,12 +5,16 @@ halfway loses the old rows. So a table is replaced by writing a new numbered fol
 pointing the catalog at it. Each table takes one writer at a time.
 """
 
+import json
+from collections.abc import Sequence
+from functools import reduce
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from kindred import schemas
 from kindred.settings import Settings
-from kindred.sources.files import Files
+from kindred.sources.files import Files, Versions
 
 DAILY_BATCH = (
     f"{schemas.EVENT}, seq struct<file: string, block: bigint, row: bigint>, "
@@ -18,34 +22,13 @@ DAILY_BATCH = (
 )
 
 
-class Versions:
-    """Numbered Parquet folders, of which the newest complete one counts."""
-
-    def __init__(self, files: Files, folder: str):
-        self.folder = folder
-        self._files = files
-
-    def current(self) -> str | None:
-        paths = (f"{self.folder}/{name}" for name in reversed(self._files.subfolders(self.folder)))
-        return next(filter(self._files.is_complete, paths), None)
-
-    def add(self, rows: DataFrame) -> str:
-        number = max(map(int, self._files.subfolders(self.folder)), default=0) + 1
-        path = f"{self.folder}/{number:010d}"
-        rows.write.parquet(path)
-        return path
-
-
 class Table:
-    """A table that is replaced in one step, or updated by ``key`` between replacements."""
+    """A table whose whole content is replaced in one step."""
 
-    def __init__(
-        self, spark: SparkSession, name: str, folder: str, schema: str, key: list[str] | None
-    ):
+    def __init__(self, spark: SparkSession, name: str, folder: str, schema: str):
         self.name = name
         self._spark = spark
         self._folder = folder
-        self._key = key
         self._files = Files(spark, folder)
         self._snapshots = Versions(self._files, f"{folder}/snapshots")
 
@@ -57,64 +40,102 @@ class Table:
             self._point_at(current)
 
     def read(self) -> DataFrame:
-        """The table's rows as of now, with the upserts made since its last snapshot."""
-        rows = self._spark.table(self.name)
-        pending = self._pending().current()
-        return self._overlay(rows, self._scan(pending)) if pending else rows
+        """The table's rows as of now. Later writes do not change them."""
+        return self._spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from this table, its whole content and return it."""
-        self._point_at(self._snapshots.add(rows.to(self._schema())))
-        return self._spark.table(self.name)
+        self._require_parquet()
+        self._point_at(self._snapshots.add(rows.to(self._spark.table(self.name).schema)))
+        return self.read()
+
+    def _point_at(self, path: str) -> None:
+        self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(path)}")
+
+    def _require_parquet(self) -> None:
+        [[description]] = self._spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
+        if json.loads(description).get("provider", "").lower() != "parquet":
+            raise ValueError(f"{self.name} is not a Parquet table, so it can only be read")
+
+
+class KeyedTable(Table):
+    """A table that a stream also updates by ``key``.
+
+    Rewriting a large table for each small batch would cost more than the stream that feeds it. So
+    upserts gather beside the snapshot, and move into a new one once as many bytes have been
+    written for them as that takes. :meth:`read` and the view ``<name>_live`` include them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, folder: str, schema: str, key: Sequence[str]
+    ):
+        super().__init__(spark, name, folder, schema)
+        self._key = list(key)
+        self._view = f"{name}_live"
+
+    def read(self) -> DataFrame:
+        snapshot = super().read()
+        pending = self._pending().current()
+        return self._overlay(snapshot, self._scan(pending)) if pending else snapshot
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        stored = super().replace(rows)
+        if self._spark.catalog.tableExists(self._view):
+            self._refresh_view()
+        return stored
 
     def upsert(self, rows: DataFrame) -> None:
         """Let ``rows`` take the place of all stored rows with the same keys, in one step.
 
-        Rewriting a large table for each small batch would cost more than the stream that feeds
-        it. So upserts gather in a small side table, which moves into a new snapshot once as many
-        bytes have been written for it as that snapshot takes. Repeating an upsert changes nothing.
+        Repeating an upsert changes nothing.
         """
         pending = self._pending()
         snapshot = self._snapshots.current()
         if not snapshot or self._files.size(pending.folder) >= self._files.size(snapshot):
-            self.replace(self._overlay(self.read(), rows))
+            super().replace(self._overlay(self.read(), rows))
         elif earlier := pending.current():
             pending.add(self._overlay(self._scan(earlier), rows))
         else:
-            pending.add(rows.to(self._schema()))
+            pending.add(rows.to(super().read().schema))
+        self._refresh_view()
 
     def _overlay(self, stored: DataFrame, newer: DataFrame) -> DataFrame:
-        return stored.join(newer, self._key, "left_anti").unionByName(newer).select(stored.columns)
+        newer = newer.to(stored.schema)
+        if not stored.inputFiles():
+            return newer
+        return stored.join(newer, self._key, "left_anti").select(stored.columns).union(newer)
 
     def _pending(self) -> Versions:
         snapshot = (self._snapshots.current() or "blank").rpartition("/")[2]
         return Versions(self._files, f"{self._folder}/upserts/{snapshot}")
 
     def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._schema()).parquet(path)
+        return self._spark.read.schema(super().read().schema).parquet(path)
 
-    def _schema(self) -> StructType:
-        return self._spark.table(self.name).schema
-
-    def _point_at(self, path: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(path)}")
+    def _refresh_view(self) -> None:
+        rows = f"SELECT stored.* FROM {self.name} AS stored"
+        if pending := self._pending().current():
+            newer, key = f"parquet.`{pending}`", ", ".join(self._key)
+            rows += f" ANTI JOIN {newer} USING ({key}) UNION ALL SELECT * FROM {newer}"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {rows}")
 
 
 class PartitionedTable:
     """A table written by whole partitions, so that writing one again adds no rows."""
 
     def __init__(
-        self, spark: SparkSession, name: str, folder: str, schema: str, partition_by: list[str]
+        self, spark: SparkSession, name: str, folder: str, schema: str, partition_by: Sequence[str]
     ):
         self.name = name
         self._spark = spark
-        if not spark.catalog.tableExists(name):
-            Files(spark, folder).make_folder(folder)
-            layout = (
-                "OPTIONS (partitionOverwriteMode 'dynamic') "
-                f"PARTITIONED BY ({', '.join(partition_by)})"
-            )
-            _create_table(spark, name, schema, folder, layout)
+        if spark.catalog.tableExists(name):
+            return
+        files = Files(spark, folder)
+        files.make_folder(folder)
+        columns = ", ".join(partition_by)
+        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({columns})"
+        _create_table(spark, name, schema, folder, layout)
+        if files.subfolders(folder):
             spark.catalog.recoverPartitions(name)
 
     def read(self) -> DataFrame:
@@ -132,21 +153,24 @@ class Warehouse:
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
         self.settings = settings
-        self.root = Files(spark, settings.warehouse_root).absolute(settings.warehouse_root)
-        database = _identifier(settings.database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(self.root)}")
+        self.files = Files(spark, settings.warehouse_root)
+        self.root = self.files.absolute(settings.warehouse_root)
+        self._database = _identifier(settings.database)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {_literal(self.root)}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession) -> Self:
         """An empty warehouse in the shared scratch folder."""
         return cls(spark, Settings.scratch(spark))
 
-    def table(self, name: str, schema: str, key: list[str] | None = None) -> Table:
-        return Table(self.spark, self._qualified(name), f"{self.root}/{name}", schema, key)
+    def table(self, name: str, schema: str) -> Table:
+        return Table(*self._place(name), schema)
 
-    def partitioned(self, name: str, schema: str, partition_by: list[str]) -> PartitionedTable:
-        folder = f"{self.root}/{name}"
-        return PartitionedTable(self.spark, self._qualified(name), folder, schema, partition_by)
+    def keyed(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(*self._place(name), schema, key)
+
+    def partitioned(self, name: str, schema: str, partition_by: Sequence[str]) -> PartitionedTable:
+        return PartitionedTable(*self._place(name), schema, partition_by)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and return them from the table."""
@@ -154,16 +178,23 @@ class Warehouse:
 
     def adopt(self, name: str, schema: str, path: str) -> None:
         """Start the table ``name`` from existing Parquet files. Replacing it leaves them intact."""
-        location = Files(self.spark, path).absolute(path)
-        _create_table(self.spark, self._qualified(name), schema, location)
+        spark, qualified_name, _ = self._place(name)
+        _create_table(spark, qualified_name, schema, Files(spark, path).absolute(path))
 
-    def base(self) -> Table:
+    def base(self) -> KeyedTable:
         """Everyone's completed titles and their scores."""
-        return self.table(self.settings.base_table, schemas.RATING, schemas.RATING_KEY)
+        return self.keyed(self.settings.base_table, schemas.RATING, schemas.RATING_KEY)
+
+    def profiles(self, name: str | None = None) -> Table:
+        """The completed titles of the people who ask for suggestions."""
+        return self.table(name or self.settings.profile_table, schemas.RATING)
 
-    def profile(self) -> Table:
-        """The completed titles of the person who asks for suggestions."""
-        return self.table(self.settings.profile_table, schemas.RATING)
+    def read_profile(self) -> DataFrame:
+        """``(anime_id, score)`` of the person whom the suggestion table is for, as stored."""
+        rows, owner = self.profiles().read(), self.settings.profile_owner
+        if owner is not None:
+            rows = rows.where(rows.user_name == owner)
+        return rows.select("anime_id", "score")
 
     def suggestions(self) -> Table:
         """The rate of every title that the profile lacks."""
@@ -173,8 +204,19 @@ class Warehouse:
         """The loaded events, one partition per landing folder; ``seq`` orders them within it."""
         return self.partitioned(self.settings.batch_table, DAILY_BATCH, ["dt", "day_key"])
 
-    def _qualified(self, name: str) -> str:
-        return f"{_identifier(self.settings.database)}.{_identifier(name)}"
+    def inventory(self) -> DataFrame:
+        """``(table_name, row_count)`` of the four tables of the daily run, created if missing."""
+        tables = self.batches(), self.base(), self.profiles(), self.suggestions()
+        counts = (
+            table.read().selectExpr(
+                f"'{table.name.partition('.')[2]}' AS table_name", "count(*) AS row_count"
+            )
+            for table in tables
+        )
+        return reduce(DataFrame.union, counts)
+
+    def _place(self, name: str) -> tuple[SparkSession, str, str]:
+        return self.spark, f"{self._database}.{_identifier(name)}", f"{self.root}/{name}"
 
 
 def _create_table(spark: SparkSession, name: str, schema: str, path: str, layout: str = "") -> None:
@@ -185,7 +227,9 @@ def _create_table(spark: SparkSession, name: str, schema: str, path: str, layout
 
 
 def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    if not (name.isascii() and name.isidentifier()):
+        raise ValueError(f"Expected a name of letters, digits and underscores, got {name!r}")
+    return name
 
 
 def _literal(text: str) -> str:

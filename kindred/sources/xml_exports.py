@@ -39,7 +39,8 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     element, so a damaged export could replace someone's list. A conforming parser runs on Arrow
     batches instead.
     """
-    parse = F.arrow_udf(_parse_batch, from_arrow_type(ENTRIES_SCHEMA))
+    # The optimiser would copy a deterministic function into each filter on its result.
+    parse = F.arrow_udf(_parse_batch, from_arrow_type(ENTRIES_SCHEMA)).asNondeterministic()
     return use_all_cores(exports).withColumn("entries", parse("xml_text")).drop("xml_text")
 
 
