@@ -1,7 +1,11 @@
-"""NumPy helpers for the piece of the user × title matrix that one task holds."""
+"""NumPy and Arrow helpers for the piece of the user × title matrix that one task holds."""
+
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def encode(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
@@ -10,6 +14,35 @@ def encode(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy().astype(np.intp)
 
 
+def to_bytes(table: pa.Table) -> bytes:
+    """A table as one binary cell, which Spark moves far faster than its rows."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def from_bytes(cell: pa.BinaryScalar) -> pa.Table:
+    """The inverse of :func:`to_bytes`."""
+    return pa.ipc.open_stream(cell.as_buffer()).read_all()
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays as the rows of a matrix."""
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
+def runs(labels: np.ndarray) -> Iterator[slice]:
+    """The stretches of equal neighbouring ``labels``."""
+    edges = [0, *(np.flatnonzero(np.diff(labels)) + 1), len(labels)]
+    return (slice(*stretch) for stretch in pairwise(edges))
+
+
 class Groups:
     """Columns stored by a key from ``range(key_count)``, in their given order within each key."""
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from kindred.operators.item_based import SIMILAR_TITLE_COUNT, suggest_popular, suggest_similar
 from kindred.operators.ranking import top_per_group
 from kindred.operators.relational import summarise
+from kindred.operators.shards import Shards
 from kindred.operators.title_pairs import title_pairs
 from kindred.operators.title_stats import popularity
 from kindred.operators.user_based import SUGGESTION_COUNT
-from kindred.runtime import checkpoint
+from kindred.runtime import broadcast_if_small, checkpoint
 from kindred.schemas import RATING_KEY
 
 
@@ -35,32 +36,36 @@ class AffinityModel:
     def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(spark.read.parquet(f"{path}/links"), spark.read.parquet(f"{path}/chart"))
 
-    def suggest(self, ratings: DataFrame, limit: int = SUGGESTION_COUNT) -> DataFrame:
+    def suggest(
+        self, ratings: DataFrame, shards: Shards, limit: int = SUGGESTION_COUNT
+    ) -> DataFrame:
         """``(user_name, anime_id, rank)``: the titles that each user's own make most likely.
 
-        Where those lead to fewer than ``limit``, popular titles fill the list.
+        ``shards`` holds the same ``ratings``. Where a user's titles lead to fewer than ``limit``,
+        popular titles fill the list.
         """
-        linked = suggest_similar(ratings.withColumn("score", F.lit(1)), self.links, limit)
+        linked = suggest_similar(shards, self.links, limit, use_scores=False)
         linked = checkpoint(linked.select(*RATING_KEY, "rank"))
         taken = ratings.selectExpr(*RATING_KEY, "0 AS rank").union(linked)
-        short = summarise(taken, ["user_name"], filled="max(rank)").where(f"filled < {limit}")
+        lengths = summarise(taken, ["user_name"], filled="max(rank)")
+        short = broadcast_if_small(lengths.where(f"filled < {limit}"))
         fillers = suggest_popular(taken.join(short, "user_name"), self.chart, limit)
         appended = fillers.join(short, "user_name").selectExpr(*RATING_KEY, "filled + rank AS rank")
         return linked.union(appended.where(f"rank <= {limit}"))
 
 
 def fit_affinity(
-    ratings: DataFrame,
+    shards: Shards,
     links_per_title: int = SIMILAR_TITLE_COUNT,
     min_common_users: int = 3,
     damping: int = 10,
 ) -> AffinityModel:
-    """Learn from stored or checkpointed ``ratings``. ``damping`` discounts little-known titles."""
-    chances = title_pairs(ratings, min_common_users).selectExpr(
+    """Learn each title's most likely companions. ``damping`` discounts little-known titles."""
+    chances = title_pairs(shards, min_common_users).selectExpr(
         f"""stack(2, anime_id, other_id, common_users / (raters + {damping}), other_raters,
                      other_id, anime_id, common_users / (other_raters + {damping}), raters)
             AS (anime_id, other_id, similarity, other_raters)"""
     )
     order = [F.desc("similarity"), F.desc("other_raters"), "other_id"]
     links = top_per_group(chances, ["anime_id"], order, links_per_title)
-    return AffinityModel(links.select("anime_id", "other_id", "similarity"), popularity(ratings))
+    return AffinityModel(links.drop("other_raters", "rank"), popularity(shards.titles()))

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from kindred.functions.numbers import bucket_of
 from kindred.functions.scores import HIGHEST_SCORE, LOWEST_SCORE, ON_SCALE, clamp_to_scale
-from kindred.functions.sparse import encode
-from kindred.learning.shards import TITLE_SUMS, add_up, as_lists, as_matrix, in_shards
-from kindred.operators.relational import summarise
-from kindred.runtime import broadcast_within, cached, checkpoint, run_concurrently
+from kindred.functions.sparse import as_lists, as_matrix
+from kindred.operators.shards import Shard, Shards, add_up
+from kindred.runtime import cached, checkpoint, run_concurrently
 
 SETTINGS = "factors int, regularisation double"
 
@@ -80,8 +79,9 @@ class TasteModel:
 
     def fold_in(self, lists: DataFrame, owner: str) -> DataFrame:
         """``(owner, vector)`` for lists that the model has not seen, without changing it."""
-        shards = in_shards(lists.where(ON_SCALE), owner)
-        return _owner_vectors(shards.join(self.titles, "anime_id"), owner, self.mean, self.solver)
+        shards = Shards.of(lists.where(ON_SCALE).join(self.titles, "anime_id", "left_semi"), owner)
+        vectors = _owner_vectors(shards, self.titles, self.mean, self.solver, dict(lists.dtypes)[owner])
+        return vectors.toDF(owner, "vector")
 
     def predict(self, pairs: DataFrame, owners: DataFrame | None = None) -> DataFrame:
         """Add the ``predicted`` score, for the model's users or for folded-in ``owners``.
@@ -102,8 +102,9 @@ class TasteModel:
 def fit_taste(
     ratings: DataFrame, solver: LeastSquares = LeastSquares(), iterations: int = 5
 ) -> TasteModel:
-    """Learn a model from the scores from 1 to 10 among stored or checkpointed ``ratings``."""
-    with cached(in_shards(ratings.where(ON_SCALE))) as shards:
+    """Learn a model from the scores from 1 to 10."""
+    shards = Shards.of(ratings.where(ON_SCALE))
+    with cached(shards.placed()):
         return _fit(shards, solver, iterations)
 
 
@@ -118,37 +119,33 @@ def tune_taste(
     Returns their errors, and a model with the best settings that has learned from all ratings.
     """
     spark = ratings.sparkSession
-    scored = ratings.where(ON_SCALE)
+    scored = checkpoint(ratings.where(ON_SCALE))
     is_withheld = bucket_of("user_name, anime_id", 5) == 0
     solvers = [LeastSquares(*settings) for settings in product(factors, regularisations)]
+    shards = Shards.of(scored.where(~is_withheld))
 
-    with cached(in_shards(scored.where(~is_withheld))) as shards:
-
-        def trial(solver: LeastSquares) -> tuple[int, float | None]:
-            guesses = _fit(shards, solver, iterations).predict(scored.where(is_withheld))
-            return guesses.selectExpr("count(*)", "sqrt(avg(pow(predicted - score, 2)))").first()
+    def trial(solver: LeastSquares) -> tuple[int, float | None]:
+        guesses = _fit(shards, solver, iterations).predict(scored.where(is_withheld))
+        return guesses.selectExpr("count(*)", "sqrt(avg(pow(predicted - score, 2)))").first()
 
+    with cached(shards.placed()):
         outcomes = dict(zip(solvers, run_concurrently(spark, trial, solvers), strict=True))
     best = min(solvers, key=lambda solver: outcomes[solver][1] or 0)
     report = spark.createDataFrame(
         [(*astuple(solver), *outcome, solver == best) for solver, outcome in outcomes.items()],
         f"{SETTINGS}, withheld_ratings bigint, rmse double, is_best boolean",
     )
-    return report, fit_taste(ratings, best, iterations)
+    return report, fit_taste(scored, best, iterations)
 
 
-def _fit(shards: DataFrame, solver: LeastSquares, iterations: int) -> TasteModel:
-    titles = checkpoint(summarise(shards, ["anime_id"], raters="count(*)", total="sum(score)"))
+def _fit(shards: Shards, solver: LeastSquares, iterations: int) -> TasteModel:
     middle = (LOWEST_SCORE + HIGHEST_SCORE) / 2
-    title_count, mean = titles.selectExpr(
-        "count(*)", f"nvl(sum(total) / sum(raters), {middle})"
-    ).first()
+    mean = shards.contents.selectExpr(f"nvl(sum(total) / sum(raters), {middle})").first()[0]
 
-    def title_sums(shard: pa.Table) -> pa.Table:
-        _, users, excess, user_vectors = _solve_owners(shard, "user_name", mean, solver)
-        title_ids, rated = encode(shard["anime_id"])
-        sums = solver.sums(rated, user_vectors[users], excess)
-        return pa.table({"anime_id": title_ids, "sums": as_lists(sums)})
+    def title_sums(shard: Shard, titles: pa.Table) -> pa.Table:
+        owners = _solve_owners(shard, titles, mean, solver)
+        sums = solver.sums(shard.titles, owners[shard.owners], shard.scores - mean)
+        return pa.table({"anime_id": shard.title_ids, "sums": as_lists(sums)})
 
     @F.arrow_udf("array<double>")
     def solve(sums: pa.Array) -> pa.Array:
@@ -156,32 +153,25 @@ def _fit(shards: DataFrame, solver: LeastSquares, iterations: int) -> TasteModel
 
     # Factors start from repeatable noise between -1/2 and 1/2.
     noise = (f"xxhash64(anime_id, {index}) / pow(2, 64)" for index in range(solver.factors))
-    titles = titles.selectExpr("anime_id", f"array({', '.join(['0D', *noise])}) AS vector")
+    titles = shards.titles().selectExpr("anime_id", f"array({', '.join(['0D', *noise])}) AS vector")
     for _ in range(iterations):
-        rated = shards.join(broadcast_within(titles, title_count), "anime_id")
-        parts = rated.groupBy("shard").applyInArrow(title_sums, TITLE_SUMS)
+        parts = shards.apply(titles, title_sums, "anime_id bigint, sums array<double>")
         equations = add_up(parts, ["anime_id"], len(solver.cells()[0]))
-        titles = equations.select("anime_id", solve("sums").alias("vector"))
-    titles = checkpoint(titles)
-    rated = shards.join(broadcast_within(titles, title_count), "anime_id")
-    users = checkpoint(_owner_vectors(rated, "user_name", mean, solver))
+        titles = checkpoint(equations.select("anime_id", solve("sums").alias("vector")))
+    users = _owner_vectors(shards, titles, mean, solver, "string").toDF("user_name", "vector")
     return TasteModel(mean, solver, titles, users)
 
 
-def _owner_vectors(rated: DataFrame, owner: str, mean: float, solver: LeastSquares) -> DataFrame:
-    def solve_shard(shard: pa.Table) -> pa.Table:
-        names, _, _, vectors = _solve_owners(shard, owner, mean, solver)
-        return pa.table({owner: names, "vector": as_lists(vectors)})
+def _owner_vectors(
+    shards: Shards, titles: DataFrame, mean: float, solver: LeastSquares, owner_type: str
+) -> DataFrame:
+    def solve(shard: Shard, own_titles: pa.Table) -> pa.Table:
+        vectors = _solve_owners(shard, own_titles, mean, solver)
+        return pa.table({"owner": shard.owner_ids, "vector": as_lists(vectors)})
 
-    schema = f"{owner} {dict(rated.dtypes)[owner]}, vector array<double>"
-    return rated.groupBy("shard").applyInArrow(solve_shard, schema)
+    return shards.apply(titles, solve, f"owner {owner_type}, vector array<double>")
 
 
-def _solve_owners(
-    shard: pa.Table, owner: str, mean: float, solver: LeastSquares
-) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's owners, each row's owner and score above the mean, and each owner's vector."""
-    names, owners = encode(shard[owner])
-    excess = shard["score"].to_numpy() - mean
-    given = as_matrix(shard["vector"])
-    return names, owners, excess, solver.solve(solver.sums(owners, given, excess))
+def _solve_owners(shard: Shard, titles: pa.Table, mean: float, solver: LeastSquares) -> np.ndarray:
+    given = shard.vectors_of(titles)[shard.titles]
+    return solver.solve(solver.sums(shard.owners, given, shard.scores - mean))

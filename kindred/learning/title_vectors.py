@@ -12,33 +12,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.sparse import encode
-from kindred.learning.shards import TITLE_SUMS, add_up, as_lists, as_matrix, in_shards
-from kindred.runtime import broadcast_within, cached, checkpoint
+from kindred.functions.sparse import as_lists, as_matrix
+from kindred.operators.shards import Shard, Shards, add_up
+from kindred.runtime import cached, checkpoint
 
 
 def title_vectors(
     ratings: DataFrame, dimensions: int = 16, iterations: int = 5, damping: int = 10
 ) -> DataFrame:
-    """``(anime_id, raters, vector)`` with vectors of length 1, from stored or checkpointed ratings.
+    """``(anime_id, raters, vector)`` with vectors of length 1.
 
     ``damping`` keeps small isolated groups of titles from claiming directions of their own.
     """
-    with cached(in_shards(ratings.select("user_name", "anime_id"))) as shards:
-        titles = checkpoint(shards.select("anime_id").distinct())
-        title_count = titles.count()
-        noise = ", ".join(f"xxhash64(anime_id, {index}) / pow(2, 63)" for index in range(dimensions))
-        titles = titles.selectExpr("anime_id", f"array({noise}) AS vector")
+    shards = Shards.of(ratings)
+    noise = ", ".join(f"xxhash64(anime_id, {index}) / pow(2, 63)" for index in range(dimensions))
+    titles = shards.titles().selectExpr("anime_id", f"array({noise}) AS vector")
+    means = f"transform(slice(sums, 2, {dimensions}), x -> x / (sums[0] + {damping})) AS vector"
+    with cached(shards.placed()):
         for _ in range(iterations):
-            known = broadcast_within(titles.select("anime_id", "vector"), title_count)
-            parts = shards.join(known, "anime_id").groupBy("shard").applyInArrow(_echo, TITLE_SUMS)
-            titles = add_up(parts, ["anime_id"], dimensions + 1).selectExpr(
-                "anime_id",
-                "bigint(sums[0]) AS raters",
-                f"transform(slice(sums, 2, {dimensions}), x -> x / (sums[0] + {damping})) AS vector",
-            )
-        titles = checkpoint(titles)
-    axes = _even_axes(titles, dimensions) if title_count else np.eye(dimensions)
+            parts = shards.apply(titles, _echo, "anime_id bigint, sums array<double>")
+            sums = add_up(parts, ["anime_id"], dimensions + 1)
+            titles = checkpoint(sums.selectExpr("anime_id", "bigint(sums[0]) AS raters", means))
+    axes = _even_axes(titles, dimensions)
 
     @F.arrow_udf("array<float>")
     def to_unit_length(vectors: pa.Array) -> pa.Array:
@@ -48,14 +43,13 @@ def title_vectors(
     return titles.withColumn("vector", to_unit_length("vector"))
 
 
-def _echo(shard: pa.Table) -> pa.Table:
+def _echo(shard: Shard, titles: pa.Table) -> pa.Table:
     """Per title, its number of raters followed by the sum of their mean title vectors."""
-    _, users = encode(shard["user_name"])
-    title_ids, titles = encode(shard["anime_id"])
-    lengths = np.bincount(users)
-    means = (np.bincount(users, column) / lengths for column in as_matrix(shard["vector"]).T)
-    sums = [np.bincount(titles), *(np.bincount(titles, mean[users]) for mean in means)]
-    return pa.table({"anime_id": title_ids, "sums": as_lists(np.column_stack(sums))})
+    lengths, sums = np.bincount(shard.owners), [np.bincount(shard.titles)]
+    for values in shard.vectors_of(titles).T.copy():
+        means = np.bincount(shard.owners, values[shard.titles]) / lengths
+        sums.append(np.bincount(shard.titles, means[shard.owners]))
+    return pa.table({"anime_id": shard.title_ids, "sums": as_lists(np.column_stack(sums))})
 
 
 def _even_axes(titles: DataFrame, dimensions: int) -> np.ndarray:
@@ -69,5 +63,5 @@ def _even_axes(titles: DataFrame, dimensions: int) -> np.ndarray:
 
     parts = titles.mapInArrow(moments, "axis bigint, sums array<double>")
     matrix = [sums for _, sums in sorted(add_up(parts, ["axis"], dimensions).collect())]
-    spread, axes = np.linalg.eigh(matrix)
+    spread, axes = np.linalg.eigh(matrix or np.eye(dimensions))
     return axes / np.sqrt(np.maximum(spread, max(np.median(spread), spread[-1] * 1e-12)))

@@ -6,7 +6,7 @@ long lists, since those are near to the most people. The search is approximate.
 and suggestions that follow from the neighbours it finds are exact.
 """
 
-from math import ceil
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kindred.functions.numbers import bucket_of
-from kindred.functions.scores import HIGHEST_SCORE, ON_SCALE
-from kindred.functions.sparse import Groups, encode
-from kindred.operators.ranking import top_per_group
+from kindred.functions.scores import HIGHEST_SCORE
+from kindred.functions.sparse import Groups, from_bytes
+from kindred.operators.ranking import TIE_DECIMALS, top_per_group
+from kindred.operators.shards import Shard, Shards
 from kindred.operators.user_based import SUGGESTION_COUNT
-from kindred.runtime import checkpoint, spread_by
+from kindred.runtime import checkpoint, run_concurrently, spread_by
 
 CHAMPIONS_PER_TITLE = 128
-RATINGS_PER_BLOCK = 2_000_000
 
 SUGGESTIONS = pa.schema(
     {"user_name": pa.string(), "neighbours": pa.list_(pa.string()), "titles": pa.list_(pa.int64())}
@@ -34,70 +33,81 @@ def suggest_for_everyone(
 ) -> DataFrame:
     """``(user_name, neighbours, titles)`` with the best unrated titles first.
 
-    Users are served in blocks. A block's task gets its users' lists and the lists of the champions
-    of their titles, whose number depends on the catalogue and not on the number of users.
+    Each task serves its shards of users from the champions' lists. Their number depends on the
+    catalogue and not on the number of users.
     """
-    # A score off the scale is more likely a fault than enthusiasm.
-    liking = f"if({ON_SCALE}, score, signum(score))"
-    promise = f"{liking} * sqrt(sum(abs({liking})) OVER (PARTITION BY user_name)) AS promise"
-    ratings = checkpoint(spread_by(ratings, "user_name").selectExpr("*", promise))
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    blocks = max(cores, ceil(ratings.count() / RATINGS_PER_BLOCK))
-
-    members = ratings.withColumn("block", bucket_of("user_name", blocks))
-    order = [F.desc("promise"), "user_name"]
-    champions = top_per_group(ratings.where("promise > 0"), ["anime_id"], order, CHAMPIONS_PER_TITLE)
-    wanted = members.select("block", "anime_id").distinct().join(champions, "anime_id")
-    pool = ratings.join(wanted.select("block", "user_name").distinct().hint("merge"), "user_name")
-
-    def serve(block_members: pa.Table, block_pool: pa.Table) -> pa.Table:
-        return _serve_block(block_members, block_pool, neighbour_count, limit)
-
-    sides = (side.repartitionById(blocks, "block").groupBy("block") for side in (members, pool))
-    return next(sides).cogroup(next(sides)).applyInArrow(serve, from_arrow_schema(SUGGESTIONS))
-
-
-def _serve_block(members: pa.Table, pool: pa.Table, neighbour_count: int, limit: int) -> pa.Table:
-    title_ids = np.union1d(members["anime_id"].unique(), pool["anime_id"].unique())
-    candidates = _Pool(pool.sort_by("user_name"), title_ids)
-    names, users = encode(members["user_name"])
-    lists = Groups(users, len(names), *_titles_and_scores(members, title_ids))
-
-    neighbours, titles = [], []
-    for user in range(len(names)):
-        near, best = candidates.serve(names[user].as_py(), *lists[user], neighbour_count, limit)
-        neighbours.append(near)
-        titles.append(title_ids[best])
-    return pa.table([names, neighbours, titles], schema=SUGGESTIONS)
+    spark = ratings.sparkSession
+    ratings = checkpoint(ratings)
+    champions = ratings.join(_champions(ratings).hint("merge"), "user_name")
+    everyone, pool = run_concurrently(spark, Shards.of, [ratings, champions])
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists, candidates = [], None
+        for batch in batches:
+            for is_served, cell in zip(batch["is_served"].to_pylist(), batch["ratings"], strict=True):
+                if is_served:
+                    candidates = candidates or _Pool(lists or [from_bytes(cell)])
+                    yield candidates.serve(Shard.of(from_bytes(cell)), neighbour_count, limit)
+                else:
+                    lists.append(from_bytes(cell))
+
+    tasks = everyone.partitions
+    served = everyone.packed.selectExpr("shard AS task", "true AS is_served", "ratings")
+    shared = pool.packed.selectExpr(f"explode(sequence(0, {tasks - 1}))", "false", "ratings")
+    work = served.union(shared).repartitionById(tasks, "task").sortWithinPartitions("is_served")
+    return work.mapInArrow(serve, from_arrow_schema(SUGGESTIONS))
+
+
+def _champions(ratings: DataFrame) -> DataFrame:
+    """The users who are among the most promising raters of any title; see :func:`_liking`."""
+    liking = f"if(score > {HIGHEST_SCORE}, 1, score)"
+    promise = f"{liking} * sqrt(sum({liking}) OVER (PARTITION BY user_name)) AS promise"
+    raters = spread_by(ratings.where("score > 0"), "user_name").selectExpr("*", promise)
+    best = top_per_group(raters, ["anime_id"], [F.desc("promise"), "user_name"], CHAMPIONS_PER_TITLE)
+    return best.select("user_name").distinct()
+
+
+def _liking(scores: np.ndarray) -> np.ndarray:
+    """Scores as evidence of nearness. One above the scale is more likely a fault than love."""
+    return np.where(scores > HIGHEST_SCORE, 1, np.maximum(scores, 0))
 
 
 class _Pool:
-    """The possible neighbours of one block, by title and by user. Titles are dense indexes."""
+    """The possible neighbours, by title and by user. Titles are indexes in ascending id order."""
 
-    def __init__(self, ratings: pa.Table, title_ids: np.ndarray):
-        names, users = encode(ratings["user_name"])
-        titles, scores = _titles_and_scores(ratings, title_ids)
-        self._names = names.to_numpy(zero_copy_only=False)
+    def __init__(self, lists: list[pa.Table]):
+        pool = Shard.of(pa.concat_tables(lists))
+        self._names, users = np.unique(np.asarray(pool.owner_ids), return_inverse=True)
+        self._title_ids, titles = np.unique(pool.title_ids, return_inverse=True)
+        users, titles, liking = users[pool.owners], titles[pool.titles], _liking(pool.scores)
         self._index = {name: user for user, name in enumerate(self._names)}
-        self._title_count = len(title_ids)
-        self._lists = Groups(users, len(names), titles, scores)
-        best = np.argsort(-ratings["promise"].to_numpy(), kind="stable")
-        liking = np.minimum(scores[best], HIGHEST_SCORE)
-        self._champions = Groups(titles[best], len(title_ids), users[best], liking)
-
-    def serve(
+        self._lists = Groups(users, len(self._names), titles, pool.scores)
+        best = np.lexsort((users, -liking * np.sqrt(np.bincount(users, liking))[users]))
+        self._champions = Groups(titles[best], len(self._title_ids), users[best], liking[best])
+
+    def serve(self, shard: Shard, neighbour_count: int, limit: int) -> pa.RecordBatch:
+        """The neighbours and the best titles of each user in ``shard``."""
+        known = np.isin(shard.title_ids, self._title_ids)[shard.titles]
+        titles = np.searchsorted(self._title_ids, shard.title_ids)[shard.titles]
+        lists = Groups(shard.owners[known], len(shard.owner_ids), titles[known], shard.scores[known])
+        results = [
+            self._serve_one(name, *lists[user], neighbour_count, limit)
+            for user, name in enumerate(shard.owner_ids.to_pylist())
+        ]
+        return pa.record_batch([shard.owner_ids, *zip(*results, strict=True)], schema=SUGGESTIONS)
+
+    def _serve_one(
         self, name: str, titles: np.ndarray, scores: np.ndarray, neighbour_count: int, limit: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """One user's neighbours by name, and the best titles that those have and the user lacks."""
         sizes, champions, liking = self._champions.gather(titles, CHAMPIONS_PER_TITLE)
         met, slots = np.unique(champions, return_inverse=True)
-        evidence = np.bincount(slots, liking * scores.repeat(sizes), len(met))
+        evidence = np.bincount(slots, liking * _liking(scores).repeat(sizes), len(met))
         evidence[met == self._index.get(name, -1)] = 0
         near = met[_largest(evidence, np.flatnonzero(evidence > 0), neighbour_count)]
 
         sizes, their_titles, their_scores = self._lists.gather(near)
         owner = np.arange(len(near)).repeat(sizes)
-        own_scores = np.full(self._title_count, np.nan)
+        own_scores = np.full(len(self._title_ids), np.nan)
         own_scores[titles] = scores
         paired = own_scores[their_titles]
         unrated = np.isnan(paired)
@@ -108,13 +118,9 @@ class _Pool:
         votes = np.flatnonzero(unrated & (weight > 0))
         voted = their_titles[votes]
         totals = np.bincount(voted, (their_scores * weight)[votes])
-        best = _largest(np.rint(totals * 1e9), np.flatnonzero(np.bincount(voted) > 0), limit)
-        return self._names[near[similarity > 0]], best
-
-
-def _titles_and_scores(ratings: pa.Table, title_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ids, titles = encode(ratings["anime_id"])
-    return np.searchsorted(title_ids, ids)[titles], ratings["score"].to_numpy().astype(float)
+        rounded = np.rint(totals * 10.0**TIE_DECIMALS)
+        best = _largest(rounded, np.flatnonzero(np.bincount(voted) > 0), limit)
+        return self._names[near[similarity > 0]], self._title_ids[best]
 
 
 def _log_overlap(user: np.ndarray, theirs: np.ndarray, own: np.ndarray, count: int) -> np.ndarray:

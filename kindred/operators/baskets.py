@@ -8,31 +8,28 @@ from pyspark.sql import DataFrame
 
 from kindred.functions.numbers import at_least
 from kindred.operators.components import connected_components
-from kindred.operators.relational import scalar, summarise
+from kindred.operators.relational import summarise
+from kindred.operators.shards import Shards
 from kindred.operators.title_pairs import title_pairs
 from kindred.runtime import broadcast_if_small, checkpoint, spread_by
 
 
 def completion_rules(
-    ratings: DataFrame, min_users: int = 5, min_confidence: Fraction = Fraction(3, 10)
+    shards: Shards, min_users: int = 5, min_confidence: Fraction = Fraction(3, 10)
 ) -> DataFrame:
     """Rules of the form "people who completed ``anime_id`` also completed ``other_id``"."""
-    rules = title_pairs(ratings, min_users).selectExpr(
+    rules = title_pairs(shards, min_users).selectExpr(
         """stack(2, anime_id, other_id, raters, other_raters,
                     other_id, anime_id, other_raters, raters)
            AS (anime_id, other_id, raters, other_raters)""",
         "common_users AS both_users",
     )
-    return (
-        rules.where(at_least("both_users", min_confidence, "raters"))
-        .withColumn("everyone", scalar(ratings, "count(DISTINCT user_name)"))
-        .selectExpr(
-            "anime_id",
-            "other_id",
-            "both_users",
-            "both_users / raters AS confidence",
-            "confidence * everyone / other_raters AS lift",
-        )
+    return rules.where(at_least("both_users", min_confidence, "raters")).selectExpr(
+        "anime_id",
+        "other_id",
+        "both_users",
+        "both_users / raters AS confidence",
+        f"confidence * {shards.owner_count()} / other_raters AS lift",
     )
 
 
@@ -47,10 +44,11 @@ def frequent_sets(
     Sets grow by one title at a time, in ascending order. Only a frequent set grows, and only by a
     title that makes a frequent pair with its last, so the subsets of a list are never spelled out.
     """
-    everyone = ratings.select("user_name").distinct().count()
-    threshold = max(min_users, ceil(min_share * everyone))
+    ratings = checkpoint(ratings)
+    shards = Shards.of(ratings)
+    threshold = max(min_users, ceil(min_share * shards.owner_count()))
     pairs = broadcast_if_small(
-        title_pairs(ratings, threshold).selectExpr(
+        title_pairs(shards, threshold).selectExpr(
             "least(anime_id, other_id) AS title_1",
             "greatest(anime_id, other_id) AS title_2",
             "common_users AS user_count",
@@ -81,11 +79,11 @@ def frequent_sets(
 
 
 def title_families(
-    ratings: DataFrame, min_users: int = 5, min_overlap: Fraction = Fraction(1, 4)
+    shards: Shards, min_users: int = 5, min_overlap: Fraction = Fraction(1, 4)
 ) -> DataFrame:
     """Group the titles that chains of largely shared audiences connect, such as sequels."""
     either = "raters + other_raters - common_users"
-    links = title_pairs(ratings, min_users).where(at_least("common_users", min_overlap, either))
+    links = title_pairs(shards, min_users).where(at_least("common_users", min_overlap, either))
     links = checkpoint(links.select("anime_id", "other_id"))
     members = connected_components(links).withColumnRenamed("node", "anime_id")
     families = summarise(members, ["component"], family_id="min(anime_id)", family_size="count(*)")

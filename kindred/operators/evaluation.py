@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kindred.functions.numbers import ratio
 from kindred.functions.similarity import MEASURES
 from kindred.operators.merging import score_history
 from kindred.operators.neighbours import (

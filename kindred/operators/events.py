@@ -14,6 +14,11 @@ SEVEN_CELLS = r'\A(?:(?:"[^"]*+")*+[^,]*+,){6}'
 NUMBER_TYPES = {"anime_id": "bigint", "score": "tinyint", "status": "tinyint"}
 NULL_NAME = "None"
 
+# Nearly every payload has this shape. It can be cut at its quotes, at a fraction of a parser's cost.
+_PLAIN_NUMBERS = "".join(f', ?"{field}": ?(?:0|[1-9][0-9]*+)' for field in NUMBER_TYPES)
+PLAIN_EVENT = rf'\A\{{"user_name": ?"[^"\\\x00-\x1f]*+"{_PLAIN_NUMBERS}\}}\z'
+PLAIN_PIECES = {"user_name": 3, "anime_id": 6, "score": 8, "status": 10}
+
 # The JSON text of a number, or of a string that holds an integer.
 JSON_NUMBER = r'\A(-?[0-9]|"( |\\[tnr])*[+-]?[0-9]+( |\\[tnr])*"\z)'
 
@@ -29,15 +34,16 @@ def screen_records(records: DataFrame) -> DataFrame:
             "anime_id": padded_bigint("anime_id"),
             "score": padded_bigint("my_score"),
             "status": padded_bigint("my_status"),
+            "is_short": F.expr(f"my_status IS NULL AND line NOT RLIKE r'{SEVEN_CELLS}'"),
         }
     )
     return events.selectExpr(
-        "*",
-        f"""CASE WHEN my_status IS NULL AND line NOT RLIKE r'{SEVEN_CELLS}' THEN 'short_row'
-                 WHEN anime_id IS NULL THEN 'bad_anime_id'
-                 WHEN score IS NULL THEN 'bad_score'
-                 WHEN status IS NULL THEN 'bad_status'
-            END AS reason""",
+        "* EXCEPT (is_short)",
+        """CASE WHEN is_short THEN 'short_row'
+                WHEN anime_id IS NULL THEN 'bad_anime_id'
+                WHEN score IS NULL THEN 'bad_score'
+                WHEN status IS NULL THEN 'bad_status'
+           END AS reason""",
     )
 
 
@@ -64,14 +70,11 @@ def decode(rows: DataFrame, text: str = "payload") -> DataFrame:
     null. Fractions are cut toward zero, and booleans and strings of digits count as numbers. A
     number that is too large for its column is null by itself.
     """
+    plain = f"if({text} RLIKE r'{PLAIN_EVENT}', split({text}, '\"'), NULL) AS plain"
     # The parser ignores whatever follows its first value. Inside an array, such trailing text is
     # an error or displaces the checksum.
-    json = f"try_parse_json(concat('[', {text}, ',', crc32({text}), ']')) AS json"
-    numbers = [
-        f"try_variant_get(json, '$[0].{field}', '{kind}') AS {field}"
-        for field, kind in NUMBER_TYPES.items()
-    ]
-    name = f"coalesce(try_variant_get(json, '$[0].user_name', 'string'), '{NULL_NAME}')"
+    wrapped = f"concat('[', {text}, ',', crc32({text}), ']')"
+    json = f"if(plain IS NULL, try_parse_json({wrapped}), NULL) AS json"
     conditions = [
         f"try_variant_get(json, '$[1]', 'bigint') = crc32({text})",
         "try_variant_get(json, '$[0].user_name') IS NOT NULL",
@@ -79,9 +82,10 @@ def decode(rows: DataFrame, text: str = "payload") -> DataFrame:
     ]
     fields = ", ".join(f"if(intact, {field}, NULL) AS {field}" for field in EVENT_COLUMNS)
     return (
-        rows.selectExpr("*", json)
-        .selectExpr("*", f"{name} AS user_name", *numbers)
-        .selectExpr("*", f"({' AND '.join(conditions)}) IS TRUE AS intact")
+        rows.selectExpr("*", plain)
+        .selectExpr("*", json)
+        .selectExpr("*", _name(), *map(_number, NUMBER_TYPES))
+        .selectExpr("*", f"plain IS NOT NULL OR ({' AND '.join(conditions)}) IS TRUE AS intact")
         # Filters stay above a generator. Pushed below it, each would parse the text again.
         .selectExpr(*rows.columns, f"inline(array(struct(intact AS readable, {fields})))")
     )
@@ -93,6 +97,17 @@ def timed_events(messages: DataFrame) -> DataFrame:
     return events.selectExpr("*", "coalesce(sent_at, arrived_at) AS event_time")
 
 
+def _name() -> str:
+    parsed = "try_variant_get(json, '$[0].user_name', 'string')"
+    return f"coalesce(plain[{PLAIN_PIECES['user_name']}], {parsed}, '{NULL_NAME}') AS user_name"
+
+
+def _number(field: str) -> str:
+    kind, digits = NUMBER_TYPES[field], f"btrim(plain[{PLAIN_PIECES[field]}], ':, }}')"
+    parsed = f"try_variant_get(json, '$[0].{field}', '{kind}')"
+    return f"coalesce(try_cast({digits} AS {kind}), {parsed}) AS {field}"
+
+
 def _is_number(field: str) -> str:
     text = f"to_json(try_variant_get(json, '$[0].{field}'))"
     return f"({field} IS NOT NULL OR {text} RLIKE r'{JSON_NUMBER}')"

@@ -1,24 +1,29 @@
 """Suggestions for every user that need no neighbours: by similar titles, or by popularity."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kindred.operators.ranking import highest_first, top_per_group
+from kindred.functions.sparse import Groups, runs
+from kindred.operators.ranking import TIE_DECIMALS, highest_first, top_per_group
 from kindred.operators.relational import not_null, summarise
+from kindred.operators.shards import Shard, Shards
 from kindred.operators.title_pairs import title_pairs
 from kindred.operators.user_based import SUGGESTION_COUNT
-from kindred.runtime import broadcast_if_small, spread_by
+from kindred.runtime import broadcast_if_small
 from kindred.schemas import RATING_KEY
 
 SIMILAR_TITLE_COUNT = 20
+USERS_PER_STEP = 64
 
 
 def similar_titles(
-    ratings: DataFrame, limit: int = SIMILAR_TITLE_COUNT, min_common_users: int = 3
+    shards: Shards, limit: int = SIMILAR_TITLE_COUNT, min_common_users: int = 3
 ) -> DataFrame:
     """Each title's nearest titles, by the cosine of their scores over all users."""
-    pairs = title_pairs(ratings, min_common_users).where("dot_sum > 0")
+    pairs = title_pairs(shards, min_common_users).where("dot_sum > 0")
     both_ways = pairs.selectExpr(
-        "inline(array(struct(anime_id, other_id), struct(other_id AS anime_id, anime_id AS other_id)))",
+        "stack(2, anime_id, other_id, other_id, anime_id) AS (anime_id, other_id)",
         "common_users",
         "least(dot_sum / sqrt(squares * other_squares), 1) AS similarity",
     )
@@ -27,33 +32,20 @@ def similar_titles(
 
 
 def suggest_similar(
-    ratings: DataFrame, similar: DataFrame, limit: int = SUGGESTION_COUNT
+    shards: Shards, similar: DataFrame, limit: int = SUGGESTION_COUNT, use_scores: bool = True
 ) -> DataFrame:
     """Each user's strongest unrated titles. A rating adds score × similarity to its ``similar``.
 
-    The ratings are partitioned by user before they fan out, so the far larger set of candidates
-    is summed and ranked without a shuffle.
+    The candidates outnumber the ratings many times, so they never leave their user's shard.
+    Without ``use_scores`` every rating counts as 1.
     """
-    links = similar.select("anime_id", "other_id", "similarity")
-    # A candidate also links to itself, without a similarity. That marks it as rated in the sums.
-    links = links.selectExpr(
-        "other_id", "stack(2, anime_id, similarity, other_id, NULL) AS (anime_id, similarity)"
-    ).distinct()
-    reached = spread_by(ratings, "user_name").join(broadcast_if_small(links), "anime_id")
-    candidates = summarise(
-        reached.selectExpr("user_name", "other_id AS anime_id", "score * similarity AS weight"),
-        RATING_KEY,
-        strength="sum(weight)",
-        source_titles="count(*)",
-        rated="any(weight IS NULL)",
-    )
-    best = top_per_group(
-        candidates.where("strength > 0 AND NOT rated"),
-        ["user_name"],
-        highest_first("strength", "anime_id"),
-        limit,
-    )
-    return best.select(*RATING_KEY, "rank", "strength", "source_titles")
+
+    def suggest(shard: Shard, links: pa.Table) -> pa.Table:
+        scores = shard.scores if use_scores else np.ones(len(shard.scores))
+        return _follow_links(shard._replace(scores=scores), links, limit)
+
+    schema = "user_name string, anime_id bigint, rank int, strength double, source_titles bigint"
+    return shards.apply(similar.select("anime_id", "other_id", "similarity"), suggest, schema)
 
 
 def suggest_popular(
@@ -76,3 +68,31 @@ def suggest_popular(
         .join(chart, "place")
         .selectExpr(*RATING_KEY, "slot + 1 AS rank", "raters")
     )
+
+
+def _follow_links(shard: Shard, links: pa.Table, limit: int) -> pa.Table:
+    ids = np.union1d(shard.title_ids, links["other_id"])
+    targets, similarities = np.searchsorted(ids, links["other_id"]), links["similarity"].to_numpy()
+    similar = Groups(shard.index_of(links["anime_id"]), len(shard.title_ids), targets, similarities)
+    rated = shard.owners * len(ids) + np.searchsorted(ids, shard.title_ids)[shard.titles]
+
+    def best_of(step: slice) -> list[np.ndarray]:
+        """``(cell, rank, strength, sources)``, where a cell stands for a user and a title."""
+        sizes, reached, weights = similar.gather(shard.titles[step])
+        reached += shard.owners[step].repeat(sizes) * len(ids)
+        cells, slots = np.unique(np.append(reached, rated[step]), return_inverse=True)
+        weights *= shard.scores[step].repeat(sizes)
+        strength = np.bincount(slots[: len(reached)], weights, len(cells)).astype(float)
+        strength[slots[len(reached) :]] = 0
+
+        order = np.flatnonzero(strength > 0)
+        order = order[np.argsort(-np.rint(strength[order] * 10.0**TIE_DECIMALS), kind="stable")]
+        users = (cells[order] // len(ids) % USERS_PER_STEP).astype(np.int16)
+        sizes, best = Groups(users, USERS_PER_STEP, order).gather(np.arange(USERS_PER_STEP), limit)
+        rank = np.arange(1, len(best) + 1) - (sizes.cumsum() - sizes).repeat(sizes)
+        return [cells[best], rank.astype(np.int32), strength[best], np.bincount(slots)[best]]
+
+    steps = map(best_of, runs(shard.owners // USERS_PER_STEP))
+    cells, *figures = map(np.concatenate, zip(*steps, strict=True))
+    columns = [shard.owner_ids.take(cells // len(ids)), ids[cells % len(ids)], *figures]
+    return pa.table(columns, [*RATING_KEY, "rank", "strength", "source_titles"])

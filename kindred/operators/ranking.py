@@ -14,12 +14,14 @@ from kindred.runtime import checkpoint, shuffle_width
 
 Order = Sequence[Column | str]
 
+TIE_DECIMALS = 9
+
 # Below this limit Spark itself thins each group inside every task, before the shuffle.
 BUILT_IN_GROUP_LIMIT = 1_000
 LANES_PER_MERGE = 256
 
 
-def highest_first(value: str, tie_break: str, decimals: int = 9) -> Order:
+def highest_first(value: str, tie_break: str, decimals: int = TIE_DECIMALS) -> Order:
     """Highest ``value`` first and nulls last; values equal to ``decimals`` places tie."""
     return [at_decimals(value, decimals).desc_nulls_last(), tie_break]
 

@@ -10,11 +10,17 @@ from fractions import Fraction
 from functools import reduce
 from math import ceil, log
 
+import numpy as np
+import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kindred.functions.numbers import at_least
+from kindred.functions.sparse import as_lists, encode
 from kindred.operators.components import connected_components
 from kindred.operators.relational import summarise
+from kindred.operators.title_stats import count_raters
 from kindred.runtime import broadcast_if_small, checkpoint, spread_by
 
 MIN_TITLES = 10
@@ -34,7 +40,7 @@ def copied_list_rings(
 
     No link is missed. A ring is named after its first member in code-point order.
     """
-    raters = broadcast_if_small(summarise(ratings, ["anime_id"], raters="count(*)"))
+    raters = broadcast_if_small(count_raters(ratings))
     rarest_first = "sort_array(collect_list(struct(raters, anime_id))).anime_id"
     owners, lists = _distinct_lists(ratings.join(raters, "anime_id"), rarest_first, min_titles)
 
@@ -57,8 +63,7 @@ def similar_list_pairs(
     Candidates come from banded min-hashes (Broder, 1997). Identical lists are always found.
     """
     owners, lists = _distinct_lists(ratings, "sort_array(collect_list(anime_id))", min_titles)
-    entries = _min_hash_buckets(lists, min_overlap)
-    entries = checkpoint(entries.join(_shared_buckets(entries), "bucket"))
+    entries = _in_shared_buckets(_min_hash_buckets(lists, min_overlap))
     candidates = _bucket_mates(entries, entries).where("list_id < other_id")
     copies = lists.where("owners > 1").selectExpr("list_id", "list_id", "bigint(length)", "1D")
     return (
@@ -99,15 +104,19 @@ def _min_hash_buckets(lists: DataFrame, min_overlap: Fraction) -> DataFrame:
     # With more lists, a band needs more hashes to keep chance meetings rare.
     hashes = max(3, round(log(max(lists.count(), 1), 20)))
     bands = ceil(-log(1 - RECALL_AT_THRESHOLD) / min_overlap**hashes)
-    minima = ", ".join(
-        f"array_min(transform(titles, title -> xxhash64(title, band * {hashes} + {index})))"
-        for index in range(hashes)
-    )
-    return checkpoint(
-        spread_by(lists, "list_id")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr("list_id", "length", f"xxhash64({minima}) AS bucket")
-    )
+
+    @F.arrow_udf("array<bigint>")
+    def band_keys(titles: pa.Array) -> pa.Array:
+        ids, codes = encode(pa.chunked_array([titles.flatten()]))
+        starts = titles.offsets.to_numpy()[:-1] - titles.offsets[0].as_py()
+        shuffled, keys = ids.to_numpy(), np.zeros((bands, len(titles)), np.uint64)
+        for band in np.arange(bands).repeat(hashes):
+            shuffled = hash_array(shuffled + 1)
+            keys[band] = hash_array(keys[band] + np.minimum.reduceat(shuffled[codes], starts))
+        return as_lists(keys.view(np.int64).T)
+
+    keyed = spread_by(lists, "list_id").select("list_id", band_keys("titles").alias("keys"))
+    return checkpoint(keyed).selectExpr("list_id", "explode(keys) AS bucket")
 
 
 def _connecting_links(
@@ -130,7 +139,7 @@ def _connecting_links(
         ).selectExpr(
             "list_id", "length", "at AS position", "xxhash64(bucket, titles[at - 1]) AS bucket"
         )
-        entries = checkpoint(entries.join(_shared_buckets(entries), "bucket"))
+        entries = _in_shared_buckets(entries)
 
         crowded = entries.where(f"members > {MATES_PER_LANE}")
         small = entries.where(f"members <= {MATES_PER_LANE}")
@@ -157,9 +166,10 @@ def _within_reach(mates: DataFrame, min_overlap: Fraction, depth: int) -> DataFr
     return mates.where(at_least(most, min_overlap, f"length + other.length - ({most})"))
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries that are not alone, with their bucket's number of ``members`` and ``leader``."""
     buckets = summarise(entries, ["bucket"], members="count(*)", leader="min(list_id)")
-    return buckets.where("members > 1")
+    return checkpoint(entries.join(broadcast_if_small(buckets.where("members > 1")), "bucket"))
 
 
 def _bucket_mates(some: DataFrame, everyone: DataFrame) -> DataFrame:
@@ -169,7 +179,7 @@ def _bucket_mates(some: DataFrame, everyone: DataFrame) -> DataFrame:
         "bucket",
         f"explode(sequence(0, {lanes} - 1)) AS lane",
         "list_id AS other_id",
-        "struct(* EXCEPT (bucket, list_id, members, leader)) AS other",
+        "struct(* EXCEPT (bucket, members, leader)) AS other",
     )
     dealt = some.selectExpr("*", f"pmod(xxhash64(list_id), {lanes}) AS lane")
     return spread_by(dealt, "bucket", "lane").join(others.hint("merge"), ["bucket", "lane"])

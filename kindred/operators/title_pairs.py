@@ -1,107 +1,115 @@
 """What each two titles have in common, as a block product of the rating matrix with itself.
 
 Joining ratings on the user would make a row for every two titles on every list. Here the titles
-are dealt into blocks and the users into shards instead. A task gets the ratings of two blocks in
-one shard and adds up their products in a small matrix, so only sums leave it. A title that
-everyone has is split over the shards, and a very long list over the blocks.
+are dealt into blocks instead. A *tile* gets the ratings of two blocks, shard after shard, and adds
+up their products in a matrix of fixed size, so only sums leave it. A title that everyone has is
+split over the shards, and a very long list over the blocks.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kindred.functions.numbers import bucket_of
-from kindred.functions.sparse import Groups, encode
+from kindred.functions.sparse import Groups, from_bytes, runs, to_bytes
 from kindred.operators.relational import summarise
+from kindred.operators.shards import Shard, Shards
 from kindred.runtime import broadcast_within, checkpoint
-from kindred.schemas import RATING_COLUMNS
 
 TITLES_PER_BLOCK = 2_048
-MIN_BLOCKS = 4
-RATINGS_PER_TILE = 4_000_000
-PRODUCTS_PER_STEP = 2_000_000
+MIN_BLOCKS = 3
+PRODUCTS_PER_STEP = 250_000
 
-PAIR_SUMS = "anime_id bigint, other_id bigint, common_users bigint, dot_sum double"
+PAIR_SUMS = "place bigint, other_place bigint, common_users bigint, dot_sum double"
 
 
-def title_pairs(ratings: DataFrame, min_common_users: int) -> DataFrame:
-    """One row for each unordered pair of titles with at least ``min_common_users``.
+def title_pairs(shards: Shards, min_common_users: int) -> DataFrame:
+    """One row for each unordered pair ``(anime_id, other_id)`` with at least ``min_common_users``.
 
     Beside ``common_users`` and the ``dot_sum`` of their scores it has each title's own number of
-    ``raters`` and sum of ``squares``; those of ``other_id`` start with ``other_``. The ratings
-    are read twice, so pass stored or checkpointed ones.
+    ``raters`` and sum of ``squares``; those of ``other_id`` start with ``other_``.
     """
-    titles = summarise(ratings, ["anime_id"], raters="count(*)", squares="sum(pow(score, 2))")
-    titles = checkpoint(titles.where(f"raters >= {min_common_users}"))
-    title_count, rating_count = titles.selectExpr("count(*)", "coalesce(sum(raters), 1)").first()
-    titles = broadcast_within(titles, title_count)
-
-    blocks = max(MIN_BLOCKS, ceil(title_count / TITLES_PER_BLOCK))
-    shards = ceil(2 * rating_count / blocks / RATINGS_PER_TILE)
-    # Only an unsharded tile sees all the users of a pair and can tell that they are too few.
-    min_in_tile = min_common_users if shards == 1 else 1
-
-    def multiply(tile: pa.Table) -> pa.Table:
-        return _pair_sums(tile, min_in_tile)
-
-    tiles = _tiles(ratings.join(titles, "anime_id", "left_semi"), blocks, shards)
-    sums = tiles.groupBy("tile").applyInArrow(multiply, PAIR_SUMS)
-    if shards > 1:
+    titles = _with_places(shards.titles().drop("total").where(f"raters >= {min_common_users}"))
+    places = titles.selectExpr("nvl(max(place), 0) + 1").first()[0]
+    blocks = max(MIN_BLOCKS, ceil(places / TITLES_PER_BLOCK))
+    tiles = blocks * (blocks + 1) // 2
+    # On a large cluster several tasks share a tile, and none can tell that a pair is too rare.
+    lanes = ceil(shards.partitions / tiles / 2)
+    grid = _Grid(blocks, ceil(places / blocks), min_common_users if lanes == 1 else 1)
+
+    schema = "tile int, low bigint, high bigint, lows binary, highs binary"
+    pieces = shards.apply(titles.select("anime_id", "place"), grid.cut, schema)
+    task = F.expr(f"tile + {tiles} * (spark_partition_id() % {lanes})")
+    dealt = pieces.withColumn("task", task).repartitionById(tiles * lanes, "task")
+    sums = dealt.mapInArrow(grid.multiply, PAIR_SUMS)
+    if lanes > 1:
         sums = summarise(
-            sums, ["anime_id", "other_id"], common_users="sum(common_users)", dot_sum="sum(dot_sum)"
+            sums, ["place", "other_place"], common_users="sum(common_users)", dot_sum="sum(dot_sum)"
         ).where(f"common_users >= {min_common_users}")
-    others = titles.toDF("other_id", "other_raters", "other_squares")
-    return sums.join(others, "other_id").join(titles, "anime_id")
-
-
-def _tiles(ratings: DataFrame, blocks: int, shards: int) -> DataFrame:
-    """Send each rating to the tiles that pair its title's block with every block."""
-    per_shard = blocks * (blocks + 1) // 2
-    places = {"block": bucket_of("anime_id", blocks), "shard": bucket_of("user_name", shards)}
-    high, low = "greatest(block, partner)", "least(block, partner)"
-    return (
-        ratings.withColumns(places)
-        .selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS partner")
-        .selectExpr(
-            f"int(shard * {per_shard} + {high} * ({high} + 1) DIV 2 + {low}) AS tile",
-            "block <= partner AS is_left",
-            "block >= partner AS is_right",
-            *RATING_COLUMNS,
-        )
-        .repartitionById(shards * per_shard, "tile")
-    )
-
-
-def _pair_sums(tile: pa.Table, min_common_users: int) -> pa.Table:
-    names, users = encode(tile["user_name"])
-    scores = tile["score"].to_numpy().astype(float)
-    left, right = tile["is_left"].to_numpy(), tile["is_right"].to_numpy()
-    row_ids, rows = encode(tile["anime_id"].filter(left))
-    column_ids, columns = encode(tile["anime_id"].filter(right))
-    lists = Groups(users[right], len(names), columns, scores[right])
-    users, scores = users[left], scores[left]
-
-    size = len(row_ids) * len(column_ids)
-    counts, dots = np.zeros(size, np.int64), np.zeros(size)
-    steps = lists.sizes[users].cumsum() // PRODUCTS_PER_STEP
-    for part in np.split(np.arange(len(users)), np.flatnonzero(np.diff(steps)) + 1):
-        sizes, cells, other_scores = lists.gather(users[part])
-        cells += (rows[part] * len(column_ids)).repeat(sizes)
-        np.add.at(counts, cells, 1)
-        np.add.at(dots, cells, other_scores * scores[part].repeat(sizes))
-
-    cells = np.flatnonzero(counts >= min_common_users)
-    row, column = np.divmod(cells, max(len(column_ids), 1))
-    first, second = row_ids.to_numpy()[row], column_ids.to_numpy()[column]
-    pairs = pa.table(
-        {
-            "anime_id": first,
-            "other_id": second,
-            "common_users": counts[cells],
-            "dot_sum": dots[cells],
-        }
-    )
-    # A block that is paired with itself holds every pair twice, and each title with itself.
-    return pairs.filter(first < second) if (left & right).any() else pairs
+
+    titles = broadcast_within(titles, places)
+    others = titles.toDF("other_id", "other_raters", "other_squares", "other_place")
+    return sums.join(others, "other_place").join(titles, "place").drop("place", "other_place")
+
+
+def _with_places(titles: DataFrame) -> DataFrame:
+    """Number the titles from 0 with few gaps, by letting their partitions take turns."""
+    numbered = checkpoint(titles.withColumn("place", F.monotonically_increasing_id()))
+    row, partition = f"place % {1 << 33}", f"place DIV {1 << 33}"
+    turns = numbered.rdd.getNumPartitions()
+    return numbered.withColumn("place", F.expr(f"{row} * {turns} + {partition}"))
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """A title's place is its slot × ``blocks`` + its block, and a block has ``slots`` slots."""
+
+    blocks: int
+    slots: int
+    min_common_users: int
+
+    def cut(self, shard: Shard, titles: pa.Table) -> pa.Table:
+        """The shard's share of every tile."""
+        places = np.full(len(shard.title_ids), -1, np.int32)
+        places[shard.index_of(titles["anime_id"])] = titles["place"]
+        slot, block = np.divmod(places[shard.titles], self.blocks)
+        owners, slot = shard.owners.astype(np.int32), slot.astype(np.int16)
+        ratings = pa.table({"owner": owners, "slot": slot, "score": shard.scores})
+        parts = [to_bytes(ratings.filter((block == b) & (slot >= 0))) for b in range(self.blocks)]
+        low, high = np.array(list(combinations_with_replacement(range(self.blocks), 2))).T
+        sides = {"lows": [parts[b] for b in low], "highs": [parts[b] for b in high]}
+        tile = np.arange(len(low), dtype=np.int32)
+        return pa.table({"tile": tile, "low": low, "high": high} | sides)
+
+    def multiply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pair sums of the one tile that this task's pieces belong to."""
+        counts, dots = np.zeros(self.slots**2, np.int64), np.zeros(self.slots**2)
+        low = high = 0
+        for batch in batches:
+            low, high = batch["low"][0].as_py(), batch["high"][0].as_py()
+            for lows, highs in zip(batch["lows"], batch["highs"], strict=True):
+                for cells, products in self._products(from_bytes(lows), from_bytes(highs)):
+                    np.add.at(counts, cells, 1)
+                    np.add.at(dots, cells, products)
+
+        common = counts.reshape(self.slots, self.slots) >= self.min_common_users
+        # A block that is paired with itself holds every pair twice, and each title with itself.
+        cells = np.flatnonzero(np.triu(common, 1) if low == high else common)
+        row, column = np.divmod(cells, self.slots)
+        places = {"place": row * self.blocks + low, "other_place": column * self.blocks + high}
+        yield pa.record_batch(places | {"common_users": counts[cells], "dot_sum": dots[cells]})
+
+    def _products(self, lows: pa.Table, highs: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        # In slot order, each step works on a few rows of the matrix, which stay in the CPU's cache.
+        owners, rows, scores = map(np.asarray, lows.sort_by("slot").columns)
+        high_owners, *high_ratings = map(np.asarray, highs.columns)
+        lists = Groups(high_owners, owners.max(initial=0) + 1, *high_ratings)
+        row_starts = rows.astype(np.intp) * self.slots
+        for step in runs(lists.sizes[owners].cumsum() // PRODUCTS_PER_STEP):
+            sizes, columns, high_scores = lists.gather(owners[step])
+            yield row_starts[step].repeat(sizes) + columns, scores[step].repeat(sizes) * high_scores

@@ -16,10 +16,14 @@ from kindred.schemas import COMPLETED, RATING_KEY
 TAG_PADDING = " \t\r\n"
 
 
-def popularity(ratings: DataFrame) -> DataFrame:
-    """``(anime_id, raters, rank)`` for all titles, the most rated first."""
-    raters = summarise(ratings, ["anime_id"], raters="count(*)")
-    return rank_all(raters, [F.desc("raters"), "anime_id"])
+def count_raters(ratings: DataFrame) -> DataFrame:
+    """``(anime_id, raters)``, whatever the scores."""
+    return summarise(ratings, ["anime_id"], raters="count(*)")
+
+
+def popularity(titles: DataFrame) -> DataFrame:
+    """``(anime_id, raters, rank)`` for all ``titles``, the most rated first."""
+    return rank_all(titles.select("anime_id", "raters"), [F.desc("raters"), "anime_id"])
 
 
 def title_chart(ratings: DataFrame, prior_votes: int = 50) -> DataFrame:

@@ -15,9 +15,9 @@ from kindred.operators.neighbours import (
     nearest,
     neighbour_ratings,
 )
-from kindred.operators.ranking import Order, highest_first, top_per_group
+from kindred.operators.ranking import TIE_DECIMALS, Order, highest_first, top_per_group
 from kindred.operators.relational import scalar, summarise
-from kindred.runtime import checkpoint, spread_by
+from kindred.runtime import broadcast_if_small, checkpoint, spread_by
 from kindred.schemas import PROFILE_KEY
 
 SUGGESTION_COUNT = 15
@@ -115,12 +115,8 @@ def explain_suggestions(
     suggested = best_titles(weight_shares(weighted, profiles, PROFILE_KEY), by=PROFILE_KEY)
 
     suggestion = ["profile_id", "anime_id"]
-    support = (
-        ratings.join(suggested.where("rating IS NOT NULL").select(suggestion), "anime_id")
-        .join(neighbours, ["profile_id", "user_name"])
-        .selectExpr("*", "score * similarity AS weight")
-        .where("weight > 0")
-    )
+    suggested = broadcast_if_small(suggested.where("rating IS NOT NULL").select(suggestion))
+    support = weighted.where("weight > 0").join(suggested, suggestion)
     share = ratio("weight", F.sum("weight").over(Window.partitionBy(suggestion)))
     order = highest_first("weight", "user_name")
     return top_per_group(support.withColumn("weight_share", share), suggestion, order, limit).select(
@@ -153,7 +149,7 @@ def predict_mean_centred(
     correlated = (
         moments.where(f"shared_titles >= {min_shared_titles} AND together > 0")
         .selectExpr("user_name", "together / sqrt(double(theirs) * mine) AS similarity")
-        .withColumn("closeness", at_decimals("similarity", 9))
+        .withColumn("closeness", at_decimals("similarity", TIE_DECIMALS))
     )
     deviations = neighbour_ratings(scored, nearest(correlated, neighbour_count)).selectExpr(
         "anime_id", "similarity", "score - avg(score) OVER (PARTITION BY user_name) AS deviation"

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kindred.operators import evaluation
 from kindred.operators.cleaning import completions
 from kindred.operators.item_based import similar_titles, suggest_popular, suggest_similar
+from kindred.operators.shards import Shards
 from kindred.operators.title_stats import popularity
 from kindred.plans.inputs import Inputs
 from kindred.runtime import checkpoint
@@ -41,15 +42,16 @@ def backtest_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = inputs.stored_ratings()
     truth = checkpoint(evaluation.new_completions(ratings, completions(inputs.table("user_scores"))))
     evaluated = ratings.join(truth.select("user_name").distinct(), "user_name")
+    shards = Shards.of(ratings)
     methods = {
-        "item_based": suggest_similar(evaluated, similar_titles(ratings)),
-        "popular": suggest_popular(evaluated, popularity(ratings)),
+        "item_based": suggest_similar(shards, similar_titles(shards)),
+        "popular": suggest_popular(evaluated, popularity(shards.titles())),
     }
     return evaluation.backtest(methods, truth)
 
 
 def suggestion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the title-based suggestions goes to hits, and how much to the long tail."""
-    ratings = Inputs(spark, data_dir).stored_ratings()
-    suggested = suggest_similar(ratings, similar_titles(ratings))
-    return evaluation.coverage(suggested, popularity(ratings))
+    shards = Inputs(spark, data_dir).shards()
+    suggested = suggest_similar(shards, similar_titles(shards))
+    return evaluation.coverage(suggested, popularity(shards.titles()))

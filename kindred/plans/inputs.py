@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.operators.cleaning import clean_list, dump_events, highest_scores
+from kindred.operators.shards import Shards
 from kindred.runtime import checkpoint, use_all_cores
 from kindred.schemas import DUMP_CELLS, LIST_CELLS, PROFILE_KEY
 from kindred.sources.csv_files import split_lines
@@ -41,6 +42,10 @@ class Inputs:
         """The base table cleaned once, for work that reads it several times."""
         return checkpoint(self.ratings())
 
+    def shards(self) -> Shards:
+        """The cleaned base table, stored for matrix work."""
+        return Shards.of(self.ratings())
+
     def profile(self) -> DataFrame:
         """The cleaned stored profile."""
         return highest_scores(self.table("my_completed_list"))

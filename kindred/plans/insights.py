@@ -41,17 +41,17 @@ def score_bombing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_completion_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules that say which other title the people who completed a title tend to complete."""
-    return baskets.completion_rules(Inputs(spark, data_dir).stored_ratings())
+    return baskets.completion_rules(Inputs(spark, data_dir).shards())
 
 
 def frequent_title_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bundles of two to four titles that many users have all completed."""
-    return baskets.frequent_sets(Inputs(spark, data_dir).stored_ratings())
+    return baskets.frequent_sets(Inputs(spark, data_dir).ratings())
 
 
 def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of titles that share most of their audience, such as a series and its sequels."""
-    return baskets.title_families(Inputs(spark, data_dir).stored_ratings())
+    return baskets.title_families(Inputs(spark, data_dir).shards())
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:

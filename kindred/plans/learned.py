@@ -11,6 +11,7 @@ from kindred.learning.taste import TasteModel, fit_taste, tune_taste
 from kindred.learning.title_vectors import title_vectors
 from kindred.operators.cleaning import completed
 from kindred.operators.relational import summarise
+from kindred.operators.shards import Shards
 from kindred.plans.inputs import Inputs
 from kindred.runtime import checkpoint, scratch_folder
 from kindred.schemas import RATING_KEY
@@ -29,14 +30,14 @@ def learned_score_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_new_profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the last fifth of each submitted list, from a model that never saw it."""
     inputs = Inputs(spark, data_dir)
-    model = _stored_taste(inputs.stored_ratings())
+    model = _stored_taste(inputs.ratings())
     known, withheld = holdout.split_lists(inputs.table("profile_scores"))
     return model.predict(withheld, model.fold_in(known, "profile_id"))
 
 
 def learned_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taste model's error under several settings. The best model is stored."""
-    report, best = tune_taste(Inputs(spark, data_dir).stored_ratings())
+    report, best = tune_taste(Inputs(spark, data_dir).ratings())
     best.save(scratch_folder(spark))
     return report
 
@@ -45,9 +46,9 @@ def learned_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store 15 personal suggestions per user, and show which of them were completed later."""
     inputs = Inputs(spark, data_dir)
     ratings = inputs.stored_ratings()
-    path = scratch_folder(spark)
-    fit_affinity(ratings).save(path)
-    suggested = AffinityModel.load(spark, path).suggest(ratings)
+    shards, path = Shards.of(ratings), scratch_folder(spark)
+    fit_affinity(shards).save(path)
+    suggested = AffinityModel.load(spark, path).suggest(ratings, shards)
     stored = Warehouse.scratch(spark).store("user_suggestions", suggested)
     later = summarise(completed(inputs.table("user_scores")), RATING_KEY, events="count(*)")
     return stored.join(later, RATING_KEY, "left").selectExpr(
@@ -70,7 +71,7 @@ def learned_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a short vector per title, such that related titles have a large dot product."""
-    vectors = title_vectors(Inputs(spark, data_dir).stored_ratings())
+    vectors = title_vectors(Inputs(spark, data_dir).ratings())
     return Warehouse.scratch(spark).store("title_vectors", vectors)
 
 

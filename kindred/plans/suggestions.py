@@ -8,7 +8,7 @@ from kindred.operators import item_based, user_based
 from kindred.operators.all_users import suggest_for_everyone
 from kindred.operators.neighbours import co_ratings, find_neighbours, overlap_sums, with_similarity
 from kindred.operators.propagation import random_walk
-from kindred.operators.title_stats import popularity
+from kindred.operators.title_stats import count_raters, popularity
 from kindred.plans.inputs import Inputs
 from kindred.runtime import spread_by
 from kindred.schemas import PROFILE_KEY
@@ -84,14 +84,14 @@ def recommend_slope_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 20 most similar titles of each title."""
-    similar = item_based.similar_titles(Inputs(spark, data_dir).stored_ratings())
+    similar = item_based.similar_titles(Inputs(spark, data_dir).shards())
     return Warehouse.scratch(spark).store("similar_titles", similar)
 
 
 def recommend_item_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, for every user, 15 unseen titles that resemble the ones they scored."""
-    ratings = Inputs(spark, data_dir).stored_ratings()
-    suggested = item_based.suggest_similar(ratings, item_based.similar_titles(ratings))
+    shards = Inputs(spark, data_dir).shards()
+    suggested = item_based.suggest_similar(shards, item_based.similar_titles(shards))
     return Warehouse.scratch(spark).store("user_suggestions", suggested)
 
 
@@ -102,7 +102,7 @@ def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     members = inputs.table("completed_list").select("user_name")
     everyone = members.union(inputs.table("user_scores").select("user_name")).distinct()
     seen = ratings.unionByName(everyone, allowMissingColumns=True)
-    return item_based.suggest_popular(seen, popularity(ratings))
+    return item_based.suggest_popular(seen, popularity(count_raters(ratings)))
 
 
 def recommend_random_walk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(name: str) -> SparkSession:
+    """A session for long runs: it drops checkpoints it no longer needs and keeps state on disk."""
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
+    spark.conf.set(STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE))
+    return spark
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -23,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="kindred-")
     if not in_use:
@@ -66,8 +77,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session uses for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions. Left unset on one machine, it is the cores."""
+    setting = "spark.sql.shuffle.partitions"
+    if _is_single_machine(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -91,3 +105,7 @@ def run_concurrently[T, R](
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,20 +2,22 @@
 
 Cells are read as text and typed afterwards, because the jobs differ in what they accept as a
 number. Every reader returns the declared cells together with ``file_name``, ``position`` (which
-sorts the records in dump order) and ``line`` (the record's text).
+sorts the records in dump order) and ``line`` (the record as CSV text).
 """
 
 import csv
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.numbers import bare_int
-from kindred.sources.files import path_segment, scan_position, unescape_path
+from kindred.operators.relational import summarise
+from kindred.sources.csv_splits import read_records
+from kindred.sources.files import large_files, path_segment, scan_position, unescape_path
 
-# A quote inside a quoted cell is doubled, and blanks belong to the cell.
+# A quote inside a quoted cell is doubled, blanks belong to the cell, and surplus cells do no harm.
 DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -23,27 +25,35 @@ DIALECT = {
     "maxColumns": "1000000",
 }
 
+# A file up to this size is always left to one task.
+WHOLE_FILE_BYTES = 128 << 20
 
-def read_by_position(spark: SparkSession, path: str | list[str], cells: list[str]) -> DataFrame:
+
+def read_by_position(
+    spark: SparkSession,
+    path: str | list[str],
+    cells: list[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
     """Read CSV files with a header, naming their leading cells ``cells``.
 
-    Missing cells are null, further cells are ignored and blank lines are skipped.
+    Missing cells are null, further cells are ignored and blank lines are skipped. A file that
+    would keep one task busy long after the others is read in parallel splits.
     """
-    records = spark.read.options(**DIALECT).csv(
-        path,
+    paths = [path] if isinstance(path, str) else path
+    scan = spark.read.options(**DIALECT).csv(
+        paths,
         schema=_text_schema([*cells, "uneven_line"]),
         header=True,
         multiLine=True,
         recursiveFileLookup=True,
         columnNameOfCorruptRecord="uneven_line",
     )
-    uneven = F.col("uneven_line")
-    return records.where(uneven.isNull() | ~_is_blank(uneven)).select(
-        path_segment(1).alias("file_name"),
-        scan_position(F.col("_metadata.file_path")).alias("position"),
-        F.coalesce(uneven, F.to_csv(F.struct(*cells), DIALECT)).alias("line"),
-        *cells,
-    )
+    large = large_files(spark, paths, whole_file_bytes)
+    if not large:
+        return _records(scan, cells)
+    small = _records(scan.where(f"_metadata.file_size < {min(large.values())}"), cells)
+    return small.union(split_lines(read_records(spark, list(large)), cells).select(small.columns))
 
 
 def read_by_header(spark: SparkSession, path: str, cells: list[str]) -> DataFrame:
@@ -54,18 +64,19 @@ def read_by_header(spark: SparkSession, path: str, cells: list[str]) -> DataFram
 
     def read_layout(header: str, paths: list[str]) -> DataFrame:
         names = next(csv.reader([header]))
-        slots = [f"cell_{index}" for index in range(len(names))]
-        found = {cell: F.col(slots[names.index(cell)]) for cell in cells if cell in names}
-        named = [found.get(cell, F.lit(None).cast("string")).alias(cell) for cell in cells]
-        return read_by_position(spark, paths, slots).select("file_name", "position", "line", *named)
+        slots = [f"cell_{index}" for index in range(max(len(names), 1))]
+        found = {cell: slots[names.index(cell)] for cell in cells if cell in names}
+        named = [f"{found.get(cell, 'string(NULL)')} AS {cell}" for cell in cells]
+        records = read_by_position(spark, paths if len(layouts) > 1 else path, slots)
+        return records.selectExpr("file_name", "position", "line", *named)
 
-    layouts = [read_layout(*layout) for layout in _files_by_header(spark, path).items()]
-    return reduce(DataFrame.union, layouts) if layouts else read_by_position(spark, path, cells)
+    layouts = _files_by_header(spark, path, cells) or {"": [path]}
+    return reduce(DataFrame.union, (read_layout(*layout) for layout in layouts.items()))
 
 
 def split_lines(lines: DataFrame, cells: list[str]) -> DataFrame:
     """Split a table of raw records ``(line_no, line)`` into cells, less header and blank lines."""
-    records = lines.where((F.col("line_no") != 1) & ~_is_blank(F.col("line")))
+    records = lines.where(f"line_no != 1 AND NOT {_is_blank('line')}")
     # A generator is evaluated once per row; a plain column would be parsed again by each filter.
     return records.select("*", F.inline(F.array(F.from_csv("line", _text_schema(cells), DIALECT))))
 
@@ -76,16 +87,30 @@ def with_types(records: DataFrame, types: dict[str, str]) -> DataFrame:
     return records.withColumns(numbers | {"anime_id": numbers["anime_id"].cast("bigint")})
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    first_blocks = spark.read.text(path, recursiveFileLookup=True).where(
+def _records(scan: DataFrame, cells: list[str]) -> DataFrame:
+    # Spark keeps the text only of a record with too few or too many cells.
+    is_blank = f"trim(nvl({cells[0]}, '')) = '' AND ({_is_blank('uneven_line')}) IS TRUE"
+    return scan.where(f"NOT ({is_blank})").select(
+        path_segment(1).alias("file_name"),
+        scan_position(F.col("_metadata.file_path")).alias("position"),
+        F.coalesce("uneven_line", F.to_csv(F.struct(*cells), DIALECT)).alias("line"),
+        *cells,
+    )
+
+
+def _files_by_header(spark: SparkSession, path: str, cells: list[str]) -> dict[str, list[str]]:
+    """The files by their first line, or by the empty text if that names none of ``cells``."""
+    names_a_cell = " OR ".join(f"contains(value, '{cell}')" for cell in cells)
+    first_splits = spark.read.text(path, recursiveFileLookup=True).where(
         "_metadata.file_block_start = 0 AND value != ''"
     )
-    headers = (
-        first_blocks.select("value", "_metadata.file_path", F.monotonically_increasing_id())
-        .toDF("line", "path", "row")
-        .groupBy("path")
-        .agg(F.min_by("line", "row").alias("header"))
+    lines = first_splits.selectExpr(
+        "_metadata.file_path AS path",
+        f"if({names_a_cell}, value, '') AS line",
+        "monotonically_increasing_id() AS row",
     )
+    candidates = summarise(lines, ["path", "line"], row="min(row)")
+    headers = summarise(candidates, ["path"], header="min_by(line, row)")
     files = defaultdict(list)
     for header, file in headers.select("header", unescape_path(F.col("path"))).collect():
         files[header].append(file)
@@ -96,5 +121,5 @@ def _text_schema(cells: list[str]) -> str:
     return ", ".join(f"{cell} string" for cell in cells)
 
 
-def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \r\n")) == ""
+def _is_blank(line: str) -> str:
+    return rf"btrim({line}, ' \r\n') = ''"

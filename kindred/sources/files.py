@@ -84,6 +84,17 @@ class Versions:
         return path
 
 
+def large_files(spark: SparkSession, paths: list[str], min_bytes: int) -> dict[str, int]:
+    """The files above ``min_bytes`` that exceed one core's share of ``paths``, with their sizes."""
+    files = Files(spark, paths[0])
+    total = sum(files.size(match) for path in paths for match in files.matching(path))
+    if total <= min_bytes:
+        return {}
+    share = max(min_bytes, total // spark.sparkContext.defaultParallelism)
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return dict(listing.where(f"length > {share}").select("path", "length").collect())
+
+
 def unescape_path(text: Column) -> Column:
     """Undo the percent escapes in a path that a scan reports. A plus sign stands for itself."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

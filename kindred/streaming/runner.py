@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kindred.runtime import cached
+from kindred.runtime import checkpoint
 from kindred.settings import Settings
 from kindred.sources.warehouse import Warehouse
 
@@ -32,13 +32,11 @@ def start_batches(
     After a stop the last batch may come again, so ``apply`` must be safe to repeat.
     """
 
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # State is saved only as a batch is read to its end, whatever ``apply`` needs of it.
-            batch.count()
-            apply(batch, batch_id)
+    def apply_stored(batch: DataFrame, batch_id: int) -> None:
+        # Each use of the batch itself would run the stream's stateful steps again.
+        apply(checkpoint(batch), batch_id)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply_cached)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_stored)
     return start(writer, progress_folder(warehouse, name), warehouse.settings)
 
 
