@@ -47,18 +47,20 @@ class Groups:
     """Columns stored by a key from ``range(key_count)``, in their given order within each key."""
 
     def __init__(self, keys: np.ndarray, key_count: int, *columns: np.ndarray):
-        order = np.argsort(keys, kind="stable")
+        # NumPy sorts narrow integers in linear time.
+        order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
         self.sizes = np.bincount(keys, minlength=key_count)
         self._starts = np.cumsum(self.sizes) - self.sizes
         self._columns = [column[order] for column in columns]
 
-    def __getitem__(self, key: int) -> list[np.ndarray]:
-        start = self._starts[key]
-        return [column[start : start + self.sizes[key]] for column in self._columns]
+    def __iter__(self) -> Iterator[list[np.ndarray]]:
+        """The columns of each key in turn."""
+        for start, size in zip(self._starts, self.sizes, strict=True):
+            yield [column[start : start + size] for column in self._columns]
 
     def gather(self, keys: np.ndarray, limit: int | None = None) -> list[np.ndarray]:
         """The number of rows of each of ``keys``, up to ``limit``, then those rows' columns."""
         sizes = self.sizes[keys] if limit is None else np.minimum(self.sizes[keys], limit)
         rows = (self._starts[keys] + sizes - sizes.cumsum()).repeat(sizes)
         rows += np.arange(len(rows))
-        return [sizes, *(column[rows] for column in self._columns)]
+        return [sizes, *(column.take(rows) for column in self._columns)]

@@ -52,4 +52,5 @@ def quarantine_rejects(
 ) -> DataFrame:
     """Store the dump ``records`` that cannot be published, with their place, text and reason."""
     place = [column for column in records.columns if column not in {*DUMP_CELLS, "line"}]
-    return warehouse.store(table, rejected(screen_records(records)).select(*place, "reason", "line"))
+    rejects = rejected(screen_records(records))
+    return warehouse.store(table, rejects.select(*place, "reason", "line"))

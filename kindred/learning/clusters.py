@@ -15,7 +15,8 @@ def taste_clusters(
     ratings: DataFrame, clusters: int = 12, iterations: int = 8, seed: int = 0
 ) -> DataFrame:
     """``(user_name, title_count, cluster_id)``. Lists are scaled to length 1 to weigh the same."""
-    lists = summarise(spread_by(ratings, "user_name"), ["user_name"], titles="collect_list(anime_id)")
+    by_user = spread_by(ratings, "user_name")
+    lists = summarise(by_user, ["user_name"], titles="collect_list(anime_id)")
     flags = HashingTF(inputCol="titles", outputCol="flags", numFeatures=DIMENSIONS, binary=True)
     scaled = Normalizer(inputCol="flags", outputCol="features").transform(flags.transform(lists))
     users = checkpoint(

@@ -15,7 +15,7 @@ def later_scores(ratings: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def split_lists(entries: DataFrame, parts: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Split each submitted list into its earlier scores and the ``actual`` ones of its last part."""
+    """Split each list into its earlier scores and the ``actual`` ones of its last part."""
     scores = summarise(
         not_null(entries, "anime_id", "my_score"),
         ["profile_id", "anime_id"],

@@ -23,6 +23,7 @@ from kindred.functions.sparse import as_lists, as_matrix
 from kindred.operators.shards import Shard, Shards, add_up
 from kindred.runtime import cached, checkpoint, run_concurrently
 
+VECTOR = "vector array<double>"
 SETTINGS = "factors int, regularisation double"
 
 
@@ -73,14 +74,15 @@ class TasteModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         mean, *solver = spark.read.json(f"{path}/settings", f"mean double, {SETTINGS}").first()
-        titles = spark.read.schema("anime_id bigint, vector array<double>").parquet(f"{path}/titles")
-        users = spark.read.schema("user_name string, vector array<double>").parquet(f"{path}/users")
+        titles = spark.read.schema(f"anime_id bigint, {VECTOR}").parquet(f"{path}/titles")
+        users = spark.read.schema(f"user_name string, {VECTOR}").parquet(f"{path}/users")
         return cls(mean, LeastSquares(*solver), titles, users)
 
     def fold_in(self, lists: DataFrame, owner: str) -> DataFrame:
         """``(owner, vector)`` for lists that the model has not seen, without changing it."""
         shards = Shards.of(lists.where(ON_SCALE).join(self.titles, "anime_id", "left_semi"), owner)
-        vectors = _owner_vectors(shards, self.titles, self.mean, self.solver, dict(lists.dtypes)[owner])
+        owner_type = dict(lists.dtypes)[owner]
+        vectors = _owner_vectors(shards, self.titles, self.mean, self.solver, owner_type)
         return vectors.toDF(owner, "vector")
 
     def predict(self, pairs: DataFrame, owners: DataFrame | None = None) -> DataFrame:
@@ -169,7 +171,7 @@ def _owner_vectors(
         vectors = _solve_owners(shard, own_titles, mean, solver)
         return pa.table({"owner": shard.owner_ids, "vector": as_lists(vectors)})
 
-    return shards.apply(titles, solve, f"owner {owner_type}, vector array<double>")
+    return shards.apply(titles, solve, f"owner {owner_type}, {VECTOR}")
 
 
 def _solve_owners(shard: Shard, titles: pa.Table, mean: float, solver: LeastSquares) -> np.ndarray:

@@ -58,7 +58,7 @@ def frequent_sets(
     baskets = summarise(
         spread_by(ratings.join(paired, "anime_id"), "user_name"),
         ["user_name"],
-        basket="collect_list(anime_id)",
+        basket="sort_array(collect_list(anime_id))",
     )
 
     def grow(holders: DataFrame, size: int) -> DataFrame:
@@ -66,13 +66,14 @@ def frequent_sets(
         steps = pairs.drop("user_count").toDF(last, added)
         return holders.join(steps, last).where(f"array_contains(basket, {added})")
 
-    large_baskets = checkpoint(baskets.where("size(basket) > 2").select("basket"))
-    holders = grow(large_baskets.selectExpr("basket", "explode(basket) AS title_1"), 2)
+    different = summarise(baskets.where("size(basket) > 2"), ["basket"], owners="count(*)")
+    different = checkpoint(spread_by(different, "basket"))
+    holders = grow(different.selectExpr("*", "explode(basket) AS title_1"), 2)
     levels = [pairs]
     for size in range(3, max_size + 1):
         titles = [f"title_{index}" for index in range(1, size + 1)]
         holders = grow(holders, size)
-        counts = summarise(holders, titles, user_count="count(*)")
+        counts = summarise(holders, titles, user_count="sum(owners)")
         levels.append(broadcast_if_small(counts.where(f"user_count >= {threshold}")))
         holders = holders.join(levels[-1], titles, "left_semi")
     return reduce(DataFrame.union, map(_describe_sets, levels))

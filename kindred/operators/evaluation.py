@@ -112,7 +112,8 @@ def backtest(
     suggestions: Mapping[str, DataFrame], truth: DataFrame, limit: int = SUGGESTION_COUNT
 ) -> DataFrame:
     """Mean precision, recall and nDCG of each method's ranked lists over the users in ``truth``."""
-    ideal_gain = f"reduce(sequence(1, least(wanted, {limit})), 0D, (sum, r) -> sum + 1 / log2(r + 1))"
+    ideal_ranks = f"sequence(1, least(wanted, {limit}))"
+    ideal_gain = f"reduce({ideal_ranks}, 0D, (total, place) -> total + 1 / log2(place + 1))"
     means = {
         f"precision_at_{limit}": f"avg(hits / {limit})",
         f"recall_at_{limit}": "avg(hits / wanted)",

@@ -14,7 +14,7 @@ SEVEN_CELLS = r'\A(?:(?:"[^"]*+")*+[^,]*+,){6}'
 NUMBER_TYPES = {"anime_id": "bigint", "score": "tinyint", "status": "tinyint"}
 NULL_NAME = "None"
 
-# Nearly every payload has this shape. It can be cut at its quotes, at a fraction of a parser's cost.
+# Nearly every payload has this shape. Cutting it at its quotes is far cheaper than parsing it.
 _PLAIN_NUMBERS = "".join(f', ?"{field}": ?(?:0|[1-9][0-9]*+)' for field in NUMBER_TYPES)
 PLAIN_EVENT = rf'\A\{{"user_name": ?"[^"\\\x00-\x1f]*+"{_PLAIN_NUMBERS}\}}\z'
 PLAIN_PIECES = {"user_name": 3, "anime_id": 6, "score": 8, "status": 10}
@@ -92,7 +92,7 @@ def decode(rows: DataFrame, text: str = "payload") -> DataFrame:
 
 
 def timed_events(messages: DataFrame) -> DataFrame:
-    """The complete events in topic messages. ``event_time`` is the sender's clock, if it is known."""
+    """The complete events in topic messages. ``event_time`` is the sender's clock, if known."""
     events = not_null(decode(messages), *EVENT_COLUMNS)
     return events.selectExpr("*", "coalesce(sent_at, arrived_at) AS event_time")
 

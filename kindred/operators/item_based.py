@@ -87,7 +87,7 @@ def _follow_links(shard: Shard, links: pa.Table, limit: int) -> pa.Table:
 
         order = np.flatnonzero(strength > 0)
         order = order[np.argsort(-np.rint(strength[order] * 10.0**TIE_DECIMALS), kind="stable")]
-        users = (cells[order] // len(ids) % USERS_PER_STEP).astype(np.int16)
+        users = cells[order] // len(ids) % USERS_PER_STEP
         sizes, best = Groups(users, USERS_PER_STEP, order).gather(np.arange(USERS_PER_STEP), limit)
         rank = np.arange(1, len(best) + 1) - (sizes.cumsum() - sizes).repeat(sizes)
         return [cells[best], rank.astype(np.int32), strength[best], np.bincount(slots)[best]]

@@ -46,8 +46,9 @@ def with_similarity(sums: DataFrame, measure: Measure = LOG_OVERLAP) -> DataFram
 
 
 def nearest(users: DataFrame, count: int = NEIGHBOUR_COUNT, by: Sequence[str] = ()) -> DataFrame:
-    """The ``count`` users of greatest ``closeness``, ranked; nulls last and ties by name."""
-    ranked = top_per_group(users, by, [F.desc_nulls_last("closeness"), "user_name"], count)
+    """The ``count`` users of greatest ``closeness``, ranked. Ties go by name; nulls come last."""
+    order = [F.desc_nulls_last("closeness"), F.isnull("user_name"), "user_name"]
+    ranked = top_per_group(users, by, order, count)
     return ranked if by else broadcast_within(ranked, count)
 
 

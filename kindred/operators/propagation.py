@@ -32,8 +32,9 @@ def random_walk(
         start_mass = f"if(in_profile, 1 / {max(starts, 1)}, 0)"
         titles = titles.selectExpr("*", f"{start_mass} AS mass")
         for _ in range(iterations):
-            sent = broadcast_within(titles.selectExpr("anime_id", "mass / users AS sent"), title_count)
-            returned = lists.join(sent, "anime_id").selectExpr(*title, f"avg(sent) {_PER_USER} AS back")
+            shares = titles.selectExpr("anime_id", "mass / users AS sent")
+            received = lists.join(broadcast_within(shares, title_count), "anime_id")
+            returned = received.selectExpr(*title, f"avg(sent) {_PER_USER} AS back")
             mass = f"(1 - {restart}D) * sum(back) + {restart}D * {start_mass}"
             titles = summarise(returned, title, users="count(*)", mass=mass)
         return checkpoint(titles).where("mass > 0 AND NOT in_profile").select("anime_id", "mass")

@@ -58,7 +58,9 @@ class Shards:
     partitions: int
 
     @classmethod
-    def of(cls, ratings: DataFrame, owner: str = "user_name", size: int = RATINGS_PER_SHARD) -> Self:
+    def of(
+        cls, ratings: DataFrame, owner: str = "user_name", size: int = RATINGS_PER_SHARD
+    ) -> Self:
         """Cut clean ratings into shards of about ``size``. No list is longer than the catalogue."""
         partitions = shuffle_width(ratings.sparkSession)
 
@@ -70,7 +72,9 @@ class Shards:
         schema = """shard int, owners bigint, ratings binary, anime_id array<bigint>,
                     raters array<bigint>, total array<double>, squares array<double>"""
         packed = checkpoint(lists.sortWithinPartitions("owner").mapInArrow(pack, schema))
-        contents = packed.selectExpr("shard", "inline(arrays_zip(anime_id, raters, total, squares))")
+        contents = packed.selectExpr(
+            "shard", "inline(arrays_zip(anime_id, raters, total, squares))"
+        )
         return cls(packed.select("shard", "owners", "ratings"), checkpoint(contents), partitions)
 
     def owner_count(self) -> int:
@@ -82,7 +86,7 @@ class Shards:
         return summarise(self.contents, ["anime_id"], **sums)
 
     def placed(self) -> DataFrame:
-        """The shards as :meth:`apply` reads them. Cache this to keep them in place between calls."""
+        """The shards as :meth:`apply` reads them. Cached, they stay in place between calls."""
         return self.packed.repartitionById(self.partitions, "shard")
 
     def apply(

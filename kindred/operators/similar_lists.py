@@ -81,7 +81,9 @@ def similar_list_pairs(
     )
 
 
-def _distinct_lists(ratings: DataFrame, titles: str, min_titles: int) -> tuple[DataFrame, DataFrame]:
+def _distinct_lists(
+    ratings: DataFrame, titles: str, min_titles: int
+) -> tuple[DataFrame, DataFrame]:
     """The ``digest`` of each user's list, and each different list once under a ``list_id``."""
     users = summarise(spread_by(ratings, "user_name"), ["user_name"], titles=titles)
     users = checkpoint(
@@ -134,9 +136,8 @@ def _connecting_links(
     entries = lists.selectExpr("*", f"explode({classes}) AS bucket", "0 AS position")
     for depth in range(1, max_depth + 1):
         last = f"int(length - ceil(length * {min_overlap})) + {depth}"
-        entries = entries.selectExpr(
-            "list_id", "length", "titles", "bucket", f"explode(sequence(position + 1, {last})) AS at"
-        ).selectExpr(
+        extended = entries.selectExpr("*", f"explode(sequence(position + 1, {last})) AS at")
+        entries = extended.selectExpr(
             "list_id", "length", "at AS position", "xxhash64(bucket, titles[at - 1]) AS bucket"
         )
         entries = _in_shared_buckets(entries)

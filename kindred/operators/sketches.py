@@ -11,6 +11,8 @@ from kindred.schemas import RATING_KEY
 
 PERMILLES = (100, 250, 500, 750, 900, 990, 999)
 QUANTILE_ACCURACY = 10_000
+# The sketches of a scan's many tasks are merged in this many lanes before they meet.
+SKETCH_MERGE_LANES = 1_024
 
 # 2^15 registers give a standard error of 0.6 percent. Names are hashed first, because a sketch
 # would skip the empty one.
@@ -59,16 +61,19 @@ def heavy_keys(events: DataFrame, share: float = 0.005) -> DataFrame:
     The frequent-items sketch keeps enough counters to err by less than a tenth of ``share``, so a
     cut halfway between the two bounds is safe on both sides. No key is shuffled.
     """
-    cut = 0.75 * share
+    cut, counters = 0.75 * share, int(50 / share)
     subjects = events.selectExpr(
-        "stack(2, 'user', user_name, 'title', string(anime_id)) AS (kind, subject)"
+        "stack(2, 'user', user_name, 'title', string(anime_id)) AS (kind, subject)",
+        f"spark_partition_id() % {SKETCH_MERGE_LANES} AS lane",
     )
-    kinds = summarise(
+    lanes = summarise(
         not_null(subjects, "subject"),
-        ["kind"],
+        ["kind", "lane"],
         total="count(*)",
-        leaders=f"approx_top_k(subject, {int(2 / share)}, {int(50 / share)})",
+        sketch=f"approx_top_k_accumulate(subject, {counters})",
     )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {int(2 / share)})"
+    kinds = summarise(lanes, ["kind"], total="sum(total)", leaders=leaders)
     return (
         kinds.selectExpr("kind", "total", "inline(leaders) AS (subject, estimated_rows)")
         .where(f"estimated_rows >= {cut}D * total")

@@ -118,8 +118,8 @@ def explain_suggestions(
     suggested = broadcast_if_small(suggested.where("rating IS NOT NULL").select(suggestion))
     support = weighted.where("weight > 0").join(suggested, suggestion)
     share = ratio("weight", F.sum("weight").over(Window.partitionBy(suggestion)))
-    order = highest_first("weight", "user_name")
-    return top_per_group(support.withColumn("weight_share", share), suggestion, order, limit).select(
+    support = support.withColumn("weight_share", share)
+    return top_per_group(support, suggestion, highest_first("weight", "user_name"), limit).select(
         *suggestion, "user_name", "rank", "score", "shared_titles", "weight_share"
     )
 

@@ -11,7 +11,7 @@ _OPINION = f"if({ON_SCALE}, score, NULL) AS opinion"
 
 
 def rating_stats(ratings: DataFrame) -> DataFrame:
-    """Per user: the size of their list, how mainstream it is, and their scores against the crowd's."""
+    """Per user: how long and how mainstream their list is, and their scores beside the crowd's."""
     rated = checkpoint(ratings.selectExpr(*RATING_KEY, _OPINION))
     titles = summarise(rated, ["anime_id"], raters="count(*)", title_mean="avg(opinion)")
     return summarise(

@@ -40,7 +40,8 @@ def backtest_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title-based and popularity suggestions, scored against what users went on to complete."""
     inputs = Inputs(spark, data_dir)
     ratings = inputs.stored_ratings()
-    truth = checkpoint(evaluation.new_completions(ratings, completions(inputs.table("user_scores"))))
+    later = completions(inputs.table("user_scores"))
+    truth = checkpoint(evaluation.new_completions(ratings, later))
     evaluated = ratings.join(truth.select("user_name").distinct(), "user_name")
     shards = Shards.of(ratings)
     methods = {

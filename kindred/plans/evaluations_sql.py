@@ -60,7 +60,8 @@ ideals AS (SELECT n, sum(1 / log2(n + 1)) OVER (ORDER BY n) AS ideal FROM range(
 SELECT method, count(user_name) AS user_count, coalesce(sum(found), 0)::BIGINT AS hits,
        avg(found / 15) AS precision_at_15, avg(found / wanted) AS recall_at_15,
        avg(gain / ideal) AS ndcg_at_15
-FROM methods LEFT JOIN users USING (method) LEFT JOIN ideals ON n = least(wanted, 15) GROUP BY ALL"""
+FROM methods LEFT JOIN users USING (method) LEFT JOIN ideals ON n = least(wanted, 15)
+GROUP BY ALL"""
 
 SUGGESTION_COVERAGE = f"""
 WITH {RATINGS},

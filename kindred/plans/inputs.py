@@ -34,6 +34,10 @@ class Inputs:
         """A subscription to the event topic."""
         return FolderTopic(self.path("topic_messages")).subscribe(self.spark)
 
+    def messages_to_parse(self) -> DataFrame:
+        """The same, spread over all cores even if the topic is small."""
+        return use_all_cores(self.messages(), self.table("topic_messages"))
+
     def ratings(self) -> DataFrame:
         """The cleaned base table."""
         return highest_scores(self.table("completed_list"))

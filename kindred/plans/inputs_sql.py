@@ -50,9 +50,10 @@ _FORMULAS = {
 
 
 def recommender(formula: str = "overlap", count: str = "10000", valid: str = "true") -> str:
-    """The steps from ``ratings`` and ``profiles`` to ``rated``. ``valid`` picks a profile's ratings."""
+    """From ``profiles``, and the ``ratings`` that are ``valid`` for each, to ``rated``."""
     square, similarity = _FORMULAS[formula]
-    total = "sum(weight) FROM weights" if formula == "overlap" else "sum(similarity) FROM neighbours"
+    by_weight = formula == "overlap"
+    total = "sum(weight) FROM weights" if by_weight else "sum(similarity) FROM neighbours"
     return f"""sums AS (
     SELECT profile_id, user_name, count(*) AS shared_titles, sum(r.score::HUGEINT * m.score) AS p,
            sum(r.score::HUGEINT * r.score) AS a, sum(m.score::HUGEINT * m.score) AS b

@@ -52,7 +52,8 @@ WITH done AS (
     WHERE my_status = 2 AND username IS NOT NULL AND anime_id IS NOT NULL AND my_last_updated > 0
     GROUP BY ALL),
 steps AS (
-    SELECT anime_id, lead(anime_id) OVER (PARTITION BY username ORDER BY done_at, anime_id) AS next_id
+    SELECT anime_id,
+           lead(anime_id) OVER (PARTITION BY username ORDER BY done_at, anime_id) AS next_id
     FROM done),
 counts AS (SELECT *, count(*) AS moves FROM steps WHERE next_id IS NOT NULL GROUP BY ALL)
 SELECT anime_id, next_id,
@@ -73,7 +74,8 @@ FROM weeks WHERE this_week > last_week QUALIFY rank <= 100"""
 
 SCORE_BOMBING_DAYS = f"""
 WITH {SCORED}, {COMPLETIONS},
-latest AS (SELECT dt, user_name, anime_id, arg_max(score, seq) AS score FROM completions GROUP BY ALL),
+latest AS (
+    SELECT dt, user_name, anime_id, arg_max(score, seq) AS score FROM completions GROUP BY ALL),
 days AS (
     SELECT dt, anime_id, count(*) AS votes, sum(score) AS total FROM latest
     WHERE score BETWEEN 1 AND 10 GROUP BY ALL),

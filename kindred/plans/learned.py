@@ -24,7 +24,8 @@ def learned_score_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that a stored taste model predicts for titles which users completed later."""
     inputs = Inputs(spark, data_dir)
     ratings = inputs.stored_ratings()
-    return _stored_taste(ratings).predict(holdout.later_scores(ratings, inputs.table("user_scores")))
+    later = holdout.later_scores(ratings, inputs.table("user_scores"))
+    return _stored_taste(ratings).predict(later)
 
 
 def learned_new_profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ FROM completed_list LEFT JOIN newest USING (user_name, anime_id)"""
 
 UPSERT_BATCH = f"""
 WITH {TIMELINE}
-SELECT user_name, anime_id, last(score ORDER BY dt NULLS FIRST) AS score FROM timeline GROUP BY ALL"""
+SELECT user_name, anime_id, last(score ORDER BY dt NULLS FIRST) AS score
+FROM timeline GROUP BY ALL"""
 
 MERGE_WITH_RETRACTIONS = f"""
 WITH {RATINGS}, latest AS (

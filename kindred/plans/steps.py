@@ -21,7 +21,7 @@ from kindred.sources.xml_exports import parse_exports
 
 
 def scan_profile_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed lines of the personal list, each with the dump's number of entries for its title."""
+    """The typed lines of the personal list, with the dump's number of entries for each title."""
     inputs = Inputs(spark, data_dir)
     lines = with_types(inputs.list_records(), LIST_CELLS)
     entries = summarise(inputs.table("list_entries"), ["anime_id"], entries="count(*)")
@@ -44,7 +44,9 @@ def encode_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages publishing the dump sends, and under how many different keys."""
     messages = events.to_messages(csv_to_events(spark, data_dir))
-    return summarise(messages, [], message_count="count(*)", key_count="count(DISTINCT message_key)")
+    return messages.selectExpr(
+        "count(*) AS message_count", "count(DISTINCT message_key) AS key_count"
+    )
 
 
 def cast_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +175,7 @@ def log_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coalesce_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users whom the warehouse formula takes for perfect matches only because it is undefined."""
+    """The users who count as perfect matches only because their log-cosine is undefined."""
     sums = neighbours.overlap_sums(join_left_matched(spark, data_dir))
     undefined = sums.where("coalesce(dot_sum, 0) <= 0")
     return neighbours.with_similarity(undefined, LOG_COSINE).select("user_name", "similarity")
@@ -245,6 +247,7 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     dump = inputs.table("list_entries").withColumn("position", F.col("entry_no"))
     listed = with_types(inputs.list_records(), LIST_CELLS).withColumn("position", F.col("line_no"))
     create_views(dump, listed)
-    return spark.sql(
-        "SELECT user_name, count(*) AS rating_count, sum(weight) AS weight FROM weights GROUP BY ALL"
-    )
+    return spark.sql("""
+        SELECT user_name, count(*) AS rating_count, sum(weight) AS weight
+        FROM weights GROUP BY user_name
+    """)

@@ -30,19 +30,22 @@ CSV_TO_EVENTS = f"WITH {PUBLISHED} FROM published"
 
 ENCODE_EVENT_JSON = f"""
 WITH {PUBLISHED}
-SELECT to_json(struct_pack(user_name, anime_id, score, status))::VARCHAR AS payload FROM published"""
+SELECT to_json(struct_pack(user_name, anime_id, score, status))::VARCHAR AS payload
+FROM published"""
 
 MESSAGE_KEY = f"""
 WITH {PUBLISHED} SELECT count(*) AS message_count, count(*) AS key_count FROM published"""
 
 CAST_EVENT_FIELDS = f"""
 WITH {PUBLISHED}
-SELECT user_name, anime_id, try_cast(score AS TINYINT) AS score, try_cast(status AS TINYINT) AS status
+SELECT user_name, anime_id, try_cast(score AS TINYINT) AS score,
+       try_cast(status AS TINYINT) AS status
 FROM published"""
 
 DECODE_EVENT_JSON = f"""
 WITH {decoded("topic_messages", "payload")}
-SELECT topic, partition_no, offset_no, user_name, anime_id, score, status FROM decoded WHERE readable"""
+SELECT topic, partition_no, offset_no, user_name, anime_id, score, status
+FROM decoded WHERE readable"""
 
 PARSE_OR_NULL_ROW = f"""
 WITH {decoded("landed_lines", "line")}

@@ -30,7 +30,8 @@ def stream_roll_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic decoded straight into a daily batch table, with unreadable messages set aside."""
     warehouse = Warehouse.scratch(spark)
-    intake.start_decoding(Inputs(spark, data_dir).messages(), warehouse).awaitTermination()
+    messages = Inputs(spark, data_dir).messages_to_parse()
+    intake.start_decoding(messages, warehouse).awaitTermination()
     table = intake.decoded_events(warehouse).read()
     return table.select("topic", "partition_no", "offset_no", "dt", *intake.DECODED_COLUMNS)
 
@@ -46,7 +47,7 @@ def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base table, kept current from the topic."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse()
-    ratings.start_merging(inputs.messages(), warehouse).awaitTermination()
+    ratings.start_merging(inputs.messages_to_parse(), warehouse).awaitTermination()
     return warehouse.base().read()
 
 
@@ -54,7 +55,7 @@ def stream_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile's top 15, refreshed after each batch of the topic."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse()
-    ratings.start_suggesting(inputs.messages(), warehouse).awaitTermination()
+    ratings.start_suggesting(inputs.messages_to_parse(), warehouse).awaitTermination()
     stored = ratings.top_suggestions(warehouse).read()
     # A topic without a single file has run no batch.
     return stored if stored.inputFiles() else ratings.refresh_top_suggestions(warehouse)
@@ -79,21 +80,23 @@ def stream_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_title_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's activity and mean score over a sliding day."""
     warehouse = Warehouse.scratch(spark)
-    activity.start_title_windows(Inputs(spark, data_dir).messages(), warehouse).awaitTermination()
+    messages = Inputs(spark, data_dir).messages_to_parse()
+    activity.start_title_windows(messages, warehouse).awaitTermination()
     return activity.title_windows(warehouse).read()
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events grouped into list-editing sessions."""
     warehouse = Warehouse.scratch(spark)
-    activity.start_user_sessions(Inputs(spark, data_dir).messages(), warehouse).awaitTermination()
+    messages = Inputs(spark, data_dir).messages_to_parse()
+    activity.start_user_sessions(messages, warehouse).awaitTermination()
     return activity.user_sessions(warehouse).read()
 
 
 def stream_time_to_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starts of watching, each with the completion that follows it within two days."""
     warehouse = Warehouse.scratch(spark)
-    messages = Inputs(spark, data_dir).messages()
+    messages = Inputs(spark, data_dir).messages_to_parse()
     activity.start_completion_times(messages, warehouse).awaitTermination()
     return activity.completion_times(warehouse).read()
 

@@ -44,7 +44,8 @@ SELECT anime_id, rank, rating FROM rated WHERE rank <= 15"""
 
 STREAM_SIMILARITY = f"""
 WITH {COMPLETIONS}, ratings AS (
-    SELECT user_name, anime_id, last(score ORDER BY dt, seq) AS score FROM completions GROUP BY ALL),
+    SELECT user_name, anime_id, last(score ORDER BY dt, seq) AS score
+    FROM completions GROUP BY ALL),
 {PROFILE}, {recommender()}
 SELECT user_name, shared_titles, similarity FROM similarities"""
 
@@ -65,7 +66,8 @@ FROM (SELECT *, unnest([0, 1, 2, 3]) AS back FROM timed) GROUP BY ALL"""
 
 STREAM_USER_SESSIONS = f"""
 WITH {_EVENTS}, pauses AS (
-    SELECT *, event_time - lag(event_time) OVER (PARTITION BY user_name ORDER BY event_time) AS pause
+    SELECT *,
+           event_time - lag(event_time) OVER (PARTITION BY user_name ORDER BY event_time) AS pause
     FROM timed),
 numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)

@@ -53,7 +53,8 @@ def weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 best titles under plain cosine weights, which favour the closest neighbours."""
     inputs = Inputs(spark, data_dir)
-    return user_based.best_titles(user_based.rate_titles(inputs.ratings(), inputs.profile(), COSINE))
+    rated = user_based.rate_titles(inputs.ratings(), inputs.profile(), COSINE)
+    return user_based.best_titles(rated)
 
 
 def recommend_many(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,10 +92,14 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan with fewer splits than cores, ahead of costly parsing."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def use_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread a file scan with fewer splits than cores, ahead of costly parsing.
+
+    A stream cannot tell its splits, so it comes with a batch ``scan`` of the same files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows
 
 
 def run_concurrently[T, R](

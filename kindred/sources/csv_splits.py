@@ -23,7 +23,7 @@ MAX_RECORD_LINES = 100_000
 
 
 def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(file_name, position, line_no, line)`` per record; ``line_no`` is that of its first line."""
+    """``(file_name, position, line_no, line)`` per record, numbered by its first line."""
     path = F.col("_metadata.file_path")
     scan = spark.read.text(paths).select(path, path_segment(1), scan_position(path), "value")
     lines = number_lines(scan.toDF("path", "file_name", "position", "line"), "path", "line_no")
@@ -55,6 +55,7 @@ def _spanned_lines(lines: DataFrame) -> DataFrame:
     ends = edges.where("closes").selectExpr("path", "rank - 1 AS rank", "line_no AS last", "opens")
     return (
         starts.join(ends, ["path", "rank"])
-        .where(f"(NOT closes OR NOT opens OR rank % 2 = 1) AND last - first_line < {MAX_RECORD_LINES}")
+        .where("NOT closes OR NOT opens OR rank % 2 = 1")
+        .where(f"last - first_line < {MAX_RECORD_LINES}")
         .selectExpr("path", "explode(sequence(first_line, last)) AS line_no", "first_line")
     )

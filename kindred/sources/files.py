@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindred.operators.relational import summarise
-from kindred.runtime import broadcast_if_small
+from kindred.runtime import broadcast_if_small, checkpoint
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -54,7 +54,7 @@ class Files:
             raise OSError(f"Could not rename {source} to {target}")
 
     def put_in_place(self, finished: str, target: str) -> None:
-        """Give a ``finished`` folder its real name. What had that name is kept under a hidden one."""
+        """Give a ``finished`` folder its real name. An earlier one is kept under a hidden name."""
         if self.exists(target):
             parent, _, name = target.rpartition("/")
             self.rename(target, f"{parent}/_earlier-{name}-{uuid.uuid4().hex}")
@@ -123,8 +123,10 @@ def scan_position(file: Column) -> Column:
 def number_lines(lines: DataFrame, within: str, name: str) -> DataFrame:
     """Count the rows of an unfiltered scan from 1 in ``position`` order, per value of ``within``.
 
-    Only one count per file split is sorted. The lines stay where they were read.
+    Only one count per file split is sorted, and no line is shuffled.
     """
+    # A second scan would split the files differently if executors came or went in between.
+    lines = checkpoint(lines)
     split = [within, "split_file", "split_start"]
     placed = lines.selectExpr("*", "position.file AS split_file", "position.block AS split_start")
     splits = summarise(placed, split, size="count(*)", last_row="max(position.row)")

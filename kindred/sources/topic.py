@@ -47,7 +47,9 @@ class KafkaTopic:
         records.write.format("kafka").options(**self.sink_options()).save()
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.load(format="kafka", **self.source_options()))
+        # A busy partition of the topic is read by several tasks.
+        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(reader.load(format="kafka", **self.source_options()))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def start_landing(
 
 
 def roll_report(landed: DataFrame, roll_count: int = ROLL_COUNT) -> DataFrame:
-    """Per topic and day, the number of landed lines and whether all files keep to ``roll_count``."""
+    """Per topic and day, the landed lines and whether all files keep to ``roll_count``."""
     return summarise(
         summarise(landed, ["topic", "day_key", "file_name"], lines="count(*)"),
         ["topic", "day_key"],

@@ -106,7 +106,8 @@ def start_score_changes(events: DataFrame, warehouse: Warehouse) -> StreamingQue
         # Once the batch's own scores are stored, its changes could not be worked out again.
         if feed.read().where(f"batch_id = {batch_id}").isEmpty():
             stored = highest_scores(base.read().join(closing, RATING_KEY, "left_semi"))
-            changes = _changes(batch, streamed.read().join(closing, RATING_KEY, "left_semi"), stored)
+            earlier = streamed.read().join(closing, RATING_KEY, "left_semi")
+            changes = _changes(batch, earlier, stored)
             feed.write_partitions(changes.selectExpr("*", f"{batch_id}L AS batch_id"))
         streamed.upsert(closing)
 

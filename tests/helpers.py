@@ -97,8 +97,11 @@ def read_lists(data_dir: str) -> Lists:
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+    assert_same_tables(result.toArrow(), expected)
+
+
+def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles to nine significant digits."""
-    actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
@@ -106,7 +109,10 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=inexact.count)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
-    for found, wanted in zip(*(t.drop(inexact).to_pylist() for t in (actual, expected)), strict=True):
+    exact_parts = (table.drop(inexact).to_pylist() for table in (actual, expected))
+    for found, wanted in zip(*exact_parts, strict=True):
         assert found == wanted
     for name in inexact:
-        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-13, err_msg=name)
+        np.testing.assert_allclose(
+            actual[name], expected[name], rtol=1e-9, atol=1e-13, err_msg=name
+        )

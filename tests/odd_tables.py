@@ -19,9 +19,11 @@ SCORES = [*range(1, 11), 7, 8, 8, 9, 10, 0, 0, -1, 85]
 STATUSES = [2, 2, 2, 2, 1, 1, 4, 99]
 MONDAY = datetime(2024, 3, 11, tzinfo=UTC)
 
-ODD_CELLS = ["", " 7", "7 ", "+7", "007", "7.5", "oops", '"7"', "-3", "300", "2147483648", "9" * 20]
+HUGE = "9" * 20
+ODD_CELLS = ["", " 7", "7 ", "+7", "007", "7.5", "oops", '"7"', "-3", "300", "2147483648", HUGE]
+SHORT_LINES = ["", "   ", "ann", "ann,1,2,a,b,7", "ann,1,2,a,b,7,2", '"a,b,c",1,2,a,b,7', ",,,,,,"]
 ODD_TAGS = ["", "fun", '"a,b"', '"so ""good"""', f'"one\n{dump_line("ghost", 1, 9)}\ntwo"', "x,y,z"]
-ODD_NUMBERS = ["7.9", "-7.9", "1e1", '"7"', '" 8 "', '"7.9"', "true", "null", "300", "[7]", "9" * 20]
+ODD_NUMBERS = ["7.9", "-7.9", "1e1", '"7"', '" 8 "', '"7.9"', "true", "null", "300", "[7]", HUGE]
 BROKEN_PAYLOADS = [
     "",
     " ",
@@ -47,7 +49,8 @@ DAY_FOLDERS = {
     "2024-03-05": True,
     "replay": False,
 }
-LANDED_FILES = ["anime-events.9", "anime-events.10", "anime-events.11.tmp", "Anime-events.1", "notes"]
+STRAY_FILES = ["Anime-events.1", "notes"]
+LANDED_FILES = ["anime-events.9", "anime-events.10", "anime-events.11.tmp", *STRAY_FILES]
 
 
 def write_odd_tables(folder: Path, seed: int = 1) -> None:
@@ -116,7 +119,8 @@ class OddRows(Random):
         events += [("bot", 1 + number % 12, 10, 2) for number in range(350)]
         events += [("moody", title, 1 + 9 * (title % 2), 2) for title in TITLES[:11]]
         for number, (name, title, score, status) in enumerate(events):
-            span, updated = map(self.maybe, (days, days)), self.maybe([0, 5, 5, 6, 7, 1_700_000_000])
+            span = self.maybe(days), self.maybe(days)
+            updated = self.maybe([0, 5, 5, 6, 7, 1_700_000_000])
             yield 2 * number, name, title, 1, *span, score, status, 0, 0, updated, self.choice(tags)
 
     def user_scores(self) -> Iterator[tuple]:
@@ -127,7 +131,7 @@ class OddRows(Random):
 
     def dump_lines(self) -> Iterator[tuple]:
         for file_name in ("lists-10.csv", "lists-9.csv", "lists-9.csv.1"):
-            lines = ["", "   ", "ann", "ann,1,2,a,b,7", "ann,1,2,a,b,7,2", '"a,b,c",1,2,a,b,7', ",,,,,,"]
+            lines = list(SHORT_LINES)
             for _ in range(150):
                 name, *numbers = ("" if cell is None else cell for cell in self.event())
                 if self.random() < 0.2:
@@ -145,8 +149,8 @@ class OddRows(Random):
             if number % 10 or not sent:
                 lag = timedelta(minutes=self.choice([0, 0, 30, -30, 4_320]))
                 jitter = timedelta(microseconds=self.choice([0, 0, 1]))
-                key = self.maybe([f"key{number}", "reused"])
-                sent.append((key, self.maybe([self.payload()]), self.maybe([arrived - lag + jitter])))
+                key, text = self.maybe([f"key{number}", "reused"]), self.maybe([self.payload()])
+                sent.append((key, text, self.maybe([arrived - lag + jitter])))
             key, text, sent_at = sent[-1] if number % 10 else self.choice(sent)
             topic = "other-events" if number % 40 == 7 else "anime-events"
             yield key, text, topic, self.randrange(3), 50 + number * 400, sent_at, arrived
@@ -168,10 +172,11 @@ class OddRows(Random):
             yield export_id, self.maybe(NAMES[:16]), MONDAY + timedelta(self.randrange(3)), text
 
     def entry(self) -> str:
+        labels = ["Completed"] * 6 + ["completed", " Completed", ""]
         children = [
             f"<series_animedb_id>{self.choice([1, 2, 3, 3, ' 4 ', 'x', ''])}</series_animedb_id>",
             f"<my_score>{self.choice([*SCORES, '', '7.5'])}</my_score>",
-            f"<my_status>{self.choice(['Completed'] * 6 + ['completed', ' Completed', ''])}</my_status>",
+            f"<my_status>{self.choice(labels)}</my_status>",
             self.choice(
                 [
                     *[""] * 4,

@@ -38,7 +38,8 @@ def dump(tmp_path):
 @pytest.fixture
 def config(tmp_path, settings):
     fields = ("landing_root", "warehouse_root", "database")
-    return write_lines(tmp_path / "config.toml", [f'{f} = "{getattr(settings, f)}"' for f in fields])
+    lines = [f'{field} = "{getattr(settings, field)}"' for field in fields]
+    return write_lines(tmp_path / "config.toml", lines)
 
 
 @pytest.mark.parametrize(

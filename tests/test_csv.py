@@ -70,7 +70,8 @@ def test_each_file_names_its_own_columns(spark, tmp_path):
     write_lines(tmp_path / "1.csv", ["a,b,c", "1,2,3"])
     write_lines(tmp_path / "2.csv", ['c,other,"a"', "6,x,4"])
     write_lines(tmp_path / "3.csv", [])
-    assert in_order(read_by_header(spark, str(tmp_path), CELLS)) == [("1", "2", "3"), ("4", None, "6")]
+    records = read_by_header(spark, str(tmp_path), CELLS)
+    assert in_order(records) == [("1", "2", "3"), ("4", None, "6")]
 
 
 def test_a_bad_cell_becomes_null_and_its_row_stays(warehouse, dump):

@@ -128,5 +128,5 @@ def test_a_dump_keeps_its_order_through_the_whole_pipeline(spark, tmp_path, sett
 
     for _ in range(2):
         rates = dict(rows(fill_from_dump(spark, settings, str(tmp_path))))
-        assert rates == pytest.approx({t: score for t, score in expected.items() if t not in (1, 2)})
+        assert rates == pytest.approx({title: expected[title] for title in (0, *range(3, 50))})
         assert warehouse.batches().read().count() == 810

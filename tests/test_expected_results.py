@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from kindred.plans.catalogue import named_queries
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_tables, run_sql
 
 
 def statement_of(query):
@@ -16,6 +17,21 @@ def statement_of(query):
     return None
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries, started a few at a time: on small tables each mostly waits."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [test.callspec.params for test in tests]
+    cases = [(case["query"], request.getfixturevalue(case["data_dir"])) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", [q for q in named_queries().values() if statement_of(q)])
-def test_query_agrees_with_its_statement(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, statement_of(query)))
+def test_query_agrees_with_its_statement(results, data_dir, query):
+    assert_same_tables(results[query, data_dir].result(), run_sql(data_dir, statement_of(query)))

@@ -28,7 +28,7 @@ def number_of(entry, name):
 def well_formed_exports(data_dir):
     """``(export_id, user_name, entries)`` from the oldest export to the newest."""
     oldest_first = "FROM profile_exports ORDER BY exported_at, export_id"
-    for export_id, user, text in sql_rows(data_dir, f"SELECT * EXCLUDE (exported_at) {oldest_first}"):
+    for export_id, user, _, text in sql_rows(data_dir, oldest_first):
         try:
             root = minidom.parseString(text or "").documentElement
         except ExpatError:

@@ -39,7 +39,7 @@ def test_contraction_finds_a_long_chain_a_star_and_a_pair(spark, monkeypatch):
 def test_no_ring_is_missed_however_crowded_the_buckets(spark, monkeypatch, mates_per_lane):
     monkeypatch.setattr(similar_lists, "MATES_PER_LANE", mates_per_lane)
     random = Random(0)
-    titles = {f"user{number}": random.sample(range(21), random.randint(9, 16)) for number in range(250)}
+    titles = {f"user{n}": random.sample(range(21), random.randint(9, 16)) for n in range(250)}
     titles |= {f"near copy {number}": [*range(100, 119), 200 + number] for number in range(60)}
     titles |= {f"copy {number}": range(300, 310) for number in range(60)}
     titles |= {"sixteen": range(400, 416), "twenty": range(400, 420), "thirteen": range(400, 413)}

@@ -1,7 +1,7 @@
 """Models beat plain baselines on data that they have not seen, and cope with odd rows."""
 
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 from statistics import fmean
 
@@ -34,7 +34,10 @@ def error_ratio(predictions, data_dir):
 
 @pytest.mark.parametrize(
     ("query", "least_rows", "ratio"),
-    [(learned.learned_score_prediction, 1_000, 0.95), (learned.learned_new_profile_scores, 200, 0.9)],
+    [
+        (learned.learned_score_prediction, 1_000, 0.95),
+        (learned.learned_new_profile_scores, 200, 0.9),
+    ],
 )
 def test_predicted_scores_beat_the_mean(spark, sample_dir, query, least_rows, ratio):
     predictions = rows(query(spark, sample_dir))
@@ -47,7 +50,8 @@ def test_a_stored_model_places_newcomers_and_falls_back_to_the_mean(spark, tmp_p
     fit_taste(ratings_frame(spark, two_camps(8) | {"odd": {1: 85, 2: 0}})).save(f"{tmp_path}/model")
     model = TasteModel.load(spark, f"{tmp_path}/model")
     known = [(1, title, 3 if title % 2 else 9) for title in range(10)] + [(2, 999, 5)]
-    owners = model.fold_in(frame(spark, known, "list bigint, anime_id bigint, score bigint"), "list")
+    lists = frame(spark, known, "list bigint, anime_id bigint, score bigint")
+    owners = model.fold_in(lists, "list")
     wanted = frame(spark, [(1, 20), (1, 21), (2, 998)], "list bigint, anime_id bigint")
     liked, disliked, unknown = (row[-1] for row in rows(model.predict(wanted, owners)))
     assert liked > 8 and disliked < 4
@@ -55,12 +59,13 @@ def test_a_stored_model_places_newcomers_and_falls_back_to_the_mean(spark, tmp_p
 
 
 def test_the_solver_is_ridge_regression():
-    random = np.random.default_rng(0)
-    given, excess, solver = random.normal(size=(30, 3)), random.normal(size=30), LeastSquares(2, 0.5)
+    random, solver = np.random.default_rng(0), LeastSquares(2, 0.5)
+    given, excess = random.normal(size=(30, 3)), random.normal(size=30)
     features = np.column_stack([np.ones(30), given[:, 1:]])
     system = features.T @ features + 0.5 * np.eye(3)
     expected = np.linalg.solve(system, features.T @ (excess - given[:, 0]))
-    np.testing.assert_allclose(solver.solve(solver.sums(np.zeros(30, int), given, excess))[0], expected)
+    [solution] = solver.solve(solver.sums(np.zeros(30, int), given, excess))
+    np.testing.assert_allclose(solution, expected)
 
 
 def test_tuning_keeps_the_settings_with_the_least_withheld_error(spark):
@@ -73,7 +78,7 @@ def test_tuning_keeps_the_settings_with_the_least_withheld_error(spark):
 def test_titles_of_one_camp_have_the_nearest_vectors(spark):
     result = rows(title_vectors(ratings_frame(spark, two_camps(1)), dimensions=3))
     vectors = {title: np.array(vector) for title, _, vector in result}
-    np.testing.assert_allclose([np.linalg.norm(vector) for vector in vectors.values()], 1, rtol=1e-6)
+    np.testing.assert_allclose(np.linalg.norm(list(vectors.values()), axis=1), 1, rtol=1e-6)
     products = defaultdict(list)
     for one, other in combinations(vectors, 2):
         products[one % 2 == other % 2].append(vectors[one] @ vectors[other])
@@ -88,7 +93,7 @@ def test_every_title_gets_a_vector(spark, odd_dir):
 
 def test_personal_suggestions_are_full_and_beat_popular_ones(spark, data_dir):
     lists, result = read_lists(data_dir), rows(learned.learned_recommendations(spark, data_dir))
-    assert [row[:2] for row in result] == [(u, rank) for u in sorted(lists) for rank in range(1, 16)]
+    assert [row[:2] for row in result] == list(product(sorted(lists), range(1, 16)))
     personal = {(user, title) for user, _, title, _ in result if title not in lists[user]}
     assert len(personal) == len(result)
 

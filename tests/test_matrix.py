@@ -20,7 +20,10 @@ from tests.helpers import assert_same_rows, ratings_frame, read_lists, rows, run
 @pytest.fixture
 def wide_session(spark):
     """Enough partitions for tasks to share tiles, and batches that end inside lists."""
-    changes = {"spark.sql.shuffle.partitions": "13", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    changes = {
+        "spark.sql.shuffle.partitions": "13",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
     before = {name: spark.conf.get(name) for name in changes}
     for name, value in changes.items():
         spark.conf.set(name, value)

@@ -33,8 +33,9 @@ def test_a_padded_integer_may_have_blanks_and_fits_64_bits(spark):
 
 
 def test_day_keys_parse_alike_in_python_and_in_spark(spark):
-    expected = {"24-03-05": date(2024, 3, 5), "24-3-9": date(2024, 3, 9), "99-1-1": date(2099, 1, 1)}
-    expected |= dict.fromkeys(["23-02-29", "24-13-01", "2024-03-05", "240308", "24-03-06\n", "24-3"])
+    expected = {"24-03-05": date(2024, 3, 5), "24-3-9": date(2024, 3, 9)}
+    expected |= {"99-1-1": date(2099, 1, 1), "23-02-29": None, "24-13-01": None}
+    expected |= dict.fromkeys(["2024-03-05", "240308", "24-03-06\n", "24-3"])
     assert {key: parse_day_key(key) for key in expected} == expected
     assert evaluate(spark, expected, date_of_key("text")) == expected
 
@@ -55,7 +56,8 @@ def test_scores_are_read_leniently_but_never_guessed(spark):
     readable |= dict.fromkeys(["128", "-129", '"300"', "9" * 30])
     expected = {text: (True, "a", 1, score, 2) for text, score in readable.items()}
     expected |= dict.fromkeys(["null", '"7.9"', '""', "[7]", "{}", "NaN"], UNREADABLE)
-    lines = {payload("a", 1, "?", 2).replace('"?"', text): event for text, event in expected.items()}
+    template = payload("a", 1, "?", 2)
+    lines = {template.replace('"?"', text): event for text, event in expected.items()}
     assert decoded(spark, lines) == lines
 
 

@@ -56,16 +56,16 @@ def csv_paths(tmp_path):
 )
 def test_ratings_match_the_worked_example(spark, profile, measure, expected):
     best = best_titles(rate_titles(ratings_frame(spark, LISTS), profile, measure))
-    ratings = {title: rating for _, title, rating in rows(best.select("rank", "anime_id", "rating"))}
+    ratings = dict(best.orderBy("rank").drop("rank").collect())
     assert ratings == pytest.approx(expected, abs=1e-6)
     assert list(ratings) == list(expected)
     assert all(copysign(1, rating) == 1 for rating in ratings.values() if rating == 0)
 
 
 def test_equal_similarities_fall_to_the_name_and_undefined_ones_come_last(spark, profile):
-    lists = {name: {1: 5} for name in ("b", "😀", "～", "B")} | {"A": {1: 0}}
+    lists = {name: {1: 5} for name in (None, "b", "😀", "～", "B")} | {"A": {1: 0}}
     neighbours = find_neighbours(ratings_frame(spark, lists), profile).select("rank", "user_name")
-    assert rows(neighbours) == list(enumerate(["B", "b", "～", "😀", "A"], 1))
+    assert rows(neighbours) == list(enumerate(["B", "b", "～", "😀", None, "A"], 1))
 
 
 def test_only_perfect_matches_leave_log_cosine_nothing_to_divide_by(spark, profile):
@@ -109,7 +109,8 @@ def test_the_csv_job_takes_the_last_completed_score_in_dump_order(spark, csv_pat
 
 
 def test_the_sql_job_agrees_and_leaves_its_steps_as_views(spark, csv_paths):
-    assert dict(rows(suggest_with_sql(spark, *csv_paths))) == pytest.approx(OVERLAP_RATINGS, abs=1e-6)
+    rated = dict(suggest_with_sql(spark, *csv_paths).collect())
+    assert rated == pytest.approx(OVERLAP_RATINGS, abs=1e-6)
     sizes = {"ratings": 13, "profile": 2, "neighbours": 4, "weights": 12}
     assert {view: spark.table(view).count() for view in sizes} == sizes
 

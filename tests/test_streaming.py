@@ -42,7 +42,8 @@ def run_in_instalments(spark, odd_dir, settings, table, start):
         whole = whole.sort_by("seq")
 
     def consume():
-        start(stream_parquet(spark, str(root / "source"), TABLES[table]), warehouse).awaitTermination()
+        source = stream_parquet(spark, str(root / "source"), TABLES[table])
+        start(source, warehouse).awaitTermination()
 
     (root / "source").mkdir()
     for number, part in enumerate([whole[: len(whole) // 2], whole[len(whole) // 2 :]]):
@@ -67,7 +68,10 @@ STREAMS = {
     "STREAM_SCORE_CHANGES": (ratings.start_score_changes, table_of(ratings.score_changes)),
     "STREAM_TITLE_WINDOWS": (activity.start_title_windows, table_of(activity.title_windows)),
     "STREAM_USER_SESSIONS": (activity.start_user_sessions, table_of(activity.user_sessions)),
-    "STREAM_TIME_TO_COMPLETE": (activity.start_completion_times, table_of(activity.completion_times)),
+    "STREAM_TIME_TO_COMPLETE": (
+        activity.start_completion_times,
+        table_of(activity.completion_times),
+    ),
     "STREAM_LAND_BY_DAY": (
         lambda messages, warehouse: start_landing(messages, warehouse.settings),
         lambda warehouse: read_all_landed(warehouse.spark, warehouse.settings),

@@ -62,7 +62,7 @@ def test_names_cannot_carry_sql_or_paths(warehouse):
 
 def test_upserts_show_at_once_and_do_not_each_rewrite_the_table(spark, settings, warehouse):
     base, expected = warehouse.base(), {("a", title): 5 for title in range(1_000)}
-    base.replace(frame(spark, [(*key, score) for key, score in expected.items()], RATING).coalesce(1))
+    base.replace(frame(spark, [(*key, 5) for key in expected], RATING).coalesce(1))
     for step in range(6):
         changes = {("a", 0): step, ("b", step): 9}
         base.upsert(frame(spark, [(*key, score) for key, score in changes.items()], RATING))
@@ -90,7 +90,8 @@ def test_the_profile_owner_picks_one_list(spark, settings):
 def test_merging_a_day_once_or_twice(spark, tmp_path, warehouse, mode, expected):
     day, schema = date(2024, 3, 5), TABLES["user_scores"]
     events = [(seq, day, *event) for seq, event in enumerate(EVENTS)]
-    write_parquet(tmp_path / "batch.parquet", [*events, (9, date(2024, 3, 6), "a", 3, 1, 2)], schema)
+    of_another_day = (9, date(2024, 3, 6), "a", 3, 1, 2)
+    write_parquet(tmp_path / "batch.parquet", [*events, of_another_day], schema)
     warehouse.adopt(warehouse.settings.batch_table, schema, str(tmp_path))
     warehouse.base().replace(frame(spark, BASE, RATING))
     for _ in range(2):
