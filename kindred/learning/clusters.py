@@ -1,28 +1,70 @@
-"""Taste groups: k-means over the sets of titles that users have completed."""
+"""Taste groups: k-means over the sets of titles that users have completed.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+A user's vector has 1/√n for each of their n titles. The groups start as a random division of the
+lists. Starting from single lists, as MLlib does, leaves groups of one on data this sparse.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 
-from kindred.operators.relational import summarise
-from kindred.runtime import checkpoint, spread_by
+from kindred.functions.sparse import as_lists
+from kindred.operators.shards import TITLE_SUMS, Shard, Shards, add_up
+from kindred.runtime import cached, checkpoint
+
+# Gives each user of a shard a group, from the shard and the rows of its titles.
+Assignment = Callable[[Shard, pa.Table], np.ndarray]
+
+
+def taste_clusters(shards: Shards, clusters: int = 12, iterations: int = 6) -> DataFrame:
+    """``(user_name, title_count, cluster_id)``. Identical lists always share a group."""
+
+    def by_lot(shard: Shard, _: pa.Table) -> np.ndarray:
+        lots = hash_array(shard.title_ids.to_numpy()) % clusters
+        return np.bincount(shard.owners, lots[shard.titles]).astype(int) % clusters
+
+    def label(shard: Shard, own_titles: pa.Table) -> pa.Table:
+        groups = assign(shard, own_titles).astype(np.int32)
+        columns = [shard.owner_ids, np.bincount(shard.owners), groups]
+        return pa.table(columns, ["user_name", "title_count", "cluster_id"])
 
-# Titles are hashed into this many dimensions, which bounds the size of the centres.
-DIMENSIONS = 1 << 14
+    titles, assign = shards.titles(), by_lot
+    with cached(shards.placed()):
+        for _ in range(iterations):
+            titles, assign = _recentre(shards, titles, assign, clusters)
+    return shards.apply(titles, label, "user_name string, title_count bigint, cluster_id int")
 
 
-def taste_clusters(
-    ratings: DataFrame, clusters: int = 12, iterations: int = 8, seed: int = 0
-) -> DataFrame:
-    """``(user_name, title_count, cluster_id)``. Lists are scaled to length 1 to weigh the same."""
-    by_user = spread_by(ratings, "user_name")
-    lists = summarise(by_user, ["user_name"], titles="collect_list(anime_id)")
-    flags = HashingTF(inputCol="titles", outputCol="flags", numFeatures=DIMENSIONS, binary=True)
-    scaled = Normalizer(inputCol="flags", outputCol="features").transform(flags.transform(lists))
-    users = checkpoint(
-        scaled.selectExpr("user_name", "bigint(size(titles)) AS title_count", "features")
+def _recentre(
+    shards: Shards, titles: DataFrame, assign: Assignment, clusters: int
+) -> tuple[DataFrame, Assignment]:
+    """Each title's summed weight in each group, and the assignment to the nearest group mean."""
+
+    def title_sums(shard: Shard, own_titles: pa.Table) -> pa.Table:
+        cells = shard.titles * clusters + assign(shard, own_titles)[shard.owners]
+        size, weights = len(shard.title_ids) * clusters, _weights(shard)
+        sums = [np.bincount(cells, w, size).reshape(-1, clusters) for w in (weights, weights**2)]
+        return pa.table({"anime_id": shard.title_ids, "sums": as_lists(np.hstack(sums))})
+
+    parts = shards.apply(titles, title_sums, TITLE_SUMS)
+    sums = checkpoint(add_up(parts, ["anime_id"], 2 * clusters))
+    # A user's squared weights add up to 1, so their total over all titles is a group's size.
+    totals = sums.selectExpr(
+        *(f"nvl(sum(pow(sums[{group}], 2)), 0)" for group in range(clusters)),
+        *(f"greatest(sum(sums[{clusters + group}]), 1)" for group in range(clusters)),
     )
-    if users.isEmpty():
-        return users.selectExpr("user_name", "title_count", "0 AS cluster_id")
-    means = KMeans(k=clusters, maxIter=iterations, seed=seed, predictionCol="cluster_id")
-    return means.fit(users).transform(users).drop("features")
+    squares, sizes = np.reshape(totals.first(), (2, clusters))
+
+    def nearest(shard: Shard, own_titles: pa.Table) -> np.ndarray:
+        weights, means = _weights(shard), (shard.vectors_of(own_titles) / sizes).T.copy()
+        products = [np.bincount(shard.owners, mean[shard.titles] * weights) for mean in means]
+        return (squares / sizes**2 - 2 * np.column_stack(products)).round(12).argmin(axis=1)
+
+    return sums.selectExpr("anime_id", f"slice(sums, 1, {clusters}) AS vector"), nearest
+
+
+def _weights(shard: Shard) -> np.ndarray:
+    return (np.bincount(shard.owners) ** -0.5)[shard.owners]

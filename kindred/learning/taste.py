@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kindred.functions.numbers import bucket_of
 from kindred.functions.scores import HIGHEST_SCORE, LOWEST_SCORE, ON_SCALE, clamp_to_scale
 from kindred.functions.sparse import as_lists, as_matrix
-from kindred.operators.shards import Shard, Shards, add_up
+from kindred.operators.shards import TITLE_SUMS, Shard, Shards, add_up
 from kindred.runtime import cached, checkpoint, run_concurrently
 
 VECTOR = "vector array<double>"
@@ -157,7 +157,7 @@ def _fit(shards: Shards, solver: LeastSquares, iterations: int) -> TasteModel:
     noise = (f"xxhash64(anime_id, {index}) / pow(2, 64)" for index in range(solver.factors))
     titles = shards.titles().selectExpr("anime_id", f"array({', '.join(['0D', *noise])}) AS vector")
     for _ in range(iterations):
-        parts = shards.apply(titles, title_sums, "anime_id bigint, sums array<double>")
+        parts = shards.apply(titles, title_sums, TITLE_SUMS)
         equations = add_up(parts, ["anime_id"], len(solver.cells()[0]))
         titles = checkpoint(equations.select("anime_id", solve("sums").alias("vector")))
     users = _owner_vectors(shards, titles, mean, solver, "string").toDF("user_name", "vector")

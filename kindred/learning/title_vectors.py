@@ -13,24 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.sparse import as_lists, as_matrix
-from kindred.operators.shards import Shard, Shards, add_up
+from kindred.operators.shards import TITLE_SUMS, Shard, Shards, add_up
 from kindred.runtime import cached, checkpoint
 
 
 def title_vectors(
-    ratings: DataFrame, dimensions: int = 16, iterations: int = 5, damping: int = 10
+    shards: Shards, dimensions: int = 16, iterations: int = 5, damping: int = 10
 ) -> DataFrame:
     """``(anime_id, raters, vector)`` with vectors of length 1.
 
     ``damping`` keeps small isolated groups of titles from claiming directions of their own.
     """
-    shards = Shards.of(ratings)
     noise = ", ".join(f"xxhash64(anime_id, {index}) / pow(2, 63)" for index in range(dimensions))
     titles = shards.titles().selectExpr("anime_id", f"array({noise}) AS vector")
     means = f"transform(slice(sums, 2, {dimensions}), x -> x / (sums[0] + {damping})) AS vector"
     with cached(shards.placed()):
         for _ in range(iterations):
-            parts = shards.apply(titles, _echo, "anime_id bigint, sums array<double>")
+            parts = shards.apply(titles, _echo, TITLE_SUMS)
             sums = add_up(parts, ["anime_id"], dimensions + 1)
             titles = checkpoint(sums.selectExpr("anime_id", "bigint(sums[0]) AS raters", means))
     axes = _even_axes(titles, dimensions)

@@ -1,55 +1,62 @@
 """The user-based recommender for every user at once.
 
-Comparing everyone with everyone is quadratic, so neighbours are searched through *champion lists*
-(Manning, Raghavan and Schütze, 2008). Each title nominates the raters who score it high and have
-long lists, since those are near to the most people. It also nominates some by lot, so that a crowd
-of users with alike lists finds its own members. The search is approximate. The similarities and
-suggestions that follow from the neighbours it finds are exact.
+Comparing everyone with everyone is quadratic, so a user's neighbours are sought among the
+champions of their titles. That search is approximate. The similarities and suggestions that
+follow from the neighbours it finds are exact.
 """
 
 from collections.abc import Iterator
-from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kindred.functions.scores import HIGHEST_SCORE
-from kindred.functions.sparse import Groups, from_bytes
-from kindred.operators.ranking import TIE_DECIMALS, top_per_group
+from kindred.functions.sparse import from_bytes
+from kindred.operators.champions import LIKING, SUGGESTIONS, ChampionPool, nominations
+from kindred.operators.neighbours import (
+    co_ratings,
+    neighbour_ratings,
+    overlap_sums,
+    with_similarity,
+)
+from kindred.operators.ranking import highest_first, top_per_group
+from kindred.operators.relational import summarise
 from kindred.operators.shards import Shard, Shards
-from kindred.operators.user_based import SUGGESTION_COUNT
-from kindred.runtime import checkpoint, run_concurrently, spread_by
-
-CHAMPIONS_BY_PROMISE = 128
-CHAMPIONS_BY_LOT = 64
+from kindred.operators.user_based import SUGGESTION_COUNT, title_weights, unseen
+from kindred.runtime import checkpoint, run_concurrently
+from kindred.schemas import PROFILE_KEY, RATING_KEY
 
-SUGGESTIONS = pa.schema(
-    {"user_name": pa.string(), "neighbours": pa.list_(pa.string()), "titles": pa.list_(pa.int64())}
-)
+MAX_POOL_RATINGS = 10_000_000
 
 
 def suggest_for_everyone(
-    ratings: DataFrame, neighbour_count: int = 50, limit: int = SUGGESTION_COUNT
+    ratings: DataFrame,
+    neighbour_count: int = 50,
+    limit: int = SUGGESTION_COUNT,
+    max_pool_ratings: int = MAX_POOL_RATINGS,
 ) -> DataFrame:
     """``(user_name, neighbours, titles)`` with the best unrated titles first.
 
-    Each task serves its shards of users from the champions' lists. The number of champions is
-    bounded by the catalogue, however many users there are.
+    The number of champions is bounded by the catalogue, however many users there are. If their
+    lists fit, each task gets a copy and serves its users in place. Otherwise the lists are joined.
     """
     ratings = checkpoint(ratings)
-    champions = ratings.join(_champions(ratings).hint("merge"), "user_name")
-    everyone, pool = run_concurrently(ratings.sparkSession, Shards.of, [ratings, champions])
+    champions = nominations(ratings).select("user_name").distinct()
+    their_lists = ratings.join(champions.hint("merge"), "user_name")
+    everyone, pool = run_concurrently(ratings.sparkSession, Shards.of, [ratings, their_lists])
+    if 0 < pool.rating_count() <= max_pool_ratings:
+        return _serve_in_place(everyone, pool, neighbour_count, limit)
+    return _serve_by_joins(ratings, neighbour_count, limit)
 
+
+def _serve_in_place(everyone: Shards, pool: Shards, neighbour_count: int, limit: int) -> DataFrame:
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists, candidates = [], None
+        lists, champions = [], None
         for batch in batches:
             for is_served, cell in zip(batch["is_served"], batch["ratings"], strict=True):
                 if is_served.as_py():
-                    candidates = candidates or _Pool(lists or [from_bytes(cell)])
-                    yield candidates.serve(Shard.of(from_bytes(cell)), neighbour_count, limit)
+                    champions = champions or ChampionPool(lists)
+                    yield champions.serve(Shard.of(from_bytes(cell)), neighbour_count, limit)
                 else:
                     lists.append(from_bytes(cell))
 
@@ -60,103 +67,33 @@ def suggest_for_everyone(
     return work.mapInArrow(serve, from_arrow_schema(SUGGESTIONS))
 
 
-def _champions(ratings: DataFrame) -> DataFrame:
-    """The users whom any title nominates. :class:`_Pool` works out again which title that is."""
-    liking = f"if(score > {HIGHEST_SCORE}, 1, score)"
-    promise = f"{liking} * sqrt(sum({liking}) OVER (PARTITION BY user_name)) AS promise"
-    raters = ratings.where("score > 0")
-    promising = spread_by(raters, "user_name").selectExpr("*", promise)
-
-    def nominees(rows: DataFrame, merit: str, count: int) -> DataFrame:
-        order = [F.expr(merit).desc(), "user_name"]
-        return top_per_group(rows, ["anime_id"], order, count).select("user_name")
-
-    by_lot = nominees(raters, "crc32(user_name)", CHAMPIONS_BY_LOT)
-    return nominees(promising, "promise", CHAMPIONS_BY_PROMISE).union(by_lot).distinct()
-
-
-class _Pool:
-    """The possible neighbours, by title and by user. Both are indexes in ascending order."""
-
-    def __init__(self, lists: list[pa.Table]):
-        pool = Shard.of(pa.concat_tables(lists))
-        self._names, users = np.unique(np.asarray(pool.owner_ids), return_inverse=True)
-        self._title_ids, titles = np.unique(pool.title_ids, return_inverse=True)
-        self._index = {name: user for user, name in enumerate(self._names)}
-        self._lists = Groups(users[pool.owners], len(users), titles[pool.titles], pool.scores)
-        self._slots = np.empty(len(users), np.intp)
-
-        sizes, titles, scores = self._lists.gather(np.arange(len(users)))
-        users, liking = np.arange(len(users)).repeat(sizes), _liking(scores)
-        promise = liking * np.sqrt(np.bincount(users, liking))[users]
-        lots = np.array([crc32(name.encode()) for name in self._names])[users] * (scores > 0)
-        chosen = np.zeros(len(users), bool)
-        for merit, count in (promise, CHAMPIONS_BY_PROMISE), (lots, CHAMPIONS_BY_LOT):
-            for (rows,) in Groups(titles, len(self._title_ids), np.arange(len(titles))):
-                chosen[_largest(merit, rows, count)] = True
-        titles, users, liking = titles[chosen], users[chosen], liking[chosen]
-        self._champions = Groups(titles, len(self._title_ids), users, liking)
-
-    def serve(self, shard: Shard, neighbour_count: int, limit: int) -> pa.RecordBatch:
-        """The neighbours and the best titles of each user in ``shard``."""
-        known = np.isin(shard.title_ids, self._title_ids)[shard.titles]
-        titles = np.searchsorted(self._title_ids, shard.title_ids)[shard.titles[known]]
-        lists = Groups(shard.owners[known], len(shard.owner_ids), titles, shard.scores[known])
-        neighbours, suggestions = [], []
-        for name, own in zip(shard.owner_ids.to_pylist(), lists, strict=True):
-            near = self._likely_neighbours(name, *own, neighbour_count)
-            near, best = self._suggest(near, *own, limit)
-            neighbours.append(self._names[near])
-            suggestions.append(self._title_ids[best])
-        return pa.record_batch([shard.owner_ids, neighbours, suggestions], schema=SUGGESTIONS)
-
-    def _likely_neighbours(
-        self, name: str, titles: np.ndarray, scores: np.ndarray, count: int
-    ) -> np.ndarray:
-        """The other users who champion the most of what this one likes."""
-        sizes, champions, liking = self._champions.gather(titles)
-        # All rows of a champion add to the slot of one of them, which spares a sort.
-        self._slots[champions] = np.arange(len(champions))
-        products = liking * _liking(scores).repeat(sizes)
-        evidence = np.bincount(self._slots[champions], products, len(champions))
-        others = np.flatnonzero((evidence > 0) & (champions != self._index.get(name, -1)))
-        return champions[_largest(evidence, others, count)]
-
-    def _suggest(
-        self, near: np.ndarray, titles: np.ndarray, scores: np.ndarray, limit: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Those of ``near`` whose similarity is positive, and their best titles that are new."""
-        sizes, their_titles, their_scores = self._lists.gather(near)
-        own_scores, is_own = np.empty(len(self._title_ids)), np.zeros(len(self._title_ids), bool)
-        own_scores[titles], is_own[titles] = scores, True
-        shared = np.flatnonzero(is_own[their_titles])
-        owners = sizes.cumsum().searchsorted(shared, "right")
-        similarity = _log_overlap(owners, their_scores[shared], own_scores[their_titles[shared]])
-
-        weights = similarity.repeat(sizes)
-        totals = np.bincount(their_titles, their_scores * weights, len(is_own))
-        rounded = np.rint(totals * 10.0**TIE_DECIMALS)
-        candidates = np.flatnonzero((rounded > 0) & ~is_own)
-        if len(candidates) < limit:
-            candidates = np.setdiff1d(their_titles[weights > 0], titles)
-        return near[similarity > 0], _largest(rounded, candidates, limit)
-
-
-def _liking(scores: np.ndarray) -> np.ndarray:
-    """Scores as evidence of nearness. One above the scale is more likely a fault than love."""
-    return np.where(scores > HIGHEST_SCORE, 1, np.maximum(scores, 0))
-
-
-def _log_overlap(user: np.ndarray, theirs: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """The main similarity formula per user, or 0 where it is not positive."""
-    dot_sum = np.maximum(np.bincount(user, theirs * own), 0)
-    squares = np.bincount(user, theirs * theirs + own * own)
-    return np.log(np.maximum(dot_sum * dot_sum / squares, 1)) / 2
-
-
-def _largest(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` indexes of ``among`` with the largest values, in order; ties by lower index."""
-    if len(among) > count:
-        contenders = values[among]
-        among = among[contenders >= np.partition(contenders, -count)[-count]]
-    return among[np.argsort(-values[among], kind="stable")[:count]]
+def _serve_by_joins(ratings: DataFrame, neighbour_count: int, limit: int) -> DataFrame:
+    profiles = ratings.withColumnRenamed("user_name", "profile_id")
+    likes = profiles.where("score > 0").selectExpr("profile_id", "anime_id", f"{LIKING} AS score")
+    championed = nominations(ratings).distinct().selectExpr(*RATING_KEY, f"{LIKING} AS score")
+    met = co_ratings(championed, likes, PROFILE_KEY).where("profile_id != user_name")
+    order = highest_first("dot_sum", "user_name")
+    likely = top_per_group(overlap_sums(met, PROFILE_KEY), PROFILE_KEY, order, neighbour_count)
+
+    pairs = ratings.join(likely.select("profile_id", "user_name"), "user_name").join(
+        profiles.withColumnRenamed("score", "profile_score"), ["profile_id", "anime_id"]
+    )
+    measured = with_similarity(overlap_sums(pairs, PROFILE_KEY))
+    neighbours = checkpoint(measured.where("similarity > 0"))
+    totals = title_weights(neighbour_ratings(ratings, neighbours, PROFILE_KEY), PROFILE_KEY)
+    order = highest_first("weight", "anime_id")
+    best = top_per_group(unseen(totals, profiles), PROFILE_KEY, order, limit)
+
+    names = summarise(neighbours, PROFILE_KEY, neighbours="collect_list(user_name)")
+    in_order = "sort_array(collect_list(struct(rank, anime_id))).anime_id"
+    return (
+        profiles.select(PROFILE_KEY)
+        .distinct()
+        .join(names, PROFILE_KEY, "left")
+        .join(summarise(best, PROFILE_KEY, titles=in_order), PROFILE_KEY, "left")
+        .selectExpr(
+            "profile_id AS user_name",
+            "nvl(neighbours, array()) AS neighbours",
+            "nvl(titles, array()) AS titles",
+        )
+    )

@@ -1,0 +1,133 @@
+"""Champion lists: the few raters of each title who are worth trying as anyone's neighbours.
+
+Each title nominates the raters who score it high and have long lists, since those are near to the
+most people (after Manning, Raghavan and Schütze, 2008). It also nominates some by lot, so that a
+crowd of users with alike lists finds its own members.
+"""
+
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kindred.functions.scores import HIGHEST_SCORE
+from kindred.functions.sparse import Groups
+from kindred.operators.ranking import TIE_DECIMALS, top_per_group
+from kindred.operators.shards import Shard
+from kindred.runtime import spread_by
+from kindred.schemas import RATING_COLUMNS
+
+CHAMPIONS_BY_PROMISE = 128
+CHAMPIONS_BY_LOT = 64
+
+# A positive score as evidence of nearness. One above the scale is more likely a fault than love.
+LIKING = f"if(score > {HIGHEST_SCORE}, 1, score)"
+
+SUGGESTIONS = pa.schema(
+    {"user_name": pa.string(), "neighbours": pa.list_(pa.string()), "titles": pa.list_(pa.int64())}
+)
+
+
+def nominations(ratings: DataFrame) -> DataFrame:
+    """The ratings that make their user a champion of their title; some occur twice."""
+    raters = ratings.where("score > 0")
+    promise = f"{LIKING} * sqrt(sum({LIKING}) OVER (PARTITION BY user_name)) AS promise"
+    promising = spread_by(raters, "user_name").selectExpr("*", promise)
+
+    def nominees(rows: DataFrame, merit: str, count: int) -> DataFrame:
+        order = [F.expr(merit).desc(), "user_name"]
+        return top_per_group(rows, ["anime_id"], order, count).select(RATING_COLUMNS)
+
+    by_lot = nominees(raters, "crc32(user_name)", CHAMPIONS_BY_LOT)
+    return nominees(promising, "promise", CHAMPIONS_BY_PROMISE).union(by_lot)
+
+
+class ChampionPool:
+    """The champions' whole lists in one task, where each title's :func:`nominations` are indexed.
+
+    Users and titles are numbered in ascending order of their names and ids.
+    """
+
+    def __init__(self, lists: list[pa.Table]):
+        pool = Shard.of(pa.concat_tables(lists))
+        self._names, users = np.unique(np.asarray(pool.owner_ids), return_inverse=True)
+        self._title_ids, titles = np.unique(pool.title_ids, return_inverse=True)
+        self._index = {name: user for user, name in enumerate(self._names)}
+        self._lists = Groups(users[pool.owners], len(users), titles[pool.titles], pool.scores)
+        self._slots = np.empty(len(users), np.intp)
+
+        sizes, titles, scores = self._lists.gather(np.arange(len(users)))
+        users, liking = np.arange(len(users)).repeat(sizes), _liking(scores)
+        promise = liking * np.sqrt(np.bincount(users, liking))[users]
+        lots = np.array([crc32(name.encode()) for name in self._names])[users] * (scores > 0)
+        chosen = np.zeros(len(users), bool)
+        for merit, count in (promise, CHAMPIONS_BY_PROMISE), (lots, CHAMPIONS_BY_LOT):
+            for (rows,) in Groups(titles, len(self._title_ids), np.arange(len(titles))):
+                chosen[_largest(merit, rows, count)] = True
+        titles, users, liking = titles[chosen], users[chosen], liking[chosen]
+        self._champions = Groups(titles, len(self._title_ids), users, liking)
+
+    def serve(self, shard: Shard, neighbour_count: int, limit: int) -> pa.RecordBatch:
+        """The neighbours and the best titles of each user in ``shard``."""
+        known = np.isin(shard.title_ids, self._title_ids)[shard.titles]
+        titles = np.searchsorted(self._title_ids, shard.title_ids)[shard.titles[known]]
+        lists = Groups(shard.owners[known], len(shard.owner_ids), titles, shard.scores[known])
+        neighbours, suggestions = [], []
+        for name, own in zip(shard.owner_ids.to_pylist(), lists, strict=True):
+            near = self._likely_neighbours(name, *own, neighbour_count)
+            near, best = self._suggest(near, *own, limit)
+            neighbours.append(self._names[near])
+            suggestions.append(self._title_ids[best])
+        return pa.record_batch([shard.owner_ids, neighbours, suggestions], schema=SUGGESTIONS)
+
+    def _likely_neighbours(
+        self, name: str, titles: np.ndarray, scores: np.ndarray, count: int
+    ) -> np.ndarray:
+        """The other users who champion the most of what this one likes."""
+        sizes, champions, liking = self._champions.gather(titles)
+        # All rows of a champion add to the slot of one of them, which spares a sort.
+        self._slots[champions] = np.arange(len(champions))
+        products = liking * _liking(scores).repeat(sizes)
+        evidence = np.bincount(self._slots[champions], products, len(champions))
+        others = np.flatnonzero((evidence > 0) & (champions != self._index.get(name, -1)))
+        return champions[_largest(evidence, others, count)]
+
+    def _suggest(
+        self, near: np.ndarray, titles: np.ndarray, scores: np.ndarray, limit: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``near`` whose similarity is positive, and their best titles that are new."""
+        sizes, their_titles, their_scores = self._lists.gather(near)
+        own_scores, is_own = np.empty(len(self._title_ids)), np.zeros(len(self._title_ids), bool)
+        own_scores[titles], is_own[titles] = scores, True
+        shared = np.flatnonzero(is_own[their_titles])
+        owners = sizes.cumsum().searchsorted(shared, "right")
+        similarity = _log_overlap(owners, their_scores[shared], own_scores[their_titles[shared]])
+
+        weights = similarity.repeat(sizes)
+        totals = np.bincount(their_titles, their_scores * weights, len(is_own))
+        rounded = np.rint(totals * 10.0**TIE_DECIMALS)
+        candidates = np.flatnonzero((rounded > 0) & ~is_own)
+        if len(candidates) < limit:
+            candidates = np.setdiff1d(their_titles[weights > 0], titles)
+        return near[similarity > 0], _largest(rounded, candidates, limit)
+
+
+def _liking(scores: np.ndarray) -> np.ndarray:
+    return np.where(scores > HIGHEST_SCORE, 1, np.maximum(scores, 0))
+
+
+def _log_overlap(user: np.ndarray, theirs: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The main similarity formula per user, or 0 where it is not positive."""
+    dot_sum = np.maximum(np.bincount(user, theirs * own), 0)
+    squares = np.bincount(user, theirs * theirs + own * own)
+    return np.log(np.maximum(dot_sum * dot_sum / squares, 1)) / 2
+
+
+def _largest(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` indexes of ``among`` with the largest values, in order; ties by lower index."""
+    if len(among) > count:
+        contenders = values[among]
+        among = among[contenders >= np.partition(contenders, -count)[-count]]
+    return among[np.argsort(-values[among], kind="stable")[:count]]

@@ -12,7 +12,7 @@ from kindred.operators.neighbours import (
     NEIGHBOUR_COUNT,
     co_ratings,
     find_neighbours,
-    nearest,
+    nearest_for_each,
     neighbour_ratings,
     overlap_sums,
     with_similarity,
@@ -59,13 +59,15 @@ def suggestions_by_day(
 
     All days are read from one history of the ratings; the base is not rebuilt for each.
     """
-    days = F.lit(sorted(day for (day,) in events.select("dt").distinct().collect()))
-    days = days.cast("array<date>")
+    calendar = sorted(day for (day,) in events.select("dt").distinct().collect())
+    days = F.lit(calendar).cast("array<date>")
     valid = "(valid_from > dt OR valid_to <= dt) IS NOT TRUE"
-    history = checkpoint(spread_by(score_history(base, events).drop("version_no"), "user_name"))
+    history = checkpoint(score_history(base, events).drop("version_no"))
 
-    pairs = co_ratings(history, profile).withColumn("dt", F.explode(days)).where(valid)
-    neighbours = nearest(with_similarity(overlap_sums(pairs, ["dt"])), neighbour_count, ["dt"])
+    shared = spread_by(co_ratings(history, profile), "user_name")
+    pairs = shared.withColumn("dt", F.explode(days)).where(valid)
+    users = with_similarity(overlap_sums(pairs, ["dt"]))
+    neighbours = nearest_for_each(users, ["dt"], len(calendar), neighbour_count)
     weighted = neighbour_ratings(history, neighbours, ["dt"]).where(valid)
     best = best_titles(weight_shares(weighted, profile, ["dt"]), by=["dt"])
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.similarity import LOG_OVERLAP, Measure
-from kindred.operators.ranking import top_per_group
+from kindred.operators.ranking import Order, top, top_per_group
 from kindred.operators.relational import selective_join, summarise
 from kindred.runtime import broadcast_within
 
 NEIGHBOUR_COUNT = 10_000
+BANDS_PER_UNIT = 256
 
 
 def co_ratings(ratings: DataFrame, profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -45,11 +46,26 @@ def with_similarity(sums: DataFrame, measure: Measure = LOG_OVERLAP) -> DataFram
     )
 
 
-def nearest(users: DataFrame, count: int = NEIGHBOUR_COUNT, by: Sequence[str] = ()) -> DataFrame:
+def nearest(users: DataFrame, count: int = NEIGHBOUR_COUNT) -> DataFrame:
     """The ``count`` users of greatest ``closeness``, ranked. Ties go by name; nulls come last."""
-    order = [F.desc_nulls_last("closeness"), F.isnull("user_name"), "user_name"]
-    ranked = top_per_group(users, by, order, count)
-    return ranked if by else broadcast_within(ranked, count)
+    return broadcast_within(top(users, _nearest_first(), count), count)
+
+
+def nearest_for_each(
+    users: DataFrame, by: Sequence[str], profile_count: int, count: int = NEIGHBOUR_COUNT
+) -> DataFrame:
+    """:func:`nearest` for each of at most ``profile_count`` profiles.
+
+    A histogram of the similarities first tells how near a user must at least be. Only those who
+    are get shuffled and sorted, instead of every user once for every profile.
+    """
+    banded = users.selectExpr("*", f"floor(nvl(similarity, -1e6) * {BANDS_PER_UNIT}) AS band")
+    nearer = f"sum(size) OVER (PARTITION BY {', '.join(by)} ORDER BY band DESC) - size AS nearer"
+    bands = summarise(banded, [*by, "band"], size="count(*)").selectExpr("*", nearer)
+    floors = summarise(bands.where(f"nearer < {count}"), by, lowest_band="min(band)")
+    contenders = banded.join(broadcast_within(floors, profile_count), list(by))
+    contenders = contenders.where("band >= lowest_band").select(users.columns)
+    return top_per_group(contenders, by, _nearest_first(), count)
 
 
 def find_neighbours(
@@ -60,8 +76,10 @@ def find_neighbours(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The ``count`` nearest among the users who share a title with the profile."""
-    sums = overlap_sums(co_ratings(ratings, profile, by), by)
-    return nearest(with_similarity(sums, measure), count, by)
+    users = with_similarity(overlap_sums(co_ratings(ratings, profile, by), by), measure)
+    if by:
+        return nearest_for_each(users, by, profile.select(*by).distinct().count(), count)
+    return nearest(users, count)
 
 
 def neighbour_ratings(
@@ -69,8 +87,13 @@ def neighbour_ratings(
 ) -> DataFrame:
     """All ratings of the neighbours, shared or not, with ``weight`` = score × similarity."""
     if by:
-        theirs = ratings.join(neighbours, "user_name")
+        # Compressed ratings can look small enough to broadcast long after they have ceased to be.
+        theirs = ratings.join(neighbours.hint("merge"), "user_name")
     else:
         theirs = selective_join(ratings, neighbours, "user_name")
     # Adding zero turns -0.0 into 0.0.
     return theirs.selectExpr("*", "score * similarity + 0 AS weight")
+
+
+def _nearest_first() -> Order:
+    return [F.desc_nulls_last("closeness"), F.isnull("user_name"), "user_name"]

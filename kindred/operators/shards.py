@@ -21,6 +21,8 @@ from kindred.runtime import checkpoint, shuffle_width, spread_by
 
 RATINGS_PER_SHARD = 1_000_000
 
+TITLE_SUMS = "anime_id bigint, sums array<double>"
+
 
 class Shard(NamedTuple):
     """One shard's ratings, list by list. ``owners`` and ``titles`` index the two id arrays."""
@@ -80,6 +82,9 @@ class Shards:
     def owner_count(self) -> int:
         return self.packed.selectExpr("nvl(sum(owners), 0)").first()[0]
 
+    def rating_count(self) -> int:
+        return self.contents.selectExpr("nvl(sum(raters), 0)").first()[0]
+
     def titles(self) -> DataFrame:
         """``(anime_id, raters, total, squares)`` over all shards."""
         sums = {name: f"sum({name})" for name in ("raters", "total", "squares")}

@@ -106,7 +106,7 @@ def explain_suggestions(
     ratings: DataFrame, profiles: DataFrame, limit: int = 5, neighbour_count: int = NEIGHBOUR_COUNT
 ) -> DataFrame:
     """For each profile and suggested title, the neighbours who gave it the most weight."""
-    ratings = checkpoint(spread_by(ratings, "user_name"))
+    ratings = spread_by(checkpoint(ratings), "user_name")
     neighbours = find_neighbours(ratings, profiles, count=neighbour_count, by=PROFILE_KEY)
     neighbours = checkpoint(
         neighbours.select("profile_id", "user_name", "shared_titles", "similarity")

@@ -67,12 +67,12 @@ def learned_completion_chance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's place in one of twelve taste groups."""
-    return taste_clusters(Inputs(spark, data_dir).ratings())
+    return taste_clusters(Inputs(spark, data_dir).shards())
 
 
 def learned_title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a short vector per title, such that related titles have a large dot product."""
-    vectors = title_vectors(Inputs(spark, data_dir).ratings())
+    vectors = title_vectors(Inputs(spark, data_dir).shards())
     return Warehouse.scratch(spark).store("title_vectors", vectors)
 
 

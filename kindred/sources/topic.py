@@ -84,7 +84,9 @@ class FolderTopic:
             F.current_timestamp().alias("sent_at"),
             F.current_timestamp().alias("arrived_at"),
         )
-        rows.write.parquet(self.path, mode="append", compression=COMPRESSION)
+        # Random keys hardly compress, so a higher level would only cost time.
+        writer = rows.write.option("zlib.compress.level", "BEST_SPEED")
+        writer.parquet(self.path, mode="append", compression=COMPRESSION)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(

@@ -36,8 +36,10 @@ class Table:
         self._files.make_folder(blank)
         _create_table(spark, name, schema, blank)
         # The folders are the record: the catalog may be new, or a stop may have left it behind.
-        if current := self._snapshots.current():
-            self._point_at(current)
+        if self._snapshots.current():
+            location, current = self._describe().get("location"), self._snapshots.current()
+            if location != current:
+                self._point_at(current)
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not change them."""
@@ -45,17 +47,17 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from this table, its whole content and return it."""
-        self._require_parquet()
+        if self._describe().get("provider", "").lower() != "parquet":
+            raise ValueError(f"{self.name} is not a Parquet table, so it can only be read")
         self._point_at(self._snapshots.add(rows.to(self._spark.table(self.name).schema)))
         return self.read()
 
     def _point_at(self, path: str) -> None:
         self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(path)}")
 
-    def _require_parquet(self) -> None:
+    def _describe(self) -> dict:
         [[description]] = self._spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
-        if json.loads(description).get("provider", "").lower() != "parquet":
-            raise ValueError(f"{self.name} is not a Parquet table, so it can only be read")
+        return json.loads(description)
 
 
 class KeyedTable(Table):

@@ -10,6 +10,7 @@ import pytest
 
 from kindred.learning.taste import LeastSquares, TasteModel, fit_taste, tune_taste
 from kindred.learning.title_vectors import title_vectors
+from kindred.operators.shards import Shards
 from kindred.plans import learned
 from kindred.plans.suggestions_sql import RECOMMEND_POPULAR
 from tests.helpers import frame, ratings_frame, read_lists, rows, sql_rows
@@ -76,7 +77,7 @@ def test_tuning_keeps_the_settings_with_the_least_withheld_error(spark):
 
 
 def test_titles_of_one_camp_have_the_nearest_vectors(spark):
-    result = rows(title_vectors(ratings_frame(spark, two_camps(1)), dimensions=3))
+    result = rows(title_vectors(Shards.of(ratings_frame(spark, two_camps(1))), dimensions=3))
     vectors = {title: np.array(vector) for title, _, vector in result}
     np.testing.assert_allclose(np.linalg.norm(list(vectors.values()), axis=1), 1, rtol=1e-6)
     products = defaultdict(list)

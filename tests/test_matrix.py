@@ -66,8 +66,7 @@ def test_title_based_suggestions_do_not_depend_on_the_sharding(wide_session, odd
     assert_same_rows(suggested, run_sql(odd_dir, RECOMMEND_ITEM_BASED))
 
 
-def test_everyones_neighbours_are_nearly_the_nearest_and_their_titles_exact(spark, data_dir):
-    lists, result = read_lists(data_dir), rows(recommend_all_users(spark, data_dir))
+def check_everyones_suggestions(lists, result):
     assert [user for user, _, _ in result] == sorted(lists)
 
     found = best = 0
@@ -86,6 +85,23 @@ def test_everyones_neighbours_are_nearly_the_nearest_and_their_titles_exact(spar
     assert found >= 0.9 * best
 
 
+def test_everyones_neighbours_are_nearly_the_nearest_and_their_titles_exact(spark, data_dir):
+    check_everyones_suggestions(read_lists(data_dir), rows(recommend_all_users(spark, data_dir)))
+
+
+def test_champions_that_do_not_fit_in_a_task_are_joined(spark, odd_dir):
+    result = suggest_for_everyone(Inputs(spark, odd_dir).ratings(), max_pool_ratings=10)
+    check_everyones_suggestions(read_lists(odd_dir), rows(result))
+
+
+def test_a_crowd_of_copies_finds_itself_among_users_with_longer_lists(spark):
+    lists = {f"copy{number}": dict.fromkeys(range(8), 7) for number in range(4_000)}
+    for number in range(8 * 130):
+        lists[f"other{number}"] = dict.fromkeys([number % 8, *range(100, 120)], 10)
+    result = suggest_for_everyone(ratings_frame(spark, lists)).where("user_name = 'copy0'")
+    assert [name[:4] for name in result.first().neighbours] == ["copy"] * 50
+
+
 def test_users_without_any_positive_score_get_empty_lists(spark):
     ratings = ratings_frame(spark, {"ann": {1: 0}, "bob": {1: 0, 2: 0}})
     assert rows(suggest_for_everyone(ratings)) == [("ann", [], []), ("bob", [], [])]
