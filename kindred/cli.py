@@ -187,7 +187,7 @@ FLAGS = {
     "--scores-path": {"required": True, "help": "CSV file or folder with everyone's lists"},
     "--my-list-path": {"required": True, "help": "CSV file with one person's list"},
     "--data-path": {"required": True, "help": "CSV file or folder with everyone's lists"},
-    "--export-path": {"required": True, "help": "*.xml files, or a Parquet table of uploads"},
+    "--export-path": {"required": True, "help": "XML file or folder, or a table of uploads"},
     "--data-dir": {"required": True, "help": "folder with one <table>.parquet per table"},
     "--destination": {"required": True, "help": "kafka://host:port, or a folder"},
     "--source": {"required": True, "help": "kafka://host:port, or a folder"},

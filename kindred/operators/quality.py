@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.days import date_of_key
+from kindred.functions.days import date_of_key, utc_date
 from kindred.functions.scores import HIGHEST_SCORE
 from kindred.operators.events import decode
 from kindred.operators.relational import summarise
@@ -68,6 +68,24 @@ def landing_report(lines: DataFrame, file_prefix: str = DEFAULT_TOPIC) -> DataFr
     return files.join(contents, "day_key")
 
 
+def lateness_report(messages: DataFrame) -> DataFrame:
+    """Per topic and arrival day, how far the senders' clocks lie from the collector's.
+
+    A message that was sent on an earlier day lands in a later day's batch, where the daily merge
+    lets it override newer scores.
+    """
+    days = {"dt": utc_date("arrived_at"), "sent_on": utc_date("sent_at")}
+    return summarise(
+        messages.withColumns(days),
+        ["topic", "dt"],
+        message_count="count(*)",
+        without_clock="count_if(sent_at IS NULL)",
+        clock_ahead="count_if(sent_at > arrived_at)",
+        from_earlier_days="count_if(sent_on < dt)",
+        longest_delay_seconds="max(unix_seconds(arrived_at) - unix_seconds(sent_at))",
+    )
+
+
 def dump_report(events: DataFrame) -> DataFrame:
     """Give every event of a dump the outcome that cleaning has for it, and count each outcome."""
     fault = f"""CASE WHEN user_name IS NULL THEN 'no_user'

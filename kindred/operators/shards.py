@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from kindred.functions.sparse import as_matrix, encode, from_bytes, to_bytes
 from kindred.operators.relational import summarise
-from kindred.runtime import checkpoint, shuffle_width, spread_by
+from kindred.runtime import checkpoint, task_count
 
 RATINGS_PER_SHARD = 1_000_000
 
@@ -64,16 +64,17 @@ class Shards:
         cls, ratings: DataFrame, owner: str = "user_name", size: int = RATINGS_PER_SHARD
     ) -> Self:
         """Cut clean ratings into shards of about ``size``. No list is longer than the catalogue."""
-        partitions = shuffle_width(ratings.sparkSession)
+        partitions = task_count(ratings.sparkSession)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, lists in enumerate(_whole_lists(batches, size)):
                 yield _pack(TaskContext.get().partitionId() + number * partitions, lists)
 
-        lists = spread_by(ratings.selectExpr(f"{owner} AS owner", "anime_id", "score"), "owner")
+        rows = ratings.selectExpr(f"{owner} AS owner", "anime_id", "score")
+        lists = rows.repartition(partitions, "owner").sortWithinPartitions("owner")
         schema = """shard int, owners bigint, ratings binary, anime_id array<bigint>,
                     raters array<bigint>, total array<double>, squares array<double>"""
-        packed = checkpoint(lists.sortWithinPartitions("owner").mapInArrow(pack, schema))
+        packed = checkpoint(lists.mapInArrow(pack, schema))
         contents = packed.selectExpr(
             "shard", "inline(arrays_zip(anime_id, raters, total, squares))"
         )

@@ -55,6 +55,11 @@ def copied_list_rings(
     return owners.join(in_rings, "digest").select("user_name", "ring_name", "ring_size")
 
 
+def without_copies(ratings: DataFrame, rings: DataFrame) -> DataFrame:
+    """The ratings in which each ring is represented by its first member alone."""
+    return ratings.join(rings.where("user_name != ring_name"), "user_name", "left_anti")
+
+
 def similar_list_pairs(
     ratings: DataFrame, min_overlap: Fraction = Fraction(1, 2), min_titles: int = MIN_TITLES
 ) -> DataFrame:

@@ -23,23 +23,25 @@ from kindred.runtime import broadcast_within, checkpoint
 
 TITLES_PER_BLOCK = 2_048
 MIN_BLOCKS = 3
+MIN_RATINGS_PER_LANE = 20_000_000
 PRODUCTS_PER_STEP = 250_000
 
 PAIR_SUMS = "place bigint, other_place bigint, common_users bigint, dot_sum double"
 
 
-def title_pairs(shards: Shards, min_common_users: int) -> DataFrame:
+def title_pairs(shards: Shards, min_common_users: int, lanes: int | None = None) -> DataFrame:
     """One row for each unordered pair ``(anime_id, other_id)`` with at least ``min_common_users``.
 
     Beside ``common_users`` and the ``dot_sum`` of their scores it has each title's own number of
     ``raters`` and sum of ``squares``; those of ``other_id`` start with ``other_``.
+    ``lanes`` is the number of tasks that share a tile; by default it grows with data and cluster.
     """
     titles = _with_places(shards.titles().drop("total").where(f"raters >= {min_common_users}"))
-    places = titles.selectExpr("nvl(max(place), 0) + 1").first()[0]
+    places, ratings = titles.selectExpr("nvl(max(place), 0) + 1", "nvl(sum(raters), 0)").first()
     blocks = max(MIN_BLOCKS, ceil(places / TITLES_PER_BLOCK))
     tiles = blocks * (blocks + 1) // 2
-    # On a large cluster several tasks share a tile, and none can tell that a pair is too rare.
-    lanes = ceil(shards.partitions / tiles / 2)
+    lanes = lanes or max(1, min(ceil(shards.partitions / tiles), ratings // MIN_RATINGS_PER_LANE))
+    # Only a task that sees all users can tell that a pair is too rare.
     grid = _Grid(blocks, ceil(places / blocks), min_common_users if lanes == 1 else 1)
 
     schema = "tile int, low bigint, high bigint, lows binary, highs binary"

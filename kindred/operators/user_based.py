@@ -93,6 +93,14 @@ def best_titles(
     return top_per_group(rated, by, best_first(), limit).select(*by, "anime_id", "rank", "rating")
 
 
+def one_per_family(rated: DataFrame, families: DataFrame) -> DataFrame:
+    """Keep only the best title of each ``family_id``. A title without a family is its own."""
+    grouped = rated.join(families, "anime_id", "left").selectExpr(
+        *rated.columns, "coalesce(family_id, anime_id) AS family"
+    )
+    return top_per_group(grouped, ["family"], best_first(), 1).select(rated.columns)
+
+
 def weighted_scores(
     ratings: DataFrame, profile: DataFrame, neighbour_count: int = NEIGHBOUR_COUNT
 ) -> DataFrame:

@@ -49,6 +49,11 @@ def landing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.landing_report(Inputs(spark, data_dir).table("landed_lines"))
 
 
+def topic_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, the messages that come late, early or without a sender's time."""
+    return quality.lateness_report(Inputs(spark, data_dir).table("topic_messages"))
+
+
 def dump_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the list dump survive cleaning, and why the others do not."""
     return quality.dump_report(Inputs(spark, data_dir).dump_events())

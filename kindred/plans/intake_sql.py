@@ -1,6 +1,7 @@
 """The expected results of :mod:`kindred.plans.intake`, in DuckDB SQL."""
 
 from kindred.plans.inputs_sql import DUMP_RATINGS, PROFILES, RATINGS, SCREENED, decoded
+from kindred.plans.streams_sql import ARRIVAL_DAY
 
 DATE_OF_KEY = """if(regexp_full_match(day_key, '[0-9]{2}-[0-9]{1,2}-[0-9]{1,2}'),
     try_cast('20' || day_key AS DATE), NULL)"""
@@ -40,6 +41,14 @@ SELECT day_key, count(DISTINCT file_name) AS file_count,
        count(*) FILTER (readable AND coalesce(score, -1) NOT BETWEEN 0 AND 10) AS odd_scores
 FROM decoded WHERE {IS_EVENT_FILE} GROUP BY ALL"""
 
+TOPIC_LATENESS_REPORT = f"""
+SELECT topic, {ARRIVAL_DAY} AS dt, count(*) AS message_count,
+       count(*) - count(sent_at) AS without_clock,
+       count(*) FILTER (sent_at > arrived_at) AS clock_ahead,
+       count(*) FILTER (epoch(sent_at) < epoch({ARRIVAL_DAY})) AS from_earlier_days,
+       max(floor(epoch(arrived_at)) - floor(epoch(sent_at)))::BIGINT AS longest_delay_seconds
+FROM topic_messages GROUP BY ALL"""
+
 DUMP_QUALITY_REPORT = """
 WITH judged AS (
     SELECT *, CASE WHEN username IS NULL THEN 'no_user' WHEN anime_id IS NULL THEN 'no_title'

@@ -6,11 +6,13 @@ from kindred.functions.similarity import COSINE, LOG_COSINE
 from kindred.jobs.daily import store_suggestions
 from kindred.operators import item_based, user_based
 from kindred.operators.all_users import suggest_for_everyone
+from kindred.operators.baskets import title_families
 from kindred.operators.neighbours import co_ratings, find_neighbours, overlap_sums, with_similarity
 from kindred.operators.propagation import random_walk
+from kindred.operators.similar_lists import copied_list_rings, without_copies
 from kindred.operators.title_stats import count_raters, popularity
 from kindred.plans.inputs import Inputs
-from kindred.runtime import spread_by
+from kindred.runtime import broadcast_if_small, spread_by
 from kindred.schemas import PROFILE_KEY
 from kindred.sources.warehouse import Warehouse
 
@@ -57,6 +59,21 @@ def recommend_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_based.best_titles(rated)
 
 
+def recommend_diverse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 best titles by the main formula, with at most one from each family of sequels."""
+    inputs = Inputs(spark, data_dir)
+    rated = user_based.rate_titles(inputs.ratings(), inputs.profile())
+    return user_based.best_titles(user_based.one_per_family(rated, title_families(inputs.shards())))
+
+
+def recommend_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 best titles by the main formula, when each ring of copied lists counts only once."""
+    inputs = Inputs(spark, data_dir)
+    ratings = inputs.stored_ratings()
+    originals = without_copies(ratings, broadcast_if_small(copied_list_rings(ratings)))
+    return user_based.best_titles(user_based.rate_titles(originals, inputs.profile()))
+
+
 def recommend_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 15 best titles of every submitted profile, all found in one run."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,7 @@
 """The expected results of :mod:`kindred.plans.suggestions`, in DuckDB SQL."""
 
 from kindred.plans.inputs_sql import PROFILE, PROFILES, RATINGS, SCORED, STORED_TABLES, recommender
+from kindred.plans.insights_sql import COPIED_LIST_RINGS, TITLE_FAMILIES
 
 RECOMMEND_WAREHOUSE = f"""
 WITH {STORED_TABLES}, {recommender("log_cosine")} SELECT anime_id, rating AS rate FROM rated"""
@@ -29,6 +30,19 @@ RECOMMEND_COSINE = f"""
 WITH {RATINGS}, {PROFILE}, {recommender("cosine")}
 SELECT anime_id, rank, rating FROM rated WHERE rank <= 15"""
 
+RECOMMEND_DIVERSE = f"""
+WITH families AS ({TITLE_FAMILIES}), {RATINGS}, {PROFILE}, {recommender()}, firsts AS (
+    SELECT anime_id, rating, rank AS place FROM rated LEFT JOIN families USING (anime_id)
+    QUALIFY family_id IS NULL OR rank = min(rank) OVER (PARTITION BY family_id))
+SELECT anime_id, (row_number() OVER (ORDER BY place))::INT AS rank, rating
+FROM firsts QUALIFY rank <= 15"""
+
+RECOMMEND_WITHOUT_COPIES = f"""
+WITH copies AS (FROM ({COPIED_LIST_RINGS}) WHERE user_name != ring_name),
+ratings AS (WITH {RATINGS} FROM ratings ANTI JOIN copies USING (user_name)),
+{PROFILE}, {recommender()}
+SELECT anime_id, rank, rating FROM rated WHERE rank <= 15"""
+
 RECOMMEND_MANY = f"""
 WITH {RATINGS}, {PROFILES}, {recommender()}
 SELECT profile_id, anime_id, rank, rating FROM rated WHERE rank <= 15"""

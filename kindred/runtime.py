@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -22,6 +23,7 @@ def build_session(name: str) -> SparkSession:
     builder = SparkSession.builder.appName(name)
     spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
     spark.conf.set(STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE))
+    spark.conf.set(SHUFFLE_SETTING, shuffle_width(spark))
     return spark
 
 
@@ -78,10 +80,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions. Left unset on one machine, it is the cores."""
-    setting = "spark.sql.shuffle.partitions"
-    if _is_single_machine(spark) and spark.conf.get(setting, None) is None:
+    if _is_single_machine(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
         return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(setting))
+    return int(spark.conf.get(SHUFFLE_SETTING))
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that pays a fixed price per task: on one machine, its cores."""
+    if _is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return shuffle_width(spark)
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred import schemas
+from kindred.sources.files import Files
 
 _TYPED_CELLS = schemas.DUMP_CELLS | {"anime_id": "bigint"}
 
@@ -32,9 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Follow a Parquet folder as files appear in it, or read a single file as a stream."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    # The file source accepts a single file only through a pattern.
-    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
+    if Files(spark, path).is_file(path):
+        # The file source accepts a single file only through a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

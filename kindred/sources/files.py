@@ -24,6 +24,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def is_complete(self, folder: str) -> bool:
         """Whether the job that wrote ``folder`` committed its output."""
         return self.exists(f"{folder}/{SUCCESS_MARKER}")

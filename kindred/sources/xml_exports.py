@@ -1,5 +1,6 @@
 """List exports: XML documents with one ``<anime>`` element per list entry."""
 
+from contextlib import suppress
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from kindred import schemas
 from kindred.runtime import use_all_cores
-from kindred.sources.files import path_segment
+from kindred.sources.files import Files, path_segment
 
 # The element of one entry, and the children that are read from it.
 ENTRY_TAG = "anime"
@@ -18,13 +19,13 @@ ENTRIES_SCHEMA = pa.list_(pa.struct([(child, pa.string()) for child in ENTRY_CHI
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Read exports from a Parquet table of uploads, or from files if ``path`` ends in ``.xml``.
+    """Read exports from ``.xml`` files or a folder of them, or from a Parquet table of uploads.
 
-    The path may be a pattern. A file is named after its owner and dated by its last change.
+    A file is named after its owner and dated by its last change.
     """
-    if not path.endswith(".xml"):
+    if not path.endswith(".xml") and not Files(spark, path).matching(f"{path}/*.xml"):
         return spark.read.schema(schemas.EXPORT).parquet(path)
-    return spark.read.text(path, wholetext=True).select(
+    return spark.read.text(path, wholetext=True, pathGlobFilter="*.xml").select(
         F.xxhash64("_metadata.file_path").alias("export_id"),
         F.regexp_replace(path_segment(1), r"\.xml\z", "").alias("user_name"),
         F.col("_metadata.file_modification_time").alias("exported_at"),
@@ -45,12 +46,16 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
 
 def _parse_batch(documents: pa.Array) -> pa.Array:
-    return pa.array([_entries(document.as_py()) for document in documents], ENTRIES_SCHEMA)
+    texts = documents.cast(pa.large_binary()).fill_null(b"")
+    return pa.array([_entries(text.as_py()) for text in texts], ENTRIES_SCHEMA)
 
 
-def _entries(document: str | None) -> list[dict] | None:
+def _entries(document: bytes | str) -> list[dict] | None:
+    # Stored text is UTF-8 whatever it declares. Only a file can be in its declared encoding.
+    with suppress(UnicodeDecodeError):
+        document = document.decode()
     try:
-        root = ElementTree.fromstring(document or "")
-    except ElementTree.ParseError:
+        root = ElementTree.fromstring(document)
+    except (ElementTree.ParseError, LookupError, ValueError):
         return None
     return [{child.tag: child.text for child in entry} for entry in root.iterfind(ENTRY_TAG)]

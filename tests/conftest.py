@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -27,8 +28,10 @@ SESSION_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = SparkSession.builder.master("local[4]").config(map=SESSION_SETTINGS).getOrCreate()
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A session started elsewhere, so that its tasks cannot import the package, as on a cluster."""
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = SparkSession.builder.master("local[4]").config(map=SESSION_SETTINGS).getOrCreate()
     yield session
     session.stop()
 

@@ -85,9 +85,11 @@ def test_files_import_repeatably_and_a_broken_one_is_reported(tmp_path, warehous
         "<list><anime><series_animedb_id>5</series_animedb_id><my_score>0</my_score>"
         "<my_status>Completed</my_status></anime></list>"
     )
-    (tmp_path / "ann lee.xml").write_text(document)
-    # A cut-off upload, made up for the test.
+    declaration = '<?xml version="1.0" encoding="ISO-8859-1"?><!-- Zoë -->'
+    (tmp_path / "ann lee.xml").write_text(declaration + document, "latin-1")
+    # Damaged uploads, made up for the test.
     (tmp_path / "bob.xml").write_text(document[:-3])
-    for _ in range(2):
-        assert rows(import_profiles(warehouse, f"{tmp_path}/*.xml", "lists")) == [("ann lee", 5, 0)]
-    assert "Skipped 1 broken exports, such as one by 'bob'" in caplog.text
+    (tmp_path / "cy.xml").write_bytes(b"\xff\x00\xfe")
+    for path in (str(tmp_path), f"{tmp_path}/*.xml"):
+        assert rows(import_profiles(warehouse, path, "lists")) == [("ann lee", 5, 0)]
+    assert "Skipped 2 broken exports, such as one by 'bob'" in caplog.text

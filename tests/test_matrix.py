@@ -18,18 +18,11 @@ from tests.helpers import assert_same_rows, ratings_frame, read_lists, rows, run
 
 
 @pytest.fixture
-def wide_session(spark):
-    """Enough partitions for tasks to share tiles, and batches that end inside lists."""
-    changes = {
-        "spark.sql.shuffle.partitions": "13",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-    }
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name, value in before.items():
-        spark.conf.set(name, value)
+def tiny_batches(spark):
+    """Arrow batches that end inside lists."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def similarity(one, other):
@@ -39,7 +32,8 @@ def similarity(one, other):
     return log(dot / sqrt(squares)) if dot > 0 and dot * dot > squares else 0
 
 
-def test_pair_sums_add_up_over_shards_despite_a_hot_user_and_a_hot_title(wide_session):
+@pytest.mark.parametrize("lanes", [1, 3])
+def test_pair_sums_add_up_despite_a_hot_user_and_a_hot_title(spark, tiny_batches, lanes):
     random = Random(0)
     titles = [-5, 2**40, *range(40)]
     lists = {
@@ -51,17 +45,17 @@ def test_pair_sums_add_up_over_shards_despite_a_hot_user_and_a_hot_title(wide_se
         for low, high in combinations(sorted(scores), 2):
             products[low, high].append(scores[low] * scores[high])
 
-    shards = Shards.of(ratings_frame(wide_session, lists), size=20)
+    shards = Shards.of(ratings_frame(spark, lists), size=20)
     assert shards.packed.count() > shards.partitions
     assert shards.owner_count() == len(lists)
-    found = title_pairs(shards, 3).selectExpr(
+    found = title_pairs(shards, 3, lanes).selectExpr(
         "least(anime_id, other_id)", "greatest(anime_id, other_id)", "common_users", "dot_sum"
     )
     assert rows(found) == sorted((*p, len(v), sum(v)) for p, v in products.items() if len(v) >= 3)
 
 
-def test_title_based_suggestions_do_not_depend_on_the_sharding(wide_session, odd_dir):
-    shards = Shards.of(Inputs(wide_session, odd_dir).ratings(), size=10)
+def test_title_based_suggestions_do_not_depend_on_the_sharding(spark, tiny_batches, odd_dir):
+    shards = Shards.of(Inputs(spark, odd_dir).ratings(), size=10)
     suggested = suggest_similar(shards, similar_titles(shards))
     assert_same_rows(suggested, run_sql(odd_dir, RECOMMEND_ITEM_BASED))
 
