@@ -1,13 +1,6 @@
-"""Users whose lists hold largely the same titles.
+"""Pairs of users with largely the same titles, found through banded min-hashes (Broder, 1997)."""
 
-The *overlap* of two lists is the number of titles on both, divided by the number on either. Users
-with identical lists collapse into one list first, so any number of copies costs no comparisons.
-Lists are then put into buckets such that similar ones meet, and only bucket mates are compared.
-"""
-
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -16,98 +9,62 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.numbers import at_least
 from kindred.functions.sparse import as_lists, encode
-from kindred.operators.components import connected_components
-from kindred.operators.relational import summarise
-from kindred.operators.title_stats import count_raters
-from kindred.runtime import broadcast_if_small, checkpoint, spread_by
-
-MIN_TITLES = 10
-
-# A list is compared with at most this many bucket mates in one place.
-MATES_PER_LANE = 256
-# Crowded buckets are split until their members share this many titles.
-MAX_BUCKET_TITLES = 4
-# The chance that min-hashing finds a pair that only just qualifies.
+from kindred.operators.list_buckets import (
+    MATES_PER_LANE,
+    SUMMARY,
+    distinct_lists,
+    in_shared_buckets,
+    likely_mates,
+    verified,
+)
+from kindred.runtime import checkpoint, spread_by
+
+# The chance of finding a pair that only just qualifies. Closer pairs have a better one.
 RECALL_AT_THRESHOLD = 0.97
 
 
-def copied_list_rings(
-    ratings: DataFrame, min_overlap: Fraction = Fraction(4, 5), min_titles: int = MIN_TITLES
-) -> DataFrame:
-    """``(user_name, ring_name, ring_size)`` for users connected by chains of near copies.
-
-    No link is missed. A ring is named after its first member in code-point order.
-    """
-    raters = broadcast_if_small(count_raters(ratings))
-    rarest_first = "sort_array(collect_list(struct(raters, anime_id))).anime_id"
-    owners, lists = _distinct_lists(ratings.join(raters, "anime_id"), rarest_first, min_titles)
-
-    max_depth = min(MAX_BUCKET_TITLES, ceil(min_overlap * min_titles))
-    links = reduce(DataFrame.union, _connecting_links(lists, min_overlap, max_depth))
-    components = connected_components(checkpoint(links.select("list_id", "other_id")))
-    grouped = lists.join(components.toDF("list_id", "component"), "list_id", "left").selectExpr(
-        "digest", "owners", "first_owner", "coalesce(component, list_id) AS ring"
-    )
-    rings = summarise(grouped, ["ring"], ring_name="min(first_owner)", ring_size="sum(owners)")
-    in_rings = grouped.join(rings.where("ring_size > 1"), "ring")
-    return owners.join(in_rings, "digest").select("user_name", "ring_name", "ring_size")
-
-
-def without_copies(ratings: DataFrame, rings: DataFrame) -> DataFrame:
-    """The ratings in which each ring is represented by its first member alone."""
-    return ratings.join(rings.where("user_name != ring_name"), "user_name", "left_anti")
-
-
 def similar_list_pairs(
-    ratings: DataFrame, min_overlap: Fraction = Fraction(1, 2), min_titles: int = MIN_TITLES
+    ratings: DataFrame, min_overlap: Fraction = Fraction(1, 2), min_titles: int = 10
 ) -> DataFrame:
     """Nearly all pairs of users whose lists overlap by ``min_overlap``, with exact figures.
 
-    Candidates come from banded min-hashes (Broder, 1997). Identical lists are always found.
+    Identical lists are always found.
     """
-    owners, lists = _distinct_lists(ratings, "sort_array(collect_list(anime_id))", min_titles)
-    entries = _in_shared_buckets(_min_hash_buckets(lists, min_overlap))
-    candidates = _bucket_mates(entries, entries).where("list_id < other_id")
+    owners, lists = distinct_lists(ratings, "sort_array(collect_list(anime_id))", min_titles)
+    entries = in_shared_buckets(_band_entries(lists, min_overlap))
+    candidates = likely_mates(entries, entries, min_overlap).where("list_id < other_id")
     copies = lists.where("owners > 1").selectExpr("list_id", "list_id", "bigint(length)", "1D")
+    pairs = verified(candidates, lists, min_overlap).union(copies)
+    return _between_owners(pairs, owners, lists)
+
+
+def _between_owners(pairs: DataFrame, owners: DataFrame, lists: DataFrame) -> DataFrame:
+    """From pairs of lists to pairs of users. The owners of a much-copied list span many tasks."""
+    sized = lists.selectExpr("digest", "list_id", f"ceil(owners / {MATES_PER_LANE}) AS lanes")
+    users = owners.join(sized, "digest")
+    others = users.selectExpr(
+        "list_id AS other_id", "pmod(xxhash64(user_name), lanes) AS lane", "user_name AS other"
+    )
+    halves = (
+        pairs.join(sized.selectExpr("list_id AS other_id", "lanes"), "other_id")
+        .join(users.select("list_id", "user_name"), "list_id")
+        .selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+    )
     return (
-        _verified(candidates, lists, min_overlap)
-        .union(copies)
-        .join(_owners_by_list(owners, lists).toDF("list_id", "one"), "list_id")
-        .join(_owners_by_list(owners, lists).toDF("other_id", "other"), "other_id")
-        .where("list_id != other_id OR one < other")
+        spread_by(halves, "other_id", "lane")
+        .join(others, ["other_id", "lane"])
+        .where("list_id != other_id OR user_name < other")
         .selectExpr(
-            "least(one, other) AS user_a",
-            "greatest(one, other) AS user_b",
+            "least(user_name, other) AS user_a",
+            "greatest(user_name, other) AS user_b",
             "shared_titles",
             "overlap",
         )
     )
 
 
-def _distinct_lists(
-    ratings: DataFrame, titles: str, min_titles: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``digest`` of each user's list, and each different list once under a ``list_id``."""
-    users = summarise(spread_by(ratings, "user_name"), ["user_name"], titles=titles)
-    users = checkpoint(
-        users.where(f"size(titles) >= {min_titles}").selectExpr(
-            "*", "unhex(sha2(string(titles), 256)) AS digest"
-        )
-    )
-    lists = summarise(users, ["digest", "titles"], owners="count(*)", first_owner="min(user_name)")
-    lists = lists.selectExpr(
-        "*", "size(titles) AS length", "monotonically_increasing_id() AS list_id"
-    )
-    return users.select("user_name", "digest"), checkpoint(lists)
-
-
-def _owners_by_list(owners: DataFrame, lists: DataFrame) -> DataFrame:
-    return owners.join(lists.select("digest", "list_id"), "digest").select("list_id", "user_name")
-
-
-def _min_hash_buckets(lists: DataFrame, min_overlap: Fraction) -> DataFrame:
+def _band_entries(lists: DataFrame, min_overlap: Fraction) -> DataFrame:
     # With more lists, a band needs more hashes to keep chance meetings rare.
     hashes = max(3, round(log(max(lists.count(), 1), 20)))
     bands = ceil(-log(1 - RECALL_AT_THRESHOLD) / min_overlap**hashes)
@@ -122,92 +79,5 @@ def _min_hash_buckets(lists: DataFrame, min_overlap: Fraction) -> DataFrame:
             keys[band] = hash_array(keys[band] + np.minimum.reduceat(shuffled[codes], starts))
         return as_lists(keys.view(np.int64).T)
 
-    keyed = spread_by(lists, "list_id").select("list_id", band_keys("titles").alias("keys"))
-    return checkpoint(keyed).selectExpr("list_id", "explode(keys) AS bucket")
-
-
-def _connecting_links(
-    lists: DataFrame, min_overlap: Fraction, max_depth: int
-) -> Iterator[DataFrame]:
-    """Enough of the links between lists to connect all those that are connected at all.
-
-    Two near copies differ in few titles, so their first n shared titles lie near the front of
-    both lists (prefix filtering; Xiao et al., 2008). A bucket stands for such n titles, starting
-    with one. A small bucket compares its members. A crowded one compares them with one leader,
-    which settles it if it is a crowd of near copies, and is otherwise split by one more title.
-    """
-    # Near copies are of similar length, so they share one of these classes.
-    classes = f"sequence(floor(log2(ceil(length * {min_overlap}))), floor(log2(length)))"
-    entries = lists.selectExpr("*", f"explode({classes}) AS bucket", "0 AS position")
-    for depth in range(1, max_depth + 1):
-        last = f"int(length - ceil(length * {min_overlap})) + {depth}"
-        extended = entries.selectExpr("*", f"explode(sequence(position + 1, {last})) AS at")
-        entries = extended.selectExpr(
-            "list_id", "length", "at AS position", "xxhash64(bucket, titles[at - 1]) AS bucket"
-        )
-        entries = _in_shared_buckets(entries)
-
-        crowded = entries.where(f"members > {MATES_PER_LANE}")
-        small = entries.where(f"members <= {MATES_PER_LANE}")
-        mates = _bucket_mates(small, small).where("list_id < other_id")
-        yield _verified(_within_reach(mates, min_overlap, depth), lists, min_overlap)
-        if crowded.isEmpty():
-            return
-
-        followers = crowded.withColumnRenamed("leader", "other_id")
-        settled = checkpoint(_verified(followers, lists, min_overlap))
-        yield settled
-        loose = checkpoint(followers.join(settled, ["list_id", "other_id"], "left_anti"))
-        split = summarise(loose, ["bucket"], loose="count(*)").where(
-            f"loose > {MATES_PER_LANE} AND {depth < max_depth}"
-        )
-        mates = _bucket_mates(loose.drop("other_id").join(split, "bucket", "left_anti"), crowded)
-        yield _verified(_within_reach(mates, min_overlap, depth), lists, min_overlap)
-        entries = crowded.join(split, "bucket", "left_semi").join(lists, ["list_id", "length"])
-
-
-def _within_reach(mates: DataFrame, min_overlap: Fraction, depth: int) -> DataFrame:
-    """The mates that would overlap enough if all the titles after their bucket's were shared."""
-    most = f"{depth} + least(length - position, other.length - other.position)"
-    return mates.where(at_least(most, min_overlap, f"length + other.length - ({most})"))
-
-
-def _in_shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries that are not alone, with their bucket's number of ``members`` and ``leader``."""
-    buckets = summarise(entries, ["bucket"], members="count(*)", leader="min(list_id)")
-    return checkpoint(entries.join(broadcast_if_small(buckets.where("members > 1")), "bucket"))
-
-
-def _bucket_mates(some: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Each entry of ``some`` beside each ``other`` in its bucket; large buckets span many tasks."""
-    lanes = f"ceil(members / {MATES_PER_LANE})"
-    others = everyone.selectExpr(
-        "bucket",
-        f"explode(sequence(0, {lanes} - 1)) AS lane",
-        "list_id AS other_id",
-        "struct(* EXCEPT (bucket, members, leader)) AS other",
-    )
-    dealt = some.selectExpr("*", f"pmod(xxhash64(list_id), {lanes}) AS lane")
-    return spread_by(dealt, "bucket", "lane").join(others.hint("merge"), ["bucket", "lane"])
-
-
-def _verified(candidates: DataFrame, lists: DataFrame, min_overlap: Fraction) -> DataFrame:
-    """``(list_id, other_id, shared_titles, overlap)`` of the candidates that overlap enough."""
-    contents = lists.select("list_id", "titles")
-    either = "size(titles) + size(other_titles) - shared_titles"
-    return (
-        candidates.select("list_id", "other_id")
-        .distinct()
-        .join(contents, "list_id")
-        .join(contents.toDF("other_id", "other_titles"), "other_id")
-        .selectExpr(
-            "*", "explode(array(size(array_intersect(titles, other_titles)))) AS shared_titles"
-        )
-        .where(at_least("shared_titles", min_overlap, either))
-        .selectExpr(
-            "list_id",
-            "other_id",
-            "bigint(shared_titles) AS shared_titles",
-            f"shared_titles / ({either}) AS overlap",
-        )
-    )
+    keyed = spread_by(lists, "list_id").select(*SUMMARY, band_keys("titles").alias("keys"))
+    return checkpoint(keyed).selectExpr(*SUMMARY, "explode(keys) AS bucket")

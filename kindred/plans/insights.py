@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.functions.scores import ON_SCALE
-from kindred.operators import baskets, similar_lists, title_stats, user_stats
+from kindred.operators import baskets, copied_lists, title_stats, user_stats
 from kindred.operators.propagation import fit_biases
 from kindred.plans.inputs import Inputs
 
@@ -66,7 +66,7 @@ def suspicious_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copied_list_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of accounts with nearly the same list, which would count many times as neighbours."""
-    return similar_lists.copied_list_rings(Inputs(spark, data_dir).stored_ratings())
+    return copied_lists.copied_list_rings(Inputs(spark, data_dir).stored_ratings())
 
 
 def user_title_biases(spark: SparkSession, data_dir: str) -> DataFrame:

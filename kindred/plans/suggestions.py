@@ -7,9 +7,9 @@ from kindred.jobs.daily import store_suggestions
 from kindred.operators import item_based, user_based
 from kindred.operators.all_users import suggest_for_everyone
 from kindred.operators.baskets import title_families
+from kindred.operators.copied_lists import copied_list_rings, without_copies
 from kindred.operators.neighbours import co_ratings, find_neighbours, overlap_sums, with_similarity
 from kindred.operators.propagation import random_walk
-from kindred.operators.similar_lists import copied_list_rings, without_copies
 from kindred.operators.title_stats import count_raters, popularity
 from kindred.plans.inputs import Inputs
 from kindred.runtime import broadcast_if_small, spread_by

@@ -6,7 +6,9 @@ from random import Random
 
 import pytest
 
-from kindred.operators import components, similar_lists
+from kindred.operators import components
+from kindred.operators.copied_lists import copied_list_rings
+from kindred.operators.similar_lists import similar_list_pairs
 from kindred.plans.estimates import approx_similar_lists
 from tests.helpers import frame, ratings_frame, read_lists, rows
 
@@ -35,9 +37,8 @@ def test_contraction_finds_a_long_chain_a_star_and_a_pair(spark, monkeypatch):
     assert groups_of(labels) == groups_of(links)
 
 
-@pytest.mark.parametrize("mates_per_lane", [4, 256])
-def test_no_ring_is_missed_however_crowded_the_buckets(spark, monkeypatch, mates_per_lane):
-    monkeypatch.setattr(similar_lists, "MATES_PER_LANE", mates_per_lane)
+@pytest.mark.parametrize("crowd", [4, 512])
+def test_no_ring_is_missed_however_crowded_the_buckets(spark, crowd):
     random = Random(0)
     titles = {f"user{n}": random.sample(range(21), random.randint(9, 16)) for n in range(250)}
     titles |= {f"near copy {number}": [*range(100, 119), 200 + number] for number in range(60)}
@@ -48,7 +49,7 @@ def test_no_ring_is_missed_however_crowded_the_buckets(spark, monkeypatch, mates
     rings = groups_of((a, b) for a, b, _, overlap in overlaps(lists) if overlap >= 0.8)
     assert len(set(rings.values())) > 5
     expected = sorted((user, min(ring), len(ring)) for user, ring in rings.items())
-    assert rows(similar_lists.copied_list_rings(ratings_frame(spark, lists))) == expected
+    assert rows(copied_list_rings(ratings_frame(spark, lists), crowd=crowd)) == expected
 
 
 def test_similar_lists_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
@@ -58,3 +59,9 @@ def test_similar_lists_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
     assert len(found) + len(missed) == len(true_pairs)
     assert len(missed) <= ceil(len(true_pairs) / 10)
     assert all(overlap < 1 for *_, overlap in missed)
+
+
+def test_all_owners_of_a_much_copied_list_are_paired(spark):
+    lists = {f"copy{number}": dict.fromkeys(range(20), 7) for number in range(300)}
+    lists["longer"] = dict.fromkeys(range(21), 7)
+    assert set(rows(similar_list_pairs(ratings_frame(spark, lists)))) == set(overlaps(lists))
