@@ -1,7 +1,7 @@
 """Run rating pipelines and recommenders. Spark's own settings come from spark-submit."""
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -55,6 +55,10 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for flag in flags:
             command.add_argument(flag, **FLAGS[flag])
+
+    query = subparsers.choices["query"]
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in named_queries().items())
     return parser
 
 
@@ -97,6 +101,12 @@ def _land(spark: SparkSession, options: Namespace) -> None:
     start_landing(messages, options.config, options.roll_count).awaitTermination()
 
 
+def _days(spark: SparkSession, options: Namespace) -> None:
+    """Show the latest landing folders, and which of them are ready to be loaded."""
+    days = daily.inspect_days(spark, options.config)
+    days.orderBy(days.dt.desc_nulls_first()).show(suggest.PREVIEW_ROWS, truncate=False)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the days' small landing files as few large ones."""
     daily.compact_days(spark, options.config, options.date)
@@ -201,7 +211,7 @@ FLAGS = {
     "--sql": {"help": "statement over ratings, profile, neighbours, weights and suggestions"},
     "--output": {"help": "new folder for the whole result, which is otherwise previewed"},
     "job": {"choices": TOPIC_STREAMS | EVENT_STREAMS},
-    "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of the queries below"},
 }
 
 COMMANDS: dict[str, tuple[Command, *tuple[str, ...]]] = {
@@ -211,6 +221,7 @@ COMMANDS: dict[str, tuple[Command, *tuple[str, ...]]] = {
     "convert": (_convert, "--config", "--data-path"),
     "quarantine": (_quarantine, "--config", "--data-path"),
     "land": (_land, "--config", "--source", "--roll-count"),
+    "days": (_days, "--config"),
     "compact": (_compact, "--config", "--date"),
     "load": (_load, "--config", "--date"),
     "merge": (_merge, "--config", "--date", "--mode"),

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 BARE_INTEGER = r"\A[+-]?[0-9]+\z"
 PADDED_INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 
+# A row's partition and its number from 0 within it. They are stable only once they are stored.
+PARTITION_AND_ROW = (
+    "spark_partition_id() AS part",
+    f"monotonically_increasing_id() % {1 << 33} AS row",
+)
+
 
 def cast_if_matches(text: str, pattern: str, data_type: str) -> Column:
     """Cast the column ``text`` where it matches ``pattern``; a cast alone accepts far more."""

@@ -12,6 +12,7 @@ from kindred.operators.neighbours import (
     NEIGHBOUR_COUNT,
     co_ratings,
     find_neighbours,
+    nearest,
     nearest_for_each,
     neighbour_ratings,
     overlap_sums,
@@ -23,11 +24,12 @@ from kindred.operators.user_based import (
     SUGGESTION_COUNT,
     best_first,
     best_titles,
-    rate_titles,
     rate_titles_for_many,
+    title_weights,
+    unseen,
     weight_shares,
 )
-from kindred.runtime import checkpoint, spread_by
+from kindred.runtime import broadcast_within, checkpoint, spread_by
 from kindred.schemas import PROFILE_KEY, RATING_KEY
 
 
@@ -40,14 +42,30 @@ def sweep_neighbour_counts(
     return best_titles(weight_shares(for_each_count, profile, ["k"]), by=["k"])
 
 
-def compare_measures(ratings: DataFrame, profile: DataFrame) -> DataFrame:
-    """Each candidate title's rank under every similarity formula, null where it is no candidate."""
-    ratings = checkpoint(ratings)
-    rated = (
-        rate_titles(ratings, profile, measure).withColumn("measure", F.lit(name))
+def compare_measures(
+    ratings: DataFrame, profile: DataFrame, neighbour_count: int = NEIGHBOUR_COUNT
+) -> DataFrame:
+    """Each candidate title's rank under every similarity formula, null where it is no candidate.
+
+    The formulas share both passes over the ratings.
+    """
+    sums = overlap_sums(co_ratings(ratings, profile))
+    chosen = (
+        nearest(with_similarity(sums, measure), neighbour_count).selectExpr(
+            f"'{name}' AS measure", "user_name", "similarity"
+        )
         for name, measure in MEASURES.items()
     )
-    ranked = rank_all(checkpoint(reduce(DataFrame.union, rated)), best_first(), ["measure"])
+    neighbours = checkpoint(reduce(DataFrame.union, chosen))
+    few = broadcast_within(neighbours, len(MEASURES) * neighbour_count)
+    divisors = " ".join(f"WHEN '{name}' THEN {MEASURES[name].divisor}" for name in MEASURES)
+    rated = (
+        title_weights(neighbour_ratings(ratings, few), ["measure"])
+        .selectExpr("*", "sum(weight) OVER (PARTITION BY measure) AS total_weight")
+        .join(summarise(neighbours, ["measure"], total_similarity="sum(similarity)"), "measure")
+        .selectExpr("*", f"try_divide(weight, CASE measure {divisors} END) AS rating")
+    )
+    ranked = rank_all(unseen(rated, profile), best_first(), ["measure"])
     ranks = {f"{name}_rank": f"max(rank) FILTER (WHERE measure = '{name}')" for name in MEASURES}
     return summarise(ranked, ["anime_id"], **ranks)
 

@@ -4,11 +4,12 @@ Every ``order`` must end in a column that breaks all ties.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kindred.functions.numbers import at_decimals, bucket_of
+from kindred.functions.numbers import PARTITION_AND_ROW, at_decimals, bucket_of
 from kindred.operators.relational import summarise
 from kindred.runtime import checkpoint, shuffle_width
 
@@ -50,19 +51,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
 def rank_all(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """All rows with their ``rank`` within ``keys``.
 
-    The rows are sorted in parallel ranges. Only one count per range and key goes through a window.
+    The rows are sorted in parallel ranges, and each range counts on from the sizes of those before.
     """
-    placed = checkpoint(
-        rows.orderBy(*keys, *order).selectExpr(
-            "*", "spark_partition_id() AS part", "monotonically_increasing_id() AS place"
-        )
-    )
-    ranges = summarise(placed, [*keys, "part"], size="count(*)", last_place="max(place)")
-    last_rank = F.sum("size").over(Window.partitionBy(*keys).orderBy("part"))
-    shifts = ranges.select(*keys, "part", (last_rank - F.col("last_place")).alias("shift"))
-    return placed.join(shifts, [*keys, "part"]).selectExpr(
-        *rows.columns, "int(place + shift) AS rank"
-    )
+    placed = checkpoint(rows.orderBy(*keys, *order).selectExpr("*", *PARTITION_AND_ROW))
+    sizes = dict(placed.groupBy("part").count().collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
+    ranked = placed.selectExpr("*", f"array({', '.join(map(str, starts))})[part] + row AS rank")
+    if keys:
+        firsts = summarise(ranked, keys, first_rank="min(rank)")
+        ranked = ranked.join(firsts, list(keys)).withColumn("rank", F.expr("rank - first_rank + 1"))
+    return ranked.selectExpr(*rows.columns, "int(rank) AS rank")
 
 
 def _with_rank(rows: DataFrame, keys: Order, order: Order) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindred.functions.numbers import PARTITION_AND_ROW
 from kindred.functions.sparse import Groups, from_bytes, runs, to_bytes
 from kindred.operators.relational import summarise
 from kindred.operators.shards import Shard, Shards
@@ -61,10 +62,9 @@ def title_pairs(shards: Shards, min_common_users: int, lanes: int | None = None)
 
 def _with_places(titles: DataFrame) -> DataFrame:
     """Number the titles from 0 with few gaps, by letting their partitions take turns."""
-    numbered = checkpoint(titles.withColumn("place", F.monotonically_increasing_id()))
-    row, partition = f"place % {1 << 33}", f"place DIV {1 << 33}"
+    numbered = checkpoint(titles.selectExpr("*", *PARTITION_AND_ROW))
     turns = numbered.rdd.getNumPartitions()
-    return numbered.withColumn("place", F.expr(f"{row} * {turns} + {partition}"))
+    return numbered.selectExpr(*titles.columns, f"row * {turns} + part AS place")
 
 
 @dataclass(frozen=True)

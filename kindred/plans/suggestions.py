@@ -116,11 +116,12 @@ def recommend_item_based(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """For everyone, newcomers included, the 15 most completed titles that they have not rated."""
     inputs = Inputs(spark, data_dir)
-    ratings = inputs.stored_ratings()
-    members = inputs.table("completed_list").select("user_name")
-    everyone = members.union(inputs.table("user_scores").select("user_name")).distinct()
-    seen = ratings.unionByName(everyone, allowMissingColumns=True)
-    return item_based.suggest_popular(seen, popularity(count_raters(ratings)))
+    members = inputs.table("completed_list").selectExpr(
+        "user_name", "if(score IS NULL, NULL, anime_id) AS anime_id"
+    )
+    newcomers = inputs.table("user_scores").select("user_name").distinct()
+    seen = members.unionByName(newcomers, allowMissingColumns=True)
+    return item_based.suggest_popular(seen, popularity(count_raters(inputs.ratings())))
 
 
 def recommend_random_walk(spark: SparkSession, data_dir: str) -> DataFrame:

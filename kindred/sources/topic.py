@@ -14,8 +14,9 @@ from kindred.sources.files import Files
 
 KAFKA_SCHEME = "kafka://"
 
-# How sent batches are compressed, and how many messages a consumed batch holds.
+# The compression and size of a sent batch, and how many messages a consumed batch holds.
 COMPRESSION = "gzip"
+BYTES_PER_SEND = 1_000_000
 MESSAGES_PER_BATCH = 25_000
 
 
@@ -31,6 +32,8 @@ class KafkaTopic:
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.compression.type": COMPRESSION,
+            "kafka.batch.size": str(BYTES_PER_SEND),
+            "kafka.linger.ms": "100",
             "topic": self.name,
         }
 

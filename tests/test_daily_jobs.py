@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from kindred.jobs.daily import compact_days, load_days, refresh
+from kindred.jobs.daily import compact_days, inspect_days, load_days, refresh
 from kindred.jobs.rebuild import backfill_base, fill_from_dump
 from kindred.schemas import EVENT_COLUMNS, RATING
 from kindred.sources.files import number_lines
@@ -64,6 +64,17 @@ def test_compacting_again_replaces_partial_output_and_spares_the_landed_files(sp
     assert (day_folder(settings, DAY) / f"{settings.file_prefix}.1").read_text() == "one\n"
 
 
+def test_each_landing_folder_gets_a_verdict(spark, settings):
+    for day_key in (DAY, NEXT_DAY, "replay"):
+        land(settings, day_key, 1, ["one", "two"])
+    compact_days(spark, settings, [DAY])
+    assert rows(inspect_days(spark, settings).select("day_key", "verdict", "line_count")) == [
+        (DAY, "ready", 2),
+        (NEXT_DAY, "not_compacted", 2),
+        ("replay", "bad_day", 2),
+    ]
+
+
 def test_loading_a_day_again_adds_no_rows_and_spares_other_days(spark, settings, warehouse):
     land(settings, DAY, 1, [payload("a", 1, 7, 2), "{broken"])
     land(settings, NEXT_DAY, 1, [payload("b", 2, 300, 1)])

@@ -93,3 +93,9 @@ def test_files_import_repeatably_and_a_broken_one_is_reported(tmp_path, warehous
     for path in (str(tmp_path), f"{tmp_path}/*.xml"):
         assert rows(import_profiles(warehouse, path, "lists")) == [("ann lee", 5, 0)]
     assert "Skipped 2 broken exports, such as one by 'bob'" in caplog.text
+
+
+def test_only_broken_exports_leave_an_empty_table(tmp_path, warehouse, caplog):
+    (tmp_path / "bob.xml").write_text("<list>")
+    assert rows(import_profiles(warehouse, str(tmp_path))) == []
+    assert "Skipped 1 broken exports" in caplog.text

@@ -138,6 +138,8 @@ def test_a_kafka_address_gives_compressed_writes_and_bounded_reads_from_the_star
     assert topic.sink_options() == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "kafka.compression.type": "gzip",
+        "kafka.batch.size": "1000000",
+        "kafka.linger.ms": "100",
         "topic": "scores",
     }
     assert topic.source_options() == {
