@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame
 from kindred.functions.scores import ON_SCALE
 from kindred.operators.cleaning import clean_ratings
 from kindred.operators.relational import not_null, summarise
+from kindred.runtime import never_broadcast
 from kindred.schemas import RATING_KEY
 
 
 def later_scores(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """The ``actual`` scores in daily ``events`` for titles that their users had not yet rated."""
     latest = clean_ratings(events, "struct(dt, seq)").where(ON_SCALE)
-    return latest.join(ratings, RATING_KEY, "left_anti").withColumnRenamed("score", "actual")
+    unrated = latest.join(never_broadcast(ratings), RATING_KEY, "left_anti")
+    return unrated.withColumnRenamed("score", "actual")
 
 
 def split_lists(entries: DataFrame, parts: int = 5) -> tuple[DataFrame, DataFrame]:

@@ -23,7 +23,7 @@ from kindred.operators.ranking import highest_first, top_per_group
 from kindred.operators.relational import summarise
 from kindred.operators.shards import Shard, Shards
 from kindred.operators.user_based import SUGGESTION_COUNT, title_weights, unseen
-from kindred.runtime import checkpoint, run_concurrently
+from kindred.runtime import checkpoint, never_broadcast, run_concurrently
 from kindred.schemas import PROFILE_KEY, RATING_KEY
 
 MAX_POOL_RATINGS = 10_000_000
@@ -42,9 +42,9 @@ def suggest_for_everyone(
     """
     ratings = checkpoint(ratings)
     champions = nominations(ratings).select("user_name").distinct()
-    their_lists = ratings.join(champions.hint("merge"), "user_name")
+    their_lists = ratings.join(never_broadcast(champions), "user_name")
     everyone, pool = run_concurrently(ratings.sparkSession, Shards.of, [ratings, their_lists])
-    if 0 < pool.rating_count() <= max_pool_ratings:
+    if 0 < pool.rating_count <= max_pool_ratings:
         return _serve_in_place(everyone, pool, neighbour_count, limit)
     return _serve_by_joins(ratings, neighbour_count, limit)
 

@@ -29,7 +29,7 @@ def completion_rules(
         "other_id",
         "both_users",
         "both_users / raters AS confidence",
-        f"confidence * {shards.owner_count()} / other_raters AS lift",
+        f"confidence * {shards.owner_count} / other_raters AS lift",
     )
 
 
@@ -46,7 +46,7 @@ def frequent_sets(
     """
     ratings = checkpoint(ratings)
     shards = Shards.of(ratings)
-    threshold = max(min_users, ceil(min_share * shards.owner_count()))
+    threshold = max(min_users, ceil(min_share * shards.owner_count))
     pairs = broadcast_if_small(
         title_pairs(shards, threshold).selectExpr(
             "least(anime_id, other_id) AS title_1",

@@ -29,7 +29,7 @@ from kindred.operators.user_based import (
     unseen,
     weight_shares,
 )
-from kindred.runtime import broadcast_within, checkpoint, spread_by
+from kindred.runtime import broadcast_within, checkpoint, never_broadcast, spread_by
 from kindred.schemas import PROFILE_KEY, RATING_KEY
 
 
@@ -114,7 +114,7 @@ def leave_one_out(
         "rank", F.row_number().over(Window.partitionBy(PROFILE_KEY).orderBy(*best_first()))
     )
     outcomes = summarise(
-        favourites.join(ranked.hint("merge"), PROFILE_KEY, "left"),
+        favourites.join(never_broadcast(ranked), PROFILE_KEY, "left"),
         ["profile_id", "hidden_id"],
         candidates="count(rank)",
         hidden_rank="max(rank) FILTER (WHERE anime_id = hidden_id)",
@@ -124,8 +124,9 @@ def leave_one_out(
 
 def new_completions(ratings: DataFrame, later: DataFrame) -> DataFrame:
     """The distinct titles that known users completed ``later`` and had not rated before."""
-    pairs = later.select(RATING_KEY).distinct().join(ratings, RATING_KEY, "left_anti")
-    return pairs.join(ratings.select("user_name").distinct(), "user_name")
+    pairs = later.select(RATING_KEY).distinct()
+    unrated = pairs.join(never_broadcast(ratings), RATING_KEY, "left_anti")
+    return unrated.join(never_broadcast(ratings.select("user_name").distinct()), "user_name")
 
 
 def backtest(
@@ -142,7 +143,7 @@ def backtest(
 
     def score(method: str, lists: DataFrame) -> DataFrame:
         users = summarise(
-            truth.join(lists.hint("merge"), RATING_KEY, "left"),
+            truth.join(never_broadcast(lists), RATING_KEY, "left"),
             ["user_name"],
             wanted="count(*)",
             hits="count(rank)",

@@ -10,7 +10,7 @@ from kindred.operators.relational import not_null, summarise
 from kindred.operators.shards import Shard, Shards
 from kindred.operators.title_pairs import title_pairs
 from kindred.operators.user_based import SUGGESTION_COUNT
-from kindred.runtime import broadcast_if_small
+from kindred.runtime import broadcast_if_small, checkpoint
 from kindred.schemas import RATING_KEY
 
 SIMILAR_TITLE_COUNT = 20
@@ -45,7 +45,8 @@ def suggest_similar(
         return _follow_links(shard._replace(scores=scores), links, limit)
 
     schema = "user_name string, anime_id bigint, rank int, strength double, source_titles bigint"
-    return shards.apply(similar.select("anime_id", "other_id", "similarity"), suggest, schema)
+    similar = checkpoint(similar.select("anime_id", "other_id", "similarity"))
+    return shards.apply(similar, suggest, schema, similar.count())
 
 
 def suggest_popular(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from kindred.functions.numbers import at_least
 from kindred.operators.relational import summarise
-from kindred.runtime import broadcast_if_small, checkpoint, spread_by
+from kindred.runtime import broadcast_if_small, checkpoint, never_broadcast, spread_by
 
 # A list is compared with about this many bucket mates in one place.
 MATES_PER_LANE = 256
@@ -63,7 +63,7 @@ def likely_mates(some: DataFrame, everyone: DataFrame, min_overlap: Fraction) ->
     apart = f"greatest(abs(length - other_length), {flipped})"
     lengths = "length + other_length"
     may_overlap = at_least(f"{lengths} - {apart}", min_overlap, f"{lengths} + {apart}")
-    mates = spread_by(dealt, "bucket", "lane").join(others.hint("merge"), ["bucket", "lane"])
+    mates = spread_by(dealt, "bucket", "lane").join(never_broadcast(others), ["bucket", "lane"])
     return mates.where(may_overlap).selectExpr("list_id", "other_list_id AS other_id")
 
 
@@ -74,8 +74,8 @@ def verified(candidates: DataFrame, lists: DataFrame, min_overlap: Fraction) ->
     return (
         candidates.select(pair)
         .distinct()
-        .join(contents.hint("merge"), "list_id")
-        .join(contents.toDF("other_id", "other_titles").hint("merge"), "other_id")
+        .join(never_broadcast(contents), "list_id")
+        .join(never_broadcast(contents.toDF("other_id", "other_titles")), "other_id")
         .selectExpr("*", "bigint(size(array_intersect(titles, other_titles))) AS shared_titles")
         .where(at_least("shared_titles", min_overlap, either))
         .selectExpr(*pair, "shared_titles", f"shared_titles / ({either}) AS overlap")

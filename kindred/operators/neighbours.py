@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kindred.functions.similarity import LOG_OVERLAP, Measure
 from kindred.operators.ranking import Order, top, top_per_group
 from kindred.operators.relational import selective_join, summarise
-from kindred.runtime import broadcast_within
+from kindred.runtime import broadcast_within, never_broadcast
 
 NEIGHBOUR_COUNT = 10_000
 BANDS_PER_UNIT = 256
@@ -87,8 +87,7 @@ def neighbour_ratings(
 ) -> DataFrame:
     """All ratings of the neighbours, shared or not, with ``weight`` = score × similarity."""
     if by:
-        # Compressed ratings can look small enough to broadcast long after they have ceased to be.
-        theirs = ratings.join(neighbours.hint("merge"), "user_name")
+        theirs = ratings.join(never_broadcast(neighbours), "user_name")
     else:
         theirs = selective_join(ratings, neighbours, "user_name")
     # Adding zero turns -0.0 into 0.0.

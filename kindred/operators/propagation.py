@@ -36,8 +36,8 @@ def random_walk(
             received = lists.join(broadcast_within(shares, title_count), "anime_id")
             returned = received.selectExpr(*title, f"avg(sent) {_PER_USER} AS back")
             mass = f"(1 - {restart}D) * sum(back) + {restart}D * {start_mass}"
-            titles = summarise(returned, title, users="count(*)", mass=mass)
-        return checkpoint(titles).where("mass > 0 AND NOT in_profile").select("anime_id", "mass")
+            titles = checkpoint(summarise(returned, title, users="count(*)", mass=mass))
+    return titles.where("mass > 0 AND NOT in_profile").select("anime_id", "mass")
 
 
 @dataclass(frozen=True)
@@ -65,16 +65,15 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5) ->
 
         def fit(rows: DataFrame, key: str) -> DataFrame:
             bias = f"sum(excess - bias) / (count(*) + {damping})"
-            return summarise(rows, [key], rating_count="count(*)", bias=bias)
+            return checkpoint(summarise(rows, [key], rating_count="count(*)", bias=bias))
 
         user_bias = f"sum(excess - bias) {_PER_USER} / (count(*) {_PER_USER} + {damping}) AS bias"
         titles = fit(centred.selectExpr("*", "0 AS bias"), "anime_id")
         for _ in range(iterations - 1):
             joined = centred.join(broadcast_within(titles, title_count), "anime_id")
             titles = fit(joined.selectExpr("anime_id", "excess", user_bias), "anime_id")
-        titles = checkpoint(titles)
         users = fit(centred.join(broadcast_within(titles, title_count), "anime_id"), "user_name")
-        return Biases(mean, checkpoint(users), titles)
+    return Biases(mean, users, titles)
 
 
 @contextmanager

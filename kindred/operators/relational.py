@@ -21,6 +21,11 @@ def scalar(rows: DataFrame, aggregate: str) -> Column:
     return rows.selectExpr(aggregate).scalar()
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``others``, however often."""
+    return rows.join(others.select(keys).distinct(), keys, "left_semi")
+
+
 def selective_join(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """An inner join that leaves only a small part of ``rows``.
 

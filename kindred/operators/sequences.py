@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindred.operators.relational import summarise
+from kindred.runtime import never_broadcast
 
 
 def with_previous(
@@ -28,6 +29,6 @@ def with_previous(
         *chunk, F.last("closing", ignorenulls=True).over(earlier_chunks).alias("opening")
     )
     previous = F.coalesce(F.last(value, ignorenulls=True).over(earlier_rows), "opening")
-    return chunked.join(openings.hint("merge"), chunk).select(
+    return chunked.join(never_broadcast(openings), chunk).select(
         *rows.columns, previous.alias("previous")
     )

@@ -7,6 +7,7 @@ brings each shard the title data that it needs, and adds up what the shards find
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from kindred.functions.sparse import as_matrix, encode, from_bytes, to_bytes
 from kindred.operators.relational import summarise
-from kindred.runtime import checkpoint, task_count
+from kindred.runtime import broadcast_within, checkpoint, task_count
 
 RATINGS_PER_SHARD = 1_000_000
 
@@ -80,9 +81,15 @@ class Shards:
         )
         return cls(packed.select("shard", "owners", "ratings"), checkpoint(contents), partitions)
 
+    @cached_property
+    def title_count(self) -> int:
+        return self.titles().count()
+
+    @cached_property
     def owner_count(self) -> int:
         return self.packed.selectExpr("nvl(sum(owners), 0)").first()[0]
 
+    @cached_property
     def rating_count(self) -> int:
         return self.contents.selectExpr("nvl(sum(raters), 0)").first()[0]
 
@@ -96,13 +103,21 @@ class Shards:
         return self.packed.repartitionById(self.partitions, "shard")
 
     def apply(
-        self, titles: DataFrame, work: Callable[[Shard, pa.Table], pa.Table], schema: str
+        self,
+        titles: DataFrame,
+        work: Callable[[Shard, pa.Table], pa.Table],
+        schema: str,
+        row_count: int | None = None,
     ) -> DataFrame:
-        """Run ``work`` on each shard, with those rows of ``titles`` whose ``anime_id`` it has."""
+        """Run ``work`` on each shard, with those rows of ``titles`` whose ``anime_id`` it has.
+
+        ``titles`` has at most ``row_count`` rows; by default, at most one per title.
+        """
 
         def unpack(packed: pa.Table, own_titles: pa.Table) -> pa.Table:
             return work(Shard.of(from_bytes(packed["ratings"][0])), own_titles)
 
+        titles = broadcast_within(titles, self.title_count if row_count is None else row_count)
         routed = self.contents.selectExpr("shard AS route", "anime_id").join(titles, "anime_id")
         by_route = routed.repartitionById(self.partitions, "route").groupBy("route")
         return self.placed().groupBy("shard").cogroup(by_route).applyInArrow(unpack, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from kindred.functions.similarity import LOG_OVERLAP
 from kindred.operators.neighbours import NEIGHBOUR_COUNT
-from kindred.runtime import checkpoint
+from kindred.runtime import broadcast_within, checkpoint
 from kindred.schemas import COMPLETED
 
 RATINGS = f"""
@@ -69,13 +69,10 @@ def create_views(
     dump_entries.createOrReplaceTempView("dump_entries")
     profile_entries.createOrReplaceTempView("profile_entries")
     checkpoint(spark.sql(RATINGS)).createOrReplaceTempView("ratings")
-    statements = {
-        "profile": PROFILE,
-        "similarities": SIMILARITIES,
-        "neighbours": NEIGHBOURS.format(neighbour_count=neighbour_count),
-        "weights": WEIGHTS,
-        "suggestions": SUGGESTIONS,
-    }
-    for name, statement in statements.items():
-        spark.sql(statement).createOrReplaceTempView(name)
+    spark.sql(PROFILE).createOrReplaceTempView("profile")
+    spark.sql(SIMILARITIES).createOrReplaceTempView("similarities")
+    neighbours = spark.sql(NEIGHBOURS.format(neighbour_count=neighbour_count))
+    broadcast_within(neighbours, neighbour_count).createOrReplaceTempView("neighbours")
+    spark.sql(WEIGHTS).createOrReplaceTempView("weights")
+    spark.sql(SUGGESTIONS).createOrReplaceTempView("suggestions")
     return spark.table("suggestions")

@@ -46,7 +46,7 @@ def title_pairs(shards: Shards, min_common_users: int, lanes: int | None = None)
     grid = _Grid(blocks, ceil(places / blocks), min_common_users if lanes == 1 else 1)
 
     schema = "tile int, low bigint, high bigint, lows binary, highs binary"
-    pieces = shards.apply(titles.select("anime_id", "place"), grid.cut, schema)
+    pieces = shards.apply(titles.select("anime_id", "place"), grid.cut, schema, places)
     task = F.expr(f"tile + {tiles} * (spark_partition_id() % {lanes})")
     dealt = pieces.withColumn("task", task).repartitionById(tiles * lanes, "task")
     sums = dealt.mapInArrow(grid.multiply, PAIR_SUMS)

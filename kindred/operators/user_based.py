@@ -17,7 +17,7 @@ from kindred.operators.neighbours import (
 )
 from kindred.operators.ranking import TIE_DECIMALS, Order, highest_first, top_per_group
 from kindred.operators.relational import scalar, summarise
-from kindred.runtime import broadcast_if_small, checkpoint, spread_by
+from kindred.runtime import broadcast_if_small, checkpoint, never_broadcast, spread_by
 from kindred.schemas import PROFILE_KEY
 
 SUGGESTION_COUNT = 15
@@ -191,7 +191,7 @@ def slope_one(
         total_offset="sum(profile_score - score)",
     )
     predictions = summarise(
-        scored.join(voters.hint("merge"), "user_name"),
+        scored.join(never_broadcast(voters), "user_name"),
         ["profile_id", "anime_id"],
         voters="count(*)",
         votes="sum(shared_titles)",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kindred.operators import evaluation
 from kindred.operators.cleaning import completions
 from kindred.operators.item_based import similar_titles, suggest_popular, suggest_similar
+from kindred.operators.relational import matching
 from kindred.operators.shards import Shards
 from kindred.operators.title_stats import popularity
 from kindred.plans.inputs import Inputs
@@ -42,7 +43,7 @@ def backtest_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = inputs.stored_ratings()
     later = completions(inputs.table("user_scores"))
     truth = checkpoint(evaluation.new_completions(ratings, later))
-    evaluated = ratings.join(truth.select("user_name").distinct(), "user_name")
+    evaluated = matching(ratings, truth, ["user_name"])
     shards = Shards.of(ratings)
     methods = {
         "item_based": suggest_similar(shards, similar_titles(shards)),

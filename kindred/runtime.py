@@ -64,12 +64,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make a join with ``rows`` shuffle. Compressed files look small long after they are not."""
+    return rows.hint("merge")
+
+
 def broadcast_within(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow ``rows`` of a known size for broadcast, unless there are too many.
 
     Beyond the limit the join shuffles, and adaptive execution splits its skewed partitions.
     """
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows.hint("merge")
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else never_broadcast(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kindred.functions.scores import ON_SCALE
 from kindred.operators.events import timed_events
-from kindred.operators.relational import summarise
+from kindred.operators.relational import matching, summarise
 from kindred.operators.sequences import with_previous
+from kindred.runtime import never_broadcast
 from kindred.schemas import COMPLETED, RATING_KEY, WATCHING
 from kindred.sources.warehouse import KeyedTable, Warehouse
 from kindred.streaming.runner import start_batches
@@ -71,8 +72,7 @@ def start_user_sessions(
 
     def revise(changed: DataFrame, _: int) -> None:
         slots.upsert(changed.withColumn("slot", F.col("window.start")))
-        touched = slots.read().join(changed.select("user_name").distinct(), "user_name")
-        sessions.upsert(_join_slots(touched, pause))
+        sessions.upsert(_join_slots(matching(slots.read(), changed, ["user_name"]), pause))
 
     return start_batches(counted, warehouse, "user_sessions", revise)
 
@@ -105,8 +105,7 @@ def start_completion_times(
 
     def revise(changed: DataFrame, _: int) -> None:
         moments.upsert(changed)
-        touched = moments.read().join(changed.select(RATING_KEY).distinct(), RATING_KEY)
-        matches.upsert(_match_starts(touched, within))
+        matches.upsert(_match_starts(matching(moments.read(), changed, RATING_KEY), within))
 
     return start_batches(marked, warehouse, "completion_times", revise)
 
@@ -120,7 +119,7 @@ def _join_slots(slots: DataFrame, pause: str) -> DataFrame:
         .selectExpr(*slot, f"count_if(after_pause) {in_order} AS session")
     )
     return summarise(
-        slots.join(numbered, slot),
+        slots.join(never_broadcast(numbered), slot),
         ["user_name", "session"],
         **span,
         event_count="sum(event_count)",

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kindred.operators.cleaning import completed, completions, highest_scores, last_scores
 from kindred.operators.events import timed_events
 from kindred.operators.neighbours import overlap_sums, with_similarity
-from kindred.operators.relational import summarise
+from kindred.operators.relational import matching, summarise
 from kindred.operators.sequences import with_previous
 from kindred.operators.user_based import best_titles, rate_titles
 from kindred.runtime import checkpoint
@@ -78,7 +78,7 @@ def start_similarities(events: DataFrame, warehouse: Warehouse) -> StreamingQuer
 
     def publish(changed: DataFrame, _: int) -> None:
         shared.upsert(changed)
-        pairs = shared.read().join(changed.select("user_name").distinct(), "user_name")
+        pairs = matching(shared.read(), changed, ["user_name"])
         published.upsert(with_similarity(overlap_sums(pairs)))
 
     return start_batches(latest, warehouse, "similarities", publish)
@@ -102,14 +102,13 @@ def start_score_changes(events: DataFrame, warehouse: Warehouse) -> StreamingQue
     streamed = warehouse.keyed("streamed_scores", RATING, RATING_KEY)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        closing = last_scores(batch, RATING_KEY)
         # Once the batch's own scores are stored, its changes could not be worked out again.
         if feed.read().where(f"batch_id = {batch_id}").isEmpty():
-            stored = highest_scores(base.read().join(closing, RATING_KEY, "left_semi"))
-            earlier = streamed.read().join(closing, RATING_KEY, "left_semi")
+            stored = highest_scores(matching(base.read(), batch, RATING_KEY))
+            earlier = matching(streamed.read(), batch, RATING_KEY)
             changes = _changes(batch, earlier, stored)
             feed.write_partitions(changes.selectExpr("*", f"{batch_id}L AS batch_id"))
-        streamed.upsert(closing)
+        streamed.upsert(last_scores(batch, RATING_KEY))
 
     scores = completions(events).selectExpr("seq", *RATING_KEY, "bigint(score) AS score")
     return start_batches(scores, warehouse, "score_changes", append)

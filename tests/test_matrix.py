@@ -47,7 +47,7 @@ def test_pair_sums_add_up_despite_a_hot_user_and_a_hot_title(spark, tiny_batches
 
     shards = Shards.of(ratings_frame(spark, lists), size=20)
     assert shards.packed.count() > shards.partitions
-    assert shards.owner_count() == len(lists)
+    assert shards.owner_count == len(lists)
     found = title_pairs(shards, 3, lanes).selectExpr(
         "least(anime_id, other_id)", "greatest(anime_id, other_id)", "common_users", "dot_sum"
     )
