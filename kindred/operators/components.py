@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kindred.operators.relational import summarise
-from kindred.runtime import checkpoint
+from kindred.runtime import checkpoint, never_broadcast, written
 
 # A graph that has shrunk to this many links is finished by one task.
 MAX_LINKS_IN_ONE_TASK = 200_000
@@ -28,16 +28,15 @@ def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
     lowest = f"min(struct(xxhash64(other, {level}), other)).other"
     leaders = checkpoint(summarise(around, ["node"], leader=lowest))
     contracted = (
-        links.join(leaders.toDF("a", "a_leader"), "a")
-        .join(leaders.toDF("b", "b_leader"), "b")
+        links.join(never_broadcast(leaders.toDF("a", "a_leader")), "a")
+        .join(never_broadcast(leaders.toDF("b", "b_leader")), "b")
         .where("a_leader != b_leader")
         .selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
         .distinct()
     )
-    above = connected_components(checkpoint(contracted), level + 1).toDF("leader", "component")
-    return leaders.join(above, "leader", "left").selectExpr(
-        "node", "coalesce(component, leader) AS component"
-    )
+    above = connected_components(written(contracted), level + 1).toDF("leader", "component")
+    labelled = leaders.join(above, "leader", "left")
+    return checkpoint(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

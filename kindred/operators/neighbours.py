@@ -13,6 +13,7 @@ from kindred.functions.similarity import LOG_OVERLAP, Measure
 from kindred.operators.ranking import Order, top, top_per_group
 from kindred.operators.relational import selective_join, summarise
 from kindred.runtime import broadcast_within, never_broadcast
+from kindred.schemas import PROFILE_KEY
 
 NEIGHBOUR_COUNT = 10_000
 BANDS_PER_UNIT = 256
@@ -39,6 +40,29 @@ def overlap_sums(pairs: DataFrame, by: Sequence[str] = (), number: str = "double
     )
 
 
+def sums_with_repeats(ratings: DataFrame, profile: DataFrame) -> DataFrame:
+    """:func:`overlap_sums` for one profile, where a title may repeat on either side.
+
+    Every rating counts with every profile row of its title. Those rows are summed beforehand, so
+    the join never pairs repeats with repeats.
+    """
+    titles = summarise(
+        profile,
+        ["anime_id"],
+        copies="count(*)",
+        total="sum(double(score))",
+        squares="sum(pow(score, 2))",
+    )
+    return summarise(
+        selective_join(ratings, titles, "anime_id"),
+        ["user_name"],
+        shared_titles="sum(copies)",
+        dot_sum="sum(score * total)",
+        user_squares="sum(double(score) * score * copies)",
+        profile_squares="sum(squares)",
+    )
+
+
 def with_similarity(sums: DataFrame, measure: Measure = LOG_OVERLAP) -> DataFrame:
     """Add ``similarity``, and the ``closeness`` to order by. Larger means nearer."""
     return sums.selectExpr(
@@ -73,13 +97,18 @@ def find_neighbours(
     profile: DataFrame,
     measure: Measure = LOG_OVERLAP,
     count: int = NEIGHBOUR_COUNT,
-    by: Sequence[str] = (),
 ) -> DataFrame:
     """The ``count`` nearest among the users who share a title with the profile."""
-    users = with_similarity(overlap_sums(co_ratings(ratings, profile, by), by), measure)
-    if by:
-        return nearest_for_each(users, by, profile.select(*by).distinct().count(), count)
-    return nearest(users, count)
+    return nearest(with_similarity(sums_with_repeats(ratings, profile), measure), count)
+
+
+def find_neighbours_for_many(
+    ratings: DataFrame, profiles: DataFrame, count: int = NEIGHBOUR_COUNT
+) -> DataFrame:
+    """The same for each ``profile_id``. Ratings that are partitioned by user are not moved."""
+    sums = overlap_sums(co_ratings(ratings, profiles, PROFILE_KEY), PROFILE_KEY)
+    profile_count = profiles.select(PROFILE_KEY).distinct().count()
+    return nearest_for_each(with_similarity(sums), PROFILE_KEY, profile_count, count)
 
 
 def neighbour_ratings(

@@ -12,6 +12,7 @@ from kindred.operators.neighbours import (
     NEIGHBOUR_COUNT,
     co_ratings,
     find_neighbours,
+    find_neighbours_for_many,
     nearest,
     neighbour_ratings,
 )
@@ -49,7 +50,7 @@ def rate_titles_for_many(
 ) -> DataFrame:
     """:func:`rate_titles` for each ``profile_id`` in ``profiles``, all in one plan."""
     ratings = spread_by(ratings, "user_name")
-    neighbours = find_neighbours(ratings, profiles, count=neighbour_count, by=PROFILE_KEY)
+    neighbours = find_neighbours_for_many(ratings, profiles, neighbour_count)
     return weight_shares(neighbour_ratings(ratings, neighbours, PROFILE_KEY), profiles, PROFILE_KEY)
 
 
@@ -115,7 +116,7 @@ def explain_suggestions(
 ) -> DataFrame:
     """For each profile and suggested title, the neighbours who gave it the most weight."""
     ratings = spread_by(checkpoint(ratings), "user_name")
-    neighbours = find_neighbours(ratings, profiles, count=neighbour_count, by=PROFILE_KEY)
+    neighbours = find_neighbours_for_many(ratings, profiles, neighbour_count)
     neighbours = checkpoint(
         neighbours.select("profile_id", "user_name", "shared_titles", "similarity")
     )

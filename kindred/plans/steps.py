@@ -176,8 +176,9 @@ def log_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coalesce_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who count as perfect matches only because their log-cosine is undefined."""
-    sums = neighbours.overlap_sums(join_left_matched(spark, data_dir))
-    undefined = sums.where("coalesce(dot_sum, 0) <= 0")
+    inputs = Inputs(spark, data_dir)
+    base, profile = inputs.table("completed_list"), inputs.table("my_completed_list")
+    undefined = neighbours.sums_with_repeats(base, profile).where("coalesce(dot_sum, 0) <= 0")
     return neighbours.with_similarity(undefined, LOG_COSINE).select("user_name", "similarity")
 
 

@@ -8,7 +8,13 @@ from kindred.operators import item_based, user_based
 from kindred.operators.all_users import suggest_for_everyone
 from kindred.operators.baskets import title_families
 from kindred.operators.copied_lists import copied_list_rings, without_copies
-from kindred.operators.neighbours import co_ratings, find_neighbours, overlap_sums, with_similarity
+from kindred.operators.neighbours import (
+    co_ratings,
+    find_neighbours_for_many,
+    overlap_sums,
+    sums_with_repeats,
+    with_similarity,
+)
 from kindred.operators.propagation import random_walk
 from kindred.operators.title_stats import count_raters, popularity
 from kindred.plans.inputs import Inputs
@@ -32,8 +38,8 @@ def similarity_log_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def similarity_log_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's similarity to the profile by the warehouse formula, on the uncleaned tables."""
     inputs = Inputs(spark, data_dir)
-    pairs = co_ratings(inputs.table("completed_list"), inputs.table("my_completed_list"))
-    return with_similarity(overlap_sums(pairs), LOG_COSINE).selectExpr(
+    sums = sums_with_repeats(inputs.table("completed_list"), inputs.table("my_completed_list"))
+    return with_similarity(sums, LOG_COSINE).selectExpr(
         "user_name", "shared_titles AS pair_count", "similarity"
     )
 
@@ -42,7 +48,7 @@ def top_k_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest users of each submitted profile, in order."""
     inputs = Inputs(spark, data_dir)
     ratings = spread_by(inputs.ratings(), "user_name")
-    neighbours = find_neighbours(ratings, inputs.profiles(), by=PROFILE_KEY)
+    neighbours = find_neighbours_for_many(ratings, inputs.profiles())
     return neighbours.select("profile_id", "user_name", "rank", "similarity")
 
 
