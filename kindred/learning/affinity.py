@@ -34,6 +34,7 @@ class AffinityModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that :meth:`save` wrote."""
         return cls(spark.read.parquet(f"{path}/links"), spark.read.parquet(f"{path}/chart"))
 
     def suggest(

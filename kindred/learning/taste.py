@@ -73,6 +73,7 @@ class TasteModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that :meth:`save` wrote."""
         mean, *solver = spark.read.json(f"{path}/settings", f"mean double, {SETTINGS}").first()
         titles = spark.read.schema(f"anime_id bigint, {VECTOR}").parquet(f"{path}/titles")
         users = spark.read.schema(f"user_name string, {VECTOR}").parquet(f"{path}/users")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from kindred.functions.numbers import at_least
 from kindred.operators.components import connected_components
-from kindred.operators.relational import summarise
+from kindred.operators.relational import matching, summarise
 from kindred.operators.shards import Shards
 from kindred.operators.title_pairs import title_pairs
 from kindred.runtime import broadcast_if_small, checkpoint, spread_by
@@ -54,21 +54,13 @@ def frequent_sets(
             "common_users AS user_count",
         )
     )
-    paired = pairs.selectExpr("explode(array(title_1, title_2)) AS anime_id").distinct()
-    baskets = summarise(
-        spread_by(ratings.join(paired, "anime_id"), "user_name"),
-        ["user_name"],
-        basket="sort_array(collect_list(anime_id))",
-    )
 
     def grow(holders: DataFrame, size: int) -> DataFrame:
         last, added = f"title_{size - 1}", f"title_{size}"
         steps = pairs.drop("user_count").toDF(last, added)
         return holders.join(steps, last).where(f"array_contains(basket, {added})")
 
-    different = summarise(baskets.where("size(basket) > 2"), ["basket"], owners="count(*)")
-    different = checkpoint(spread_by(different, "basket"))
-    holders = grow(different.selectExpr("*", "explode(basket) AS title_1"), 2)
+    holders = grow(_baskets(ratings, pairs).selectExpr("*", "explode(basket) AS title_1"), 2)
     levels = [pairs]
     for size in range(3, max_size + 1):
         titles = [f"title_{index}" for index in range(1, size + 1)]
@@ -96,6 +88,15 @@ def title_families(
     )
 
 
+def _baskets(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The different lists of three or more titles from ``pairs``, and their numbers of owners."""
+    paired = pairs.selectExpr("explode(array(title_1, title_2)) AS anime_id")
+    by_user = spread_by(matching(ratings, paired, ["anime_id"]), "user_name")
+    baskets = summarise(by_user, ["user_name"], basket="sort_array(collect_list(anime_id))")
+    different = summarise(baskets.where("size(basket) > 2"), ["basket"], owners="count(*)")
+    return checkpoint(spread_by(different, "basket"))
+
+
 def _describe_sets(sets: DataFrame) -> DataFrame:
     titles = sets.drop("user_count").columns
     return sets.selectExpr(

@@ -72,6 +72,7 @@ def suggest_popular(
 
 
 def _follow_links(shard: Shard, links: pa.Table, limit: int) -> pa.Table:
+    """The suggestions for one shard, worked out for a few users at a time."""
     ids = np.union1d(shard.title_ids, links["other_id"])
     targets, similarities = np.searchsorted(ids, links["other_id"]), links["similarity"].to_numpy()
     similar = Groups(shard.index_of(links["anime_id"]), len(shard.title_ids), targets, similarities)

@@ -36,6 +36,7 @@ class Shard(NamedTuple):
 
     @classmethod
     def of(cls, ratings: pa.Table) -> Self:
+        """Index a table of ``(owner, anime_id, score)``."""
         scores = ratings["score"].to_numpy().astype(float)
         return cls(*encode(ratings["owner"]), *encode(ratings["anime_id"]), scores)
 
@@ -83,14 +84,17 @@ class Shards:
 
     @cached_property
     def title_count(self) -> int:
+        """The number of different titles."""
         return self.titles().count()
 
     @cached_property
     def owner_count(self) -> int:
+        """The number of lists."""
         return self.packed.selectExpr("nvl(sum(owners), 0)").first()[0]
 
     @cached_property
     def rating_count(self) -> int:
+        """The number of ratings."""
         return self.contents.selectExpr("nvl(sum(raters), 0)").first()[0]
 
     def titles(self) -> DataFrame:

@@ -22,12 +22,15 @@ class Inputs:
     data_dir: str
 
     def path(self, name: str) -> str:
+        """Where the table ``name`` lies."""
         return table_path(self.data_dir, name)
 
     def table(self, name: str) -> DataFrame:
+        """The table ``name`` as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
+        """The table ``name`` as a stream."""
         return stream_table(self.spark, self.data_dir, name)
 
     def messages(self) -> DataFrame:

@@ -87,10 +87,12 @@ def csv_cells(table: str) -> str:
 
 
 def bare_int(cell: int) -> str:
+    """The 32-bit integer in a cell without blanks, or null."""
     return f"try_cast(regexp_extract(cells[{cell}], '^[+-]?[0-9]+$') AS INT)"
 
 
 def padded_bigint(cell: int) -> str:
+    """The 64-bit integer in a cell that may have blanks around it, or null."""
     return rf"try_cast(regexp_extract(cells[{cell}], '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)"
 
 

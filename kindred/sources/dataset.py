@@ -23,6 +23,7 @@ TABLES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The file or folder that holds a table."""
     return f"{data_dir}/{name}.parquet"
 
 

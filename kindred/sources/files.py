@@ -19,12 +19,15 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
+        """``path`` with its scheme and from the root."""
         return self._system.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether a file or folder is at ``path``."""
         return self._system.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
+        """Whether a file, and not a folder, is at ``path``."""
         return self._system.isFile(self._path(path))
 
     def is_complete(self, folder: str) -> bool:
@@ -50,9 +53,11 @@ class Files:
         return self._system.getContentSummary(self._path(path)).getLength()
 
     def make_folder(self, folder: str) -> None:
+        """Create ``folder`` and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
     def rename(self, source: str, target: str) -> None:
+        """Move a file or folder, or raise OSError."""
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
@@ -72,6 +77,7 @@ class Versions:
         self._files = files
 
     def current(self) -> str | None:
+        """The newest version whose writer finished, if there is one."""
         paths = (f"{self.folder}/{name}" for name in reversed(self._files.subfolders(self.folder)))
         return next(filter(self._files.is_complete, paths), None)
 

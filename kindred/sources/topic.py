@@ -29,6 +29,7 @@ class KafkaTopic:
     messages_per_batch: int = MESSAGES_PER_BATCH
 
     def sink_options(self) -> dict[str, str]:
+        """How to send: in large compressed batches."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.compression.type": COMPRESSION,
@@ -38,6 +39,7 @@ class KafkaTopic:
         }
 
     def source_options(self) -> dict[str, str]:
+        """How to consume: from the earliest message on, in batches of bounded size."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -46,10 +48,12 @@ class KafkaTopic:
         }
 
     def publish(self, messages: DataFrame) -> None:
+        """Send ``messages`` with their payloads in UTF-8."""
         records = messages.selectExpr("message_key AS key", "encode(payload, 'UTF-8') AS value")
         records.write.format("kafka").options(**self.sink_options()).save()
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The topic's messages as a stream."""
         # A busy partition of the topic is read by several tasks.
         reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_kafka_records(reader.load(format="kafka", **self.source_options()))
@@ -92,6 +96,7 @@ class FolderTopic:
         writer.parquet(self.path, mode="append", compression=COMPRESSION)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The topic's messages as a stream."""
         return stream_parquet(
             spark, self.path, MESSAGE, maxBytesPerTrigger=str(self.bytes_per_batch)
         )

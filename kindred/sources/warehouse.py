@@ -76,11 +76,13 @@ class KeyedTable(Table):
         self._view = f"{name}_live"
 
     def read(self) -> DataFrame:
+        """The table's rows as of now, with the upserts made since its last snapshot."""
         snapshot = super().read()
         pending = self._pending().current()
         return self._overlay(snapshot, self._scan(pending)) if pending else snapshot
 
     def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace the whole content, earlier upserts included, and return it."""
         stored = super().replace(rows)
         if self._spark.catalog.tableExists(self._view):
             self._refresh_view()
@@ -141,6 +143,7 @@ class PartitionedTable:
             spark.catalog.recoverPartitions(name)
 
     def read(self) -> DataFrame:
+        """The rows of all partitions."""
         return self._spark.table(self.name)
 
     def write_partitions(self, rows: DataFrame) -> None:
@@ -166,12 +169,15 @@ class Warehouse:
         return cls(spark, Settings.scratch(spark))
 
     def table(self, name: str, schema: str) -> Table:
+        """Open a table that is replaced as a whole."""
         return Table(*self._place(name), schema)
 
     def keyed(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        """Open a table that is also updated by ``key``."""
         return KeyedTable(*self._place(name), schema, key)
 
     def partitioned(self, name: str, schema: str, partition_by: Sequence[str]) -> PartitionedTable:
+        """Open a table that is written partition by partition."""
         return PartitionedTable(*self._place(name), schema, partition_by)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ def start_archive(messages: DataFrame, warehouse: Warehouse) -> StreamingQuery:
 
 
 def read_archive(warehouse: Warehouse) -> DataFrame:
+    """The messages that :func:`start_archive` has stored."""
     return read_appended(warehouse, "message_archive", MESSAGE)
 
 
@@ -62,6 +63,7 @@ def start_dropping_resends(messages: DataFrame, warehouse: Warehouse) -> Streami
 
 
 def read_sent_messages(warehouse: Warehouse) -> DataFrame:
+    """The messages that :func:`start_dropping_resends` has passed on."""
     return read_appended(warehouse, "sent_messages", ", ".join(map(" ".join, SENT_MESSAGE.items())))
 
 
