@@ -14,16 +14,23 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SESSION_DEFAULTS = {
+    # Streams keep state for every key that they have seen, which soon outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Landing files hold a few kilobytes, and a megabyte of Parquet holds 400,000 ratings.
+    "spark.sql.files.openCostInBytes": str(512 << 10),
+}
 
 
 def build_session(name: str) -> SparkSession:
-    """A session for long runs: it drops checkpoints it no longer needs and keeps state on disk."""
+    """A session that drops checkpoints it no longer needs, with defaults for unset SQL settings."""
     builder = SparkSession.builder.appName(name)
     spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
-    spark.conf.set(STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE))
-    spark.conf.set(SHUFFLE_SETTING, shuffle_width(spark))
+    for setting, value in (SESSION_DEFAULTS | {SHUFFLE_SETTING: shuffle_width(spark)}).items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
     return spark
 
 

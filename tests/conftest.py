@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from kindred.settings import Settings
 from kindred.sources.warehouse import Warehouse
+from tests.helpers import deployment
 from tests.odd_tables import write_odd_tables
 
 SESSION_SETTINGS = {
@@ -57,8 +58,7 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def settings(tmp_path_factory: pytest.TempPathFactory) -> Settings:
-    root = tmp_path_factory.mktemp("deployment")
-    return Settings(f"{root}/landing", f"{root}/warehouse", database=root.name)
+    return deployment(tmp_path_factory.mktemp("deployment"))
 
 
 @pytest.fixture

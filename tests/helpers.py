@@ -2,13 +2,16 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.plans.inputs_sql import RATINGS
@@ -71,10 +74,30 @@ def write_lines(path: Path, lines: Iterable[str]) -> str:
     return str(path)
 
 
+def deployment(root: Path) -> Settings:
+    return Settings(f"{root}/landing", f"{root}/warehouse", database=root.name)
+
+
 def day_folder(settings: Settings, day_key: str) -> Path:
     return Path(settings.landing_root, settings.topic, day_key)
 
 
+@contextmanager
+def started_ahead(request: pytest.FixtureRequest, work: Callable, *names: str) -> Iterator[dict]:
+    """Start ``work`` for all selected tests that use the requesting fixture, a few at a time.
+
+    On small tables a Spark job mostly waits. The futures are keyed by the parameters ``names``.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params for test in tests if request.fixturename in test.fixturenames]
+    cases = [tuple(parameters[name] for name in names) for parameters in selected]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(work, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -4,15 +4,20 @@ import pytest
 
 from kindred.plans import estimates, evaluations, insights, learned, streams, suggestions
 from kindred.sources.dataset import TABLES
-from tests.helpers import write_parquet
+from tests.helpers import started_ahead, write_parquet
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def outcomes(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name, schema in TABLES.items():
         write_parquet(folder / f"{name}.parquet", [], schema)
-    return str(folder)
+
+    def run(query):
+        return query(spark, str(folder)).collect()
+
+    with started_ahead(request, run, "query") as futures:
+        yield futures
 
 
 @pytest.mark.parametrize(
@@ -33,5 +38,5 @@ def empty_dir(tmp_path_factory):
         learned.learned_title_vectors,
     ],
 )
-def test_no_input_gives_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_no_input_gives_no_rows(outcomes, query):
+    assert outcomes[(query,)].result() == []

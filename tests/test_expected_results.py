@@ -2,12 +2,11 @@
 
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from kindred.plans.catalogue import named_queries
-from tests.helpers import assert_same_tables, run_sql
+from tests.helpers import assert_same_tables, run_sql, started_ahead
 
 
 def statement_of(query):
@@ -18,20 +17,16 @@ def statement_of(query):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected queries, started a few at a time: on small tables each mostly waits."""
+def outcomes(request, spark, sample_dir, odd_dir):
+    def compute_both(query, tables):
+        data_dir = {"sample": sample_dir, "odd": odd_dir}[tables]
+        return query(spark, data_dir).toArrow(), run_sql(data_dir, statement_of(query))
 
-    def run(query, data_dir):
-        return query(spark, data_dir).toArrow()
-
-    tests = [item for item in request.session.items if item.module is request.module]
-    selected = [test.callspec.params for test in tests]
-    cases = [(case["query"], request.getfixturevalue(case["data_dir"])) for case in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with started_ahead(request, compute_both, "query", "tables") as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("query", [q for q in named_queries().values() if statement_of(q)])
-def test_query_agrees_with_its_statement(results, data_dir, query):
-    assert_same_tables(results[query, data_dir].result(), run_sql(data_dir, statement_of(query)))
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_query_agrees_with_its_statement(outcomes, query, tables):
+    assert_same_tables(*outcomes[query, tables].result())

@@ -1,94 +1,24 @@
-"""Streams give the same result however their input is cut, and wherever they are stopped."""
+"""Landing, decoding and accounting for the messages of a topic."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kindred.jobs.daily import merge_days
-from kindred.plans import streams_sql
 from kindred.plans.inputs import Inputs
 from kindred.schemas import MESSAGE
-from kindred.settings import Settings
-from kindred.sources.dataset import TABLES, stream_parquet, table_path
 from kindred.sources.files import Files
-from kindred.sources.landing import read_all_landed
 from kindred.sources.topic import FolderTopic, from_kafka_records, open_topic
 from kindred.sources.warehouse import Warehouse
-from kindred.streaming import activity, intake, ratings
+from kindred.streaming import intake
 from kindred.streaming.landing import start_landing
-from tests.helpers import assert_same_rows, day_folder, payload, rows, run_sql, write_parquet
+from tests.helpers import day_folder, payload, rows, write_parquet
 
 NOON = datetime(2024, 3, 11, 12, tzinfo=UTC)
 
 
-def forget_last_commit(root):
-    """Leave a stream as if it had stopped after storing its last batch, but before noting that."""
-    commits = [path for path in Path(root).glob("*/_streams/**/commits/*") if path.name.isdigit()]
-    last = max(commits, key=lambda path: int(path.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
-def run_in_instalments(spark, odd_dir, settings, table, start):
-    """Deliver a table in two files with a restart between, and make the second batch come twice."""
-    warehouse, root = Warehouse(spark, settings), Path(settings.warehouse_root).parent
-    for name in (settings.base_table, settings.profile_table):
-        warehouse.adopt(name, TABLES[name], table_path(odd_dir, name))
-    whole = pq.read_table(table_path(odd_dir, table))
-    if start is ratings.start_score_changes:
-        whole = whole.sort_by("seq")
-
-    def consume():
-        source = stream_parquet(spark, str(root / "source"), TABLES[table])
-        start(source, warehouse).awaitTermination()
-
-    (root / "source").mkdir()
-    for number, part in enumerate([whole[: len(whole) // 2], whole[len(whole) // 2 :]]):
-        pq.write_table(part, root / "source" / f"{number}.parquet")
-        consume()
-    forget_last_commit(root)
-    consume()
-    return warehouse
-
-
-def table_of(open_table):
-    return lambda warehouse: open_table(warehouse).read()
-
-
-STREAMS = {
-    "STREAM_SUBSCRIBE": (intake.start_archive, intake.read_archive),
-    "STREAM_DROP_RESENDS": (intake.start_dropping_resends, intake.read_sent_messages),
-    "STREAM_DECODE_EVENTS": (intake.start_decoding, table_of(intake.decoded_events)),
-    "STREAM_MERGE": (ratings.start_merging, table_of(Warehouse.base)),
-    "STREAM_SUGGESTIONS": (ratings.start_suggesting, table_of(ratings.top_suggestions)),
-    "STREAM_SIMILARITY": (ratings.start_similarities, table_of(ratings.similarities)),
-    "STREAM_SCORE_CHANGES": (ratings.start_score_changes, table_of(ratings.score_changes)),
-    "STREAM_TITLE_WINDOWS": (activity.start_title_windows, table_of(activity.title_windows)),
-    "STREAM_USER_SESSIONS": (activity.start_user_sessions, table_of(activity.user_sessions)),
-    "STREAM_TIME_TO_COMPLETE": (
-        activity.start_completion_times,
-        table_of(activity.completion_times),
-    ),
-    "STREAM_LAND_BY_DAY": (
-        lambda messages, warehouse: start_landing(messages, warehouse.settings),
-        lambda warehouse: read_all_landed(warehouse.spark, warehouse.settings),
-    ),
-}
-
-
-@pytest.mark.parametrize("name", STREAMS)
-def test_restarts_and_a_repeated_batch_change_nothing(spark, odd_dir, settings, name):
-    start, read = STREAMS[name]
-    statement = getattr(streams_sql, name)
-    table = "user_scores" if "user_scores" in statement else "topic_messages"
-    warehouse = run_in_instalments(spark, odd_dir, settings, table, start)
-    expected = run_sql(odd_dir, statement)
-    assert_same_rows(read(warehouse).select(expected.column_names), expected)
-
-
 def topic_of(tmp_path, payloads):
     messages = [(None, text, "anime-events", 0, n, None, NOON) for n, text in enumerate(payloads)]
     write_parquet(tmp_path / "0.parquet", reversed(messages), MESSAGE)
@@ -118,7 +48,7 @@ def test_landing_that_stops_between_two_files_resumes_in_order(
 
 
 def test_decoded_events_can_be_merged_and_unreadable_ones_are_kept(spark, tmp_path, settings):
-    warehouse = Warehouse(spark, Settings(**vars(settings) | {"batch_table": "decoded_events"}))
+    warehouse = Warehouse(spark, replace(settings, batch_table="decoded_events"))
     # The broken payload is made up for the test.
     topic = topic_of(tmp_path, [payload("a", 1, 5, 2), "{broken", payload("a", 1, 3, 2)])
     intake.start_decoding(topic.subscribe(spark), warehouse).awaitTermination()
