@@ -5,10 +5,8 @@ language whose dictionary makes it smallest, and is rejected when the runner-up
 Classifying is one pass without a shuffle.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +26,10 @@ COMPRESSION_LEVEL = 5
 # Zstandard stores a short text as it is unless it gains several bytes. A run of zeros after the
 # text always pays, so the text's own small gains show in the size.
 PRIMER = bytes(32)
+# A long text would soon serve as its own dictionary, so it is compressed block by block.
+BLOCK_BYTES = 4096
+# Digits and markup would draw look-alike texts of any language to the same dictionary.
+UNTELLING = b"0123456789#$%&*+/<=>@\\^_|~"
 
 
 def fit_dictionaries(
@@ -57,10 +59,11 @@ def fit_dictionaries(
     draw = F.shiftrightunsigned(F.xxhash64("excerpt"), 11) / 2.0**53
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "excerpt"))
     sample = excerpts.where(draw < rate).distinct().withColumn("place", place)
+    sample = sample.where(F.col("place") <= sample_docs).toArrow().sort_by("place")
     parts = defaultdict(list)
-    for row in sorted(sample.where(F.col("place") <= sample_docs).collect(), key=itemgetter(2)):
-        parts[row.lang].append(_prose(row.excerpt))
-    return {lang: " ".join(parts[lang]).encode()[:dictionary_bytes] for lang in languages}
+    for lang, excerpt in zip(sample["lang"].to_pylist(), _plain(sample["excerpt"]), strict=True):
+        parts[lang] += excerpt.split()
+    return {lang: b" ".join(parts[lang])[:dictionary_bytes] for lang in languages}
 
 
 def language_guess(
@@ -71,25 +74,26 @@ def language_guess(
 ) -> Column:
     """A struct of ``lang_pred``, ``score`` and ``rejected`` for a whole text of any length.
 
-    The score is the margin: the share by which the best size undercuts the next one, counting
-    compression without a dictionary as a rival. Under ``min_margin`` the guess is rejected. A tie
+    The score is the margin: the share by which the best size undercuts the next one. A lone
+    language is held against an empty dictionary. Under ``min_margin`` the guess is rejected. A tie
     goes to the language listed first. A text that is null or has no letter, or any text when there
-    is no dictionary, is ``und`` with score 0 and rejected.
+    is no dictionary, is ``und`` with score 0 and rejected. Case, digits and markup play no part.
     """
     model = spark.sparkContext.broadcast(dictionaries)
 
     @F.arrow_udf(GUESS)
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = pa.array([*model.value, UNDETERMINED])
-        compressors = [_compressor(content) for content in (*model.value.values(), b"")]
+        known = len(model.value)
+        compressors = list(map(_compressor, [*model.value.values(), *[b""] * (known == 1)]))
         for texts in batches:
             readable = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-            readable = readable.to_numpy(zero_copy_only=False) & bool(model.value)
-            choices, margins = np.full(len(texts), len(model.value)), np.zeros(len(texts))
-            for index in np.flatnonzero(readable):
-                primed = texts[index].as_buffer().to_pybytes() + PRIMER
-                sizes = [len(compressor.compress(primed)) for compressor in compressors]
-                choices[index] = choice = sizes.index(min(sizes[:-1]))
+            readable = readable.to_numpy(zero_copy_only=False) & (known > 0)
+            choices, margins = np.full(len(texts), known), np.zeros(len(texts))
+            plain_texts = _plain(texts.filter(readable))
+            for index, plain in zip(np.flatnonzero(readable), plain_texts, strict=True):
+                sizes = _compressed_sizes(plain, compressors)
+                choices[index] = choice = sizes.index(min(sizes[:known]))
                 margins[index] = max(1 - sizes.pop(choice) / min(sizes), 0)
             columns = names.take(choices), margins, ~readable | (margins < min_margin)
             yield pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
@@ -108,9 +112,14 @@ def identify_languages(
     return id_and_text(docs).select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
 
-def _prose(excerpt: str) -> str:
-    """Drop markup and digits, which would draw look-alike texts of any language to a dictionary."""
-    return re.sub(r" *[\d#$%&*<>|]+ *", " ", excerpt)
+def _plain(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
+    for text in pc.utf8_lower(texts):
+        yield text.as_buffer().to_pybytes().translate(None, UNTELLING)
+
+
+def _compressed_sizes(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
+    blocks = [text[at : at + BLOCK_BYTES] + PRIMER for at in range(0, len(text), BLOCK_BYTES)]
+    return [sum(len(compressor.compress(block)) for block in blocks) for compressor in compressors]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
