@@ -27,8 +27,8 @@ class Ragged(NamedTuple):
 
     def chunks(self, size: int) -> Iterator["Ragged"]:
         """Runs of whole rows with about ``size`` values each, to keep work arrays small."""
-        firsts = run_starts(self.bounds[:-1] // size)
-        for first, last in pairwise([*firsts, len(self.bounds) - 1]):
+        cuts = run_starts(self.bounds[:-1] // size)[1:]
+        for first, last in pairwise([0, *cuts, len(self.bounds) - 1]):
             bounds = self.bounds[first : last + 1]
             yield Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
 

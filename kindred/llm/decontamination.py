@@ -7,13 +7,14 @@ cut into segments of a matching size. The containment threshold then gives a lea
 hash function picks the same shingle in an item and in some segment, and that sets the number of
 hash functions. Every such candidate is verified on the shingles of the whole document.
 
-The items are searched in broadcast blocks of bounded size, so documents are never shuffled.
+The items are broadcast in blocks of bounded size. Each block costs a scan and no shuffle of texts.
 """
 
 import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from kindred.llm.texts import (
     utf8,
     word_hashes,
 )
+from kindred.runtime import broadcast_if_small, checkpoint
 
 LEAKS = "array<struct<item_id: long, containment: double>>"
 ITEM_BLOCK_BYTES = 16 << 20
@@ -56,28 +58,31 @@ class Containment:
         return math.ceil(math.log(self.miss_chance) / math.log(1 - least_jaccard))
 
 
-def leaked_items(
-    text: Column,
+def find_leaks(
+    docs: DataFrame,
     items: DataFrame,
     containment: Containment = Containment(),
     block_bytes: int = ITEM_BLOCK_BYTES,
-) -> Column:
-    """The ``(item_id, containment)`` of each row of ``items`` that a whole text holds, by id.
+) -> DataFrame:
+    """``(doc_id, text_hash, item_id, containment)`` for each item that a whole text holds.
 
     Containment is the share of an item's distinct word shingles that the text has, ignoring ASCII
     case and punctuation. A null text, or one shorter than a shingle, neither holds nor is held.
-    Repeated items are reported once, and a null ``item_id`` as such.
+    Repeated items count once. Null ids are reported as such, and ``text_hash`` tells apart the rows
+    that share an id. Other columns are ignored.
     """
-    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD_BYTES)).first()[0] or 0
-    count = -(-size // block_bytes)
-    items = items.where(F.col("text").isNotNull())
-    found = [F.array().cast(LEAKS)]
-    for number in range(count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
-        shared = items.sparkSession.sparkContext.broadcast(block.toArrow())
-        found.append(_search_block(text, shared, containment))
-    return F.sort_array(F.concat(*found))
+    docs = id_and_text(docs)
+    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    items = checkpoint(items.where("text IS NOT NULL").distinct())
+    size = items.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD_BYTES)).first()[0] or 1
+    blocks, passes = -(-size // block_bytes), []
+    for number in range(blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
+        shared = docs.sparkSession.sparkContext.broadcast(block.toArrow())
+        leaks = _search_block(F.col("text"), shared, containment).alias("leaks")
+        found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), leaks)
+        passes.append(found.select("doc_id", "text_hash", F.inline("leaks")))
+    return reduce(DataFrame.union, passes)
 
 
 def find_contamination(
@@ -85,22 +90,34 @@ def find_contamination(
 ) -> DataFrame:
     """``doc_id``, ``contaminated``, the leaked ``item_ids`` and their ``max_containment`` per row.
 
-    See :func:`leaked_items`. Rows are judged alone, so null and repeated ids pass through. Without
-    items nothing is contaminated. Other columns are ignored.
+    See :func:`find_leaks`. Repeated rows get equal results. Without items nothing is contaminated.
     """
-    leaks = leaked_items(F.col("text"), items, containment)
-    return (
-        id_and_text(docs)
-        .select("doc_id", leaks.alias("leaks"))
-        .selectExpr(
-            "doc_id",
-            "size(leaks) > 0 AS contaminated",
-            "leaks.item_id AS item_ids",
-            "coalesce(array_max(leaks.containment), 0D) AS max_containment",
-        )
+    return _beside_leaks(id_and_text(docs), items, containment, "left").selectExpr(
+        "doc_id",
+        "item_ids IS NOT NULL AS contaminated",
+        "nvl(item_ids, array()) AS item_ids",
+        "nvl(max_containment, 0) AS max_containment",
     )
 
 
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, containment: Containment = Containment()
+) -> DataFrame:
+    """The rows of ``docs``, with all columns, in which :func:`find_leaks` finds nothing."""
+    return _beside_leaks(docs, items, containment, "anti")
+
+
+def _beside_leaks(
+    docs: DataFrame, items: DataFrame, containment: Containment, how: str
+) -> DataFrame:
+    text = F.col("doc_id").alias("holder"), "text_hash"
+    ids = F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids")
+    most = F.max("containment").alias("max_containment")
+    leaks = broadcast_if_small(find_leaks(docs, items, containment).groupBy(*text).agg(ids, most))
+    same_id = docs["doc_id"].cast("long").eqNullSafe(leaks["holder"])
+    return docs.join(leaks, same_id & (F.xxhash64(docs["text"]) == leaks["text_hash"]), how)
+
+
 class SizePartition:
     """The MinHash values of the items that have from ``least`` to twice as many shingles."""
 

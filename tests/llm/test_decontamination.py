@@ -5,9 +5,8 @@ import re
 import string
 
 import pytest
-from pyspark.sql import functions as F
 
-from kindred.llm.decontamination import find_contamination, leaked_items
+from kindred.llm.decontamination import drop_contaminated, find_contamination, find_leaks
 from tests.helpers import frame, rows
 from tests.llm.corpora import ODD_TEXTS, docs_frame, ordered, prose, split_words, with_clashes
 
@@ -59,9 +58,15 @@ def test_agrees_with_brute_force(spark, planted):
 
 def test_items_in_several_blocks_give_the_same_leaks(spark, planted):
     docs, items = planted
-    leaks = leaked_items(F.col("text"), frame(spark, items, ITEMS), block_bytes=6000)
-    result = docs_frame(spark, docs).select("doc_id", leaks["item_id"])
-    assert rows(result) == ordered((row[0], row[2]) for row in brute_force(docs, items))
+    leaks = find_leaks(docs_frame(spark, docs), frame(spark, items, ITEMS), block_bytes=6000)
+    expected = [(row[0], item_id) for row in brute_force(docs, items) for item_id in row[2]]
+    assert rows(leaks.select("doc_id", "item_id")) == ordered(expected)
+
+
+def test_of_two_rows_with_one_id_only_the_contaminated_one_is_dropped(spark):
+    docs = docs_frame(spark, [(1, "a b c d e"), (1, "clean")])
+    kept = drop_contaminated(docs, frame(spark, [(7, "a b c d e")], ITEMS))
+    assert rows(kept) == rows(docs.where("text = 'clean'"))
 
 
 def test_an_item_without_an_id_no_items_and_no_documents(spark):
