@@ -46,11 +46,17 @@ def roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = np.empty((2, 0), np.int64)
     for batch in batches:
-        ends = np.concatenate([column.to_numpy() for column in batch.columns])
-        ids, nodes = np.unique(ends, return_inverse=True)
-        smallest = ids[roots(len(ids), *np.split(nodes, 2))]
-        yield pa.record_batch({"id": ids[ids != smallest], "component": smallest[ids != smallest]})
+        links = np.hstack([held, [column.to_numpy() for column in batch.columns]])
+        ids, nodes = np.unique(links, return_inverse=True)
+        smallest = ids[roots(len(ids), *nodes.reshape(2, -1))]
+        pointers = np.stack([ids, smallest])[:, ids != smallest]
+        # The last id may have more pointers in the next batch, so its own waits for them.
+        waits = pointers[0] == links[0, -1]
+        held = pointers[:, waits]
+        yield pa.record_batch(list(pointers[:, ~waits]), ["id", "component"])
+    yield pa.record_batch(list(held), ["id", "component"])
 
 
 def _form_stars(pointers: DataFrame) -> bool:

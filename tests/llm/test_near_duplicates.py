@@ -84,6 +84,15 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     assert rows(result) == sorted(item for item in smallest_reachable(links).items() if len(set(item)) > 1)
 
 
+def test_components_when_every_batch_holds_one_link(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        links = frame(spark, [(9, 1), (9, 2), (8, 2), (8, 3)], "a bigint, b bigint")
+        assert rows(components(links.repartition(4))) == [(2, 1), (3, 1), (8, 1), (9, 1)]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 @pytest.mark.parametrize("size", [0, 1, 5, 300])
 def test_stopping_early_gives_the_signature_of_full_shuffles(size):
     elements, slots = seeds(size + 50)[50:], 16
