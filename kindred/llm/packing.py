@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from kindred.llm.arrays import Ragged, bounds_of, unroll
 from kindred.llm.encoding import BLOCK_BYTES, Encoder, share_tokenizer
 from kindred.llm.texts import id_and_text, to_binary, utf8
-from kindred.runtime import checkpoint
 
 SEQUENCE_TOKENS = 2048
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
-SHARD_PIECES = 50_000
+SHARD_DOCUMENTS = 10_000
 SEQUENCE_NUMBER_BITS = 32
 
 
@@ -66,20 +65,25 @@ def cut_into_pieces(
 
 
 def pack(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES
+    pieces: DataFrame,
+    documents: int,
+    capacity: int = SEQUENCE_TOKENS,
+    shard_documents: int = SHARD_DOCUMENTS,
 ) -> DataFrame:
     """Give each of the ``pieces`` a ``sequence_id`` and its ``offset`` there, without gaps.
 
     Needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``, and passes other columns
     through; an earlier placement is replaced. A shard places its longest pieces first, and equally
     long ones by id. Repeated rows are each placed. No pieces give no rows.
+
+    The number of ``documents`` sets the number of shards, since each has one piece to be fitted.
     """
-    pieces = checkpoint(pieces.drop("sequence_id", "offset"))
-    shards = max(1, -(-pieces.count() // shard_pieces))
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
+    pieces = pieces.drop("sequence_id", "offset")
+    shards = max(1, -(-documents // shard_documents))
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).cast("int")
     rows = pieces.select(shard.alias("shard"), F.struct("*").alias("row"))
     order = "shard", F.desc("row.length"), "row.doc_id", "row.piece", "row"
-    rows = rows.repartition(shards, "shard").sortWithinPartitions(*order)
+    rows = rows.repartitionById(shards, "shard").sortWithinPartitions(*order)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, packer = None, None

@@ -97,5 +97,6 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, a checksum of its ids and its place in a 2,048-token sequence."""
-    pieces = cut_into_pieces(read_corpus_table(spark, data_dir, "documents"))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(pieces.drop("ids"), docs.count())

@@ -36,7 +36,7 @@ def test_documents_can_be_read_back_from_the_sequences(spark, tokenizer):
     texts = [" ".join(prose(chance, chance.randrange(60))) for _ in range(200)]
     texts += [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, " long" * 50_000]
     docs = [*enumerate(texts), (0, texts[0]), (None, "no id")]
-    packed = pack(cut_into_pieces(docs_frame(spark, docs), 64), 64, shard_pieces=500)
+    packed = pack(cut_into_pieces(docs_frame(spark, docs), 64), len(docs), 64, shard_documents=50)
     sequences = {
         row.sequence_id: np.frombuffer(row.ids, "<u4").tolist()
         for row in assemble_sequences(packed).collect()
@@ -58,11 +58,12 @@ def test_placement_is_tight_and_ignores_partitioning_and_extra_columns(spark):
     chance = random.Random(2)
     pieces = [(n, 0, min(int(chance.lognormvariate(6, 1)) + 1, 2048)) for n in range(5000)]
     table = frame(spark, pieces, "doc_id bigint, piece int, length bigint")
-    placed = rows(pack(table))
-    again = pack(with_clashes(table).drop("piece", "length").join(table, "doc_id").repartition(5))
+    placed = rows(pack(table, 5000))
+    clashing = with_clashes(table).drop("piece", "length").join(table, "doc_id")
+    again = pack(clashing.repartition(5), 5000)
     assert rows(again.select("doc_id", "piece", "length", "sequence_id", "offset")) == placed
     assert len({row[3] for row in placed}) < 1.01 * sum(row[2] for row in placed) / 2048
 
 
 def test_no_documents(spark):
-    assert assemble_sequences(pack(cut_into_pieces(docs_frame(spark, [])))).count() == 0
+    assert assemble_sequences(pack(cut_into_pieces(docs_frame(spark, [])), 0)).count() == 0
