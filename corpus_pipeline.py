@@ -9,7 +9,7 @@ input as its operator does.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.llm.decontamination import leaked_items
+from kindred.llm.decontamination import drop_contaminated
 from kindred.llm.language_id import fit_dictionaries, language_guess
 from kindred.llm.near_duplicates import drop_near_duplicates
 from kindred.llm.packing import cut_into_pieces, pack
@@ -47,22 +47,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return remaining.select(*(columns[name].alias(name) for name in docs.columns))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the data folder's ``benchmark`` table."""
-    leaks = leaked_items(F.col("text"), read_corpus_table(spark, sf_dir, "benchmark"))
-    return docs.where(F.size(leaks) == 0)
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of a document: its token ids, their checksum and its place in a sequence."""
-    return pack(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    return pack(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), docs.count())
 
 
 STAGES = [
     ("language_id", keep_identified_languages),
     ("minhash_near_dedup", keep_one_of_each_group),
     ("suffix_array_dedup", cut_repeated_passages),
-    ("benchmark_decontamination", drop_contaminated),
+    ("benchmark_decontamination", keep_uncontaminated),
     ("sequence_packing", pack_sequences),
 ]
 
