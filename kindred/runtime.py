@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
 MAX_CONCURRENT_JOBS = 8
 
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
@@ -96,9 +97,13 @@ def broadcast_within(rows: DataFrame, row_count: int) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute narrow ``rows`` once, count them, and mark them for broadcast if they are few."""
+    """Compute ``rows`` once, and mark them for broadcast if they are few and their texts short."""
     rows = checkpoint(rows)
-    return broadcast_within(rows, rows.count())
+    texts = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_count, *text_bytes = rows.agg(F.count("*"), *texts).first()
+    if sum(filter(None, text_bytes)) > MAX_BROADCAST_TEXT_BYTES:
+        return never_broadcast(rows)
+    return broadcast_within(rows, row_count)
 
 
 def shuffle_width(spark: SparkSession) -> int:

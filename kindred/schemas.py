@@ -7,6 +7,8 @@ COMPLETED_LABEL = "Completed"
 
 DEFAULT_TOPIC = "anime-events"
 DEFAULT_BATCH_TABLE = "user_score"
+DEFAULT_COMPRESSION = "gzip"
+DEFAULT_MESSAGES_PER_SEND = 100_000
 
 PROFILE_KEY = ["profile_id"]
 RATING_KEY = ["user_name", "anime_id"]

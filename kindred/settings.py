@@ -8,7 +8,12 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from kindred.runtime import scratch_folder
-from kindred.schemas import DEFAULT_BATCH_TABLE, DEFAULT_TOPIC
+from kindred.schemas import (
+    DEFAULT_BATCH_TABLE,
+    DEFAULT_COMPRESSION,
+    DEFAULT_MESSAGES_PER_SEND,
+    DEFAULT_TOPIC,
+)
 
 
 @dataclass(frozen=True)
@@ -18,6 +23,10 @@ class Settings:
     ``profile_owner`` says whose list to use if the profile table holds several people's. With a
     ``trigger_interval`` such as "1 minute" streams run until they are stopped; without one they
     end when they have caught up.
+
+    A stream rewrites those of a table's ``table_buckets`` that a batch touches, so a bucket should
+    hold no more than a few hundred megabytes. It deletes what it has itself superseded after
+    ``kept_versions`` more batches, which must outlast the longest query on the table.
     """
 
     landing_root: str
@@ -31,6 +40,11 @@ class Settings:
     suggestion_table: str = "suggestion"
     profile_owner: str | None = None
     trigger_interval: str | None = None
+    compression: str = DEFAULT_COMPRESSION
+    messages_per_send: int = DEFAULT_MESSAGES_PER_SEND
+    union_folder: str = "union"
+    table_buckets: int = 8
+    kept_versions: int = 100
 
     @classmethod
     def from_file(cls, path: str) -> Self:

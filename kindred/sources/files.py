@@ -1,6 +1,7 @@
 """Folder housekeeping on whichever file system Spark itself reads: local, HDFS or object store."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from kindred.operators.relational import summarise
 from kindred.runtime import broadcast_if_small, checkpoint
 
 SUCCESS_MARKER = "_SUCCESS"
+SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
 
 class Files:
@@ -56,6 +58,21 @@ class Files:
         """Create ``folder`` and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        with closing(self._system.create(self._path(f"{path}.draft"))) as stream:
+            stream.write(text.encode())
+        self.rename(f"{path}.draft", path)
+
+    def delete(self, folder: str) -> None:
+        """Delete a folder that the caller itself has written."""
+        self._system.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder, or raise OSError."""
         if not self._system.rename(self._path(source), self._path(target)):
@@ -70,16 +87,17 @@ class Files:
 
 
 class Versions:
-    """Numbered folders, of which the newest complete one counts."""
+    """Numbered folders, of which the newest one that has the file ``marker`` counts."""
 
-    def __init__(self, files: Files, folder: str):
+    def __init__(self, files: Files, folder: str, marker: str = SUCCESS_MARKER):
         self.folder = folder
         self._files = files
+        self._marker = marker
 
     def current(self) -> str | None:
         """The newest version whose writer finished, if there is one."""
         paths = (f"{self.folder}/{name}" for name in reversed(self._files.subfolders(self.folder)))
-        return next(filter(self._files.is_complete, paths), None)
+        return next((path for path in paths if self._files.exists(f"{path}/{self._marker}")), None)
 
     def unused(self) -> str:
         """The path for the next version. It skips whatever a stopped job left behind."""
@@ -93,15 +111,10 @@ class Versions:
         return path
 
 
-def large_files(spark: SparkSession, paths: list[str], min_bytes: int) -> dict[str, int]:
-    """The files above ``min_bytes`` that exceed one core's share of ``paths``, with their sizes."""
-    files = Files(spark, paths[0])
-    total = sum(files.size(match) for path in paths for match in files.matching(path))
-    if total <= min_bytes:
-        return {}
-    share = max(min_bytes, total // spark.sparkContext.defaultParallelism)
-    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    return dict(listing.where(f"length > {share}").select("path", "length").collect())
+def pin_file_splits(spark: SparkSession) -> None:
+    """Make all later scans of the same files split them alike, even if executors come or go."""
+    if spark.conf.get(SPLIT_SETTING, None) is None:
+        spark.conf.set(SPLIT_SETTING, spark.sparkContext.defaultParallelism)
 
 
 def unescape_path(text: Column) -> Column:

@@ -35,6 +35,13 @@ def test_the_counted_size_decides_the_join(spark, monkeypatch, capsys, limit, jo
     assert join in capsys.readouterr().out
 
 
+def test_few_rows_with_long_texts_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_TEXT_BYTES", 999)
+    names = spark.range(10).selectExpr("id", "repeat('x', 100) AS name")
+    spark.range(100).join(runtime.broadcast_if_small(names), "id").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
