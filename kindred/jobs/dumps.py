@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.operators.events import accepted, rejected, screen_records, to_messages
+from kindred.operators.relational import summarise
 from kindred.runtime import checkpoint
 from kindred.schemas import DUMP_CELLS, EVENT_COLUMNS
-from kindred.sources.csv_files import read_by_position, with_types
+from kindred.sources.csv_files import IS_SKIPPED, read_by_position, with_cells, with_types
+from kindred.sources.csv_splits import CsvRecords
 from kindred.sources.topic import Topic
 from kindred.sources.warehouse import Warehouse
 
 LOG = logging.getLogger(__name__)
 
+QUARANTINE = "rejected_lines"
+REJECT_COLUMNS = ["file_name", "line_no", "reason", "line"]
+
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """The records of the dump's CSV files, with their cells as text."""
@@ -47,10 +52,40 @@ def publish_dump(spark: SparkSession, path: str, topic: Topic, keep_order: bool
     return faults.get["lines"]
 
 
+def publish_with_quarantine(
+    warehouse: Warehouse, path: str, topic: Topic, table: str = QUARANTINE
+) -> None:
+    """Publish the dump in its order, and account for every line, from one parse of it.
+
+    The bad lines replace ``table``. The table ``<table>_tally`` gets each file's number of lines by
+    ``outcome``: ``skipped``, ``published`` or a reason. Both are stored before anything is sent.
+    """
+    records = CsvRecords(warehouse.spark, path)
+    screened = checkpoint(
+        screen_records(with_cells(records.rows, list(DUMP_CELLS)))
+        .selectExpr("*", f"if({IS_SKIPPED}, 'skipped', nvl(reason, 'published')) AS outcome")
+        .withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+        .select(*records.rows.columns, *EVENT_COLUMNS, "reason", "outcome")
+    )
+    rejects = screened.where("outcome NOT IN ('skipped', 'published')")
+    stored = warehouse.store(table, records.numbered(rejects).select(REJECT_COLUMNS))
+    if count := stored.count():
+        LOG.warning("Skipped %d bad lines; they are in the table %s", count, table)
+    tally = summarise(screened, ["file_name", "outcome"], line_count="count(*)")
+    warehouse.store(f"{table}_tally", tally)
+    topic.publish(to_messages(screened.where("outcome = 'published'").orderBy("position")))
+
+
+def quarantine_dump(warehouse: Warehouse, path: str, table: str = QUARANTINE) -> DataFrame:
+    """Store the records of the dump's files that cannot be published, exactly as they stand."""
+    records = CsvRecords(warehouse.spark, path)
+    cells = with_cells(records.rows.where(f"NOT {IS_SKIPPED}"), list(DUMP_CELLS))
+    rejects = checkpoint(rejected(screen_records(cells)).select(*records.rows.columns, "reason"))
+    return warehouse.store(table, records.numbered(rejects).select(REJECT_COLUMNS))
+
+
 def quarantine_rejects(
-    warehouse: Warehouse, records: DataFrame, table: str = "rejected_lines"
+    warehouse: Warehouse, records: DataFrame, table: str = QUARANTINE
 ) -> DataFrame:
-    """Store the dump ``records`` that cannot be published, with their place, text and reason."""
-    place = [column for column in records.columns if column not in {*DUMP_CELLS, "line"}]
-    rejects = rejected(screen_records(records))
-    return warehouse.store(table, rejects.select(*place, "reason", "line"))
+    """The same for ``records`` that already have their cells and their ``line_no``."""
+    return warehouse.store(table, rejected(screen_records(records)).select(REJECT_COLUMNS))

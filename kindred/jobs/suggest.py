@@ -1,5 +1,7 @@
 """Suggestions straight from a ratings dump and one person's list, both as CSV files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred.functions.similarity import LOG_OVERLAP, Measure
@@ -7,7 +9,7 @@ from kindred.operators.cleaning import clean_list, clean_ratings, dump_events
 from kindred.operators.neighbours import NEIGHBOUR_COUNT
 from kindred.operators.sql_views import create_views
 from kindred.operators.user_based import SUGGESTION_COUNT, best_first, rate_titles
-from kindred.runtime import checkpoint
+from kindred.runtime import checkpoint, run_concurrently
 from kindred.schemas import DUMP_CELLS, LIST_CELLS
 from kindred.sources.csv_files import read_by_header, read_by_position, with_types
 
@@ -22,9 +24,7 @@ def suggest_from_csv(
     measure: Measure = LOG_OVERLAP,
 ) -> DataFrame:
     """The 15 best titles that the list's owner has not scored. Cells are found by position."""
-    _require_paths(scores_path, list_path)
-    dump = with_types(read_by_position(spark, scores_path, list(DUMP_CELLS)), DUMP_CELLS)
-    listed = with_types(read_by_position(spark, list_path, list(LIST_CELLS)), LIST_CELLS)
+    dump, listed = _read_inputs(spark, read_by_position, scores_path, list_path)
     # Parsing is the costly part, so both passes of the recommender read stored ratings.
     ratings = checkpoint(clean_ratings(dump_events(dump, "position")))
     rated = rate_titles(ratings, clean_list(listed, "position"), measure, neighbour_count)
@@ -38,9 +38,7 @@ def suggest_with_sql(
 
     Each step stays in the session as a view; see :mod:`kindred.operators.sql_views`.
     """
-    _require_paths(scores_path, list_path)
-    dump = with_types(read_by_header(spark, scores_path, list(DUMP_CELLS)), DUMP_CELLS)
-    listed = with_types(read_by_header(spark, list_path, list(LIST_CELLS)), LIST_CELLS)
+    dump, listed = _read_inputs(spark, read_by_header, scores_path, list_path)
     return create_views(dump, listed, neighbour_count)
 
 
@@ -54,6 +52,13 @@ def print_suggestions(rated: DataFrame) -> None:
     preview(rated).show(PREVIEW_ROWS, truncate=False)
 
 
-def _require_paths(scores_path: str, list_path: str) -> None:
+def _read_inputs(
+    spark: SparkSession, reader: Callable[..., DataFrame], scores_path: str, list_path: str
+) -> list[DataFrame]:
+    def read(source: tuple[str, dict[str, str]]) -> DataFrame:
+        path, types = source
+        return with_types(reader(spark, path, list(types)), types)
+
     if not scores_path or not list_path:
         raise ValueError("Both the scores path and the list path are required")
+    return run_concurrently(spark, read, [(scores_path, DUMP_CELLS), (list_path, LIST_CELLS)])

@@ -1,21 +1,16 @@
 """The ratings dump and personal lists as CSV.
 
 Cells are read as text and typed afterwards, because the jobs differ in what they accept as a
-number. Every reader returns the declared cells together with ``file_name``, ``position`` (which
-sorts the records in dump order) and ``line`` (the record as CSV text).
+number. Every reader returns the declared cells beside the columns of
+:attr:`kindred.sources.csv_splits.CsvRecords.rows`, of which ``position`` sorts in dump order.
 """
 
-import csv
-from collections import defaultdict
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.numbers import bare_int
-from kindred.operators.relational import summarise
-from kindred.sources.csv_splits import read_records
-from kindred.sources.files import large_files, path_segment, scan_position, unescape_path
+from kindred.runtime import broadcast_within
+from kindred.sources.csv_splits import CsvRecords
 
 # A quote inside a quoted cell is doubled, blanks belong to the cell, and surplus cells do no harm.
 DIALECT = {
@@ -24,36 +19,16 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "maxColumns": "1000000",
 }
-
-# A file up to this size is always left to one task.
-WHOLE_FILE_BYTES = 128 << 20
+IS_BLANK = r"btrim(line, ' \r\n') = ''"
+IS_SKIPPED = f"(first_line = 1 OR {IS_BLANK})"
 
 
-def read_by_position(
-    spark: SparkSession,
-    path: str | list[str],
-    cells: list[str],
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+def read_by_position(spark: SparkSession, path: str | list[str], cells: list[str]) -> DataFrame:
     """Read CSV files with a header, naming their leading cells ``cells``.
 
-    Missing cells are null, further cells are ignored and blank lines are skipped. A file that
-    would keep one task busy long after the others is read in parallel splits.
+    Missing cells are null, further cells are ignored and blank lines are skipped.
     """
-    paths = [path] if isinstance(path, str) else path
-    scan = spark.read.options(**DIALECT).csv(
-        paths,
-        schema=_text_schema([*cells, "uneven_line"]),
-        header=True,
-        multiLine=True,
-        recursiveFileLookup=True,
-        columnNameOfCorruptRecord="uneven_line",
-    )
-    large = large_files(spark, paths, whole_file_bytes)
-    if not large:
-        return _records(scan, cells)
-    small = _records(scan.where(f"_metadata.file_size < {min(large.values())}"), cells)
-    return small.union(split_lines(read_records(spark, list(large)), cells).select(small.columns))
+    return with_cells(CsvRecords(spark, path).rows.where(f"NOT {IS_SKIPPED}"), cells)
 
 
 def read_by_header(spark: SparkSession, path: str, cells: list[str]) -> DataFrame:
@@ -61,65 +36,33 @@ def read_by_header(spark: SparkSession, path: str, cells: list[str]) -> DataFram
 
     Files may order their columns differently. A column that a file lacks is null.
     """
-
-    def read_layout(header: str, paths: list[str]) -> DataFrame:
-        names = next(csv.reader([header]))
-        slots = [f"cell_{index}" for index in range(max(len(names), 1))]
-        found = {cell: slots[names.index(cell)] for cell in cells if cell in names}
-        named = [f"{found.get(cell, 'string(NULL)')} AS {cell}" for cell in cells]
-        records = read_by_position(spark, paths if len(layouts) > 1 else path, slots)
-        return records.selectExpr("file_name", "position", "line", *named)
-
-    layouts = _files_by_header(spark, path, cells) or {"": [path]}
-    return reduce(DataFrame.union, (read_layout(*layout) for layout in layouts.items()))
+    records = CsvRecords(spark, path)
+    widest = records.headers.selectExpr("max(size(split(line, ',')))").first()[0] or 1
+    slots = [f"cell_{index}" for index in range(widest)]
+    as_array = f"array({', '.join(slots)})"
+    places = [f"int(array_position({as_array}, '{cell}')) - 1 AS {cell}" for cell in cells]
+    layouts = with_cells(records.headers, slots).selectExpr("file", *places)
+    return (
+        with_cells(records.rows.where(f"NOT {IS_SKIPPED}"), slots)
+        .selectExpr(*records.rows.columns, f"{as_array} AS slots")
+        .join(broadcast_within(layouts, records.split_count), "file")
+        .selectExpr(*records.rows.columns, *(f"get(slots, {cell}) AS {cell}" for cell in cells))
+    )
 
 
 def split_lines(lines: DataFrame, cells: list[str]) -> DataFrame:
     """Split a table of raw records ``(line_no, line)`` into cells, less header and blank lines."""
-    records = lines.where(f"line_no != 1 AND NOT {_is_blank('line')}")
+    return with_cells(lines.where(f"line_no != 1 AND NOT {IS_BLANK}"), cells)
+
+
+def with_cells(records: DataFrame, cells: list[str]) -> DataFrame:
+    """Add the leading cells of each ``line`` as text columns."""
+    schema = ", ".join(f"{cell} string" for cell in cells)
     # A generator is evaluated once per row; a plain column would be parsed again by each filter.
-    return records.select("*", F.inline(F.array(F.from_csv("line", _text_schema(cells), DIALECT))))
+    return records.select("*", F.inline(F.array(F.from_csv("line", schema, DIALECT))))
 
 
 def with_types(records: DataFrame, types: dict[str, str]) -> DataFrame:
     """Type the numeric cells. One that is not a bare 32-bit integer is null; its row stays."""
     numbers = {cell: bare_int(cell) for cell, kind in types.items() if kind == "int"}
     return records.withColumns(numbers | {"anime_id": numbers["anime_id"].cast("bigint")})
-
-
-def _records(scan: DataFrame, cells: list[str]) -> DataFrame:
-    # Spark keeps the text only of a record with too few or too many cells.
-    is_blank = f"trim(nvl({cells[0]}, '')) = '' AND ({_is_blank('uneven_line')}) IS TRUE"
-    return scan.where(f"NOT ({is_blank})").select(
-        path_segment(1).alias("file_name"),
-        scan_position(F.col("_metadata.file_path")).alias("position"),
-        F.coalesce("uneven_line", F.to_csv(F.struct(*cells), DIALECT)).alias("line"),
-        *cells,
-    )
-
-
-def _files_by_header(spark: SparkSession, path: str, cells: list[str]) -> dict[str, list[str]]:
-    """The files by their first line, or by the empty text if that names none of ``cells``."""
-    names_a_cell = " OR ".join(f"contains(value, '{cell}')" for cell in cells)
-    first_splits = spark.read.text(path, recursiveFileLookup=True).where(
-        "_metadata.file_block_start = 0 AND value != ''"
-    )
-    lines = first_splits.selectExpr(
-        "_metadata.file_path AS path",
-        f"if({names_a_cell}, value, '') AS line",
-        "monotonically_increasing_id() AS row",
-    )
-    candidates = summarise(lines, ["path", "line"], row="min(row)")
-    headers = summarise(candidates, ["path"], header="min_by(line, row)")
-    files = defaultdict(list)
-    for header, file in headers.select("header", unescape_path(F.col("path"))).collect():
-        files[header].append(file)
-    return files
-
-
-def _text_schema(cells: list[str]) -> str:
-    return ", ".join(f"{cell} string" for cell in cells)
-
-
-def _is_blank(line: str) -> str:
-    return rf"btrim({line}, ' \r\n') = ''"

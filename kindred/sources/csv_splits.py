@@ -1,61 +1,165 @@
-"""Reading one very large CSV file in parallel, although its quoted cells hold line breaks.
+"""Reading CSV files in parallel splits, although their quoted cells hold line breaks.
 
-Spark reads such a file in a single task. Here it is read as plain lines, split by split, and only
-the few lines that belong to a record of several are brought together again.
+Spark reads such a file in a single task, and loses the lines after a quote that is never closed.
+Here files of every size are read as plain lines, and only the few lines that belong to a record of
+several are brought together again. Nothing but a summary of each split is stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.operators.ranking import rank_all
 from kindred.operators.relational import summarise
-from kindred.runtime import broadcast_if_small, checkpoint
-from kindred.sources.files import number_lines, path_segment, scan_position
+from kindred.runtime import broadcast_if_small, broadcast_within, checkpoint, never_broadcast
+from kindred.sources.files import pin_file_splits, scan_position, unescape_path
 
 # The first line of such a record ends inside a quoted cell, and the last one starts inside it.
 _INSIDE = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE}"|[^",]*+)'
 FIRST_LINE = rf'\A(?:{_CELL},)*+"{_INSIDE}\z'
-LAST_LINE = rf'\A{_INSIDE}"(?:,{_CELL})*+\z'
+LAST_LINE = rf'\A{_INSIDE}"(?:,{_CELL})*+\r?\z'
 
-# A quote that stays open for longer is a fault, and its lines stay records of their own.
-MAX_RECORD_LINES = 100_000
+SPLIT = ["file", "block"]
+LINES_PER_CHUNK = 1_000_000
+_ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(file_name, position, line_no, line)`` per record, numbered by its first line."""
-    path = F.col("_metadata.file_path")
-    scan = spark.read.text(paths).select(path, path_segment(1), scan_position(path), "value")
-    lines = number_lines(scan.toDF("path", "file_name", "position", "line"), "path", "line_no")
+class CsvRecords:
+    """The records of the CSV files under ``path``, headers and blank lines included.
 
-    place = ["path", "line_no"]
-    spanned = broadcast_if_small(_spanned_lines(lines))
-    joined = summarise(
-        lines.join(spanned, place),
-        ["path", "file_name", "first_line"],
-        position="min(position)",
-        line_no="min(line_no)",
-        line=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')",
+    ``rows`` has ``file``, ``file_name``, ``position``, ``first_line`` (the number of the record's
+    first line in its file) and ``line``, the exact text without its line end. ``headers`` has each
+    ``file`` and its first ``line``. A line whose quote no later line closes is a record of its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | list[str]):
+        pin_file_splits(spark)
+        scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        lines = scan.select(scan_position(F.col("_metadata.file_path")).alias("position"), "value")
+        lines = lines.selectExpr("position.*", "position", "value AS line")
+        survey = checkpoint(_survey(lines))
+        self.split_count, edge_count = survey.selectExpr("count(*)", "sum(size(edges))").first()
+        self.headers = survey.where("block = 0").selectExpr("file", _without_return("opening"))
+
+        splits = broadcast_within(_placed(survey), self.split_count)
+        lines = _numbered_lines(lines, splits)
+        self._spanned = lines.selectExpr("file", "number", "number AS first_line").limit(0)
+        if edge_count:
+            self._spanned = broadcast_if_small(_spanned_lines(survey, splits))
+        self.rows = _joined(lines, self._spanned)
+
+    def numbered(self, some: DataFrame) -> DataFrame:
+        """Add ``line_no`` to some of the ``rows``: which record of its file each is, from 1."""
+        skipped = self._spanned.where("number > first_line")
+        marks = some.unionByName(
+            skipped.selectExpr("file", "number AS first_line", "1 AS skip"),
+            allowMissingColumns=True,
+        ).selectExpr("*", f"first_line DIV {LINES_PER_CHUNK} AS chunk")
+        chunks = summarise(marks, ["file", "chunk"], skips="count(skip)").selectExpr(
+            "file", "chunk", "sum(skips) OVER (PARTITION BY file ORDER BY chunk) - skips AS earlier"
+        )
+        in_chunk = "count(skip) OVER (PARTITION BY file, chunk ORDER BY first_line)"
+        return (
+            marks.join(never_broadcast(chunks), ["file", "chunk"])
+            .selectExpr(*some.columns, "skip", f"first_line - earlier - {in_chunk} AS line_no")
+            .where("skip IS NULL")
+            .drop("skip")
+        )
+
+
+def _survey(lines: DataFrame) -> DataFrame:
+    """Per split, its size and its ``edges``: the lines with an odd number of quotes, last first."""
+    is_odd = """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
+    edge = f"struct(row, line RLIKE r'{FIRST_LINE}' AS opens, line RLIKE r'{LAST_LINE}' AS closes)"
+    return summarise(
+        lines,
+        SPLIT,
+        first_row="min(row)",
+        size="count(*)",
+        opening="min_by(line, row)",
+        edges=f"sort_array(collect_list(if({is_odd}, {edge}, NULL)), false)",
+    )
+
+
+def _placed(survey: DataFrame) -> DataFrame:
+    """What each split must know of the others in its file. ``row + shift`` is a line's number."""
+    later = f"OVER (PARTITION BY file ORDER BY block DESC {_ROWS_BEFORE})"
+    phases = f"transform(edges, (edge, index) -> {_phase('edge.opens', 'edge.closes', 'index')})"
+    return (
+        survey.selectExpr(
+            *SPLIT,
+            "first_row",
+            "size",
+            "size(edges) AS edge_count",
+            "array_min(edges.row) AS top_edge",
+            f"array_max({phases}) AS phase",
+        )
+        .selectExpr(
+            "*",
+            "sum(size) OVER (PARTITION BY file ORDER BY block) - size - first_row + 1 AS shift",
+            f"nvl(sum(edge_count) {later}, 0) AS later_edges",
+        )
+        .selectExpr(
+            *SPLIT,
+            "first_row",
+            "size",
+            "shift",
+            "later_edges",
+            f"max(later_edges + phase) {later} AS later_phase",
+            f"min(top_edge + shift) {later} AS later_edge",
+        )
+        .withColumn("file_name", unescape_path(F.substring_index("file", "/", -1)))
     )
-    columns = ["file_name", "position", "line_no", "line"]
-    return lines.join(spanned, place, "left_anti").select(columns).union(joined.select(columns))
 
 
-def _spanned_lines(lines: DataFrame) -> DataFrame:
-    """``(path, line_no, first_line)`` for each line of a record that has several.
+def _phase(opens: str, closes: str, rank: str) -> str:
+    """SQL for the parity of the ranks that can start a record above an edge of a telling shape."""
+    return f"if({opens} AND {closes}, NULL, {rank} + int({closes}))"
 
-    Such a record starts and ends on neighbouring lines with an odd number of quotes. Their shape
-    nearly always tells which is which, so a stray quote harms no other record. Only where both
-    lines could be either does their count from the top of the file decide.
+
+def _spanned_lines(survey: DataFrame, splits: DataFrame) -> DataFrame:
+    """``(file, number, first_line)`` for each line of a record that has several.
+
+    Such a record starts and ends on neighbouring edges. Their shape nearly always tells which is
+    which, so a stray quote harms no other record. Edges that could be either are paired off from
+    the next one below them that could not.
     """
-    odd = lines.where("""(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1""")
-    shapes = f"line RLIKE r'{FIRST_LINE}' AS opens", f"line RLIKE r'{LAST_LINE}' AS closes"
-    edges = rank_all(checkpoint(odd.selectExpr("path", "line_no", *shapes)), ["line_no"], ["path"])
-    starts = edges.where("opens").selectExpr("path", "rank", "line_no AS first_line", "closes")
-    ends = edges.where("closes").selectExpr("path", "rank - 1 AS rank", "line_no AS last", "opens")
+    upwards = "PARTITION BY file, block ORDER BY index"
+    own_phase = _phase("opens", "closes", "later_edges + index")
+    phase_below = f"max({own_phase}) OVER ({upwards} {_ROWS_BEFORE})"
     return (
-        starts.join(ends, ["path", "rank"])
-        .where("NOT closes OR NOT opens OR rank % 2 = 1")
-        .where(f"last - first_line < {MAX_RECORD_LINES}")
-        .selectExpr("path", "explode(sequence(first_line, last)) AS line_no", "first_line")
+        survey.selectExpr(*SPLIT, "posexplode(edges) AS (index, edge)")
+        .select(*SPLIT, "index", "edge.*")
+        .join(splits, SPLIT)
+        .selectExpr(
+            "*",
+            "row + shift AS first_line",
+            f"nvl(lag(row) OVER ({upwards}) + shift, later_edge) AS last_line",
+            f"coalesce({phase_below}, later_phase, -1) AS phase",
+        )
+        .where("opens AND (phase + later_edges + index) % 2 = 0")
+        .selectExpr("file", "explode(sequence(first_line, last_line)) AS number", "first_line")
+    )
+
+
+def _numbered_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    as_surveyed = "row - first_row BETWEEN 0 AND size - 1"
+    changed = "raise_error('The files or their splits changed while they were read')"
+    return lines.join(splits, SPLIT, "left").selectExpr(
+        "file", "file_name", "position", "line", f"if({as_surveyed}, row + shift, {changed}) number"
+    )
+
+
+def _joined(lines: DataFrame, spanned: DataFrame) -> DataFrame:
+    place = ["file", "number"]
+    single = lines.join(spanned, place, "left_anti").withColumnRenamed("number", "first_line")
+    several = summarise(
+        lines.join(spanned, place),
+        ["file", "file_name", "first_line"],
+        position="min(position)",
+        line=r"array_join(sort_array(collect_list(struct(number, line))).line, '\n')",
     )
+    return single.unionByName(several).selectExpr("* EXCEPT (line)", _without_return("line"))
+
+
+def _without_return(text: str) -> str:
+    return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text}) AS line"

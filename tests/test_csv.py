@@ -8,19 +8,21 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from kindred.jobs.dumps import convert_dump, publish_dump, quarantine_rejects, read_dump
+from kindred.jobs.dumps import convert_dump, publish_dump, publish_with_quarantine, quarantine_dump
 from kindred.sources.csv_files import read_by_header, read_by_position
-from kindred.sources.csv_splits import read_records
+from kindred.sources.csv_splits import CsvRecords
 from kindred.sources.topic import open_topic
 from tests.helpers import DUMP_HEADER, dump_line, rows, write_lines
 
 CELLS = ["a", "b", "c"]
 
 
-@pytest.fixture
-def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "600")
-    yield
+@pytest.fixture(params=[600, None])
+def split_bytes(request, spark):
+    """Splits of a few lines, and of the default size."""
+    if request.param:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    yield request.param
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
@@ -42,28 +44,41 @@ def in_order(records):
     return [tuple(row) for row in records.orderBy("position").select(CELLS).collect()]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**9, 100])
-def test_records_come_back_in_order_whether_or_not_a_file_is_split(
-    spark, tmp_path, tiny_splits, whole_file_bytes
-):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_come_back_in_order_however_a_file_is_split(spark, tmp_path, split_bytes, line_end):
     random = Random(0)
     texts = ["x", " x ", "#", "a,b", 'q"q', "\n", ",\n", '"\n"', "one\n\n1,2,3\nfour", "back\\"]
-    written = [tuple(random.choices(texts, k=3)) for _ in range(203)]
+    texts += ["a,\rb", "a\r\nb"]
+    written = [tuple(random.choices(texts, k=3)) for _ in range(203)] + [("x", "long\n" * 400, "x")]
     for name, part in {"a small.csv": written[:3], "b large+%41.csv": written[3:]}.items():
         with open(tmp_path / name, "w", newline="") as file:
-            csv.writer(file, lineterminator="\n").writerows([CELLS, *part])
+            csv.writer(file, lineterminator=line_end).writerows([CELLS, *part])
 
-    records = read_by_position(spark, str(tmp_path), CELLS, whole_file_bytes)
+    records = read_by_position(spark, str(tmp_path), CELLS)
     assert in_order(records) == written
     splits = records.select("position.file", "position.block").distinct().count()
-    assert (splits > 2) == (whole_file_bytes == 100)
+    assert (splits > 2) == bool(split_bytes)
+
 
+def test_a_stray_quote_harms_no_other_record(spark, tmp_path):
+    written = ["a,b", 'x,5" disk', 'y,"cut off', "z,plain", 'w,"\ntwo lines"', "v,plain", 'u,"open']
+    records = CsvRecords(spark, write_lines(tmp_path / "dump.csv", written))
+    numbered = records.numbered(records.rows)
+    assert rows(numbered.select("line_no", "line")) == list(enumerate(written, 1))
 
-def test_a_stray_quote_in_a_split_file_harms_no_other_record(spark, tmp_path):
-    records = ["a,b", 'x,5" disk', 'y,"cut off', "z,plain", 'w,"two\nlines"', "v,plain"]
-    path = write_lines(tmp_path / "dump.csv", records)
-    found = rows(read_records(spark, [path]).select("line_no", "line"))
-    assert found == list(zip([1, 2, 3, 4, 5, 7], records, strict=True))
+
+def test_every_line_after_a_broken_quote_is_published_or_rejected(
+    spark, tmp_path, warehouse, split_bytes
+):
+    lines = [dump_line("ann", number, 7) for number in range(200)]
+    lines[9], lines[19] = dump_line("ann", 9, 7, tags='"oops'), dump_line('o"neil', 9, 7, tags='"oops')
+    lines[29], lines[39] = dump_line('"never closed', 9, 7), '"a","x7",1,,,"5",2'
+    path = write_lines(tmp_path / "dump.csv", [DUMP_HEADER, *lines])
+    topic = open_topic(str(tmp_path / "topics"))
+    publish_with_quarantine(warehouse, path, topic)
+    assert topic.read(spark).count() == 198
+    rejects = warehouse.read("rejected_lines").select("line_no", "line")
+    assert rows(rejects) == [(31, lines[29]), (41, lines[39])]
 
 
 def test_each_file_names_its_own_columns(spark, tmp_path):
@@ -88,7 +103,7 @@ def test_a_bad_cell_becomes_null_and_its_row_stays(warehouse, dump):
 
 def test_good_lines_are_published_under_their_own_keys(spark, tmp_path, dump, caplog):
     topic = open_topic(str(tmp_path / "topics"), "scores")
-    assert publish_dump(spark, dump, topic) == 2
+    assert publish_dump(spark, dump, topic, keep_order=True) == 2
     assert "Skipped 2 bad lines" in caplog.text
 
     messages = topic.read(spark).orderBy("offset_no").collect()
@@ -109,9 +124,8 @@ def test_publishing_again_continues_the_offsets(spark, tmp_path, dump):
     assert topic.read(spark).select("partition_no", "offset_no").distinct().count() == 6
 
 
-def test_bad_lines_are_quarantined_with_their_reasons(spark, warehouse, dump):
-    rejects = quarantine_rejects(warehouse, read_dump(spark, dump))
-    assert rows(rejects.select("reason", "line")) == [
-        ("bad_score", dump_line("ann", 4, "oops")),
-        ("short_row", "ann,3,12"),
+def test_bad_lines_are_quarantined_with_their_reasons(warehouse, dump):
+    assert rows(quarantine_dump(warehouse, dump)) == [
+        ("my dump+1.csv", 6, "short_row", "ann,3,12"),
+        ("my dump+1.csv", 7, "bad_score", dump_line("ann", 4, "oops")),
     ]
