@@ -10,7 +10,7 @@ from kindred.runtime import checkpoint, use_all_cores
 from kindred.schemas import DUMP_CELLS, LIST_CELLS, PROFILE_KEY
 from kindred.sources.csv_files import split_lines
 from kindred.sources.dataset import TABLES, read_table, stream_table, table_path
-from kindred.sources.topic import FolderTopic
+from kindred.sources.topic import MESSAGES_PER_CATCH_UP, FolderTopic
 from kindred.sources.warehouse import Warehouse
 
 
@@ -38,8 +38,9 @@ class Inputs:
         return FolderTopic(self.path("topic_messages")).subscribe(self.spark)
 
     def messages_to_parse(self) -> DataFrame:
-        """The same, spread over all cores even if the topic is small."""
-        return use_all_cores(self.messages(), self.table("topic_messages"))
+        """The topic as a backlog: in large batches, and over all cores even if it is small."""
+        topic = FolderTopic(self.path("topic_messages"), messages_per_batch=MESSAGES_PER_CATCH_UP)
+        return use_all_cores(topic.subscribe(self.spark), self.table("topic_messages"))
 
     def ratings(self) -> DataFrame:
         """The cleaned base table."""

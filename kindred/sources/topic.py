@@ -4,20 +4,24 @@ Both take rows of ``(message_key, payload)`` and deliver rows of :data:`kindred.
 """
 
 from dataclasses import dataclass
+from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.schemas import DEFAULT_TOPIC, MESSAGE
+from kindred.schemas import DEFAULT_COMPRESSION, DEFAULT_MESSAGES_PER_SEND, DEFAULT_TOPIC, MESSAGE
 from kindred.sources.dataset import stream_parquet
 from kindred.sources.files import Files
 
 KAFKA_SCHEME = "kafka://"
 
-# The compression and size of a sent batch, and how many messages a consumed batch holds.
-COMPRESSION = "gzip"
-BYTES_PER_SEND = 1_000_000
+# How many messages a consumed batch holds: as they come, and when a backlog is worked off.
 MESSAGES_PER_BATCH = 25_000
+MESSAGES_PER_CATCH_UP = 25_000_000
+# Kafka sizes a sent batch in bytes, and a folder a consumed one.
+SENT_MESSAGE_BYTES = 10
+STORED_MESSAGE_BYTES = 40
 
 
 @dataclass(frozen=True)
@@ -26,14 +30,16 @@ class KafkaTopic:
 
     servers: str
     name: str = DEFAULT_TOPIC
+    compression: str = DEFAULT_COMPRESSION
+    messages_per_send: int = DEFAULT_MESSAGES_PER_SEND
     messages_per_batch: int = MESSAGES_PER_BATCH
 
     def sink_options(self) -> dict[str, str]:
         """How to send: in large compressed batches."""
         return {
             "kafka.bootstrap.servers": self.servers,
-            "kafka.compression.type": COMPRESSION,
-            "kafka.batch.size": str(BYTES_PER_SEND),
+            "kafka.compression.type": self.compression,
+            "kafka.batch.size": str(self.messages_per_send * SENT_MESSAGE_BYTES),
             "kafka.linger.ms": "100",
             "topic": self.name,
         }
@@ -74,11 +80,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages kept as files. A consumer takes whole files, up to ``bytes_per_batch`` at a time."""
+    """Messages kept as files. A batch is one file, or as many as stay within its size."""
 
     path: str
     name: str = DEFAULT_TOPIC
-    bytes_per_batch: int = 1 << 30
+    compression: str = DEFAULT_COMPRESSION
+    messages_per_send: int = DEFAULT_MESSAGES_PER_SEND
+    messages_per_batch: int = MESSAGES_PER_BATCH
 
     def publish(self, messages: DataFrame) -> None:
         """Append ``messages``. Each of their partitions continues one partition of the topic."""
@@ -93,13 +101,13 @@ class FolderTopic:
         )
         # Random keys hardly compress, so a higher level would only cost time.
         writer = rows.write.option("zlib.compress.level", "BEST_SPEED")
-        writer.parquet(self.path, mode="append", compression=COMPRESSION)
+        writer = writer.option("maxRecordsPerFile", self.messages_per_send)
+        writer.parquet(self.path, mode="append", compression=self.compression)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as a stream."""
-        return stream_parquet(
-            spark, self.path, MESSAGE, maxBytesPerTrigger=str(self.bytes_per_batch)
-        )
+        limit = ceil(self.messages_per_batch * self._message_bytes(spark))
+        return stream_parquet(spark, self.path, MESSAGE, maxBytesPerTrigger=str(limit))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
@@ -109,6 +117,15 @@ class FolderTopic:
         """Whether a publication has completed."""
         return Files(spark, self.path).is_complete(self.path)
 
+    def _message_bytes(self, spark: SparkSession) -> float:
+        """What a message takes in the topic's first file, or a usual size if there is none yet."""
+        files = Files(spark, self.path)
+        if not (paths := files.exists(self.path) and self.read(spark).inputFiles()):
+            return STORED_MESSAGE_BYTES
+        first = unquote(min(paths))
+        count = spark.read.schema(MESSAGE).parquet(first).count()
+        return files.size(first) / count if count else STORED_MESSAGE_BYTES
+
     def _end(self, spark: SparkSession) -> int:
         if not self.has_messages(spark):
             return 0
@@ -118,8 +135,8 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(address: str, name: str = DEFAULT_TOPIC) -> Topic:
+def open_topic(address: str, name: str = DEFAULT_TOPIC, **batching: str | int) -> Topic:
     """The topic ``name`` at ``kafka://host:port[,host:port]`` or inside the folder ``address``."""
     if address.startswith(KAFKA_SCHEME):
-        return KafkaTopic(address.removeprefix(KAFKA_SCHEME), name)
-    return FolderTopic(f"{address}/{name}", name)
+        return KafkaTopic(address.removeprefix(KAFKA_SCHEME), name, **batching)
+    return FolderTopic(f"{address}/{name}", name, **batching)

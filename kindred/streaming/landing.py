@@ -1,13 +1,16 @@
 """Landing the event topic as raw text, in one folder per topic and arrival day.
 
 Spark's file sink can neither name its files nor keep them in order, and the daily jobs need both.
-So a batch is written to a staging folder, and its files are then moved to their real names. A
-batch that comes again after a stop only moves the files that are left.
+So each task writes its own files, under names that follow from their messages. A task or a batch
+that is repeated after a stop writes the same files again, and nothing lands twice.
 """
 
-import re
+from itertools import batched
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,16 +18,14 @@ from kindred.functions.days import key_of_date, utc_date
 from kindred.operators.relational import summarise
 from kindred.runtime import spread_by
 from kindred.settings import Settings
-from kindred.sources.files import Files, Versions
+from kindred.sources.files import Files
+from kindred.sources.task_files import TaskFolder
 from kindred.streaming.runner import start
 
 ROLL_COUNT = 100
 # A topic partition is written in runs of this many offsets, so a busy one spans many tasks.
 OFFSETS_PER_RUN = 100_000
-
-STAGED_FILE = re.compile(
-    r"/topic=(?P<topic>[^/]+)/day_key=(?P<day>[^/]+)/run=(?P<run>[^/]+)/part-.+c(?P<roll>\d+)\.txt$"
-)
+RUN = ["topic", "day_key", "partition_no", "stretch"]
 
 
 def start_landing(
@@ -35,17 +36,35 @@ def start_landing(
     File names sort by arrival, then by partition and offset. Each ``consumer`` has a read
     position of its own.
     """
-    files = Files(messages.sparkSession, settings.landing_root)
-    own_folder = f"{settings.landing_root}/_streams/{consumer}"
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        attempts = Versions(files, f"{own_folder}/batches/{batch_id}")
-        if not attempts.current():
-            writer = _runs_of_lines(batch).write.partitionBy("topic", "day_key", "run")
-            writer.option("maxRecordsPerFile", roll_count).text(attempts.unused())
-        _move_into_days(files, attempts.current(), settings)
-
-    return start(messages.writeStream.foreachBatch(land), f"{own_folder}/progress", settings)
+    root = Files(messages.sparkSession, settings.landing_root).absolute(settings.landing_root)
+    prefix = settings.file_prefix
+
+    def write_run(key: tuple[pa.Scalar, ...], run: pa.Table) -> pa.Table:
+        topic, day_key, partition_no, _ = (part.as_py() for part in key)
+        arrival, offset = (pc.min(run[name]).as_py() for name in ("arrival", "offset_no"))
+        folder, day = TaskFolder(root), f"{quote(topic, safe='')}/{day_key}"
+        stem = f"{day}/{prefix}.{arrival:013d}.{partition_no:06d}.{offset:019d}"
+        lines = b"\n".join(run.sort_by("offset_no")["payload"].to_pylist()).split(b"\n")
+        folder.make_folder(day)
+        for number, part in enumerate(batched(lines, roll_count)):
+            folder.write(f"{stem}.{number:06d}", part)
+        return pa.table({"lines": [len(lines)]})
+
+    def land(batch: DataFrame, _: int) -> None:
+        runs = spread_by(batch, *RUN).groupBy(RUN).applyInArrow(write_run, "lines bigint")
+        runs.write.save(format="noop", mode="append")
+
+    placed = messages.select(
+        "topic",
+        key_of_date(utc_date("arrived_at")).alias("day_key"),
+        "partition_no",
+        F.expr(f"offset_no DIV {OFFSETS_PER_RUN} AS stretch"),
+        "offset_no",
+        F.unix_millis("arrived_at").alias("arrival"),
+        F.expr("binary(coalesce(payload, '')) AS payload"),
+    )
+    progress = f"{settings.landing_root}/_streams/{consumer}/progress"
+    return start(placed.writeStream.foreachBatch(land), progress, settings)
 
 
 def roll_report(landed: DataFrame, roll_count: int = ROLL_COUNT) -> DataFrame:
@@ -56,39 +75,3 @@ def roll_report(landed: DataFrame, roll_count: int = ROLL_COUNT) -> DataFrame:
         line_count="sum(lines)",
         within_roll_count=f"max(lines) <= {roll_count}",
     )
-
-
-def _runs_of_lines(messages: DataFrame) -> DataFrame:
-    run = ["topic", "day_key", "partition_no", "stretch"]
-    placed = messages.withColumns(
-        {
-            "day_key": key_of_date(utc_date("arrived_at")),
-            "stretch": F.expr(f"offset_no DIV {OFFSETS_PER_RUN}"),
-        }
-    )
-    whole_run = Window.partitionBy(run)
-    name = F.format_string(
-        "%013d.%06d.%019d",
-        F.unix_millis(F.min("arrived_at").over(whole_run)),
-        "partition_no",
-        F.min("offset_no").over(whole_run),
-    )
-    return (
-        spread_by(placed, *run)
-        .withColumn("run", name)
-        .selectExpr("*", r"posexplode(split(coalesce(payload, ''), '\n')) AS (line_index, line)")
-        .sortWithinPartitions("topic", "day_key", "run", "offset_no", "line_index")
-        .select("topic", "day_key", "run", "line")
-    )
-
-
-def _move_into_days(files: Files, staged: str, settings: Settings) -> None:
-    targets = {}
-    for path in files.matching(f"{staged}/*/*/*/part-*"):
-        part = STAGED_FILE.search(path)
-        folder = f"{settings.landing_root}/{part['topic']}/{part['day']}"
-        targets[path] = folder, f"{settings.file_prefix}.{part['run']}.{int(part['roll']):06d}"
-    for folder in {folder for folder, _ in targets.values()}:
-        files.make_folder(folder)
-    for path, (folder, name) in targets.items():
-        files.rename(path, f"{folder}/{name}")

@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from kindred.jobs.daily import merge_days
 from kindred.plans.inputs import Inputs
 from kindred.schemas import MESSAGE
-from kindred.sources.files import Files
 from kindred.sources.topic import FolderTopic, from_kafka_records, open_topic
 from kindred.sources.warehouse import Warehouse
 from kindred.streaming import intake
@@ -25,20 +24,15 @@ def topic_of(tmp_path, payloads):
     return FolderTopic(str(tmp_path))
 
 
-def test_landing_that_stops_between_two_files_resumes_in_order(
-    spark, tmp_path, settings, monkeypatch
-):
+def test_landing_that_stops_between_two_files_resumes_in_order(spark, tmp_path, settings):
     payloads = [*map(str, range(22)), None, "two\nlines"]
-    topic, rename, moved = topic_of(tmp_path, payloads), Files.rename, []
-
-    def stop_at_the_third(files, source, target):
-        if len(moved) == 2:
-            raise OSError("stopped")
-        moved.append(rename(files, source, target))
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Files, "rename", stop_at_the_third)
+    topic = topic_of(tmp_path, payloads)
+    third_file = f"anime-events.{int(NOON.timestamp())}000.{0:06d}.{0:019d}.000002"
+    obstacle = day_folder(settings, "24-03-11") / third_file
+    obstacle.mkdir(parents=True)
+    with pytest.raises(StreamingQueryException, match=third_file):
         start_landing(topic.subscribe(spark), settings, roll_count=2).awaitTermination()
+    obstacle.rmdir()
     start_landing(topic.subscribe(spark), settings, roll_count=2).awaitTermination()
 
     paths = sorted(day_folder(settings, "24-03-11").glob("anime-events.*"))
@@ -47,6 +41,16 @@ def test_landing_that_stops_between_two_files_resumes_in_order(
     assert [line for lines in files for line in lines] == [*payloads[:22], "", "two", "lines"]
 
 
+def test_a_folder_is_consumed_in_batches_of_about_the_set_size(spark, tmp_path, warehouse):
+    for number in range(6):
+        messages = [(None, "text", "events", number, offset, None, NOON) for offset in range(100)]
+        write_parquet(tmp_path / f"{number}.parquet", messages, MESSAGE)
+    topic = FolderTopic(str(tmp_path), messages_per_batch=250)
+    stream = intake.start_archive(topic.subscribe(spark), warehouse)
+    stream.awaitTermination()
+    assert [batch.numInputRows for batch in stream.recentProgress] == [200] * 3
+
+
 def test_decoded_events_can_be_merged_and_unreadable_ones_are_kept(spark, tmp_path, settings):
     warehouse = Warehouse(spark, replace(settings, batch_table="decoded_events"))
     # The broken payload is made up for the test.
