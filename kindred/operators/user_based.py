@@ -37,6 +37,13 @@ def rate_titles(
     second only the neighbours' lists.
     """
     neighbours = find_neighbours(ratings, profile, measure, neighbour_count)
+    return rate_by_neighbours(ratings, neighbours, profile, measure)
+
+
+def rate_by_neighbours(
+    ratings: DataFrame, neighbours: DataFrame, profile: DataFrame, measure: Measure = LOG_OVERLAP
+) -> DataFrame:
+    """The second half of :func:`rate_titles`. ``ratings`` need hold only the neighbours' lists."""
     sums = title_weights(neighbour_ratings(ratings, neighbours))
     if measure.divisor == "total_weight":
         divisor = scalar(sums, "sum(weight)")

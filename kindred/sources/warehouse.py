@@ -1,155 +1,26 @@
-"""Named Parquet tables that a stopped job cannot damage.
+"""The database of a deployment and its tables."""
 
-Spark cannot overwrite a Parquet table that the same query reads, and an overwrite that stops
-halfway loses the old rows. So a table is replaced by writing a new numbered folder and then
-pointing the catalog at it. Each table takes one writer at a time.
-"""
-
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kindred import schemas
+from kindred.runtime import run_concurrently
 from kindred.settings import Settings
-from kindred.sources.files import Files, Versions
+from kindred.sources import tables
+from kindred.sources.files import SUCCESS_MARKER, Files, Versions
+from kindred.sources.tables import KeyedTable, PartitionedTable, Table, literal
 
 DAILY_BATCH = (
     f"{schemas.EVENT}, seq struct<file: string, block: bigint, row: bigint>, "
     "dt date, day_key string"
 )
-
-
-class Table:
-    """A table whose whole content is replaced in one step."""
-
-    def __init__(self, spark: SparkSession, name: str, folder: str, schema: str):
-        self.name = name
-        self._spark = spark
-        self._folder = folder
-        self._files = Files(spark, folder)
-        self._snapshots = Versions(self._files, f"{folder}/snapshots")
-
-        blank = f"{folder}/blank"
-        self._files.make_folder(blank)
-        _create_table(spark, name, schema, blank)
-        # The folders are the record: the catalog may be new, or a stop may have left it behind.
-        if self._snapshots.current():
-            location, current = self._describe().get("location"), self._snapshots.current()
-            if location != current:
-                self._point_at(current)
-
-    def read(self) -> DataFrame:
-        """The table's rows as of now. Later writes do not change them."""
-        return self._spark.table(self.name)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may derive from this table, its whole content and return it."""
-        if self._describe().get("provider", "").lower() != "parquet":
-            raise ValueError(f"{self.name} is not a Parquet table, so it can only be read")
-        self._point_at(self._snapshots.add(rows.to(self._spark.table(self.name).schema)))
-        return self.read()
-
-    def _point_at(self, path: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(path)}")
-
-    def _describe(self) -> dict:
-        [[description]] = self._spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
-        return json.loads(description)
-
-
-class KeyedTable(Table):
-    """A table that a stream also updates by ``key``.
-
-    Rewriting a large table for each small batch would cost more than the stream that feeds it. So
-    upserts gather beside the snapshot, and move into a new one once as many bytes have been
-    written for them as that takes. :meth:`read` and the view ``<name>_live`` include them.
-    """
-
-    def __init__(
-        self, spark: SparkSession, name: str, folder: str, schema: str, key: Sequence[str]
-    ):
-        super().__init__(spark, name, folder, schema)
-        self._key = list(key)
-        self._view = f"{name}_live"
-
-    def read(self) -> DataFrame:
-        """The table's rows as of now, with the upserts made since its last snapshot."""
-        snapshot = super().read()
-        pending = self._pending().current()
-        return self._overlay(snapshot, self._scan(pending)) if pending else snapshot
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole content, earlier upserts included, and return it."""
-        stored = super().replace(rows)
-        if self._spark.catalog.tableExists(self._view):
-            self._refresh_view()
-        return stored
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Let ``rows`` take the place of all stored rows with the same keys, in one step.
-
-        Repeating an upsert changes nothing.
-        """
-        pending = self._pending()
-        snapshot = self._snapshots.current()
-        if not snapshot or self._files.size(pending.folder) >= self._files.size(snapshot):
-            super().replace(self._overlay(self.read(), rows))
-        elif earlier := pending.current():
-            pending.add(self._overlay(self._scan(earlier), rows))
-        else:
-            pending.add(rows.to(super().read().schema))
-        self._refresh_view()
-
-    def _overlay(self, stored: DataFrame, newer: DataFrame) -> DataFrame:
-        newer = newer.to(stored.schema)
-        if not stored.inputFiles():
-            return newer
-        return stored.join(newer, self._key, "left_anti").select(stored.columns).union(newer)
-
-    def _pending(self) -> Versions:
-        snapshot = (self._snapshots.current() or "blank").rpartition("/")[2]
-        return Versions(self._files, f"{self._folder}/upserts/{snapshot}")
-
-    def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(super().read().schema).parquet(path)
-
-    def _refresh_view(self) -> None:
-        rows = f"SELECT stored.* FROM {self.name} AS stored"
-        if pending := self._pending().current():
-            newer, key = f"parquet.`{pending}`", ", ".join(self._key)
-            rows += f" ANTI JOIN {newer} USING ({key}) UNION ALL SELECT * FROM {newer}"
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {rows}")
-
-
-class PartitionedTable:
-    """A table written by whole partitions, so that writing one again adds no rows."""
-
-    def __init__(
-        self, spark: SparkSession, name: str, folder: str, schema: str, partition_by: Sequence[str]
-    ):
-        self.name = name
-        self._spark = spark
-        if spark.catalog.tableExists(name):
-            return
-        files = Files(spark, folder)
-        files.make_folder(folder)
-        columns = ", ".join(partition_by)
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({columns})"
-        _create_table(spark, name, schema, folder, layout)
-        if files.subfolders(folder):
-            spark.catalog.recoverPartitions(name)
-
-    def read(self) -> DataFrame:
-        """The rows of all partitions."""
-        return self._spark.table(self.name)
-
-    def write_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others alone."""
-        rows.select(self.read().columns).write.insertInto(self.name, overwrite=True)
-        self._spark.catalog.refreshTable(self.name)
+BATCH_PARTITION = ["dt", "day_key"]
+BY_USER = "pmod(xxhash64(user_name), {buckets})"
+# How Hive writes a table that is declared without a format.
+HIVE_TEXT = {"sep": "\x01", "nullValue": r"\N", "quote": ""}
 
 
 class Warehouse:
@@ -161,7 +32,7 @@ class Warehouse:
         self.files = Files(spark, settings.warehouse_root)
         self.root = self.files.absolute(settings.warehouse_root)
         self._database = _identifier(settings.database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {_literal(self.root)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {literal(self.root)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -172,9 +43,12 @@ class Warehouse:
         """Open a table that is replaced as a whole."""
         return Table(*self._place(name), schema)
 
-    def keyed(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+    def keyed(
+        self, name: str, schema: str, key: Sequence[str], partition: str = BY_USER
+    ) -> KeyedTable:
         """Open a table that is also updated by ``key``."""
-        return KeyedTable(*self._place(name), schema, key)
+        layout = partition, self.settings.table_buckets, self.settings.kept_versions
+        return KeyedTable(*self._place(name), schema, key, *layout)
 
     def partitioned(self, name: str, schema: str, partition_by: Sequence[str]) -> PartitionedTable:
         """Open a table that is written partition by partition."""
@@ -187,7 +61,7 @@ class Warehouse:
     def adopt(self, name: str, schema: str, path: str) -> None:
         """Start the table ``name`` from existing Parquet files. Replacing it leaves them intact."""
         spark, qualified_name, _ = self._place(name)
-        _create_table(spark, qualified_name, schema, Files(spark, path).absolute(path))
+        tables.create_table(spark, qualified_name, schema, Files(spark, path).absolute(path))
 
     def base(self) -> KeyedTable:
         """Everyone's completed titles and their scores."""
@@ -198,10 +72,15 @@ class Warehouse:
         return self.table(name or self.settings.profile_table, schemas.RATING)
 
     def read_profile(self) -> DataFrame:
-        """``(anime_id, score)`` of the person whom the suggestion table is for, as stored."""
+        """``(anime_id, score)`` of the person whom the suggestion table is for, as stored.
+
+        Raises ValueError if the table holds several people's lists and the settings name none.
+        """
         rows, owner = self.profiles().read(), self.settings.profile_owner
         if owner is not None:
             rows = rows.where(rows.user_name == owner)
+        elif "user_name" in rows.columns and len(rows.select("user_name").distinct().take(2)) > 1:
+            raise ValueError("The profile table has several people's lists; set profile_owner")
         return rows.select("anime_id", "score")
 
     def suggestions(self) -> Table:
@@ -210,35 +89,83 @@ class Warehouse:
 
     def batches(self) -> PartitionedTable:
         """The loaded events, one partition per landing folder; ``seq`` orders them within it."""
-        return self.partitioned(self.settings.batch_table, DAILY_BATCH, ["dt", "day_key"])
+        return self.partitioned(self.settings.batch_table, DAILY_BATCH, BATCH_PARTITION)
+
+    def batch_name(self, day_key: str) -> str:
+        """The name under which SQL can read one day's batch."""
+        return f"{self.settings.batch_table}_{day_key.replace('-', '')}"
+
+    def name_batches(self, day_keys: Iterable[str]) -> None:
+        """Give each day a view of its events under its :meth:`batch_name`."""
+        events = f"SELECT {', '.join(schemas.EVENT_COLUMNS)} FROM {self.batches().name}"
+        statements = {
+            f"CREATE VIEW IF NOT EXISTS {self._qualified(self.batch_name(key))} AS {events} "
+            f"WHERE replace(day_key, '-') = {literal(key.replace('-', ''))}"
+            for key in day_keys
+        }
+        run_concurrently(self.spark, self.spark.sql, statements)
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of any table or view in the database."""
+        return self.spark.table(self._qualified(name))
+
+    def read_files(self, name: str) -> DataFrame:
+        """A text table as a file scan, which unlike a Hive scan can tell the order of its rows."""
+        description = tables.describe(self.spark, self._qualified(name))
+        if description["provider"].lower() != "hive":
+            return self.read(name)
+        separator = description.get("storage_properties", {}).get("field.delim")
+        reader = self.spark.read.schema(self.read(name).schema).options(**HIVE_TEXT)
+        return reader.csv(description["location"], sep=separator)
+
+    def text_tables(self) -> list[str]:
+        """The names of the database's delimited-text tables, whether Spark's or Hive's."""
+
+        def is_text(name: str) -> bool:
+            description = tables.describe(self.spark, self._qualified(name))
+            is_hive_text = description.get("serde_library", "").endswith("LazySimpleSerDe")
+            return is_hive_text or description.get("provider", "").lower() == "csv"
+
+        listed = self.spark.sql(f"SHOW TABLES IN {self._database}").where("NOT isTemporary")
+        return sorted(filter(is_text, (table.tableName for table in listed.collect())))
+
+    def set_aside(self, name: str) -> None:
+        """Keep a table under another name, to free its own."""
+        tables.set_aside(self.spark, self._qualified(name))
+
+    def store_model(self, name: str, save: Callable[[str], None]) -> None:
+        """Let ``save`` write the next version of the model ``name`` to a given folder."""
+        path = self._model_versions(name).unused()
+        save(path)
+        self.files.write_text(f"{path}/{SUCCESS_MARKER}", "")
+
+    def model_path(self, name: str) -> str:
+        """The folder of the newest complete version of the model ``name``."""
+        if not (path := self._model_versions(name).current()):
+            raise ValueError(f"No model named {name!r} has been stored")
+        return path
 
     def inventory(self) -> DataFrame:
         """``(table_name, row_count)`` of the four tables of the daily run, created if missing."""
-        tables = self.batches(), self.base(), self.profiles(), self.suggestions()
         counts = (
             table.read().selectExpr(
                 f"'{table.name.partition('.')[2]}' AS table_name", "count(*) AS row_count"
             )
-            for table in tables
+            for table in (self.batches(), self.base(), self.profiles(), self.suggestions())
         )
         return reduce(DataFrame.union, counts)
 
-    def _place(self, name: str) -> tuple[SparkSession, str, str]:
-        return self.spark, f"{self._database}.{_identifier(name)}", f"{self.root}/{name}"
+    def _model_versions(self, name: str) -> Versions:
+        return Versions(self.files, f"{self.root}/_models/{_identifier(name)}")
 
+    def _place(self, name: str) -> tuple[SparkSession, str, str]:
+        return self.spark, self._qualified(name), f"{self.root}/{name}"
 
-def _create_table(spark: SparkSession, name: str, schema: str, path: str, layout: str = "") -> None:
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {layout} "
-        f"LOCATION {_literal(path)}"
-    )
+    def _qualified(self, name: str) -> str:
+        return f"{self._database}.{_identifier(name)}"
 
 
 def _identifier(name: str) -> str:
     if not (name.isascii() and name.isidentifier()):
         raise ValueError(f"Expected a name of letters, digits and underscores, got {name!r}")
     return name
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

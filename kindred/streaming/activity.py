@@ -2,25 +2,32 @@
 
 They set no watermark, because an event counts however late it is. Each first reduces the events
 in a streaming aggregation, which a hot user or title does not skew, and then revises only the
-results that a batch has touched.
+results that a batch has touched. Their tables are partitioned by event time, so a batch reads and
+writes the days around its own events, however long the history is.
 """
 
+from datetime import timedelta
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kindred.functions.days import SECONDS_PER_DAY
 from kindred.functions.scores import ON_SCALE
 from kindred.operators.events import timed_events
 from kindred.operators.relational import matching, summarise
 from kindred.operators.sequences import with_previous
-from kindred.runtime import never_broadcast
+from kindred.runtime import checkpoint, never_broadcast
 from kindred.schemas import COMPLETED, RATING_KEY, WATCHING
-from kindred.sources.warehouse import KeyedTable, Warehouse
+from kindred.sources.tables import KeyedTable
+from kindred.sources.warehouse import Warehouse
 from kindred.streaming.runner import start_batches
 
 MICROS_PER_HOUR = 3_600_000_000
 
 _COUNTS = {"event_count": "count(*)", "completions": f"count_if(status = {COMPLETED})"}
+_SPAN = {"first_at": "min(first_at)", "last_at": "max(last_at)"}
 _COUNT_COLUMNS = "event_count bigint, completions bigint"
 _SPAN_COLUMNS = f"first_at timestamp, last_at timestamp, {_COUNT_COLUMNS}"
 
@@ -28,7 +35,8 @@ _SPAN_COLUMNS = f"first_at timestamp, last_at timestamp, {_COUNT_COLUMNS}"
 def title_windows(warehouse: Warehouse) -> KeyedTable:
     """Each title's activity and mean score per sliding window."""
     schema = f"window_start timestamp, anime_id bigint, {_COUNT_COLUMNS}, mean_score double"
-    return warehouse.keyed("title_windows", schema, ["window_start", "anime_id"])
+    key = ["window_start", "anime_id"]
+    return warehouse.keyed("title_windows", schema, key, _day("window_start"))
 
 
 def start_title_windows(
@@ -49,7 +57,7 @@ def start_title_windows(
 def user_sessions(warehouse: Warehouse) -> KeyedTable:
     """Each user's list-editing sessions, the open ones included."""
     schema = f"user_name string, {_SPAN_COLUMNS}, title_count bigint"
-    return warehouse.keyed("user_sessions", schema, ["user_name"])
+    return warehouse.keyed("user_sessions", schema, ["user_name", "last_at"], _day("last_at"))
 
 
 def start_user_sessions(
@@ -67,12 +75,12 @@ def start_user_sessions(
         **_COUNTS,
     )
     schema = f"user_name string, anime_id bigint, slot timestamp, {_SPAN_COLUMNS}"
-    slots = warehouse.keyed("activity_slots", schema, [*RATING_KEY, "slot"])
+    slots = warehouse.keyed("activity_slots", schema, [*RATING_KEY, "slot"], _day("slot"))
     sessions = user_sessions(warehouse)
 
     def revise(changed: DataFrame, _: int) -> None:
         slots.upsert(changed.withColumn("slot", F.col("window.start")))
-        sessions.upsert(_join_slots(matching(slots.read(), changed, ["user_name"]), pause))
+        _revise_sessions(sessions, slots, changed, pause)
 
     return start_batches(counted, warehouse, "user_sessions", revise)
 
@@ -80,11 +88,12 @@ def start_user_sessions(
 def completion_times(warehouse: Warehouse) -> KeyedTable:
     """Each start of watching that a completion has followed in time."""
     schema = "user_name string, anime_id bigint, started_at timestamp, completed_at timestamp"
-    return warehouse.keyed("completion_times", schema, [*RATING_KEY, "started_at"])
+    key = [*RATING_KEY, "started_at"]
+    return warehouse.keyed("completion_times", schema, key, _day("started_at"))
 
 
 def start_completion_times(
-    messages: DataFrame, warehouse: Warehouse, within: str = "48 hours"
+    messages: DataFrame, warehouse: Warehouse, within: timedelta = timedelta(hours=48)
 ) -> StreamingQuery:
     """Match each start with the first later completion of its user and title, if ``within`` time.
 
@@ -100,40 +109,73 @@ def start_completion_times(
     schema = (
         "user_name string, anime_id bigint, event_time timestamp, starts boolean, completes boolean"
     )
-    moments = warehouse.keyed("watch_moments", schema, [*RATING_KEY, "event_time"])
-    matches = completion_times(warehouse)
+    key = [*RATING_KEY, "event_time"]
+    moments = warehouse.keyed("watch_moments", schema, key, _day("event_time"))
+    matches, reach = completion_times(warehouse), range(ceil(within / timedelta(days=1)) + 1)
 
     def revise(changed: DataFrame, _: int) -> None:
         moments.upsert(changed)
-        matches.upsert(_match_starts(matching(moments.read(), changed, RATING_KEY), within))
+        start_days = {day - back for day in moments.partitions_of(changed) for back in reach}
+        nearby = moments.read_partitions({day + ahead for day in start_days for ahead in reach})
+        found = _match_starts(matching(nearby, changed, RATING_KEY), within)
+        matches.upsert(checkpoint(found.where(F.expr(_day("started_at")).isin(*start_days))))
 
     return start_batches(marked, warehouse, "completion_times", revise)
 
 
+def _day(moment: str) -> str:
+    return f"floor(unix_seconds({moment}) / {SECONDS_PER_DAY})"
+
+
+def _revise_sessions(
+    sessions: KeyedTable, slots: KeyedTable, changed: DataFrame, pause: str
+) -> None:
+    """Rebuild the sessions within a pause of the time that each user's changed slots span."""
+
+    def days_from(spans: DataFrame, table: KeyedTable) -> set[int]:
+        [earliest] = spans.selectExpr(_day(f"min(first_at) - INTERVAL {pause}")).first()
+        return {day for day in table.partitions() if day >= earliest}
+
+    def beside(rows: DataFrame, spans: DataFrame) -> DataFrame:
+        spans = never_broadcast(spans.toDF("user_name", "since", "until"))
+        is_near = f"last_at >= since - INTERVAL {pause} AND first_at <= until + INTERVAL {pause}"
+        return rows.join(spans, "user_name", "left").selectExpr("*", f"({is_near}) IS TRUE AS near")
+
+    if changed.isEmpty():
+        return
+    touched = summarise(changed, ["user_name"], **_SPAN)
+    days = days_from(changed, sessions)
+    stored = beside(sessions.read_partitions(days), touched)
+    outdated = stored.where("near").select(touched.columns)
+    spans = checkpoint(summarise(touched.union(outdated), ["user_name"], **_SPAN))
+    their_slots = beside(slots.read_partitions(days_from(spans, slots)), spans).where("near")
+    rebuilt = _join_slots(their_slots, pause).drop("session")
+    sessions.rewrite(days, rebuilt.union(stored.where("NOT near").select(rebuilt.columns)))
+
+
 def _join_slots(slots: DataFrame, pause: str) -> DataFrame:
     slot, in_order = ["user_name", "slot"], "OVER (PARTITION BY user_name ORDER BY slot)"
-    span = {"first_at": "min(first_at)", "last_at": "max(last_at)"}
     numbered = (
-        summarise(slots, slot, **span)
+        summarise(slots, slot, **_SPAN)
         .selectExpr(*slot, f"first_at > lag(last_at) {in_order} + INTERVAL {pause} AS after_pause")
         .selectExpr(*slot, f"count_if(after_pause) {in_order} AS session")
     )
     return summarise(
         slots.join(never_broadcast(numbered), slot),
         ["user_name", "session"],
-        **span,
+        **_SPAN,
         event_count="sum(event_count)",
         completions="sum(completions)",
         title_count="count(DISTINCT anime_id)",
     )
 
 
-def _match_starts(moments: DataFrame, within: str) -> DataFrame:
+def _match_starts(moments: DataFrame, within: timedelta) -> DataFrame:
     backwards = moments.selectExpr(
         "*", "-unix_micros(event_time) AS age", "if(completes, event_time, NULL) AS completion"
     )
     return (
         with_previous(backwards, RATING_KEY, "age", "completion", MICROS_PER_HOUR)
-        .where(f"starts AND previous - event_time <= INTERVAL {within}")
+        .where(F.col("starts") & (F.col("previous") - F.col("event_time") <= F.lit(within)))
         .selectExpr(*RATING_KEY, "event_time AS started_at", "previous AS completed_at")
     )

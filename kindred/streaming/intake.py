@@ -9,7 +9,8 @@ from kindred.operators.events import decode
 from kindred.operators.relational import summarise
 from kindred.runtime import shuffle_width
 from kindred.schemas import EVENT, EVENT_COLUMNS, MESSAGE
-from kindred.sources.warehouse import PartitionedTable, Warehouse
+from kindred.sources.tables import PartitionedTable
+from kindred.sources.warehouse import Warehouse
 from kindred.streaming.runner import read_appended, start_appending, start_batches
 
 MESSAGE_ID = "topic string, partition_no bigint, offset_no bigint"

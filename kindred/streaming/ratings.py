@@ -7,24 +7,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kindred.operators.cleaning import completed, completions, highest_scores, last_scores
 from kindred.operators.events import timed_events
-from kindred.operators.neighbours import overlap_sums, with_similarity
-from kindred.operators.relational import matching, summarise
+from kindred.operators.neighbours import nearest, overlap_sums, sums_with_repeats, with_similarity
+from kindred.operators.relational import summarise
 from kindred.operators.sequences import with_previous
-from kindred.operators.user_based import best_titles, rate_titles
-from kindred.runtime import checkpoint
+from kindred.operators.user_based import best_titles, rate_by_neighbours, rate_titles
+from kindred.runtime import checkpoint, never_broadcast
 from kindred.schemas import RATING, RATING_KEY
-from kindred.sources.warehouse import KeyedTable, PartitionedTable, Table, Warehouse
+from kindred.sources.tables import KeyedTable, PartitionedTable, Table
+from kindred.sources.warehouse import Warehouse
 from kindred.streaming.runner import progress_folder, start_batches
 
 EVENTS_PER_CHUNK = 100_000
 
 
 def start_merging(
-    messages: DataFrame, warehouse: Warehouse, after_batch: Callable[[], object] | None = None
+    messages: DataFrame,
+    warehouse: Warehouse,
+    after_batch: Callable[[DataFrame], object] | None = None,
 ) -> StreamingQuery:
     """Upsert each key's latest completed score into the base table, which the first start cleans.
 
     The stream's state knows the time of each key's winner, so a late older event changes nothing.
+    ``after_batch`` is called with the ratings that a batch has stored.
     """
     base = warehouse.base()
     if not warehouse.files.exists(progress_folder(warehouse, "base")):
@@ -35,7 +39,7 @@ def start_merging(
     def merge(changed: DataFrame, _: int) -> None:
         base.upsert(changed)
         if after_batch:
-            after_batch()
+            after_batch(changed)
 
     return start_batches(winners, warehouse, "base", merge)
 
@@ -52,8 +56,36 @@ def refresh_top_suggestions(warehouse: Warehouse) -> DataFrame:
 
 
 def start_suggesting(messages: DataFrame, warehouse: Warehouse) -> StreamingQuery:
-    """Merge like :func:`start_merging`, and refresh the best titles after each batch."""
-    return start_merging(messages, warehouse, lambda: refresh_top_suggestions(warehouse))
+    """Merge like :func:`start_merging`, and refresh the best titles after each batch.
+
+    The first batch after a start measures every user against the profile as it is then. Later ones
+    measure only the users that they touch, and fetch only the lists of new or changed neighbours.
+    """
+    base, profile = warehouse.base(), checkpoint(highest_scores(warehouse.read_profile()))
+    schema = "user_name string, closeness double, similarity double"
+    measured = warehouse.keyed("profile_closeness", schema, ["user_name"])
+    lists, is_first = warehouse.table("neighbour_lists", RATING), True
+
+    def refresh(changed: DataFrame) -> None:
+        nonlocal is_first
+        if is_first:
+            measured.replace(with_similarity(sums_with_repeats(base.read(), profile)))
+            neighbours = nearest(measured.read())
+            lists.replace(base.read().join(neighbours, "user_name", "left_semi"))
+        else:
+            users = changed.select("user_name")
+            sums = sums_with_repeats(base.lookup(users), profile)
+            measured.upsert(checkpoint(with_similarity(sums)))
+            neighbours = nearest(measured.read())
+            current = lists.read().join(never_broadcast(users), "user_name", "left_anti")
+            current = current.join(neighbours, "user_name", "left_semi")
+            missing = neighbours.join(current, "user_name", "left_anti").select("user_name")
+            lists.replace(current.unionByName(base.lookup(checkpoint(missing))))
+        is_first = False
+        rated = rate_by_neighbours(lists.read(), neighbours, profile)
+        top_suggestions(warehouse).replace(best_titles(rated))
+
+    return start_merging(messages, warehouse, refresh)
 
 
 def similarities(warehouse: Warehouse) -> KeyedTable:
@@ -78,8 +110,8 @@ def start_similarities(events: DataFrame, warehouse: Warehouse) -> StreamingQuer
 
     def publish(changed: DataFrame, _: int) -> None:
         shared.upsert(changed)
-        pairs = matching(shared.read(), changed, ["user_name"])
-        published.upsert(with_similarity(overlap_sums(pairs)))
+        pairs = shared.lookup(changed.select("user_name"))
+        published.upsert(checkpoint(with_similarity(overlap_sums(pairs))))
 
     return start_batches(latest, warehouse, "similarities", publish)
 
@@ -96,29 +128,28 @@ def score_changes(warehouse: Warehouse) -> PartitionedTable:
 def start_score_changes(events: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Append to :func:`score_changes` from ``events`` whose batches come in ``seq`` order.
 
-    An old score comes from the same batch, else from an earlier one, else from the base table.
+    An old score comes from the same batch, else from an earlier one, else from the base table as
+    it was at the stream's first start.
     """
-    feed, base = score_changes(warehouse), warehouse.base()
-    streamed = warehouse.keyed("streamed_scores", RATING, RATING_KEY)
+    feed, known = score_changes(warehouse), warehouse.keyed("known_scores", RATING, RATING_KEY)
+    if not warehouse.files.exists(progress_folder(warehouse, "score_changes")):
+        known.replace(highest_scores(warehouse.base().read()))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         # Once the batch's own scores are stored, its changes could not be worked out again.
         if feed.read().where(f"batch_id = {batch_id}").isEmpty():
-            stored = highest_scores(matching(base.read(), batch, RATING_KEY))
-            earlier = matching(streamed.read(), batch, RATING_KEY)
-            changes = _changes(batch, earlier, stored)
+            changes = _changes(batch, known.lookup(batch.select(RATING_KEY)))
             feed.write_partitions(changes.selectExpr("*", f"{batch_id}L AS batch_id"))
-        streamed.upsert(last_scores(batch, RATING_KEY))
+        known.upsert(last_scores(batch, RATING_KEY))
 
     scores = completions(events).selectExpr("seq", *RATING_KEY, "bigint(score) AS score")
     return start_batches(scores, warehouse, "score_changes", append)
 
 
-def _changes(scores: DataFrame, streamed: DataFrame, stored: DataFrame) -> DataFrame:
+def _changes(scores: DataFrame, known: DataFrame) -> DataFrame:
     return (
         with_previous(scores, RATING_KEY, "seq", "score", EVENTS_PER_CHUNK)
-        .join(streamed.withColumnRenamed("score", "streamed"), RATING_KEY, "left")
-        .join(stored.withColumnRenamed("score", "stored"), RATING_KEY, "left")
-        .selectExpr("*", "coalesce(previous, streamed, stored) AS old_score", "score AS new_score")
+        .join(never_broadcast(known.withColumnRenamed("score", "known")), RATING_KEY, "left")
+        .selectExpr("*", "coalesce(previous, known) AS old_score", "score AS new_score")
         .where("old_score != new_score")
     )

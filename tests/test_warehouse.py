@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from kindred.jobs.daily import merge_days
+from kindred.jobs.daily import merge_days, store_suggestions
 from kindred.plans.inputs import Inputs
 from kindred.schemas import RATING
 from kindred.sources.dataset import TABLES
@@ -49,10 +49,16 @@ def test_a_new_catalog_finds_the_tables_in_their_folders(spark, settings, wareho
     assert reopened.partitioned(*by_title).read().count() == len(BASE)
 
 
-def test_a_table_of_another_format_is_never_repointed(spark, settings, warehouse):
-    spark.sql(f"CREATE TABLE {settings.database}.legacy ({RATING}) USING csv")
-    with pytest.raises(ValueError, match="not a Parquet table"):
-        warehouse.store("legacy", frame(spark, BASE, RATING))
+def test_a_merge_converts_a_text_base_and_keeps_the_original(spark, tmp_path, settings, warehouse):
+    spark.sql(f"CREATE TABLE {settings.database}.completed_list ({RATING}) USING csv")
+    frame(spark, BASE, RATING).write.insertInto(f"{settings.database}.completed_list")
+    event = 1, date(2024, 3, 5), "a", 1, 9, 2
+    write_parquet(tmp_path / "batch.parquet", [event], TABLES["user_scores"])
+    warehouse.adopt(settings.batch_table, TABLES["user_scores"], str(tmp_path))
+    assert rows(merge_days(warehouse)) == [("a", 1, 9), *BASE[1:]]
+    assert rows(warehouse.base().read()) == [("a", 1, 9), *BASE[1:]]
+    assert warehouse.text_tables() == ["completed_list_original"]
+    assert rows(warehouse.read("completed_list_original")) == BASE
 
 
 def test_names_cannot_carry_sql_or_paths(warehouse):
@@ -60,17 +66,10 @@ def test_names_cannot_carry_sql_or_paths(warehouse):
         warehouse.table("../other", RATING)
 
 
-def test_upserts_show_at_once_and_do_not_each_rewrite_the_table(spark, settings, warehouse):
-    base, expected = warehouse.base(), {("a", title): 5 for title in range(1_000)}
-    base.replace(frame(spark, [(*key, 5) for key in expected], RATING).coalesce(1))
-    for step in range(6):
-        changes = {("a", 0): step, ("b", step): 9}
-        base.upsert(frame(spark, [(*key, score) for key, score in changes.items()], RATING))
-        expected |= changes
-        assert rows(base.read()) == sorted((*key, score) for key, score in expected.items())
-        assert rows(spark.table(f"{base.name}_live")) == rows(base.read())
-    snapshots = list(Path(settings.warehouse_root, settings.base_table, "snapshots").iterdir())
-    assert 2 <= len(snapshots) <= 3
+def test_several_lists_without_an_owner_are_refused(spark, warehouse):
+    warehouse.profiles().replace(frame(spark, [*BASE, ("b", 9, 6)], RATING))
+    with pytest.raises(ValueError, match="profile_owner"):
+        store_suggestions(warehouse)
 
 
 def test_the_profile_owner_picks_one_list(spark, settings):
