@@ -14,7 +14,7 @@ from kindred.schemas import RATING, RATING_COLUMNS, RATING_KEY
 from kindred.settings import Settings
 from kindred.sources.files import Versions
 from kindred.sources.landing import LandingZone
-from kindred.sources.topic import FolderTopic
+from kindred.sources.topic import MESSAGES_PER_CATCH_UP, FolderTopic
 from kindred.sources.warehouse import Warehouse
 from kindred.streaming.landing import start_landing
 
@@ -25,19 +25,22 @@ REPLAY_ROLL_COUNT = 100_000
 def backfill_base(warehouse: Warehouse, table: str = "rebuilt_base") -> DataFrame:
     """Store the last completed score per user and title in all landed days, with its ``dt``.
 
-    Each day is reduced and recorded on its own, so a restart does only the days that are left.
+    Each day is reduced and recorded on its own, so a restart does only the days that are left,
+    and those whose files have changed since.
     """
     spark = warehouse.spark
     zone = LandingZone(spark, warehouse.settings)
+    states = zone.fingerprints(zone.day_keys())
 
     def reduce_day(day_key: str) -> str:
-        record = Versions(warehouse.files, f"{warehouse.root}/{table}/days/{day_key}")
+        folder = f"{warehouse.root}/{table}/days/{day_key}/{states[day_key]}"
+        record = Versions(warehouse.files, folder)
         if finished := record.current():
             return finished
         scores = clean_ratings(decode(zone.read_landed([day_key]), "line"), "position")
         return record.add(scores.withColumn("day_key", F.lit(day_key)))
 
-    finished_days = run_concurrently(spark, reduce_day, zone.day_keys())
+    finished_days = run_concurrently(spark, reduce_day, states)
     days = spark.read.schema(f"{RATING}, day_key string").parquet(*finished_days)
     newest = summarise(
         days.withColumn("dt", date_of_key("day_key")),
@@ -48,13 +51,19 @@ def backfill_base(warehouse: Warehouse, table: str = "rebuilt_base") -> DataFram
     return warehouse.store(table, newest.select(*RATING_COLUMNS, "dt"))
 
 
+def replay_topic(settings: Settings, name: str) -> FolderTopic:
+    """A topic of its own for one replayed dump, beside the landing folders."""
+    batching = settings.compression, settings.messages_per_send, MESSAGES_PER_CATCH_UP
+    return FolderTopic(f"{settings.landing_root}/_{name}", settings.topic, *batching)
+
+
 def fill_from_dump(spark: SparkSession, settings: Settings, path: str) -> DataFrame:
     """Publish, land, compact, load and upsert a CSV dump, and return the stored suggestions.
 
     Each stage reads what the one before it stored, and the same call resumes after a stop. The
     events keep the dump's order throughout, so the last entry of a user and title wins.
     """
-    topic = FolderTopic(f"{settings.landing_root}/_replay", settings.topic)
+    topic = replay_topic(settings, "replay")
     if not topic.has_messages(spark):
         publish_dump(spark, path, topic, keep_order=True)
     start_landing(topic.subscribe(spark), settings, REPLAY_ROLL_COUNT, "replay").awaitTermination()

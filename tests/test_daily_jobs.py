@@ -117,16 +117,20 @@ def test_a_malformed_day_is_refused_before_anything_is_touched(spark, settings,
     assert not Path(settings.warehouse_root).exists()
 
 
-def test_a_backfill_does_only_the_days_that_are_left(settings, warehouse, caplog):
+def test_a_backfill_does_only_new_and_changed_days(settings, warehouse, caplog):
     land(settings, "24-3-9", 1, [payload("a", 1, 3, 2), payload("a", 2, 5, 2)])
+    land(settings, "24-3-8", 1, [payload("a", 2, 4, 2)])
     land(settings, "replay", 1, [payload("a", 1, 1, 2)])
     backfill_base(warehouse)
     assert "'replay'" in caplog.text
 
-    land(settings, "24-3-9", 2, [payload("not read again", 1, 1, 2)])
+    land(settings, "24-3-9", 2, [payload("late", 1, 1, 2)])
     land(settings, "24-03-10", 1, [payload("a", 1, 8, 2), payload("a", 2, 1, 4)])
     expected = [("a", 1, 8, date(2024, 3, 10)), ("a", 2, 5, date(2024, 3, 9))]
-    assert rows(backfill_base(warehouse)) == expected
+    assert rows(backfill_base(warehouse)) == [*expected, ("late", 1, 1, date(2024, 3, 9))]
+    records = Path(settings.warehouse_root, "rebuilt_base", "days")
+    reductions = {day.name: len(list(day.rglob("_SUCCESS"))) for day in records.iterdir()}
+    assert reductions == {"24-3-8": 1, "24-3-9": 2, "24-03-10": 1}
 
 
 def test_a_dump_keeps_its_order_through_the_whole_pipeline(spark, tmp_path, settings, warehouse):
