@@ -1,58 +1,35 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kindred.operators.relational import summarise
-from kindred.runtime import checkpoint, never_broadcast, written
-
-# A graph that has shrunk to this many links is finished by one task.
-MAX_LINKS_IN_ONE_TASK = 200_000
+from kindred.runtime import never_broadcast, written
 
 
-def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes in a stored table of links ``(node, node)``.
 
     ``component`` is one of its nodes. Each level merges every node into the one with the lowest
-    hash among itself and its neighbours. That removes a constant share of the nodes, so even a
-    long chain takes only a logarithmic number of levels.
+    hash among itself and its neighbours, until no link is left. That removes a constant share of
+    the nodes, so even a long chain takes only a logarithmic number of levels.
     """
-    links = links.toDF("a", "b")
-    if links.count() <= MAX_LINKS_IN_ONE_TASK:
-        schema = links.toDF("node", "component").schema
-        return checkpoint(links.coalesce(1).mapInArrow(_union_find, schema))
-
-    around = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    lowest = f"min(struct(xxhash64(other, {level}), other)).other"
-    leaders = checkpoint(summarise(around, ["node"], leader=lowest))
-    contracted = (
-        links.join(never_broadcast(leaders.toDF("a", "a_leader")), "a")
-        .join(never_broadcast(leaders.toDF("b", "b_leader")), "b")
-        .where("a_leader != b_leader")
-        .selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
-        .distinct()
-    )
-    above = connected_components(written(contracted), level + 1).toDF("leader", "component")
-    labelled = leaders.join(above, "leader", "left")
-    return checkpoint(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root(node: int | str) -> int | str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            parents[root(a)] = root(b)
-    if parents:
-        nodes = list(parents)
-        columns = [pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)]
-        yield pa.record_batch(columns, ["node", "component"])
+    links, levels = links.toDF("a", "b"), []
+    while not (levels and links.isEmpty()):
+        around = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+        lowest = f"min(struct(xxhash64(other, {len(levels)}), other)).other"
+        leaders = written(summarise(around, ["node"], component=lowest))
+        levels.append(leaders)
+        links = written(
+            links.join(never_broadcast(leaders.toDF("a", "a_leader")), "a")
+            .join(never_broadcast(leaders.toDF("b", "b_leader")), "b")
+            .where("a_leader != b_leader")
+            .selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
+            .distinct()
+        )
+
+    labels = levels.pop()
+    for leaders in reversed(levels):
+        above = never_broadcast(labels.toDF("component", "label"))
+        labels = leaders.join(above, "component", "left")
+        labels = labels.selectExpr("node", "coalesce(label, component) AS component")
+    return written(labels)

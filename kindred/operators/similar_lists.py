@@ -1,7 +1,6 @@
 """Pairs of users with largely the same titles, found through banded min-hashes (Broder, 1997)."""
 
 from fractions import Fraction
-from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +19,22 @@ from kindred.operators.list_buckets import (
 )
 from kindred.runtime import checkpoint, spread_by
 
-# The chance of finding a pair that only just qualifies. Closer pairs have a better one.
-RECALL_AT_THRESHOLD = 0.97
-
 
 def similar_list_pairs(
-    ratings: DataFrame, min_overlap: Fraction = Fraction(1, 2), min_titles: int = 10
+    ratings: DataFrame,
+    min_overlap: Fraction = Fraction(1, 2),
+    min_titles: int = 10,
+    bands: int = 56,
+    band_hashes: int = 4,
 ) -> DataFrame:
     """Nearly all pairs of users whose lists overlap by ``min_overlap``, with exact figures.
 
-    Identical lists are always found.
+    A pair of overlap s is found with the chance 1 - (1 - s ** band_hashes) ** bands, whatever else
+    the table holds. By default that is 97% at an overlap of a half, and identical lists are always
+    found. More hashes per band make chance meetings rarer, and need more bands.
     """
     owners, lists = distinct_lists(ratings, "sort_array(collect_list(anime_id))", min_titles)
-    entries = in_shared_buckets(_band_entries(lists, min_overlap))
+    entries = in_shared_buckets(_band_entries(lists, bands, band_hashes))
     candidates = likely_mates(entries, entries, min_overlap).where("list_id < other_id")
     copies = lists.where("owners > 1").selectExpr("list_id", "list_id", "bigint(length)", "1D")
     pairs = verified(candidates, lists, min_overlap).union(copies)
@@ -64,11 +66,7 @@ def _between_owners(pairs: DataFrame, owners: DataFrame, lists: DataFrame) -> Da
     )
 
 
-def _band_entries(lists: DataFrame, min_overlap: Fraction) -> DataFrame:
-    # With more lists, a band needs more hashes to keep chance meetings rare.
-    hashes = max(3, round(log(max(lists.count(), 1), 20)))
-    bands = ceil(-log(1 - RECALL_AT_THRESHOLD) / min_overlap**hashes)
-
+def _band_entries(lists: DataFrame, bands: int, hashes: int) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def band_keys(titles: pa.Array) -> pa.Array:
         ids, codes = encode(pa.chunked_array([titles.flatten()]))

@@ -28,8 +28,7 @@ def groups_of(links):
     return groups
 
 
-def test_contraction_finds_a_long_chain_a_star_and_a_pair(spark, monkeypatch):
-    monkeypatch.setattr(components, "MAX_LINKS_IN_ONE_TASK", 60)
+def test_contraction_finds_a_long_chain_a_star_and_a_pair(spark):
     links = [*pairwise(range(200)), *((1_000, leaf) for leaf in range(1_001, 1_100)), (-1, -2)]
     labels = rows(components.connected_components(frame(spark, links, "a bigint, b bigint")))
     assert len(labels) == len(dict(labels))
