@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from kindred.operators.cleaning import current_entries
 from kindred.operators.propagation import Biases, fit_biases
 from kindred.operators.relational import not_null
+from kindred.runtime import broadcast_if_small
 from kindred.schemas import COMPLETED, RATING_KEY
 
 
@@ -24,8 +25,9 @@ def fit_completion(known: DataFrame) -> Biases:
 def predict_completion(model: Biases, pairs: DataFrame) -> DataFrame:
     """Add the ``chance`` of each user and title. An unknown user or title counts as average."""
     chance = f"{model.mean!r}D + nvl(user_bias, 0) + nvl(title_bias, 0)"
+    titles = broadcast_if_small(model.titles.selectExpr("anime_id", "bias AS title_bias"))
     return (
         pairs.join(model.users.selectExpr("user_name", "bias AS user_bias"), "user_name", "left")
-        .join(model.titles.selectExpr("anime_id", "bias AS title_bias"), "anime_id", "left")
+        .join(titles, "anime_id", "left")
         .selectExpr(*pairs.columns, f"least(greatest({chance}, 0), 1) AS chance")
     )

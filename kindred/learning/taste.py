@@ -21,7 +21,7 @@ from kindred.functions.numbers import bucket_of
 from kindred.functions.scores import HIGHEST_SCORE, LOWEST_SCORE, ON_SCALE, clamp_to_scale
 from kindred.functions.sparse import as_lists, as_matrix
 from kindred.operators.shards import TITLE_SUMS, Shard, Shards, add_up
-from kindred.runtime import cached, checkpoint, run_concurrently
+from kindred.runtime import broadcast_if_small, cached, checkpoint, run_concurrently
 
 VECTOR = "vector array<double>"
 SETTINGS = "factors int, regularisation double"
@@ -97,7 +97,7 @@ class TasteModel:
         predicted = self.mean + F.expr(" + ".join(f"nvl({term}, 0)" for term in terms))
         return (
             pairs.join(owners.withColumnRenamed("vector", "own"), owners.columns[0], "left")
-            .join(self.titles, "anime_id", "left")
+            .join(broadcast_if_small(self.titles), "anime_id", "left")
             .select(*pairs.columns, clamp_to_scale(predicted).alias("predicted"))
         )
 

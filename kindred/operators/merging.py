@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from kindred.operators.cleaning import completed, last_scores
 from kindred.operators.relational import not_null, summarise
+from kindred.runtime import broadcast_if_small
 from kindred.schemas import COMPLETED, RATING_COLUMNS, RATING_KEY
 
 BY_DAY = ("dt",)
@@ -37,7 +38,7 @@ def newest_scores(events: DataFrame, batch: Sequence[str] = BY_DAY) -> DataFrame
 def update_scores(base: DataFrame, events: DataFrame, batch: Sequence[str] = BY_DAY) -> DataFrame:
     """Give base rows their new scores. Every row stays, and unknown keys are not inserted."""
     changes = newest_scores(events, batch).withColumnRenamed("score", "new_score")
-    return base.join(changes, RATING_KEY, "left").selectExpr(
+    return base.join(broadcast_if_small(changes), RATING_KEY, "left").selectExpr(
         *RATING_KEY, "coalesce(new_score, score) AS score"
     )
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.similarity import LOG_OVERLAP, Measure
-from kindred.operators.ranking import Order, top, top_per_group
+from kindred.operators.ranking import Order, top, top_per_group, with_rank
 from kindred.operators.relational import selective_join, summarise
-from kindred.runtime import broadcast_within, never_broadcast
+from kindred.runtime import broadcast_if_small, broadcast_within, checkpoint, never_broadcast
 from kindred.schemas import PROFILE_KEY
 
 NEIGHBOUR_COUNT = 10_000
@@ -22,7 +22,9 @@ BANDS_PER_UNIT = 256
 def co_ratings(ratings: DataFrame, profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ratings of the profile's titles, each with the ``profile_score`` of its title."""
     scores = profile.selectExpr(*by, "anime_id", "score AS profile_score")
-    return ratings.join(scores, "anime_id") if by else selective_join(ratings, scores, "anime_id")
+    if by:
+        return ratings.join(broadcast_if_small(scores), "anime_id")
+    return selective_join(ratings, scores, "anime_id")
 
 
 def overlap_sums(pairs: DataFrame, by: Sequence[str] = (), number: str = "double") -> DataFrame:
@@ -80,16 +82,20 @@ def nearest_for_each(
 ) -> DataFrame:
     """:func:`nearest` for each of at most ``profile_count`` profiles.
 
-    A histogram of the similarities first tells how near a user must at least be. Only those who
-    are get shuffled and sorted, instead of every user once for every profile.
+    ``users`` are computed once. A histogram of their similarities then tells in which band the cut
+    falls. The fewer than ``count`` users above it are simply sorted, and only that band, which ties
+    can make any size, is thinned in lanes first.
     """
-    banded = users.selectExpr("*", f"floor(nvl(similarity, -1e6) * {BANDS_PER_UNIT}) AS band")
+    band = f"floor(nvl(similarity, -1e6) * {BANDS_PER_UNIT}) AS band"
+    banded = checkpoint(users).selectExpr("*", band)
     nearer = f"sum(size) OVER (PARTITION BY {', '.join(by)} ORDER BY band DESC) - size AS nearer"
     bands = summarise(banded, [*by, "band"], size="count(*)").selectExpr("*", nearer)
     floors = summarise(bands.where(f"nearer < {count}"), by, lowest_band="min(band)")
     contenders = banded.join(broadcast_within(floors, profile_count), list(by))
-    contenders = contenders.where("band >= lowest_band").select(users.columns)
-    return top_per_group(contenders, by, _nearest_first(), count)
+    certain = contenders.where("band > lowest_band").select(users.columns)
+    on_the_cut = top_per_group(contenders.where("band = lowest_band"), by, _nearest_first(), count)
+    few = certain.union(on_the_cut.select(users.columns))
+    return with_rank(few, by, _nearest_first()).where(f"rank <= {count}")
 
 
 def find_neighbours(

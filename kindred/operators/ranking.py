@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions.numbers import PARTITION_AND_ROW, at_decimals, bucket_of
 from kindred.operators.relational import summarise
-from kindred.runtime import checkpoint, shuffle_width
+from kindred.runtime import broadcast_if_small, checkpoint, shuffle_width
 
 Order = Sequence[Column | str]
 
@@ -29,7 +29,7 @@ def highest_first(value: str, tie_break: str, decimals: int = TIE_DECIMALS) -> O
 
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``rank``. Only those rows reach the window."""
-    return _with_rank(rows.orderBy(*order).limit(limit), [], order)
+    return with_rank(rows.orderBy(*order).limit(limit), [], order)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -42,10 +42,10 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
         return top(rows, order, limit)
     lanes = shuffle_width(rows.sparkSession) if limit >= BUILT_IN_GROUP_LIMIT else 1
     while lanes > 1:
-        rows = _with_rank(rows, [*keys, bucket_of(order[-1], lanes)], order)
+        rows = with_rank(rows, [*keys, bucket_of(order[-1], lanes)], order)
         rows = rows.where(f"rank <= {limit}")
         lanes //= LANES_PER_MERGE
-    return _with_rank(rows, keys, order).where(f"rank <= {limit}")
+    return with_rank(rows, keys, order).where(f"rank <= {limit}")
 
 
 def rank_all(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
@@ -59,9 +59,11 @@ def rank_all(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFra
     ranked = placed.selectExpr("*", f"array({', '.join(map(str, starts))})[part] + row AS rank")
     if keys:
         firsts = summarise(ranked, keys, first_rank="min(rank)")
-        ranked = ranked.join(firsts, list(keys)).withColumn("rank", F.expr("rank - first_rank + 1"))
+        ranked = ranked.join(broadcast_if_small(firsts), list(keys))
+        ranked = ranked.withColumn("rank", F.expr("rank - first_rank + 1"))
     return ranked.selectExpr(*rows.columns, "int(rank) AS rank")
 
 
-def _with_rank(rows: DataFrame, keys: Order, order: Order) -> DataFrame:
+def with_rank(rows: DataFrame, keys: Order, order: Order) -> DataFrame:
+    """All rows with their ``rank`` within ``keys``, whose groups must be known to be small."""
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

@@ -6,7 +6,7 @@ import pytest
 
 from kindred.functions.similarity import COSINE, LOG_COSINE, LOG_OVERLAP, MEASURES
 from kindred.jobs.suggest import suggest_from_csv, suggest_with_sql
-from kindred.operators.neighbours import find_neighbours
+from kindred.operators.neighbours import find_neighbours, find_neighbours_for_many
 from kindred.operators.user_based import best_titles, rate_titles, rate_titles_for_many
 from kindred.plans.inputs import Inputs
 from kindred.plans.inputs_sql import PROFILE, PROFILES, RATINGS, recommender
@@ -119,3 +119,18 @@ def test_the_sql_job_agrees_and_leaves_its_steps_as_views(spark, csv_paths):
 def test_the_jobs_need_both_paths(spark, job):
     with pytest.raises(ValueError, match="Both"):
         job(spark, "scores.csv", "")
+
+
+def test_many_profiles_are_joined_to_the_ratings_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    ratings = ratings_frame(spark, {"ann": {1: 5, 2: 6}, "bob": {1: 7}})
+    profiles = frame(spark, [(1, 1, 5), (2, 2, 5)], "profile_id bigint, anime_id bigint, score bigint")
+    found = find_neighbours_for_many(ratings.mapInArrow(counted, ratings.schema), profiles, count=1)
+    assert rows(found.select("profile_id", "user_name")) == [(1, "bob"), (2, "ann")]
+    assert reads.value == 3
