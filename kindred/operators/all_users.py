@@ -1,99 +1,169 @@
 """The user-based recommender for every user at once.
 
-Comparing everyone with everyone is quadratic, so a user's neighbours are sought among the
-champions of their titles. That search is approximate. The similarities and suggestions that
-follow from the neighbours it finds are exact.
+Comparing everyone with everyone is quadratic. So each title queues its raters in slices: mostly by
+promise, that is a high score and a long list (after the champion lists of Manning, Raghavan and
+Schütze, 2008), and a few by lot, so that a crowd of alike lists finds its own members. A user is
+measured exactly against the first slice of each of their titles, then against twice as many slices,
+and so on for as long as that still brings nearer neighbours. No queue is ever cut off.
+
+Users are dealt into groups by hash, and a task gets one group with the nominees of one slice. A
+title that everyone has therefore adds the same small load to every task.
 """
 
-from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import functions as F
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from kindred.functions.list_products import heaviest_titles, nearest_nominees
+from kindred.functions.numbers import bucket_of
+from kindred.functions.scores import HIGHEST_SCORE
+from kindred.functions.similarity import LOG_OVERLAP
+from kindred.operators.ranking import TIE_DECIMALS, rank_all
+from kindred.operators.relational import matching, summarise
+from kindred.operators.user_based import SUGGESTION_COUNT
+from kindred.runtime import never_broadcast, spread_by, task_count, written
 
-from kindred.functions.sparse import from_bytes
-from kindred.operators.champions import LIKING, SUGGESTIONS, ChampionPool, nominations
-from kindred.operators.neighbours import (
-    co_ratings,
-    neighbour_ratings,
-    overlap_sums,
-    with_similarity,
-)
-from kindred.operators.ranking import highest_first, top_per_group
-from kindred.operators.relational import summarise
-from kindred.operators.shards import Shard, Shards
-from kindred.operators.user_based import SUGGESTION_COUNT, title_weights, unseen
-from kindred.runtime import checkpoint, never_broadcast, run_concurrently
-from kindred.schemas import PROFILE_KEY, RATING_KEY
+SLICE_BY_PROMISE = 56
+SLICE_BY_LOT = 8
+RATINGS_PER_GROUP = 1_000_000
+NEIGHBOURS_PER_GROUP = 100_000
+MIN_GAIN = 0.02
 
-MAX_POOL_RATINGS = 10_000_000
+# A positive score as evidence of nearness. One above the scale is more likely a fault than love.
+LIKING = f"if(score > {HIGHEST_SCORE}, 1, greatest(score, 0))"
+NEAR = "array<struct<closeness: double, other: int>>"
 
 
 def suggest_for_everyone(
     ratings: DataFrame,
     neighbour_count: int = 50,
     limit: int = SUGGESTION_COUNT,
-    max_pool_ratings: int = MAX_POOL_RATINGS,
+    min_gain: float = MIN_GAIN,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """``(user_name, neighbours, titles)`` with the best unrated titles first.
 
-    The number of champions is bounded by the catalogue, however many users there are. If their
-    lists fit, each task gets a copy and serves its users in place. Otherwise the lists are joined.
+    A user's search ends when doubling its depth raises their neighbours' summed similarity by no
+    more than the share ``min_gain``. Given those neighbours, the titles are exact. ``users`` limits
+    who is served, and not who can be a neighbour.
     """
-    ratings = checkpoint(ratings)
-    champions = nominations(ratings).select("user_name").distinct()
-    their_lists = ratings.join(never_broadcast(champions), "user_name")
-    everyone, pool = run_concurrently(ratings.sparkSession, Shards.of, [ratings, their_lists])
-    if 0 < pool.rating_count <= max_pool_ratings:
-        return _serve_in_place(everyone, pool, neighbour_count, limit)
-    return _serve_by_joins(ratings, neighbour_count, limit)
-
-
-def _serve_in_place(everyone: Shards, pool: Shards, neighbour_count: int, limit: int) -> DataFrame:
-    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists, champions = [], None
-        for batch in batches:
-            for is_served, cell in zip(batch["is_served"], batch["ratings"], strict=True):
-                if is_served.as_py():
-                    champions = champions or ChampionPool(lists)
-                    yield champions.serve(Shard.of(from_bytes(cell)), neighbour_count, limit)
-                else:
-                    lists.append(from_bytes(cell))
-
-    tasks = everyone.partitions
-    served = everyone.packed.selectExpr("shard AS task", "true AS is_served", "ratings")
-    shared = pool.packed.selectExpr(f"explode(sequence(0, {tasks - 1}))", "false", "ratings")
-    work = served.union(shared).repartitionById(tasks, "task").sortWithinPartitions("is_served")
-    return work.mapInArrow(serve, from_arrow_schema(SUGGESTIONS))
-
-
-def _serve_by_joins(ratings: DataFrame, neighbour_count: int, limit: int) -> DataFrame:
-    profiles = ratings.withColumnRenamed("user_name", "profile_id")
-    likes = profiles.where("score > 0").selectExpr("profile_id", "anime_id", f"{LIKING} AS score")
-    championed = nominations(ratings).distinct().selectExpr(*RATING_KEY, f"{LIKING} AS score")
-    met = co_ratings(championed, likes, PROFILE_KEY).where("profile_id != user_name")
-    order = highest_first("dot_sum", "user_name")
-    likely = top_per_group(overlap_sums(met, PROFILE_KEY), PROFILE_KEY, order, neighbour_count)
-
-    pairs = ratings.join(likely.select("profile_id", "user_name"), "user_name").join(
-        profiles.withColumnRenamed("score", "profile_score"), ["profile_id", "anime_id"]
+    lists = summarise(
+        ratings,
+        ["user_name"],
+        entries="collect_list(struct(anime_id, score))",
+        liking=f"sum({LIKING})",
     )
-    measured = with_similarity(overlap_sums(pairs, PROFILE_KEY))
-    neighbours = checkpoint(measured.where("similarity > 0"))
-    totals = title_weights(neighbour_ratings(ratings, neighbours, PROFILE_KEY), PROFILE_KEY)
-    order = highest_first("weight", "anime_id")
-    best = top_per_group(unseen(totals, profiles), PROFILE_KEY, order, limit)
-
-    names = summarise(neighbours, PROFILE_KEY, neighbours="collect_list(user_name)")
-    in_order = "sort_array(collect_list(struct(rank, anime_id))).anime_id"
+    lists = written(rank_all(lists, ["user_name"]).withColumnRenamed("rank", "user"))
+    askers = lists if users is None else matching(lists, users, ["user_name"])
+    served = _search(askers, lists, neighbour_count, min_gain)
+
+    links = served.selectExpr("user", "explode(near.other) AS other")
+    named = links.join(never_broadcast(lists.selectExpr("user AS other", "user_name")), "other")
+    names = summarise(named, ["user"], neighbours="sort_array(collect_list(user_name))")
     return (
-        profiles.select(PROFILE_KEY)
-        .distinct()
-        .join(names, PROFILE_KEY, "left")
-        .join(summarise(best, PROFILE_KEY, titles=in_order), PROFILE_KEY, "left")
+        askers.join(never_broadcast(names), "user", "left")
+        .join(never_broadcast(_best_titles(served, lists, limit)), "user", "left")
         .selectExpr(
-            "profile_id AS user_name",
-            "nvl(neighbours, array()) AS neighbours",
-            "nvl(titles, array()) AS titles",
+            "user_name", "nvl(neighbours, array()) AS neighbours", "nvl(titles, array()) AS titles"
+        )
+    )
+
+
+def _queues(lists: DataFrame) -> DataFrame:
+    """``(anime_id, slice, other)``: each positive rater of a title, by promise and again by lot."""
+    raters = lists.selectExpr("user AS other", "liking", "inline(entries)").where("score > 0")
+    promise = F.expr(f"{LIKING} * sqrt(liking)").desc()
+    by_promise = rank_all(raters, [promise, "other"], ["anime_id"]).selectExpr(
+        "anime_id", f"(rank - 1) DIV {SLICE_BY_PROMISE} AS slice", "other"
+    )
+    lengths = summarise(raters, ["anime_id"], slices=f"ceil(count(*) / {SLICE_BY_LOT})")
+    by_lot = raters.join(written(lengths), "anime_id").selectExpr(
+        "anime_id", "pmod(xxhash64(anime_id, other), slices)", "other"
+    )
+    return written(by_promise.union(by_lot))
+
+
+def _search(askers: DataFrame, lists: DataFrame, count: int, min_gain: float) -> DataFrame:
+    """``(user, entries, near)`` for each of the askers, with the nearest first."""
+    queues = _queues(lists)
+    gaining = askers.selectExpr("user", "entries", f"CAST(array() AS {NEAR}) AS near")
+    settled, slices = [gaining.limit(0)], range(1)
+    while ratings := gaining.selectExpr("sum(size(entries))").first()[0]:
+        grouped = _in_groups(gaining, ratings / RATINGS_PER_GROUP)
+        found = _nearest_in_slices(grouped, queues, slices, lists, count)
+        merged = f"slice(sort_array(array_union(near, nvl(found, array())), false), 1, {count})"
+        deeper = written(
+            gaining.join(never_broadcast(found), "user", "left")
+            .selectExpr("user", "entries", f"{_total('near')} AS before", f"{merged} AS merged")
+            .selectExpr(
+                "user",
+                "entries",
+                "merged AS near",
+                f"{_total('merged')} > before * {1 + min_gain}D AS gains",
+            )
         )
+        settled.append(deeper.where("NOT gains").drop("gains"))
+        gaining, slices = deeper.where("gains").drop("gains"), range(slices.stop, 2 * slices.stop)
+    return reduce(DataFrame.union, settled)
+
+
+def _nearest_in_slices(
+    askers: DataFrame, queues: DataFrame, slices: range, lists: DataFrame, count: int
+) -> DataFrame:
+    """``(user, found)``: from each slice, the nominees who could be among the user's nearest."""
+    cell = ["group", "slice"]
+    wanted = askers.selectExpr("group", "explode(entries.anime_id) AS anime_id").distinct()
+    queued = queues.where(F.col("slice").between(slices[0], slices[-1]))
+    nominees = summarise(
+        wanted.join(never_broadcast(queued), "anime_id"),
+        [*cell, "other"],
+        nominated_for="collect_set(anime_id)",
     )
+    askers = askers.selectExpr(
+        "group",
+        f"explode(sequence({slices[0]}L, {slices[-1]}L)) AS slice",
+        "user",
+        "entries",
+        f"nvl(get(near, {count - 1}).closeness, 1) AS floor",
+    )
+    measured = _side_by_side(askers, _with_lists(nominees, lists), cell).applyInArrow(
+        lambda own, theirs: nearest_nominees(own, theirs, count), f"user int, found {NEAR}"
+    )
+    return summarise(measured, ["user"], found="flatten(collect_list(found))")
+
+
+def _best_titles(served: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
+    links = served.selectExpr("nvl(sum(size(near)), 0)").first()[0]
+    grouped = _in_groups(served.where("size(near) > 0"), links / NEIGHBOURS_PER_GROUP).selectExpr(
+        "group",
+        "user",
+        "entries",
+        "near.other AS others",
+        f"transform(near.closeness, closeness -> {LOG_OVERLAP.similarity}) AS similarities",
+    )
+    neighbours = grouped.selectExpr("group", "explode(others) AS other").distinct()
+    return _side_by_side(grouped, _with_lists(neighbours, lists), ["group"]).applyInArrow(
+        lambda own, theirs: heaviest_titles(own, theirs, limit, TIE_DECIMALS),
+        "user int, titles array<bigint>",
+    )
+
+
+def _in_groups(users: DataFrame, groups_needed: float) -> DataFrame:
+    groups = max(task_count(users.sparkSession), int(groups_needed) + 1)
+    return users.withColumn("group", bucket_of("user", groups))
+
+
+def _with_lists(others: DataFrame, lists: DataFrame) -> DataFrame:
+    return others.join(never_broadcast(lists.selectExpr("user AS other", "entries")), "other")
+
+
+def _side_by_side(own: DataFrame, theirs: DataFrame, keys: list[str]) -> PandasCogroupedOps:
+    their_keys = [f"their_{key}" for key in keys]
+    theirs = theirs.withColumnsRenamed(dict(zip(keys, their_keys, strict=True)))
+    their_groups = spread_by(theirs, *their_keys).groupBy(their_keys)
+    return spread_by(own, *keys).groupBy(keys).cogroup(their_groups)
+
+
+def _total(near: str) -> str:
+    return f"aggregate({near}.closeness, 0D, (sum, closeness) -> sum + {LOG_OVERLAP.similarity})"

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from kindred.operators import all_users
 from kindred.operators.all_users import suggest_for_everyone
 from kindred.operators.item_based import similar_titles, suggest_similar
 from kindred.operators.shards import Shards
@@ -14,7 +15,7 @@ from kindred.operators.title_pairs import title_pairs
 from kindred.plans.inputs import Inputs
 from kindred.plans.suggestions import recommend_all_users
 from kindred.plans.suggestions_sql import RECOMMEND_ITEM_BASED
-from tests.helpers import assert_same_rows, ratings_frame, read_lists, rows, run_sql
+from tests.helpers import assert_same_rows, frame, ratings_frame, read_lists, rows, run_sql
 
 
 @pytest.fixture
@@ -83,9 +84,20 @@ def test_everyones_neighbours_are_nearly_the_nearest_and_their_titles_exact(spar
     check_everyones_suggestions(read_lists(data_dir), rows(recommend_all_users(spark, data_dir)))
 
 
-def test_champions_that_do_not_fit_in_a_task_are_joined(spark, odd_dir):
-    result = suggest_for_everyone(Inputs(spark, odd_dir).ratings(), max_pool_ratings=10)
-    check_everyones_suggestions(read_lists(odd_dir), rows(result))
+def test_the_search_deepens_past_the_most_promising_raters(spark):
+    # The less promising a rater is, the nearer they are to the asker.
+    lists = {"asker": {0: 4}}
+    for number in range(400):
+        lists[f"rater{number}"] = {0: 2 + number // 50} | dict.fromkeys(range(1, 401 - number), 10)
+    asker = frame(spark, [("asker",)], "user_name string")
+    [result] = suggest_for_everyone(ratings_frame(spark, lists), min_gain=0, users=asker).collect()
+    assert result.neighbours == [f"rater{number}" for number in range(350, 400)]
+
+
+def test_everyones_suggestions_do_not_depend_on_the_grouping(spark, odd_dir, monkeypatch):
+    expected = rows(recommend_all_users(spark, odd_dir))
+    monkeypatch.setattr(all_users, "task_count", lambda _: 11)
+    assert rows(suggest_for_everyone(Inputs(spark, odd_dir).ratings().repartition(7))) == expected
 
 
 def test_a_crowd_of_copies_finds_itself_among_users_with_longer_lists(spark):
