@@ -4,16 +4,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kindred.jobs import models
 from kindred.learning import completion, holdout
-from kindred.learning.affinity import AffinityModel, fit_affinity
 from kindred.learning.clusters import taste_clusters
-from kindred.learning.taste import TasteModel, fit_taste, tune_taste
 from kindred.learning.title_vectors import title_vectors
 from kindred.operators.cleaning import completed
 from kindred.operators.relational import summarise
 from kindred.operators.shards import Shards
 from kindred.plans.inputs import Inputs
-from kindred.runtime import checkpoint, scratch_folder
+from kindred.runtime import checkpoint
 from kindred.schemas import RATING_KEY
 from kindred.sources.warehouse import Warehouse
 
@@ -25,32 +24,32 @@ def learned_score_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     ratings = inputs.stored_ratings()
     later = holdout.later_scores(ratings, inputs.table("user_scores"))
-    return _stored_taste(ratings).predict(later)
+    return models.train_taste(Warehouse.scratch(spark), ratings).predict(later)
 
 
 def learned_new_profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the last fifth of each submitted list, from a model that never saw it."""
     inputs = Inputs(spark, data_dir)
-    model = _stored_taste(inputs.ratings())
+    model = models.train_taste(Warehouse.scratch(spark), inputs.ratings())
     known, withheld = holdout.split_lists(inputs.table("profile_scores"))
     return model.predict(withheld, model.fold_in(known, "profile_id"))
 
 
-def learned_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The taste model's error under several settings. The best model is stored."""
-    report, best = tune_taste(Inputs(spark, data_dir).ratings())
-    best.save(scratch_folder(spark))
-    return report
+def learned_model_tuning(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The taste model's error under several settings. The best is stored as the model "taste"."""
+    ratings = Inputs(spark, data_dir).ratings()
+    return models.train_best_taste(warehouse or Warehouse.scratch(spark), ratings)
 
 
 def learned_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store 15 personal suggestions per user, and show which of them were completed later."""
     inputs = Inputs(spark, data_dir)
     ratings = inputs.stored_ratings()
-    shards, path = Shards.of(ratings), scratch_folder(spark)
-    fit_affinity(shards).save(path)
-    suggested = AffinityModel.load(spark, path).suggest(ratings, shards)
-    stored = Warehouse.scratch(spark).store("user_suggestions", suggested)
+    shards, warehouse = Shards.of(ratings), Warehouse.scratch(spark)
+    suggested = models.train_affinity(warehouse, shards).suggest(ratings, shards)
+    stored = warehouse.store("user_suggestions", suggested)
     later = summarise(completed(inputs.table("user_scores")), RATING_KEY, events="count(*)")
     return stored.join(later, RATING_KEY, "left").selectExpr(
         "user_name", "rank", "anime_id", "events IS NOT NULL AS later_completed"
@@ -74,9 +73,3 @@ def learned_title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a short vector per title, such that related titles have a large dot product."""
     vectors = title_vectors(Inputs(spark, data_dir).shards())
     return Warehouse.scratch(spark).store("title_vectors", vectors)
-
-
-def _stored_taste(ratings: DataFrame) -> TasteModel:
-    path = scratch_folder(ratings.sparkSession)
-    fit_taste(ratings).save(path)
-    return TasteModel.load(ratings.sparkSession, path)

@@ -8,6 +8,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from kindred.jobs.models import load_taste
 from kindred.learning.taste import LeastSquares, TasteModel, fit_taste, tune_taste
 from kindred.learning.title_vectors import title_vectors
 from kindred.operators.shards import Shards
@@ -133,3 +134,13 @@ def test_taste_groups_are_tighter_than_the_whole(spark, data_dir):
         groups = [[user for user, _, cluster in result if cluster == group] for group in range(12)]
         assert all(groups)
         assert sum(map(spread, groups)) <= 0.95 * spread(lists)
+
+
+def test_the_best_tuned_model_can_be_loaded_by_name(spark, odd_dir, warehouse):
+    with pytest.raises(ValueError, match="No model named 'taste'"):
+        load_taste(warehouse)
+    best = learned.learned_model_tuning(spark, odd_dir, warehouse).where("is_best").first()
+    model = load_taste(warehouse, "taste")
+    assert model.solver == LeastSquares(best.factors, best.regularisation)
+    pair = frame(spark, [("nobody", 1)], "user_name string, anime_id bigint")
+    assert 1 <= model.predict(pair).first().predicted <= 10
