@@ -8,14 +8,16 @@ from pyspark.sql import SparkSession
 
 from kindred.functions.days import parse_day_key
 from kindred.functions.similarity import MEASURES
-from kindred.jobs import daily, dumps, exports, rebuild, suggest
+from kindred.jobs import daily, dumps, exports, ingest, migration, models, purge, rebuild, suggest
+from kindred.operators.cleaning import highest_scores
 from kindred.operators.merging import MERGE_MODES
 from kindred.operators.neighbours import NEIGHBOUR_COUNT
 from kindred.plans.catalogue import named_queries
 from kindred.runtime import build_session
-from kindred.schemas import DEFAULT_TOPIC
+from kindred.schemas import DEFAULT_COMPRESSION, DEFAULT_MESSAGES_PER_SEND, DEFAULT_TOPIC
 from kindred.settings import Settings
 from kindred.sources.dataset import TABLES, stream_parquet
+from kindred.sources.landing import LandingZone
 from kindred.sources.topic import open_topic
 from kindred.sources.warehouse import Warehouse
 from kindred.streaming import activity, intake, ratings
@@ -81,7 +83,39 @@ def _suggest_sql(spark: SparkSession, options: Namespace) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Replay a CSV dump as JSON messages."""
-    dumps.publish_dump(spark, options.data_path, open_topic(options.destination, options.topic))
+    batching = {"compression": options.compression, "messages_per_send": options.messages_per_send}
+    topic = open_topic(options.destination, options.topic, **batching)
+    if options.quarantine:
+        warehouse = Warehouse(spark, options.quarantine)
+        dumps.publish_with_quarantine(warehouse, options.data_path, topic)
+    else:
+        dumps.publish_dump(spark, options.data_path, topic)
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    """Bring a CSV dump into one day's batch, and show where each of its lines went."""
+    ledger = ingest.ingest_dump(Warehouse(spark, options.config), options.data_path, options.day)
+    ledger.groupBy("stage", "outcome").sum("line_count").show(truncate=False)
+
+
+def _migrate(spark: SparkSession, options: Namespace) -> None:
+    """Convert the database's text tables, merge their daily batches and store new suggestions."""
+    migration.migrate(Warehouse(spark, options.config))
+
+
+def _purge(spark: SparkSession, options: Namespace) -> None:
+    """Remove accounts from the base, the daily batches and the landing files."""
+    accounts = spark.read.text(options.accounts_path).toDF("user_name")
+    stores = Warehouse(spark, options.config), LandingZone(spark, options.config)
+    report = purge.purge_accounts(accounts, *stores)
+    report.groupBy("store").sum("removed_rows", "kept_rows").show(truncate=False)
+
+
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Try several taste models on the base table, and store the best under a name."""
+    warehouse = Warehouse(spark, options.config)
+    ratings = highest_scores(warehouse.base().read())
+    models.train_best_taste(warehouse, ratings, options.model).show(truncate=False)
 
 
 def _convert(spark: SparkSession, options: Namespace) -> None:
@@ -91,8 +125,7 @@ def _convert(spark: SparkSession, options: Namespace) -> None:
 
 def _quarantine(spark: SparkSession, options: Namespace) -> None:
     """Store the lines of a CSV dump that cannot be published."""
-    records = dumps.read_dump(spark, options.data_path)
-    dumps.quarantine_rejects(Warehouse(spark, options.config), records)
+    dumps.quarantine_dump(Warehouse(spark, options.config), options.data_path)
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:
@@ -202,6 +235,12 @@ FLAGS = {
     "--destination": {"required": True, "help": "kafka://host:port, or a folder"},
     "--source": {"required": True, "help": "kafka://host:port, or a folder"},
     "--date": {"required": True, "nargs": "+", "type": _day_key, "help": "days as yy-mm-dd"},
+    "--day": {"required": True, "type": _day_key, "help": "the day of arrival, as yy-mm-dd"},
+    "--accounts-path": {"required": True, "help": "text file with one user name per line"},
+    "--quarantine": {"type": _settings, "help": "TOML file of a warehouse for the bad lines"},
+    "--compression": {"default": DEFAULT_COMPRESSION, "help": "codec of the sent batches"},
+    "--messages-per-send": {"type": _positive, "default": DEFAULT_MESSAGES_PER_SEND},
+    "--model": {"default": models.TASTE_MODEL, "help": "name of the stored model"},
     "--neighbours": {"type": _positive, "default": NEIGHBOUR_COUNT, "help": "nearest users to use"},
     "--measure": {"choices": MEASURES, "default": "overlap", "help": "similarity formula"},
     "--mode": {"choices": MERGE_MODES, "default": "update", "help": "what a merge may do"},
@@ -217,7 +256,19 @@ FLAGS = {
 COMMANDS: dict[str, tuple[Command, *tuple[str, ...]]] = {
     "suggest": (_suggest, "--scores-path", "--my-list-path", "--neighbours", "--measure"),
     "suggest-sql": (_suggest_sql, "--scores-path", "--my-list-path", "--neighbours", "--sql"),
-    "publish": (_publish, "--data-path", "--destination", "--topic"),
+    "publish": (
+        _publish,
+        "--data-path",
+        "--destination",
+        "--topic",
+        "--quarantine",
+        "--compression",
+        "--messages-per-send",
+    ),
+    "ingest": (_ingest, "--config", "--data-path", "--day"),
+    "migrate": (_migrate, "--config"),
+    "purge": (_purge, "--config", "--accounts-path"),
+    "train": (_train, "--config", "--model"),
     "convert": (_convert, "--config", "--data-path"),
     "quarantine": (_quarantine, "--config", "--data-path"),
     "land": (_land, "--config", "--source", "--roll-count"),
