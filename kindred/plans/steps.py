@@ -20,16 +20,6 @@ from kindred.sources.warehouse import Warehouse
 from kindred.sources.xml_exports import parse_exports
 
 
-def scan_profile_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed lines of the personal list, with the dump's number of entries for each title."""
-    inputs = Inputs(spark, data_dir)
-    lines = with_types(inputs.list_records(), LIST_CELLS)
-    entries = summarise(inputs.table("list_entries"), ["anime_id"], entries="count(*)")
-    return lines.join(entries, "anime_id", "left").selectExpr(
-        "line_no", *LIST_CELLS, "coalesce(entries, 0) AS dump_entries"
-    )
-
-
 def csv_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event in each dump line that can be published, with the line's place."""
     screened = events.screen_records(Inputs(spark, data_dir).dump_records())

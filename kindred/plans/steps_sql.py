@@ -5,7 +5,6 @@ from kindred.plans.inputs_sql import (
     CSV_PROFILE,
     CSV_RATINGS,
     DUMP_RATINGS,
-    LISTED,
     PROFILE,
     PUBLISHED,
     RATINGS,
@@ -21,11 +20,6 @@ _WAREHOUSE = f"WITH {STORED_TABLES}, {recommender('log_cosine')}"
 _CO_RATINGS = """SELECT anime_id, user_name, ratings.score, profiles.score AS profile_score
 FROM ratings JOIN profiles USING (anime_id)"""
 
-SCAN_PROFILE_CSV = f"""
-WITH {LISTED}
-SELECT *, (SELECT count(*) FROM list_entries WHERE anime_id = listed.anime_id) AS dump_entries
-FROM listed"""
-
 CSV_TO_EVENTS = f"WITH {PUBLISHED} FROM published"
 
 ENCODE_EVENT_JSON = f"""
