@@ -2,7 +2,7 @@
 
 1. Documents with equal shingle sets are linked at once, and one of them stands for the rest.
 2. Signatures are cut into bands, and sets that agree on a band share a bucket.
-3. Each member of a bucket is verified, on the full sets, against the bucket's smallest set.
+3. Each member of a bucket is verified, on the full sets, against the most central one.
 4. Where the other members of a bucket still lie in different components, they go through an exact
    prefix filter (Xiao et al., 2008), and what it lets through is verified too.
 
@@ -134,11 +134,17 @@ def _shared(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """``(bucket, id, pivot)`` for the buckets with several sets, whose smallest is the pivot."""
-    members = sets.selectExpr("explode(buckets) AS bucket", "doc_id AS id", "size")
-    pivot = F.min_by("id", F.shiftleft("size", 32) + F.hash("id")).alias("pivot")
-    pivots = never_broadcast(_shared(members, "bucket", pivot))
-    return written(members.join(pivots, "bucket").select("bucket", "id", "pivot"))
+    """``(bucket, id, pivot)`` for the buckets with several sets.
+
+    The pivot is the member that meets the most others over all its buckets. In a crowd of near
+    copies that is the text which they vary, and which is therefore similar to the most of them.
+    """
+    members = sets.selectExpr("explode(buckets) AS bucket", "doc_id AS id")
+    members = members.join(never_broadcast(_shared(members, "bucket")), "bucket")
+    meetings = F.sum("n").over(Window.partitionBy("id")).alias("meetings")
+    members = written(members.select("bucket", "id", meetings))
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("meetings", "id"))["id"].alias("pivot"))
+    return written(members.join(never_broadcast(written(pivots)), "bucket").drop("meetings"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
