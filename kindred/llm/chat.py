@@ -88,7 +88,7 @@ class Template:
 def format_conversations(
     events: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans`` for each conversation's parts.
+    """``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans`` per part of a conversation.
 
     Part ``p`` has the turns from ``p * part_turns`` on, and a conversation is its parts in order.
     Messages stand in the order of ``turn`` and ``message_id``.

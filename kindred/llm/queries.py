@@ -36,7 +36,6 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_words",
         "n_removed",
         F.sha2(F.concat_ws(" ", words(F.col("text"))), 256).alias("kept_sha256"),
-        F.size("repeats").cast("long").alias("n_repeats"),
     )
 
 

@@ -1,9 +1,9 @@
 """Allowing and blocking URLs by pattern rules, through an index of the rules' rarest tokens.
 
 A token is a run of ASCII letters and digits. A rule can fit only URLs that have each of its whole
-tokens, so it is filed under just one: the one that the fewest of the URLs have. A URL's tokens fetch
-the rules filed under them, and only those run their regular expression. Rules are a DataFrame, so
-the list may be as long as any block list.
+tokens, so it is filed under just one: the one that the fewest of the URLs have. A URL's tokens
+fetch the rules filed under them, and only those run their regular expression. Rules are a
+DataFrame, so the list may be as long as any block list.
 
 A rule is matched against the URL without its scheme and fragment, and with its host lower-cased.
 """

@@ -26,6 +26,12 @@ def prose(chance: random.Random, count: int, letters: str = "abcdefgé日") -> l
     return ["".join(chance.choices(letters, k=chance.randint(1, 11))) for _ in range(count)]
 
 
+def passage(language: str, count: int, seed: int = 0) -> str:
+    """Words of the made-up language "ka" or "ze"."""
+    vocabulary = prose(random.Random(language), 200, {"ka": "kaloimu", "ze": "zerwstö"}[language])
+    return " ".join(random.Random(seed).choices(vocabulary, k=count))
+
+
 def with_clashes(table: DataFrame) -> DataFrame:
     return table.withColumns({name: F.lit("clash") for name in CLASHING})
 
@@ -63,7 +69,8 @@ def repetitive_corpus(seed: int) -> list[tuple]:
     for period in range(1, 12):
         loop = prose(chance, period) * 30
         texts += [" ".join(loop[: 20 + period]), " ".join(prose(chance, period) * 40)]
-    texts += ["\x00" * 49, "\x00" * 50, "\x00" * 61, "é" * 40, "è" + "é" * 25, "ab" * 200, "ba" * 30]
+    texts += ["\x00" * 49, "\x00" * 50, "\x00" * 61]
+    texts += ["é" * 40, "è" + "é" * 25, "ab" * 200, "ba" * 30]
     texts += chance.choices(texts, k=30)
     chance.shuffle(texts)
     docs = list(enumerate(texts, -5))

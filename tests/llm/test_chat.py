@@ -11,7 +11,10 @@ from kindred.llm.chat import Template, digest_conversations, format_conversation
 from tests.helpers import frame
 from tests.llm.corpora import with_clashes
 
-EVENT = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
+EVENT = (
+    "conv_id bigint, turn bigint, message_id bigint, seq bigint,"
+    " kind string, role string, text string"
+)
 HAZARDS = [*Template().reserved, "&", "#", "60;", "&#38;", "<", "|", ">", "\n", "s", "😀"]
 HOSTILE = st.lists(st.sampled_from(HAZARDS)).map("".join)
 
@@ -51,8 +54,8 @@ def test_nulls_and_ties(spark):
         (1, 0, 0, 2, None, "user", "skipped"),
         (2, -1, 0, 0, "typing", "user", "skipped"),
     ]
-    parts = {row[:2]: list(Template().parse(row.text)) for row in formatted(spark, events).collect()}
-    assert parts == {
+    parts = formatted(spark, events).collect()
+    assert {row[:2]: list(Template().parse(row.text)) for row in parts} == {
         (None, None): [("", "")],
         (1, 0): [("assistant", "abc"), ("user", "second")],
         (1, None): [("user", "last")],

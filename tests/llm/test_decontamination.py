@@ -41,7 +41,8 @@ def planted():
     texts = []
     for item in items:
         half, part = len(item) // 2, item[: chance.randint(len(item) // 2, len(item))]
-        texts.append(prose(chance, chance.randrange(900)) + item + prose(chance, chance.randrange(9)))
+        before, after = prose(chance, chance.randrange(900)), prose(chance, chance.randrange(9))
+        texts.append(before + item + after)
         texts.append(prose(chance, 40) + part)
         texts.append(item[half:] + prose(chance, 700) + item[:half])
     texts += [items[4][:11], items[4][:10], prose(chance, 100_000) + items[5] + items[6]]

@@ -1,23 +1,15 @@
 """Language guesses: held-out accuracy, rejections and odd rows."""
 
-import random
-
 from kindred.llm import queries
 from kindred.llm.language_id import fit_dictionaries, identify_languages
 from tests.helpers import frame
-from tests.llm.corpora import docs_frame, ordered, prose, stored, with_clashes
+from tests.llm.corpora import docs_frame, ordered, passage, stored, with_clashes
 
 LABELLED = "text string, lang string"
-# Two made-up languages.
-VOCABULARIES = {"ka": prose(random.Random(1), 80, "kaloimu"), "ze": prose(random.Random(2), 80, "zerwstö")}
-
-
-def sentence(language, count, seed=0):
-    return " ".join(random.Random(seed).choices(VOCABULARIES[language], k=count))
 
 
 def learn(spark, **options):
-    rows = [(sentence(language, 50, n), language) for language in VOCABULARIES for n in range(30)]
+    rows = [(passage(language, 50, n), language) for language in VOCABULARIES for n in range(30)]
     rows += [(None, "xx"), ("123", "yy"), ("unlabelled", None), rows[0]]
     return fit_dictionaries(with_clashes(frame(spark, rows, LABELLED)), **options)
 
@@ -34,12 +26,12 @@ def test_held_out_documents_are_recognised(spark, sample_dir):
 
 def test_the_sample_is_bounded_and_only_usable_rows_teach(spark):
     dictionaries = learn(spark, sample_docs=5, dictionary_bytes=300)
-    assert {language: len(text) for language, text in dictionaries.items()} == {"ka": 300, "ze": 300}
+    assert {name: len(text) for name, text in dictionaries.items()} == {"ka": 300, "ze": 300}
 
 
 def test_clear_unknown_letterless_and_very_long_texts(spark):
-    mostly_ze = sentence("ka", 2000, 99) + " " + sentence("ze", 200_000, 99)
-    docs = [(None, sentence("ka", 20, 99)), (1, mostly_ze), (2, "日本語の文"), (3, None), (3, None)]
+    mostly_ze = passage("ka", 2000, 99) + " " + passage("ze", 200_000, 99)
+    docs = [(None, passage("ka", 20, 99)), (1, mostly_ze), (2, "日本語の文"), (3, None), (3, None)]
     docs += [(4, ""), (5, "12 + 3 = 15 😀")]
     results = ordered(identify_languages(docs_frame(spark, docs), learn(spark)).collect())
     assert [(row.lang_pred, row.rejected) for row in results[:2]] == [("ka", False), ("ze", False)]
@@ -48,7 +40,7 @@ def test_clear_unknown_letterless_and_very_long_texts(spark):
 
 
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
-    text = sentence("ka", 50)
+    text = passage("ka", 50)
     twins = {"second": text.encode(), "first": text.encode()}
     docs = docs_frame(spark, [(1, text)])
     assert identify_languages(docs, twins).collect() == [(1, "second", 0.0, True)]
@@ -57,5 +49,6 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
 
 def test_nothing_to_learn_from_and_nothing_to_judge(spark):
     nothing = fit_dictionaries(frame(spark, [], LABELLED))
-    assert identify_languages(docs_frame(spark, [(1, "word")]), nothing).first()[1:] == ("und", 0, True)
+    guesses = identify_languages(docs_frame(spark, [(1, "word")]), nothing)
+    assert guesses.collect() == [(1, "und", 0, True)]
     assert identify_languages(docs_frame(spark, []), {"ka": b"kalo"}).count() == 0

@@ -47,7 +47,8 @@ def test_groups_agree_with_brute_force(spark):
     road = prose(chance, 400)
     chain = [road[start : start + 100] for start in range(0, 300, 10)]
     edge = prose(chance, 45)
-    texts = [*chain, edge[:34], edge[:44], edge[11:], ["Two", "WORDS"], ["two", "words"], ["É"], ["é"]]
+    texts = [*chain, edge[:34], edge[:44], edge[11:]]
+    texts += [["Two", "WORDS"], ["two", "words"], ["É"], ["é"]]
     chance.shuffle(texts)
     docs = repetitive_corpus(0) + list(enumerate(map(" ".join, texts), 1000))
     assert rows(near_duplicate_groups(docs_frame(spark, docs))) == brute_force(docs)
@@ -65,7 +66,8 @@ def test_pairs_hidden_in_a_crowd_just_under_the_threshold_are_found(spark):
 
 
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
-    table = docs_frame(spark, [(2, "a b c"), (1, "A B C"), (1, "A B C"), (3, None), (None, "a b c")])
+    docs = [(2, "a b c"), (1, "A B C"), (1, "A B C"), (3, None), (None, "a b c")]
+    table = docs_frame(spark, docs)
     kept = drop_near_duplicates(table, Likeness(shingle_words=2))
     assert kept.columns == table.columns
     assert rows(kept.select("doc_id", "text")) == [(None, "a b c"), (1, "A B C"), (3, None)]
@@ -81,7 +83,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     links = [*zip(path, path[1:]), *((9999, leaf) for leaf in range(1000, 3000)), (7000, 7000)]
     chance.shuffle(links)
     result = components(frame(spark, links, "a bigint, b bigint").repartition(16))
-    assert rows(result) == sorted(item for item in smallest_reachable(links).items() if len(set(item)) > 1)
+    expected = smallest_reachable(links).items()
+    assert rows(result) == sorted((node, least) for node, least in expected if node != least)
 
 
 def test_components_when_every_batch_holds_one_link(spark):

@@ -1,23 +1,14 @@
 """The corpus pipeline on a made-up corpus in which each stage has something to do."""
 
-import random
-
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from kindred.runtime import written
 from tests.helpers import write_parquet
-from tests.llm.corpora import prose, with_clashes
+from tests.llm.corpora import passage, with_clashes
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-VOCABULARIES = {"ka": prose(random.Random(1), 300, "kaloimu"), "ze": prose(random.Random(2), 300, "zerwstö")}
-
-
-def passage(language, count, seed):
-    return " ".join(random.Random(seed).choices(VOCABULARIES[language], k=count))
-
-
 QUOTE, ITEM = passage("ka", 60, 10), passage("ze", 20, 11)
 DOCUMENTS = [
     (1, f"{passage('ka', 200, 1)}\n{QUOTE}", "ka", "web", None),
@@ -52,7 +43,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, tokenizer):
     shortened = f"{passage('ka', 200, 3)} "
     assert (kept[1], kept[3]) == (DOCUMENTS[0], (3, shortened, "ka", None, len(shortened)))
 
-    pieces = sorted(corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect(), key=lambda r: r.piece)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder).orderBy("piece").collect()
     for doc_id, text, *_ in kept.values():
         ids = np.frombuffer(b"".join(row.ids for row in pieces if row.doc_id == doc_id), "<u4")
         assert tokenizer.decode(ids[:-1].tolist()) == text

@@ -1,22 +1,16 @@
-"""The corpus queries on the sample tables, against the brute-force versions."""
+"""The corpus queries on the sample tables, against SQL or brute force."""
 
 import zlib
 from hashlib import sha256
-from urllib.parse import urlsplit
 
+import duckdb
 import numpy as np
 import pytest
 
-from kindred.llm import queries
+from kindred.llm import queries, queries_sql
 from tests.helpers import rows
-from tests.llm import (
-    test_decontamination,
-    test_near_duplicates,
-    test_quality_rules,
-    test_suffix_arrays,
-    test_suffix_trees,
-)
-from tests.llm.corpora import stored
+from tests.llm import test_quality_rules, test_suffix_arrays
+from tests.llm.corpora import ordered, stored
 
 
 @pytest.fixture(scope="module")
@@ -24,11 +18,17 @@ def docs(sample_dir):
     return sorted(stored(sample_dir, "documents", "doc_id", "text"))
 
 
-def test_substring_dedup(spark, sample_dir, docs):
-    assert [row[:4] for row in rows(queries.substring_dedup(spark, sample_dir))] == [
-        (*counts, sha256(kept.encode()).hexdigest())
-        for *counts, kept in test_suffix_trees.brute_force(docs)
-    ]
+@pytest.mark.parametrize(
+    "name", ["substring_dedup", "minhash_near_dedup", "url_verdicts", "benchmark_decontamination"]
+)
+def test_query_agrees_with_its_statement(spark, sample_dir, name):
+    with duckdb.connect() as connection:
+        for table in ("documents", "pages", "benchmark"):
+            connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+        expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
+    result = getattr(queries, name)(spark, sample_dir)
+    assert result.columns == expected.column_names
+    assert rows(result) == ordered(tuple(row.values()) for row in expected.to_pylist())
 
 
 def test_suffix_array_dedup(spark, sample_dir, docs):
@@ -38,18 +38,6 @@ def test_suffix_array_dedup(spark, sample_dir, docs):
     ]
 
 
-def test_minhash_near_dedup(spark, sample_dir, docs):
-    expected = test_near_duplicates.brute_force(docs)
-    assert rows(queries.minhash_near_dedup(spark, sample_dir)) == expected
-
-
-def test_benchmark_decontamination(spark, sample_dir, docs):
-    items = stored(sample_dir, "benchmark", "item_id", "text")
-    expected = test_decontamination.brute_force(docs, items)
-    assert any(row[1] for row in expected)
-    assert rows(queries.benchmark_decontamination(spark, sample_dir)) == expected
-
-
 def test_quality_rules_keep_good_documents_and_reject_bad_ones(spark, sample_dir, docs):
     results = rows(queries.quality_rules(spark, sample_dir))
     assert [row[:7] for row in results] == [test_quality_rules.measures(*doc) for doc in docs]
@@ -70,18 +58,6 @@ def test_sequence_packing(spark, sample_dir, docs, tokenizer):
     pieces = queries.sequence_packing(spark, sample_dir).collect()
     total = sum(map(len, ids.values()))
     assert sum(row.length for row in pieces) == total
-    assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length]) for row in pieces)
+    for row in pieces:
+        assert row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length])
     assert len({row.sequence_id for row in pieces}) < 1.02 * total / 2048
-
-
-def test_url_verdicts(spark, sample_dir):
-    expected = []
-    for page_id, url in sorted(stored(sample_dir, "pages", "page_id", "url")):
-        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
-        fitting = [
-            site + start
-            for _, site, start in queries.SITE_RULES
-            if f".{host}".endswith(f".{site}") and path.startswith(start)
-        ]
-        expected.append((page_id, host, path, max(fitting, key=len, default=None)))
-    assert [row[:4] for row in rows(queries.url_verdicts(spark, sample_dir))] == expected

@@ -45,7 +45,8 @@ def test_agrees_with_brute_force_in_any_layout(spark, width, shelf_bytes):
 def test_a_crowded_phrase_in_many_contexts_and_a_very_long_loop(spark):
     chance = random.Random(1)
     phrase = "one phrase that is said in very many places"
-    texts = [" ".join([*prose(chance, 3, "ab"), phrase, *prose(chance, 3, "ab")]) for _ in range(3000)]
+    contexts = [(prose(chance, 3, "ab"), prose(chance, 3, "ab")) for _ in range(3000)]
+    texts = [" ".join([*before, phrase, *after]) for before, after in contexts]
     docs = list(enumerate([*texts, "a" * 60, "a" * 500_000 + " end"]))
     assert found(spark, docs, shelf_bytes=100_000) == brute_force(docs)
 

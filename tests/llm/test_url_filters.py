@@ -12,6 +12,7 @@ from tests.llm.corpora import with_clashes
 
 PAGES = "page_id bigint, url string"
 RULES = [*(site_rule(*rule) for rule in SITE_RULES), pattern_rule("block", "^casino^")]
+LONG_PATH = "/b" * 100_000 + "/Casino"
 CASES = {
     "https://WWW.Example.ORG/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
     "http://example.org/en/123": ("example.org", "/en/123", "example.org/en/1", "block"),
@@ -25,7 +26,7 @@ CASES = {
     "http://casino-win.com/fr/": ("casino-win.com", "/fr/", "com/fr/", "allow"),
     "http://casino-win.com/en/": ("casino-win.com", "/en/", None, "block"),
     "http://a.net/casinos#casino": ("a.net", "/casinos", None, "allow"),
-    "http://a.net/" + "b/" * 100_000 + "Casino": ("a.net", "/b" * 100_000 + "/Casino", None, "block"),
+    f"http://a.net{LONG_PATH}": ("a.net", LONG_PATH, None, "block"),
     "example.org/es/": ("", "", None, "allow"),
     "": ("", "", None, "allow"),
     None: ("", "", None, "allow"),
@@ -47,13 +48,14 @@ def test_the_index_finds_what_trying_every_pattern_finds(spark):
     def draw(choices, most):
         return "".join(chance.choices(choices, k=chance.randint(2, most)))
 
-    patterns = {draw(["", "|"], 2) + draw([*parts, "*", "^"], 5) + chance.choice(["", "|"]) for _ in range(300)}
-    rules = [pattern_rule("block", pattern) for pattern in patterns]
+    def longest_fitting(address):
+        fitting = [r.name for r in rules if re.search(r.regex.replace(r"\z", r"\Z"), address)]
+        return max(fitting, key=lambda name: (len(name), name), default=None)
+
+    shapes = chance.choices(["{}", "||{}", "{}|"], k=300)
+    rules = [pattern_rule("block", shape.format(draw([*parts, "*", "^"], 5))) for shape in shapes]
     addresses = [draw(parts[:6], 4).lower() + "/" + draw(parts, 6) for _ in range(500)]
-    expected = [
-        max(((len(r.name), r.name) for r in rules if re.search(r.regex.replace(r"\z", r"\Z"), url)), default=[None])[-1]
-        for url in addresses
-    ]
+    expected = list(map(longest_fitting, addresses))
     pages = enumerate(f"http://{address}" for address in addresses)
     assert [row[5] for row in judged(spark, pages, rules)] == expected
 
@@ -72,7 +74,8 @@ def test_ties_repeated_rows_and_null_ids(spark):
 
 
 def test_no_rules_and_no_pages(spark):
-    assert judged(spark, [(1, "a://b/")], [], default="block") == [(1, "b", "/", None, "block", None)]
+    [unruled] = judged(spark, [(1, "a://b/")], [], default="block")
+    assert unruled == (1, "b", "/", None, "block", None)
     assert judged(spark, [], RULES) == []
 
 
