@@ -53,10 +53,10 @@ def report_imbalances(ledger: DataFrame) -> None:
     """Warn of each stage that holds more or fewer lines than were published."""
     passed_on = ledger.where("stage != 'publish' OR outcome = 'published'")
     totals = dict(summarise(passed_on, ["stage"], lines="sum(line_count)").collect())
-    published = totals.get("publish", 0)
+    sent = totals.get("publish", 0)
     for stage in LATER_STAGES:
-        if (held := totals.get(stage, 0)) != published:
-            LOG.warning("The %s stage holds %d lines, but %d were published", stage, held, published)
+        if (held := totals.get(stage, 0)) != sent:
+            LOG.warning("The %s stage holds %d lines, but %d were published", stage, held, sent)
 
 
 def _count_stored(warehouse: Warehouse, day_key: str) -> list[DataFrame]:

@@ -22,7 +22,7 @@ APPLIED = "_applied"
 
 
 def purge_accounts(accounts: DataFrame, warehouse: Warehouse, zone: LandingZone) -> DataFrame:
-    """Remove the ``user_name`` values of ``accounts`` from the base, the batches and the landing files.
+    """Remove each ``user_name`` of ``accounts`` from the base, the batches and the landing files.
 
     Returns ``(store, segment, removed_rows, removed_accounts, kept_rows)`` for the base, each
     batch date and each landing folder that had rows. The kept rows are counted afterwards.
@@ -45,7 +45,7 @@ def _marked(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _report(removed: DataFrame, kept: DataFrame) -> DataFrame:
-    """From ``(segment, user_name, rows)`` of the removed rows and ``(segment)`` of the kept ones."""
+    """From ``(segment, user_name, rows)`` of removed rows and ``(segment)`` of kept ones."""
     return (
         summarise(
             removed,

@@ -90,7 +90,7 @@ class KeyedTable(Table):
     The table's location lists the current folder of each partition, so any reader of the table sees
     a batch whole or not at all.
 
-    Partitions that this object wrote are deleted ``kept_versions`` updates after it superseded them.
+    A partition that this object wrote is deleted ``kept_versions`` updates after its replacement.
     """
 
     def __init__(
@@ -148,7 +148,7 @@ class KeyedTable(Table):
         self.rewrite(touched, rows)
 
     def rewrite(self, numbers: Collection[int], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions ``numbers`` and of those they are in."""
+        """Make ``rows`` all the content of their own partitions and of those in ``numbers``."""
         updates, before = self._updates(), self.partitions()
         version = updates.unused()
         placed = self._placed(rows.to(self.read().schema)).repartition("part")

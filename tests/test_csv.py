@@ -71,7 +71,8 @@ def test_every_line_after_a_broken_quote_is_published_or_rejected(
     spark, tmp_path, warehouse, split_bytes
 ):
     lines = [dump_line("ann", number, 7) for number in range(200)]
-    lines[9], lines[19] = dump_line("ann", 9, 7, tags='"oops'), dump_line('o"neil', 9, 7, tags='"oops')
+    lines[9] = dump_line("ann", 9, 7, tags='"oops')
+    lines[19] = dump_line('o"neil', 9, 7, tags='"oops')
     lines[29], lines[39] = dump_line('"never closed', 9, 7), '"a","x7",1,,,"5",2'
     path = write_lines(tmp_path / "dump.csv", [DUMP_HEADER, *lines])
     topic = open_topic(str(tmp_path / "topics"))

@@ -62,7 +62,7 @@ def test_a_new_catalog_and_another_bucket_count_find_the_updated_table(spark, se
     assert rows(base.read()) == [("a", 1, 6), ("b", 1, 6), ("c", 1, 6), ("d", 1, 5)]
 
 
-def test_a_late_event_joins_sessions_across_midnight_and_spares_older_days(spark, tmp_path, warehouse):
+def test_a_late_event_joins_two_sessions_and_spares_older_days(spark, tmp_path, warehouse):
     def deliver(number, *minutes):
         times = [MIDNIGHT + timedelta(minutes=minute) for minute in minutes]
         events = [message(number, time, "ann", number, 7, 2) for time in times]

@@ -46,8 +46,8 @@ def test_a_migration_that_stops_between_two_names_is_completed_once(legacy, monk
         migration.migrate(legacy)
 
     assert migration.migrate(legacy) == ["user_score_240305", "user_score_240306"]
-    merged = [*[(None, None, None)] * 2, ("bob", 1, 2), ("bob", 2, 10), ("bob", 3, 6), ("bob", 4, 7)]
-    assert rows(legacy.read("completed_list")) == merged
+    merged = [("bob", 1, 2), ("bob", 2, 10), ("bob", 3, 6), ("bob", 4, 7)]
+    assert rows(legacy.read("completed_list")) == [(None, None, None)] * 2 + merged
     assert legacy.read("suggestion").collect() == [(4, pytest.approx(7)), (3, pytest.approx(6))]
     assert legacy.text_tables() == [f"{name}_original" for name in TEXT_TABLES]
     for name in ("my_completed_list", "user_score_240305"):
@@ -72,8 +72,8 @@ def test_a_ledger_accounts_for_every_line_and_reports_a_stage_that_differs(
 ):
     settings = replace(settings, union_folder="whole", compression="zstd", messages_per_send=1)
     warehouse, bad = Warehouse(spark, settings), '"a","x7",,,,5,2'
-    lines = [DUMP_HEADER, dump_line("a", 1, 7, tags='"two\nlines"'), " ", bad, dump_line("a", 2, 300)]
-    dump = write_lines(tmp_path / "dump.csv", lines)
+    lines = [dump_line("a", 1, 7, tags='"two\nlines"'), " ", bad, dump_line("a", 2, 300)]
+    dump = write_lines(tmp_path / "dump.csv", [DUMP_HEADER, *lines])
     assert rows(ingest_dump(warehouse, dump, "24-3-5")) == [
         ("compact", DAY, "stored", 2),
         ("land", DAY, "stored", 2),
@@ -87,7 +87,7 @@ def test_a_ledger_accounts_for_every_line_and_reports_a_stage_that_differs(
     assert (day_folder(settings, DAY) / "whole" / "_SUCCESS").exists()
     assert "were published" not in caplog.text
 
-    write_lines(day_folder(settings, DAY) / f"{settings.file_prefix}.other", [payload("b", 1, 1, 2)])
+    write_lines(day_folder(settings, DAY) / "anime-events.other", [payload("b", 1, 1, 2)])
     ingest_dump(warehouse, dump, DAY)
     assert "The land stage holds 3 lines, but 2 were published" in caplog.text
 

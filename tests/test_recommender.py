@@ -130,7 +130,7 @@ def test_many_profiles_are_joined_to_the_ratings_once(spark):
             yield batch
 
     ratings = ratings_frame(spark, {"ann": {1: 5, 2: 6}, "bob": {1: 7}})
-    profiles = frame(spark, [(1, 1, 5), (2, 2, 5)], "profile_id bigint, anime_id bigint, score bigint")
+    profiles = frame(spark, [(1, 1, 5), (2, 2, 5)], f"profile_id bigint, {PROFILE_SCHEMA}")
     found = find_neighbours_for_many(ratings.mapInArrow(counted, ratings.schema), profiles, count=1)
     assert rows(found.select("profile_id", "user_name")) == [(1, "bob"), (2, "ann")]
     assert reads.value == 3
