@@ -106,6 +106,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return broadcast_within(rows, row_count)
 
 
+def written_for_join(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` of a fixed width as a table, and mark them for broadcast if they are few.
+
+    Beyond the limit, Spark can split the hot keys of a join only because both sides are stored.
+    """
+    rows = written(rows)
+    return broadcast_within(rows, rows.count())
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions. Left unset on one machine, it is the cores."""
     if _is_single_machine(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
