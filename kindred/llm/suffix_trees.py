@@ -47,6 +47,8 @@ from kindred.llm.texts import (
 
 REPEAT = "struct<start: long, stop: long, source_id: long, source_start: long>"
 RESULT = f"n_words long, n_removed long, repeats array<{REPEAT}>, text string"
+SYMBOL = np.dtype("<u2")
+CHECK_SYMBOLS = 4
 GROUPS_PER_SHELF = 2
 # A prefix is crowded when it begins more than one part in this many of a group's suffixes.
 PREFIXES_PER_GROUP = 8
@@ -76,7 +78,7 @@ def remove_repeats(
     shelves = Shelves(docs, carried, shelf_bytes)
     groups = GROUPS_PER_SHELF * shelves.count
     crowded = crowded_prefixes(docs, min_words, groups * PREFIXES_PER_GROUP)
-    sieve = Sieve(shelves.count, min_words, -(-min_words // 2), gram_hashes)
+    sieve = Sieve(shelves.count, min_words, min_words - 2 * min_words // 5, gram_hashes)
     search = _Search(sieve, groups, docs.sparkSession.sparkContext.broadcast(crowded))
 
     anchors = sieve.shared_anchors(shelves, word_hashes)
@@ -133,7 +135,7 @@ class Subtrees:
 
 
 def _symbols(hashes: np.ndarray) -> np.ndarray:
-    return hashes.astype("<u4")
+    return hashes.astype(SYMBOL)
 
 
 def _extended(prefixes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -156,7 +158,8 @@ def _locally_crowded(words: Ragged, depth: int, parts: int) -> Iterator[pa.Recor
 class _Suffixes:
     """A shelf's suffixes that passed the sieve. Of equal ones, the earliest becomes a leaf.
 
-    A path has a 32-bit symbol per word, and then a check of the words' full hashes.
+    A path has a 16-bit symbol per word. It ends in a 64-bit hash of all its words, which parts
+    the suffixes whose symbols agree by chance.
     """
 
     def __init__(self, sieve: Sieve, shelf: Shelf, parcels: pa.Table):
@@ -166,8 +169,9 @@ class _Suffixes:
         self.positions = stretches.starts[owners] + steps
         texts = np.searchsorted(words.bounds, self.positions, "right") - 1
         self.doc_ids, self.starts = shelf.first_ids[texts], self.positions - words.bounds[texts]
-        paths = windows_at(_symbols(words.values), self.positions, sieve.window + 1)
-        paths[:, -1] = _symbols(gram_hashes(words.values, sieve.window)[self.positions])
+        paths = windows_at(_symbols(words.values), self.positions, sieve.window + CHECK_SYMBOLS)
+        checks = gram_hashes(words.values, sieve.window)[self.positions]
+        paths[:, sieve.window :] = checks.view(SYMBOL).reshape(-1, CHECK_SYMBOLS)
         self.leaves, self.leaf_of = earliest_equal(as_strings(paths), self.doc_ids, self.starts)
         self.paths = paths[self.leaves]
 
@@ -189,7 +193,8 @@ class _Search:
     @property
     def outward(self) -> Route:
         fields = ("shelf", "ticket", "doc_id", "start")
-        return Route("leaf", self.groups, fields, 4 * (self.sieve.window + 1))
+        path_bytes = SYMBOL.itemsize * (self.sieve.window + CHECK_SYMBOLS)
+        return Route("leaf", self.groups, fields, path_bytes)
 
     @property
     def homeward(self) -> Route:
@@ -197,7 +202,7 @@ class _Search:
 
     def send(self, shelf: Shelf, parcels: pa.Table) -> pa.Table:
         suffixes = _Suffixes(self.sieve, shelf, parcels)
-        prefixes = subtree_prefixes(suffixes.paths[:, :-1], self.crowded.value)
+        prefixes = subtree_prefixes(suffixes.paths[:, :-CHECK_SYMBOLS], self.crowded.value)
         return self.outward.pack(
             shelf.number,
             bucket=prefixes % np.uint64(self.groups),
@@ -210,7 +215,7 @@ class _Search:
 
     def later_leaves(self, parcels: pa.Table) -> pa.Table:
         records = self.outward.unpack(parcels)
-        paths = np.ascontiguousarray(records["body"]).view("<u4")
+        paths = np.ascontiguousarray(records["body"]).view(SYMBOL)
         nodes = Subtrees(paths).deep_nodes(paths.shape[1])
         leaves, (node_of, _) = nodes.values, unroll(nodes.lengths)
         earliest, _ = earliest_equal(node_of, records["doc_id"][leaves], records["start"][leaves])

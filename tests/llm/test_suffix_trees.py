@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 
 from kindred.llm.arrays import windows_at
-from kindred.llm.suffix_trees import Subtrees, crowded_prefixes, remove_repeats, subtree_prefixes
+from kindred.llm.suffix_trees import (
+    SYMBOL,
+    Subtrees,
+    crowded_prefixes,
+    remove_repeats,
+    subtree_prefixes,
+)
 from kindred.llm.texts import utf8, word_hashes
 from tests.helpers import rows
 from tests.llm.corpora import docs_frame, ordered, prose, rank, repetitive_corpus, split_words
@@ -70,10 +76,13 @@ def test_prefixes_grow_until_their_subtrees_are_small(spark):
     chance = random.Random(2)
     text = " ".join(f"once upon a time {chance.random()}" for _ in range(2000))
     crowded = crowded_prefixes(docs_frame(spark, [(1, text)]), 20, 50)
-    symbols = word_hashes(utf8(pa.array([text]))).values.astype(np.uint32)
+    symbols = word_hashes(utf8(pa.array([text]))).values.astype(SYMBOL)
     paths = windows_at(symbols, np.arange(len(symbols) - 19), 20)
     assert len(crowded) == 1 + 4 + 3 + 2 + 1
-    assert max(Counter(subtree_prefixes(paths, crowded)).values()) == 1
+    # Only the numbers that have the same symbol share a subtree.
+    assert max(Counter(subtree_prefixes(paths, crowded)).values()) == max(
+        Counter(symbols[4::5]).values()
+    )
 
 
 def test_deep_nodes_gather_the_leaves_that_share_a_prefix():
