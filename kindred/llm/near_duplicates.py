@@ -31,7 +31,7 @@ from kindred.llm.texts import (
     word_hashes,
 )
 from kindred.llm.union_find import components
-from kindred.runtime import checkpoint, never_broadcast, written
+from kindred.runtime import checkpoint, never_broadcast, written, written_for_join
 
 SKETCH = "doc_id long, size long, digest binary, buckets array<long>"
 BLOCK_BYTES = 1 << 20
@@ -65,7 +65,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     sketches = checkpoint(docs.mapInArrow(lambda batches: _sketch(batches, likeness), SKETCH))
     linkable = sketches.where("doc_id IS NOT NULL AND size > 0")
     originals = _shared(linkable, "digest", F.min("doc_id").alias("original"))
-    linkable = linkable.join(never_broadcast(originals), "digest", "left")
+    linkable = linkable.join(originals, "digest", "left")
     copies = linkable.where("doc_id != original").select("doc_id", "original")
     members = _bucket_members(linkable.where("original IS NULL OR doc_id = original"))
     texts = docs.toDF("id", "text")
@@ -79,7 +79,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     if not more_links.isEmpty():
         groups = components(groups.union(more_links))
 
-    labelled = sketches.join(never_broadcast(groups), F.col("doc_id") == F.col("id"), "left")
+    labelled = sketches.join(groups, F.col("doc_id") == F.col("id"), "left")
     return labelled.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -129,8 +129,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[p
 
 
 def _shared(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
-    """The keys of several rows. Storing them lets Spark split the hot ones in the join back."""
-    return written(rows.groupBy(key).agg(F.count("*").alias("n"), *measures).where("n > 1"))
+    """The keys that ``n`` > 1 rows have."""
+    counted = rows.groupBy(key).agg(F.count("*").alias("n"), *measures)
+    return written_for_join(counted.where("n > 1"))
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
@@ -140,11 +141,11 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     copies that is the text which they vary, and which is therefore similar to the most of them.
     """
     members = sets.selectExpr("explode(buckets) AS bucket", "doc_id AS id")
-    members = members.join(never_broadcast(_shared(members, "bucket")), "bucket")
+    members = members.join(_shared(members, "bucket"), "bucket")
     meetings = F.sum("n").over(Window.partitionBy("id")).alias("meetings")
     members = written(members.select("bucket", "id", meetings))
     pivots = members.groupBy("bucket").agg(F.max(F.struct("meetings", "id"))["id"].alias("pivot"))
-    return written(members.join(never_broadcast(written(pivots)), "bucket").drop("meetings"))
+    return written(members.join(written_for_join(pivots), "bucket").drop("meetings"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -167,10 +168,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
 
 def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``(id, label)`` of the members of buckets that span several components."""
-    labelled = members.join(never_broadcast(groups), "id", "left")
+    labelled = members.join(groups, "id", "left")
     labelled = labelled.selectExpr("bucket", "id", "coalesce(component, id) AS label")
     spans = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed"))
-    mixed = never_broadcast(written(spans.where("mixed")))
+    mixed = written_for_join(spans.where("mixed"))
     return labelled.join(mixed, "bucket", "semi").select("id", "label").distinct()
 
 
@@ -191,7 +192,7 @@ def _prefix_entries(docs: DataFrame, likeness: Likeness) -> DataFrame:
     sets = docs.mapInArrow(spell_out, "id long, label long, version long, shingles array<long>")
     sets = checkpoint(sets.withColumn("size", F.size("shingles")))
     entries = sets.select("id", "label", "version", "size", F.explode("shingles").alias("shingle"))
-    entries = entries.join(never_broadcast(_shared(entries, "shingle")), "shingle")
+    entries = entries.join(_shared(entries, "shingle"), "shingle")
     commonest_first = Window.partitionBy("id", "version").orderBy(F.desc("n"), "shingle")
     overlap = F.row_number().over(commonest_first).cast("long")
     reach = F.floor(overlap * (100 + likeness.min_percent) / likeness.min_percent) - F.col("size")
@@ -215,7 +216,7 @@ def _prefix_candidates(docs: DataFrame, likeness: Likeness) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    hopeful = entries.join(never_broadcast(contested), "shingle")
+    hopeful = entries.join(contested, "shingle")
     hopeful = written(hopeful.where("reach >= least_size AND size <= most_reach"))
     outsiders = hopeful.where("label != main_label").alias("outsider")
     pairs = hopeful.alias("other").join(never_broadcast(outsiders), "shingle")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.runtime import never_broadcast, written
+from kindred.runtime import broadcast_within, written, written_for_join
 
 POINTERS = "id long, component long"
 
@@ -20,16 +20,16 @@ def components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for links ``(id, id)``, where a component is named by its smallest id.
 
     That smallest id has no row of its own. Pointers are dealt out by the id that they start from,
-    so a component of any size is spread over all tasks.
+    so a component of any size is spread over all tasks. A small result is marked for broadcast.
     """
     pointers = links.toDF("id", "component").mapInArrow(_unite, POINTERS)
     while True:
         together = pointers.repartition("id").distinct().sortWithinPartitions("id")
         pointers = written(together.mapInArrow(_unite, POINTERS))
         if _form_stars(pointers):
-            return pointers
-        lowest = written(pointers.groupBy("id").agg(F.min("component")).toDF("component", "above"))
-        jumped = pointers.join(never_broadcast(lowest), "component", "left")
+            return broadcast_within(pointers, pointers.count())
+        lowest = pointers.groupBy("id").agg(F.min("component")).toDF("component", "above")
+        jumped = pointers.join(written_for_join(lowest), "component", "left")
         pointers = jumped.select("id", F.coalesce("above", "component").alias("component"))
 
 
