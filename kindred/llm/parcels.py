@@ -4,21 +4,29 @@ A shuffled Spark row costs some twenty bytes and a microsecond, several times wh
 fingerprint is worth. A task therefore bundles the records that go to one bucket into one row.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from kindred.llm.arrays import run_starts
+from kindred.runtime import shuffle_width
 
-PARCEL = "address long, kind string, payload binary"
+PARCEL = "address int, kind string, payload binary"
 # With more buckets than this, parcels would hold few records each, so they travel in two steps.
 MAX_FAN_OUT = 4096
 
 
+def dealt_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a column of numbers below ``count``. Hashing them would load the tasks unevenly."""
+    partitions = min(count, shuffle_width(rows.sparkSession))
+    return rows.repartitionById(partitions, number).groupBy(number)
+
+
 @dataclass(frozen=True)
 class Route:
     """The way of one ``kind`` of record to its bucket.
@@ -48,7 +56,12 @@ class Route:
 
         if self._relay_span == 1:
             return parcels
-        return parcels.groupBy("address").applyInArrow(forward, PARCEL)
+        return dealt_evenly(parcels, "address", self.buckets).applyInArrow(forward, PARCEL)
+
+    def answer(self, parcels: DataFrame, work: Callable[[np.ndarray], pa.Table]) -> DataFrame:
+        """Deliver the packed records, and let ``work`` turn those of each bucket into parcels."""
+        buckets = dealt_evenly(self.deliver(parcels), "address", self.buckets)
+        return buckets.applyInArrow(lambda received: work(self.unpack(received)), PARCEL)
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
         """The records of this kind in some parcels, as a structured array in no fixed order."""
@@ -87,7 +100,7 @@ class Route:
         ]
         return pa.table(
             {
-                "address": addresses[order[starts]],
+                "address": addresses[order[starts]].astype(np.int32),
                 "kind": pa.repeat(self.kind, len(starts)),
                 "payload": pa.array(payloads, pa.binary()),
             }

@@ -28,7 +28,7 @@ from kindred.llm.arrays import (
     sliding_min,
     unroll,
 )
-from kindred.llm.parcels import PARCEL, Route
+from kindred.llm.parcels import PARCEL, Route, dealt_evenly
 from kindred.llm.texts import id_and_text, utf8
 from kindred.runtime import broadcast_within, checkpoint
 
@@ -60,15 +60,15 @@ class Shelves:
         large = sizes.where(F.col("group_bytes") > shelf_bytes // 8)
         rows = rows.join(broadcast_within(large, large.count()), "text_hash", "left")
         salt = F.when(F.col("group_bytes").isNotNull(), F.col("doc_id"))
-        shelf = F.pmod(F.xxhash64("text_hash", salt), F.lit(self.count))
+        shelf = F.pmod(F.xxhash64("text_hash", salt), F.lit(self.count)).cast("int")
         self._rows = rows.withColumn("shelf", shelf).drop("text_hash", "group_bytes")
 
     def apply(self, work: Callable, schema: StructType | str, *parcels: DataFrame) -> DataFrame:
         """Call ``work(shelf)`` per shelf, or ``work(shelf, its parcels)`` if parcels are given."""
-        groups = self._rows.groupBy("shelf")
+        groups = dealt_evenly(self._rows, "shelf", self.count)
         if not parcels:
             return groups.applyInArrow(lambda rows: work(Shelf(rows)), schema)
-        mail = reduce(DataFrame.unionByName, parcels).groupBy("address")
+        mail = dealt_evenly(reduce(DataFrame.unionByName, parcels), "address", self.count)
         return groups.cogroup(mail).applyInArrow(lambda rows, own: work(Shelf(rows), own), schema)
 
     def result_schema(self, columns: str) -> StructType:
@@ -139,8 +139,7 @@ class Sieve:
                 shelf.number, bucket=anchors >> 32, shelf=shelf.number, anchor=anchors, count=counts
             )
 
-        def total(parcels: pa.Table) -> pa.Table:
-            records = counted.unpack(parcels)
+        def total(records: np.ndarray) -> pa.Table:
             records = records[np.argsort(records["anchor"])]
             starts = run_starts(records["anchor"])
             totals = np.add.reduceat(records["count"], starts)
@@ -152,8 +151,7 @@ class Sieve:
                 crowded=totals[totals > 1] > CROWDED_ANCHOR,
             )
 
-        counts = counted.deliver(shelves.apply(count, PARCEL))
-        return self._shared.deliver(counts.groupBy("address").applyInArrow(total, PARCEL))
+        return self._shared.deliver(counted.answer(shelves.apply(count, PARCEL), total))
 
     def passed(self, symbols: Ragged, parcels: pa.Table) -> tuple[Stretches, np.ndarray]:
         """A shelf's stretches with a shared anchor, and which of them have a crowded one."""

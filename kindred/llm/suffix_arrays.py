@@ -66,8 +66,7 @@ def remove_earlier_matches(
     search = _Search(Sieve(shelves.count, min_bytes, gram, _hash_grams), whole_characters)
 
     anchors = search.sieve.shared_anchors(shelves, lambda data: data)
-    stretches = search.outward.deliver(shelves.apply(search.send, PARCEL, anchors))
-    matches = stretches.groupBy("address").applyInArrow(lambda own: search.match(own), PARCEL)
+    matches = search.outward.answer(shelves.apply(search.send, PARCEL, anchors), search.match)
     schema = shelves.result_schema(RESULT)
     return shelves.apply(search.cut, schema, anchors, search.homeward.deliver(matches))
 
@@ -192,6 +191,7 @@ class _Search:
         return Route("match", self.sieve.shelves, ("ticket", "bits"))
 
     def send(self, shelf: Shelf, parcels: pa.Table) -> pa.Table:
+        """A shelf's stretches that passed the sieve, each with a ticket for the answer."""
         shipment = _Shipment(self.sieve, shelf, parcels)
         return self.outward.pack(
             shelf.number,
@@ -202,8 +202,8 @@ class _Search:
             body=shipment.sent.bodies,
         )
 
-    def match(self, parcels: pa.Table) -> pa.Table:
-        records = self.outward.unpack(parcels)
+    def match(self, records: np.ndarray) -> pa.Table:
+        """For the stretches of one bucket, which of their suffixes have a long previous factor."""
         distinct = _Distinct(records["body"], records["doc_id"])
         stretches, offsets = unroll(distinct.suffixes)
         suffixes = distinct.suffix_bytes(stretches, offsets)
@@ -224,6 +224,7 @@ class _Search:
         )
 
     def cut(self, shelf: Shelf, parcels: pa.Table) -> pa.Table:
+        """The results for a shelf's documents. A later copy of a whole text loses all of it."""
         data, window = shelf.data, self.sieve.window
         matches = self.homeward.unpack(parcels)
         shipment = _Shipment(self.sieve, shelf, parcels)

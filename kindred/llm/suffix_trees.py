@@ -82,8 +82,7 @@ def remove_repeats(
     search = _Search(sieve, groups, docs.sparkSession.sparkContext.broadcast(crowded))
 
     anchors = sieve.shared_anchors(shelves, word_hashes)
-    leaves = search.outward.deliver(shelves.apply(search.send, PARCEL, anchors))
-    copies = leaves.groupBy("address").applyInArrow(lambda own: search.later_leaves(own), PARCEL)
+    copies = search.outward.answer(shelves.apply(search.send, PARCEL, anchors), search.later_leaves)
     schema = shelves.result_schema(RESULT)
     return shelves.apply(search.cut, schema, anchors, search.homeward.deliver(copies))
 
@@ -201,6 +200,7 @@ class _Search:
         return Route("source", self.sieve.shelves, ("ticket", "doc_id", "start"))
 
     def send(self, shelf: Shelf, parcels: pa.Table) -> pa.Table:
+        """A shelf's leaves, addressed by their prefixes, each with a ticket for the answer."""
         suffixes = _Suffixes(self.sieve, shelf, parcels)
         prefixes = subtree_prefixes(suffixes.paths[:, :-CHECK_SYMBOLS], self.crowded.value)
         return self.outward.pack(
@@ -213,8 +213,8 @@ class _Search:
             body=suffixes.paths.view(np.uint8),
         )
 
-    def later_leaves(self, parcels: pa.Table) -> pa.Table:
-        records = self.outward.unpack(parcels)
+    def later_leaves(self, records: np.ndarray) -> pa.Table:
+        """For each leaf of a group that has an earlier one under its deep node, the earliest."""
         paths = np.ascontiguousarray(records["body"]).view(SYMBOL)
         nodes = Subtrees(paths).deep_nodes(paths.shape[1])
         leaves, (node_of, _) = nodes.values, unroll(nodes.lengths)
@@ -230,6 +230,7 @@ class _Search:
         )
 
     def cut(self, shelf: Shelf, parcels: pa.Table) -> pa.Table:
+        """The results for a shelf's documents. A later copy of a whole text loses all of it."""
         window, (words, _) = self.sieve.window, word_spans(shelf.data)
         suffixes = _Suffixes(self.sieve, shelf, parcels)
         positions, ids, starts = suffixes.later_ones(self.homeward.unpack(parcels))
