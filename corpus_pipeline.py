@@ -6,16 +6,18 @@ null or empty text leave in the first stage, and each later stage treats nulls,
 input as its operator does.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm.decontamination import drop_contaminated
 from kindred.llm.language_id import fit_dictionaries, language_guess
 from kindred.llm.near_duplicates import drop_near_duplicates
-from kindred.llm.packing import cut_into_pieces, pack
+from kindred.llm.packing import assemble_sequences, cut_into_pieces, pack
 from kindred.llm.queries import read_corpus_table
 from kindred.llm.suffix_arrays import remove_earlier_matches
-from kindred.runtime import written
+from kindred.runtime import build_session, written
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline on a data folder and store the training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    packed = run(build_session("corpus pipeline"), options.data_dir)
+    assemble_sequences(packed).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
