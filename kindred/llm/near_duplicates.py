@@ -41,8 +41,8 @@ BLOCK_BYTES = 1 << 20
 class Likeness:
     """When documents are near-duplicates, and how their signatures are banded.
 
-    With 32 bands of 4 slots, a pair at exactly 75% shares no bucket once in 200,000 times, and a
-    pair at 85% once in 20,000 million.
+    With 32 bands of 4 slots, a pair at exactly 75% shares no bucket about once in 200,000 times,
+    and a pair at 85% practically never.
     """
 
     shingle_words: int = 5

@@ -58,5 +58,7 @@ def test_later_stages_take_null_and_empty_texts(spark, tmp_path, name):
     assert result.columns != docs.columns or sorted(result.collect()) == docs.collect()
 
 
-def test_no_documents(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).count() == 0
+def test_the_command_stores_no_sequences_for_no_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    corpus_pipeline.main([data_folder(tmp_path, []), str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).count() == 0
