@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.operators.events import accepted, rejected, screen_records, to_messages
+from kindred.operators.ranking import rank_all
 from kindred.operators.relational import summarise
-from kindred.runtime import checkpoint
+from kindred.runtime import broadcast_within, checkpoint
 from kindred.schemas import DUMP_CELLS, EVENT_COLUMNS
 from kindred.sources.csv_files import IS_SKIPPED, read_by_position, with_cells, with_types
 from kindred.sources.csv_splits import CsvRecords
@@ -34,18 +35,16 @@ def convert_dump(warehouse: Warehouse, path: str, table: str = "list_entries") -
 def publish_dump(spark: SparkSession, path: str, topic: Topic, keep_order: bool = False) -> int:
     """Send each good line of the dump to ``topic``, and report and return how many were bad.
 
-    ``keep_order`` costs a sort, and makes partition and offset follow the order of the dump.
+    With ``keep_order``, a folder topic gets a partition per file, with line numbers as offsets.
     """
-    faults = Observation()
-    screened = screen_records(read_dump(spark, path)).observe(
+    records, faults = CsvRecords(spark, path), Observation()
+    screened = _screened(records.rows.where(f"NOT {IS_SKIPPED}")).observe(
         faults,
         F.expr("count(reason) AS lines"),
         F.expr("min(file_name || ': ' || reason) AS example"),
     )
     events = accepted(screened)
-    if keep_order:
-        events = checkpoint(events.select("position", *EVENT_COLUMNS)).orderBy("position")
-    topic.publish(to_messages(events))
+    topic.publish(to_messages(_placed(events, records) if keep_order else events))
 
     if faults.get["lines"]:
         LOG.warning("Skipped %(lines)d bad lines, such as one in %(example)s", faults.get)
@@ -62,7 +61,7 @@ def publish_with_quarantine(
     """
     records = CsvRecords(warehouse.spark, path)
     screened = checkpoint(
-        screen_records(with_cells(records.rows, list(DUMP_CELLS)))
+        _screened(records.rows)
         .selectExpr("*", f"if({IS_SKIPPED}, 'skipped', nvl(reason, 'published')) AS outcome")
         .withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
         .select(*records.rows.columns, *EVENT_COLUMNS, "reason", "outcome")
@@ -73,14 +72,14 @@ def publish_with_quarantine(
         LOG.warning("Skipped %d bad lines; they are in the table %s", count, table)
     tally = summarise(screened, ["file_name", "outcome"], line_count="count(*)")
     warehouse.store(f"{table}_tally", tally)
-    topic.publish(to_messages(screened.where("outcome = 'published'").orderBy("position")))
+    topic.publish(to_messages(_placed(screened.where("outcome = 'published'"), records)))
 
 
 def quarantine_dump(warehouse: Warehouse, path: str, table: str = QUARANTINE) -> DataFrame:
     """Store the records of the dump's files that cannot be published, exactly as they stand."""
     records = CsvRecords(warehouse.spark, path)
-    cells = with_cells(records.rows.where(f"NOT {IS_SKIPPED}"), list(DUMP_CELLS))
-    rejects = checkpoint(rejected(screen_records(cells)).select(*records.rows.columns, "reason"))
+    screened = _screened(records.rows.where(f"NOT {IS_SKIPPED}"))
+    rejects = checkpoint(rejected(screened).select(*records.rows.columns, "reason"))
     return warehouse.store(table, records.numbered(rejects).select(REJECT_COLUMNS))
 
 
@@ -89,3 +88,13 @@ def quarantine_rejects(
 ) -> DataFrame:
     """The same for ``records`` that already have their cells and their ``line_no``."""
     return warehouse.store(table, rejected(screen_records(records)).select(REJECT_COLUMNS))
+
+
+def _screened(records: DataFrame) -> DataFrame:
+    return screen_records(with_cells(records, list(DUMP_CELLS)))
+
+
+def _placed(events: DataFrame, records: CsvRecords) -> DataFrame:
+    files = rank_all(records.headers.select("file"), ["file"]).toDF("file", "partition_no")
+    events = events.join(broadcast_within(files, records.split_count), "file")
+    return events.withColumnRenamed("first_line", "offset_no")

@@ -30,17 +30,17 @@ def backfill_base(warehouse: Warehouse, table: str = "rebuilt_base") -> DataFram
     """
     spark = warehouse.spark
     zone = LandingZone(spark, warehouse.settings)
-    states = zone.fingerprints(zone.day_keys())
+    landed = zone.inventory(zone.day_keys())
 
     def reduce_day(day_key: str) -> str:
-        folder = f"{warehouse.root}/{table}/days/{day_key}/{states[day_key]}"
+        folder = f"{warehouse.root}/{table}/days/{day_key}/{landed[day_key].fingerprint}"
         record = Versions(warehouse.files, folder)
         if finished := record.current():
             return finished
         scores = clean_ratings(decode(zone.read_landed([day_key]), "line"), "position")
         return record.add(scores.withColumn("day_key", F.lit(day_key)))
 
-    finished_days = run_concurrently(spark, reduce_day, states)
+    finished_days = run_concurrently(spark, reduce_day, landed)
     days = spark.read.schema(f"{RATING}, day_key string").parquet(*finished_days)
     newest = summarise(
         days.withColumn("dt", date_of_key("day_key")),

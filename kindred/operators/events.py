@@ -58,9 +58,13 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 
 def to_messages(events: DataFrame) -> DataFrame:
-    """``(message_key, payload)``: each event as a JSON object under a random key of its own."""
-    fields = ", ".join(EVENT_COLUMNS)
-    return events.selectExpr("uuid() AS message_key", f"to_json(struct({fields})) AS payload")
+    """``(message_key, payload)``: each event as a JSON object under a random key of its own.
+
+    Events that already have their ``partition_no`` and ``offset_no`` keep them.
+    """
+    payload = f"to_json(struct({', '.join(EVENT_COLUMNS)})) AS payload"
+    place = [column for column in ("partition_no", "offset_no") if column in events.columns]
+    return events.selectExpr("uuid() AS message_key", payload, *place)
 
 
 def decode(rows: DataFrame, text: str = "payload") -> DataFrame:

@@ -89,13 +89,19 @@ class FolderTopic:
     messages_per_batch: int = MESSAGES_PER_BATCH
 
     def publish(self, messages: DataFrame) -> None:
-        """Append ``messages``. Each of their partitions continues one partition of the topic."""
+        """Append ``messages``, by their own ``partition_no`` and ``offset_no`` if they have them.
+
+        Otherwise each of their Spark partitions continues one partition of the topic.
+        """
+        if "offset_no" not in messages.columns:
+            place = "spark_partition_id() partition_no", "monotonically_increasing_id() offset_no"
+            messages = messages.selectExpr("*", *place)
         rows = messages.select(
             "message_key",
             "payload",
             F.lit(self.name).alias("topic"),
-            F.spark_partition_id().cast("bigint").alias("partition_no"),
-            (F.monotonically_increasing_id() + self._end(messages.sparkSession)).alias("offset_no"),
+            F.col("partition_no").cast("bigint"),
+            (F.col("offset_no") + self._end(messages.sparkSession)).alias("offset_no"),
             F.current_timestamp().alias("sent_at"),
             F.current_timestamp().alias("arrived_at"),
         )

@@ -43,7 +43,7 @@ def start_landing(
         topic, day_key, partition_no, _ = (part.as_py() for part in key)
         arrival, offset = (pc.min(run[name]).as_py() for name in ("arrival", "offset_no"))
         folder, day = TaskFolder(root), f"{quote(topic, safe='')}/{day_key}"
-        stem = f"{day}/{prefix}.{arrival:013d}.{partition_no:06d}.{offset:019d}"
+        stem = f"{day}/{prefix}.{arrival:013d}.{partition_no:010d}.{offset:019d}"
         lines = b"\n".join(run.sort_by("offset_no")["payload"].to_pylist()).split(b"\n")
         folder.make_folder(day)
         for number, part in enumerate(batched(lines, roll_count)):

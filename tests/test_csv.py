@@ -114,8 +114,8 @@ def test_good_lines_are_published_under_their_own_keys(spark, tmp_path, dump, ca
         {"user_name": "ann", "anime_id": 5, "score": 9, "status": 2},
     ]
     assert len({uuid.UUID(message.message_key) for message in messages}) == 3
-    [batch] = (tmp_path / "topics" / "scores").glob("*.parquet")
-    assert pq.read_metadata(batch).row_group(0).column(0).compression == "GZIP"
+    batches = map(pq.read_metadata, (tmp_path / "topics" / "scores").glob("*.parquet"))
+    assert {batch.row_group(0).column(0).compression for batch in batches} == {"GZIP"}
 
 
 def test_publishing_again_continues_the_offsets(spark, tmp_path, dump):

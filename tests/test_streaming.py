@@ -27,7 +27,7 @@ def topic_of(tmp_path, payloads):
 def test_landing_that_stops_between_two_files_resumes_in_order(spark, tmp_path, settings):
     payloads = [*map(str, range(22)), None, "two\nlines"]
     topic = topic_of(tmp_path, payloads)
-    third_file = f"anime-events.{int(NOON.timestamp())}000.{0:06d}.{0:019d}.000002"
+    third_file = f"anime-events.{int(NOON.timestamp())}000.{0:010d}.{0:019d}.000002"
     obstacle = day_folder(settings, "24-03-11") / third_file
     obstacle.mkdir(parents=True)
     with pytest.raises(StreamingQueryException, match=third_file):
