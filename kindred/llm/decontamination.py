@@ -27,6 +27,7 @@ from kindred.llm.texts import (
     LOWER_CASE,
     distinct,
     id_and_text,
+    limit_batches,
     shingles,
     translated,
     utf8,
@@ -71,6 +72,7 @@ def find_leaks(
     Repeated items count once. Null ids are reported as such, and ``text_hash`` tells apart the rows
     that share an id. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     docs = id_and_text(docs)
     items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     items = checkpoint(items.where("text IS NOT NULL").distinct())
@@ -79,9 +81,9 @@ def find_leaks(
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
         shared = docs.sparkSession.sparkContext.broadcast(block.toArrow())
-        leaks = _search_block(F.col("text"), shared, containment).alias("leaks")
-        found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), leaks)
-        passes.append(found.select("doc_id", "text_hash", F.inline("leaks")))
+        # Given a named column, the generator would get a filter that runs the search once more.
+        leaks = F.inline(_search_block(F.col("text"), shared, containment))
+        passes.append(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), leaks))
     return reduce(DataFrame.union, passes)
 
 

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kindred.llm.texts import id_and_text
+from kindred.llm.texts import id_and_text, limit_batches
 
 UNDETERMINED = "und"
 GUESS = "lang_pred string, score double, rejected boolean"
@@ -79,6 +79,7 @@ def language_guess(
     goes to the language listed first. A text that is null or has no letter, or any text when there
     is no dictionary, is ``und`` with score 0 and rejected. Case, digits and markup play no part.
     """
+    limit_batches(spark)
     model = spark.sparkContext.broadcast(dictionaries)
 
     @F.arrow_udf(GUESS)

@@ -25,6 +25,7 @@ from kindred.llm.texts import (
     LOWER_CASE,
     distinct,
     id_and_text,
+    limit_batches,
     shingles,
     translated,
     utf8,
@@ -61,6 +62,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     and so is a row with a null id; both are kept. Rows that share an id count as one document that
     is linked through any of its texts. Texts are used whole, and other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     docs = id_and_text(docs)
     sketches = checkpoint(docs.mapInArrow(lambda batches: _sketch(batches, likeness), SKETCH))
     linkable = sketches.where("doc_id IS NOT NULL AND size > 0")
@@ -75,7 +77,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     links = _verified(followers.select("id", "pivot"), texts, likeness)
     groups = components(copies.union(links))
     open_cases = _in_mixed_buckets(followers, groups).join(never_broadcast(texts), "id")
-    more_links = written(_verified(_prefix_candidates(open_cases, likeness), texts, likeness))
+    more_links = _verified(_prefix_candidates(open_cases, likeness), texts, likeness)
     if not more_links.isEmpty():
         groups = components(groups.union(more_links))
 
@@ -163,7 +165,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
 
     pairs = pairs.toDF("a", "b").distinct().join(never_broadcast(texts.toDF("a", "left")), "a")
     pairs = pairs.join(never_broadcast(texts.toDF("b", "right")), "b")
-    return pairs.mapInArrow(verify, "a long, b long")
+    # Uniting the links in the same task would take a second Python worker for every core.
+    return written(pairs.mapInArrow(verify, "a long, b long"))
 
 
 def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kindred.llm.arrays import Ragged, bounds_of, unroll
 from kindred.llm.encoding import BLOCK_BYTES, Encoder, share_tokenizer
-from kindred.llm.texts import id_and_text, to_binary, utf8
+from kindred.llm.texts import id_and_text, limit_batches, to_binary, utf8
 
 SEQUENCE_TOKENS = 2048
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
@@ -38,6 +38,7 @@ def cut_into_pieces(
     A null or empty text is the end id alone. Every row is encoded, with null and repeated ids as
     they are. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

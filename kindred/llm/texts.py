@@ -6,7 +6,7 @@ A null text counts as empty. Inside tasks, words and shingles are known by 64-bi
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm.arrays import GOLDEN, Ragged, bounds_of, mix, run_starts, unroll
@@ -15,6 +15,17 @@ BLANKS = r"\x20\x09-\x0D"
 # Texts are hashed this many bytes at a time, so that work arrays stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 LOWER_CASE = bytes(range(256)).lower()
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session says otherwise.
+
+    Both the executor and its Python workers keep the memory of the largest batch that they saw.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:

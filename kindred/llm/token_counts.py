@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kindred.llm.arrays import Ragged, bounds_of, struct_lists
 from kindred.llm.encoding import BLOCK_BYTES, Encoder, share_tokenizer
-from kindred.llm.texts import id_and_text, starts_character, utf8
+from kindred.llm.texts import id_and_text, limit_batches, starts_character, utf8
 
 SECTIONS = "array<struct<name: string, start: long, stop: long>>"
 COUNTED = "struct<name: string, start: long, stop: long, n_tokens: long, n_crossing: long>"
@@ -48,6 +48,7 @@ def count_tokens(
     ``sections`` does not use are ignored.
     """
     deciding_character = DECIDING_CHARACTER[rule]
+    limit_batches(docs.sparkSession)
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

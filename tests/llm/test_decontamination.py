@@ -70,6 +70,11 @@ def test_of_two_rows_with_one_id_only_the_contaminated_one_is_dropped(spark):
     assert rows(kept) == rows(docs.where("text = 'clean'"))
 
 
+def test_each_text_is_searched_once(spark, capsys):
+    find_leaks(docs_frame(spark, [(1, "a")]), frame(spark, [(7, "a b c d e")], ITEMS)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_an_item_without_an_id_no_items_and_no_documents(spark):
     docs, items = docs_frame(spark, [(1, "a b c d e")]), frame(spark, [(None, "a b c d e")], ITEMS)
     assert rows(find_contamination(docs, items)) == [(1, True, [None], 1.0)]
