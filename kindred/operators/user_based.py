@@ -55,10 +55,24 @@ def rate_by_neighbours(
 def rate_titles_for_many(
     ratings: DataFrame, profiles: DataFrame, neighbour_count: int = NEIGHBOUR_COUNT
 ) -> DataFrame:
-    """:func:`rate_titles` for each ``profile_id`` in ``profiles``, all in one plan."""
-    ratings = spread_by(ratings, "user_name")
-    neighbours = find_neighbours_for_many(ratings, profiles, neighbour_count)
-    return weight_shares(neighbour_ratings(ratings, neighbours, PROFILE_KEY), profiles, PROFILE_KEY)
+    """:func:`rate_titles` for each ``profile_id`` in ``profiles``, from the same two scans.
+
+    Each profile is sent its neighbours' lists. They are at most ``neighbour_count``, and all sums
+    and ranks that follow need no further shuffle.
+    """
+    profiles = broadcast_if_small(profiles)
+    shared = spread_by(ratings.join(profiles, "anime_id", "left_semi"), "user_name")
+    neighbours = find_neighbours_for_many(shared, profiles, neighbour_count)
+    neighbours = checkpoint(neighbours.select(*PROFILE_KEY, "user_name", "similarity"))
+    names = broadcast_if_small(neighbours.select("user_name").distinct())
+    theirs = ratings.join(names, "user_name", "left_semi")
+    lists = summarise(theirs, ["user_name"], entries="collect_list(struct(anime_id, score))")
+    weighted = (
+        spread_by(lists.join(never_broadcast(neighbours), "user_name"), *PROFILE_KEY)
+        .selectExpr("*", "inline(entries)")
+        .selectExpr("*", "score * similarity AS weight")
+    )
+    return weight_shares(weighted, profiles, PROFILE_KEY)
 
 
 def title_weights(weighted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
