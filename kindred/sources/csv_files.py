@@ -58,8 +58,12 @@ def split_lines(lines: DataFrame, cells: list[str]) -> DataFrame:
 def with_cells(records: DataFrame, cells: list[str]) -> DataFrame:
     """Add the leading cells of each ``line`` as text columns."""
     schema = ", ".join(f"{cell} string" for cell in cells)
+    # Most lines have no quote, and cutting those at their commas is far cheaper than parsing them.
+    pieces = f"""if(contains(line, '"'), NULL, split(line, ',', {len(cells) + 1})) AS pieces"""
+    cut = [F.expr(f"nullif(get(pieces, {at}), '') AS {cell}") for at, cell in enumerate(cells)]
+    row = F.when(F.isnull("pieces"), F.from_csv("line", schema, DIALECT)).otherwise(F.struct(cut))
     # A generator is evaluated once per row; a plain column would be parsed again by each filter.
-    return records.select("*", F.inline(F.array(F.from_csv("line", schema, DIALECT))))
+    return records.selectExpr("*", pieces).select(*records.columns, F.inline(F.array(row)))
 
 
 def with_types(records: DataFrame, types: dict[str, str]) -> DataFrame:
