@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from kindred.functions.similarity import LOG_OVERLAP, Measure
 from kindred.operators.ranking import Order, top, top_per_group, with_rank
 from kindred.operators.relational import selective_join, summarise
-from kindred.runtime import broadcast_if_small, broadcast_within, checkpoint, never_broadcast
+from kindred.runtime import (
+    broadcast_if_small,
+    broadcast_within,
+    never_broadcast,
+    spread_by,
+    written,
+)
 from kindred.schemas import PROFILE_KEY
 
 NEIGHBOUR_COUNT = 10_000
@@ -80,22 +86,32 @@ def nearest(users: DataFrame, count: int = NEIGHBOUR_COUNT) -> DataFrame:
 def nearest_for_each(
     users: DataFrame, by: Sequence[str], profile_count: int, count: int = NEIGHBOUR_COUNT
 ) -> DataFrame:
-    """:func:`nearest` for each of at most ``profile_count`` profiles.
+    """:func:`nearest` for each of at most ``profile_count`` profiles."""
+    return keep_nearest(contenders_for_each(users, by, profile_count, count), by, count)
+
+
+def keep_nearest(contenders: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` nearest of each profile's few ``contenders``, ranked."""
+    return with_rank(spread_by(contenders, *by), by, _nearest_first()).where(f"rank <= {count}")
+
+
+def contenders_for_each(
+    users: DataFrame, by: Sequence[str], profile_count: int, count: int
+) -> DataFrame:
+    """Fewer than twice ``count`` users per profile, among whom its ``count`` nearest are.
 
     ``users`` are computed once. A histogram of their similarities then tells in which band the cut
-    falls. The fewer than ``count`` users above it are simply sorted, and only that band, which ties
-    can make any size, is thinned in lanes first.
+    falls. Everyone above it is in, and only that band, which ties can make any size, is thinned.
     """
     band = f"floor(nvl(similarity, -1e6) * {BANDS_PER_UNIT}) AS band"
-    banded = checkpoint(users).selectExpr("*", band)
+    banded = written(users).selectExpr("*", band)
     nearer = f"sum(size) OVER (PARTITION BY {', '.join(by)} ORDER BY band DESC) - size AS nearer"
     bands = summarise(banded, [*by, "band"], size="count(*)").selectExpr("*", nearer)
     floors = summarise(bands.where(f"nearer < {count}"), by, lowest_band="min(band)")
     contenders = banded.join(broadcast_within(floors, profile_count), list(by))
     certain = contenders.where("band > lowest_band").select(users.columns)
     on_the_cut = top_per_group(contenders.where("band = lowest_band"), by, _nearest_first(), count)
-    few = certain.union(on_the_cut.select(users.columns))
-    return with_rank(few, by, _nearest_first()).where(f"rank <= {count}")
+    return certain.union(on_the_cut.select(users.columns))
 
 
 def find_neighbours(

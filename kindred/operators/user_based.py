@@ -11,14 +11,25 @@ from kindred.functions.similarity import LOG_OVERLAP, Measure
 from kindred.operators.neighbours import (
     NEIGHBOUR_COUNT,
     co_ratings,
+    contenders_for_each,
     find_neighbours,
     find_neighbours_for_many,
+    keep_nearest,
     nearest,
     neighbour_ratings,
+    overlap_sums,
+    with_similarity,
 )
 from kindred.operators.ranking import TIE_DECIMALS, Order, highest_first, top_per_group
 from kindred.operators.relational import scalar, summarise
-from kindred.runtime import broadcast_if_small, checkpoint, never_broadcast, spread_by
+from kindred.runtime import (
+    broadcast_if_small,
+    broadcast_within,
+    checkpoint,
+    never_broadcast,
+    spread_by,
+    written,
+)
 from kindred.schemas import PROFILE_KEY
 
 SUGGESTION_COUNT = 15
@@ -57,22 +68,23 @@ def rate_titles_for_many(
 ) -> DataFrame:
     """:func:`rate_titles` for each ``profile_id`` in ``profiles``, from the same two scans.
 
-    Each profile is sent its neighbours' lists. They are at most ``neighbour_count``, and all sums
-    and ranks that follow need no further shuffle.
+    Each profile is sent the lists of its few contenders, and the cut, the sums and the ranks that
+    follow need no further shuffle.
     """
     profiles = broadcast_if_small(profiles)
+    profile_count = profiles.select(PROFILE_KEY).distinct().count()
     shared = spread_by(ratings.join(profiles, "anime_id", "left_semi"), "user_name")
-    neighbours = find_neighbours_for_many(shared, profiles, neighbour_count)
-    neighbours = checkpoint(neighbours.select(*PROFILE_KEY, "user_name", "similarity"))
-    names = broadcast_if_small(neighbours.select("user_name").distinct())
+    pairs = shared.join(profiles.withColumnRenamed("score", "profile_score"), "anime_id")
+    users = with_similarity(overlap_sums(pairs, PROFILE_KEY))
+    users = users.select(*PROFILE_KEY, "user_name", "closeness", "similarity")
+    contenders = written(contenders_for_each(users, PROFILE_KEY, profile_count, neighbour_count))
+
+    names = broadcast_within(contenders.select("user_name").distinct(), contenders.count())
     theirs = ratings.join(names, "user_name", "left_semi")
     lists = summarise(theirs, ["user_name"], entries="collect_list(struct(anime_id, score))")
-    weighted = (
-        spread_by(lists.join(never_broadcast(neighbours), "user_name"), *PROFILE_KEY)
-        .selectExpr("*", "inline(entries)")
-        .selectExpr("*", "score * similarity AS weight")
-    )
-    return weight_shares(weighted, profiles, PROFILE_KEY)
+    sent = lists.join(never_broadcast(contenders), "user_name")
+    rated = keep_nearest(sent, PROFILE_KEY, neighbour_count).selectExpr("*", "inline(entries)")
+    return weight_shares(rated.selectExpr("*", "score * similarity weight"), profiles, PROFILE_KEY)
 
 
 def title_weights(weighted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
