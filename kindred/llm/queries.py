@@ -13,6 +13,7 @@ from kindred.llm.suffix_arrays import remove_earlier_matches
 from kindred.llm.suffix_trees import remove_repeats
 from kindred.llm.texts import words
 from kindred.llm.token_counts import count_tokens, lead_and_body
+from kindred.runtime import use_all_cores
 from kindred.sources.dataset import table_path
 
 SITE_RULES = (
@@ -41,7 +42,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its quality measures, the lines that it loses and whether it is kept."""
-    return apply_quality_rules(read_corpus_table(spark, data_dir, "documents")).drop("text")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return apply_quality_rules(use_all_cores(docs)).drop("text")
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its tokens and how they divide between its first line and the rest."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return count_tokens(docs, lead_and_body(F.col("text"))).selectExpr(
+    return count_tokens(use_all_cores(docs), lead_and_body(F.col("text"))).selectExpr(
         "doc_id",
         "n_tokens",
         "n_chars",
@@ -84,7 +86,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its language. A quarter of the documents is held out from the learning."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    guesses = identify_languages(docs, fit_dictionaries(docs.where(~held_out)))
+    guesses = identify_languages(use_all_cores(docs), fit_dictionaries(docs.where(~held_out)))
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
@@ -97,5 +99,5 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, a checksum of its ids and its place in a 2,048-token sequence."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    pieces = cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = cut_into_pieces(use_all_cores(docs)).withColumn("ids_crc32", F.crc32("ids"))
     return pack(pieces.drop("ids"), docs.count())

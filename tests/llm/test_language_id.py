@@ -6,10 +6,11 @@ from tests.helpers import frame
 from tests.llm.corpora import docs_frame, ordered, passage, stored, with_clashes
 
 LABELLED = "text string, lang string"
+LANGUAGES = ("ka", "ze")
 
 
 def learn(spark, **options):
-    rows = [(passage(language, 50, n), language) for language in VOCABULARIES for n in range(30)]
+    rows = [(passage(language, 50, n), language) for language in LANGUAGES for n in range(30)]
     rows += [(None, "xx"), ("123", "yy"), ("unlabelled", None), rows[0]]
     return fit_dictionaries(with_clashes(frame(spark, rows, LABELLED)), **options)
 
@@ -35,7 +36,7 @@ def test_clear_unknown_letterless_and_very_long_texts(spark):
     docs += [(4, ""), (5, "12 + 3 = 15 😀")]
     results = ordered(identify_languages(docs_frame(spark, docs), learn(spark)).collect())
     assert [(row.lang_pred, row.rejected) for row in results[:2]] == [("ka", False), ("ze", False)]
-    assert results[2].lang_pred in VOCABULARIES and results[2].rejected
+    assert results[2].lang_pred in LANGUAGES and results[2].rejected
     assert [row[1:] for row in results[3:]] == [("und", 0.0, True)] * 4
 
 
