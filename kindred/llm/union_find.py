@@ -24,7 +24,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     pointers = links.toDF("id", "component").mapInArrow(_unite, POINTERS)
     while True:
-        together = pointers.repartition("id").distinct().sortWithinPartitions("id")
+        together = pointers.distinct().repartition("id").sortWithinPartitions("id")
         pointers = written(together.mapInArrow(_unite, POINTERS))
         if _form_stars(pointers):
             return broadcast_within(pointers, pointers.count())
