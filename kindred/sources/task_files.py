@@ -1,7 +1,7 @@
 """Text files that tasks list, read and write themselves.
 
 Spark's writers cannot name their files, and its readers skip some names. Here PyArrow reaches the
-same storage from inside a task, so that the driver makes no call per file.
+same storage from inside a task, so that calls per file are spread over the cluster.
 """
 
 import uuid
