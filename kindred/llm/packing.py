@@ -4,6 +4,9 @@ Let ``N[g]`` be the number of open sequences with a gap of ``g`` tokens. Each pi
 sum of all ``N[g]²`` becomes smallest (Csirik et al., 2006). That keeps a supply of gaps of every
 size, so that later pieces find one that they fill exactly.
 
+The rule would also open sequences just to stock up on gaps. That pays on an endless stream, but a
+corpus ends and leaves them unfilled, so here a sequence is opened only when no other has room.
+
 Pieces are dealt by hash into shards, which are packed independently. The rule is online, so a task
 streams its shard and holds only the open sequences.
 """
@@ -23,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 SHARD_DOCUMENTS = 10_000
 SEQUENCE_NUMBER_BITS = 32
+# A cost above that of any place in an open sequence.
+LAST_RESORT = 2.0**52
 
 
 def cut_into_pieces(
@@ -93,7 +98,7 @@ def pack(
             lengths = batch["row"].field("length").to_pylist()
             for shard, length in zip(batch["shard"].to_pylist(), lengths, strict=True):
                 if shard != current:
-                    current, packer = shard, SumOfSquares(capacity)
+                    current, packer = shard, SumOfSquares(capacity, stocks_up=False)
                 sequence, offset = packer.place(length)
                 sequences.append(shard << SEQUENCE_NUMBER_BITS | sequence)
                 offsets.append(offset)
@@ -120,15 +125,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 class SumOfSquares:
-    """An online packer. Of equally good places it takes the tightest, and a new sequence last."""
+    """An online packer. Of equally good places it takes the tightest, and a new sequence last.
+
+    Unless it ``stocks_up``, it chooses among the open sequences for as long as one has room.
+    """
 
-    def __init__(self, capacity: int):
+    def __init__(self, capacity: int, stocks_up: bool = True):
         self._capacity = capacity
         self._opened = 0
         self._with_gap: list[list[int]] = [[] for _ in range(capacity)]
         # How the sum changes when a sequence leaves a gap, and when one arrives at it. Full and
         # unused sequences, at the two ends, do not count.
-        self._leaving = np.append(np.full(capacity, np.inf), 0)
+        self._leaving = np.append(np.full(capacity, np.inf), 0 if stocks_up else LAST_RESORT)
         self._arriving = np.append(0, np.ones(capacity))
 
     def place(self, length: int) -> tuple[int, int]:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from math import ceil
 
 import numpy as np
 import pytest
@@ -11,10 +12,11 @@ from tests.helpers import frame, rows
 from tests.llm.corpora import ODD_TEXTS, docs_frame, ordered, prose, with_clashes
 
 
-def test_each_piece_goes_where_the_sum_of_squares_is_least():
-    def cost(gaps):
-        return sum(count**2 for gap, count in Counter(gaps).items() if gap)
+def cost(gaps):
+    return sum(count**2 for gap, count in Counter(gaps).items() if gap)
+
 
+def test_each_piece_goes_where_the_sum_of_squares_is_least():
     chance, packer, gaps = random.Random(0), SumOfSquares(20), []
     for length in chance.choices(range(1, 21), k=400):
         options = [[*gaps[:n], gap - length, *gaps[n + 1 :]] for n, gap in enumerate([*gaps, 20])]
@@ -25,6 +27,21 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
         assert min(gaps) >= 0 and cost(gaps) == least
 
 
+def test_without_stocking_up_the_least_sum_among_the_open_sequences_wins():
+    chance, packer, gaps = random.Random(0), SumOfSquares(20, stocks_up=False), []
+    for length in chance.choices(range(1, 21), k=400):
+        options = {n: [*gaps[:n], gap - length, *gaps[n + 1 :]] for n, gap in enumerate(gaps)}
+        options = {n: option for n, option in options.items() if option[n] >= 0}
+        options = options or {len(gaps): [*gaps, 20 - length]}
+        gaps = options[packer.place(length)[0]]
+        assert cost(gaps) == min(map(cost, options.values()))
+
+
+def test_a_large_group_of_copies_takes_the_fewest_sequences(spark):
+    copies = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "600L AS length")
+    assert pack(copies, 3000).select("sequence_id").distinct().count() == 1000
+
+
 @pytest.mark.parametrize("length", [0, 21, None])
 def test_an_impossible_length_is_refused(length):
     with pytest.raises(ValueError, match="fits no sequence"):
@@ -62,7 +79,7 @@ def test_placement_is_tight_and_ignores_partitioning_and_extra_columns(spark):
     clashing = with_clashes(table).drop("piece", "length").join(table, "doc_id")
     again = pack(clashing.repartition(5), 5000)
     assert rows(again.select("doc_id", "piece", "length", "sequence_id", "offset")) == placed
-    assert len({row[3] for row in placed}) < 1.01 * sum(row[2] for row in placed) / 2048
+    assert len({row[3] for row in placed}) <= ceil(sum(row[2] for row in placed) / 2048) + 1
 
 
 def test_no_documents(spark):
