@@ -13,7 +13,6 @@ from kindred.llm.suffix_arrays import remove_earlier_matches
 from kindred.llm.suffix_trees import remove_repeats
 from kindred.llm.texts import words
 from kindred.llm.token_counts import count_tokens, lead_and_body
-from kindred.runtime import use_all_cores
 from kindred.sources.dataset import table_path
 
 SITE_RULES = (
@@ -30,6 +29,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_row_groups(table: DataFrame) -> DataFrame:
+    """Deal out a Parquet table whose row groups would leave cores idle during costly work.
+
+    A split has rows only if a row group lies in it. Counting those splits reads no column.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    busy = table.select(F.spark_partition_id()).distinct().count()
+    return table.repartition(cores) if 2 * busy <= cores else table
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to earlier runs of 20 words, and a digest of the others."""
     return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
@@ -43,7 +52,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its quality measures, the lines that it loses and whether it is kept."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return apply_quality_rules(use_all_cores(docs)).drop("text")
+    return apply_quality_rules(spread_row_groups(docs)).drop("text")
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +63,7 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its tokens and how they divide between its first line and the rest."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return count_tokens(use_all_cores(docs), lead_and_body(F.col("text"))).selectExpr(
+    return count_tokens(spread_row_groups(docs), lead_and_body(F.col("text"))).selectExpr(
         "doc_id",
         "n_tokens",
         "n_chars",
@@ -86,7 +95,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its language. A quarter of the documents is held out from the learning."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    guesses = identify_languages(use_all_cores(docs), fit_dictionaries(docs.where(~held_out)))
+    guesses = identify_languages(spread_row_groups(docs), fit_dictionaries(docs.where(~held_out)))
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
@@ -99,5 +108,5 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, a checksum of its ids and its place in a 2,048-token sequence."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    pieces = cut_into_pieces(use_all_cores(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = cut_into_pieces(spread_row_groups(docs)).withColumn("ids_crc32", F.crc32("ids"))
     return pack(pieces.drop("ids"), docs.count())

@@ -31,6 +31,13 @@ def test_query_agrees_with_its_statement(spark, sample_dir, name):
     assert rows(result) == ordered(tuple(row.values()) for row in expected.to_pylist())
 
 
+def test_only_a_table_of_few_row_groups_is_spread(spark, tmp_path, capsys):
+    for files, moved in [(1, True), (spark.sparkContext.defaultParallelism, False)]:
+        spark.range(0, 100, 1, files).write.parquet(path := str(tmp_path / str(files)))
+        queries.spread_row_groups(spark.read.parquet(path)).explain()
+        assert ("Exchange" in capsys.readouterr().out) == moved
+
+
 def test_suffix_array_dedup(spark, sample_dir, docs):
     assert rows(queries.suffix_array_dedup(spark, sample_dir)) == [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
