@@ -1,12 +1,13 @@
-"""Turning whole texts into the ids of a byte-level BPE tokenizer.
+"""Turning whole texts into token ids and character spans, with any ``tokenizers`` file.
 
-Such a tokenizer never merges across the places where its pre-tokenizer splits. A text is therefore
-cut at places where that is certain, and each distinct fragment goes through the tokenizer once.
-The ids are those of encoding the text in one piece, at a fraction of the cost.
+A byte-level BPE tokenizer never merges across the places where its pre-tokenizer splits. For these,
+a text is cut at places where that is certain, and each distinct fragment goes through the tokenizer
+once. The ids are those of encoding the text in one piece, at a fraction of the cost.
 """
 
 import json
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-from kindred.llm.arrays import Ragged
-from kindred.llm.texts import to_binary, translated
+from kindred.llm.arrays import Ragged, bounds_of
+from kindred.llm.texts import starts_character, to_binary, translated
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BLOCK_BYTES = 4 << 20
@@ -37,42 +38,74 @@ BYTE_CLASSES = bytes(
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a ``tokenizers`` file to the executors; by default the one in ``$TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = file.read_text("utf-8")
-    if not _splits_like_byte_level(json.loads(definition)):
-        raise ValueError(f"{file} is not a plain byte-level BPE tokenizer.")
-    return spark.sparkContext.broadcast({"definition": definition})
+    return spark.sparkContext.broadcast({"definition": file.read_text("utf-8")})
 
 
 class Encoder:
-    """A tokenizer, and the ids of the first fragments that it has met."""
+    """A tokenizer of any kind. It neither truncates nor pads, whatever its file says."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+
+    @staticmethod
+    def of(tokenizer: Broadcast) -> "Encoder":
+        """The worker's encoder. It is kept with the broadcast value, so later tasks reuse it."""
+        shared = tokenizer.value
+        if "encoder" not in shared:
+            byte_level = _splits_like_byte_level(json.loads(shared["definition"]))
+            shared["encoder"] = (ByteLevelEncoder if byte_level else Encoder)(shared["definition"])
+        return shared["encoder"]
+
+    def encode(self, texts: Ragged) -> Ragged:
+        """The ids of each text, with no special tokens added."""
+        ids = [np.array(encoding.ids, np.uint32) for encoding in self._encodings(texts)]
+        return Ragged(np.concatenate(ids), bounds_of(np.array(list(map(len, ids)))))
+
+    def spans(self, texts: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        """The starts and stops of the tokens, and the bounds of the texts, in running characters.
+
+        Each token spans at least one character, also if it has only some bytes of it or none.
+        """
+        characters = bounds_of(starts_character(texts.values))[texts.bounds]
+        offsets = [np.array(one.offsets, np.int64).reshape(-1, 2) for one in self._encodings(texts)]
+        counts = np.array(list(map(len, offsets)))
+        starts, stops = np.concatenate(offsets).T + np.repeat(characters[:-1], counts)
+        starts = np.minimum(starts, np.repeat(characters[1:], counts) - 1)
+        return Ragged(starts, bounds_of(counts)), np.maximum(stops, starts + 1), characters
+
+    def _encodings(self, texts: Ragged) -> Iterator[Encoding]:
+        for text in to_binary(texts).view(pa.string()):
+            yield self._tokenizer.encode(text.as_py(), add_special_tokens=False)
+
+
+class ByteLevelEncoder(Encoder):
+    """A byte-level BPE tokenizer, and the ids of the first fragments that it has met."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
         self._fragments = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        self.token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
+        self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
         for token, number in self._tokenizer.get_vocab().items():
-            self.token_bytes[number] = len(token)
+            self._token_bytes[number] = len(token)
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            self.token_bytes[number] = len(token.content.encode())
-
-    @classmethod
-    def of(cls, tokenizer: Broadcast) -> "Encoder":
-        """The worker's encoder. It is kept with the broadcast value, so later tasks reuse it."""
-        if "encoder" not in tokenizer.value:
-            tokenizer.value["encoder"] = cls(tokenizer.value["definition"])
-        return tokenizer.value["encoder"]
+            self._token_bytes[number] = len(token.content.encode())
 
     def encode(self, texts: Ragged) -> Ragged:
-        """The ids of each text, with no special tokens added."""
         cuts = _safe_cuts(texts)
         fragments = to_binary(Ragged(texts.values, cuts)).dictionary_encode()
         ids = self._ids_of(fragments.dictionary).take(fragments.indices)
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
         return Ragged(ids.values.to_numpy(), bounds.astype(np.int64))
 
+    def spans(self, texts: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        ids = self.encode(texts)
+        edges = bounds_of(self._token_bytes[ids.values])
+        begun = bounds_of(starts_character(texts.values))
+        return Ragged(begun[edges[:-1] + 1] - 1, ids.bounds), begun[edges[1:]], begun[texts.bounds]
+
     def _ids_of(self, fragments: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._fragments, fragments).fill_null(-1).to_numpy()
         rows = np.full(len(fragments), -1)

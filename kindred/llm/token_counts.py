@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.llm.arrays import Ragged, bounds_of, struct_lists
+from kindred.llm.arrays import bounds_of, struct_lists
 from kindred.llm.encoding import BLOCK_BYTES, Encoder, share_tokenizer
-from kindred.llm.texts import id_and_text, limit_batches, starts_character, utf8
+from kindred.llm.texts import id_and_text, limit_batches, utf8
 
 SECTIONS = "array<struct<name: string, start: long, stop: long>>"
 COUNTED = "struct<name: string, start: long, stop: long, n_tokens: long, n_crossing: long>"
@@ -56,7 +56,7 @@ def count_tokens(
         for batch in batches:
             for texts in utf8(batch["text"]).chunks(BLOCK_BYTES):
                 rows, batch = batch[: len(texts.lengths)], batch[len(texts.lengths) :]
-                starts, stops, characters = token_spans(encoder, texts)
+                starts, stops, characters = encoder.spans(texts)
                 tokens = starts.values, stops, deciding_character(starts.values, stops)
                 yield pa.record_batch(
                     {
@@ -87,17 +87,6 @@ def joined_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column,
     return F.concat_ws(separator, *values), F.array(*sections)
 
 
-def token_spans(encoder: Encoder, texts: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """The starts and stops of the tokens, and the bounds of the texts, in running characters.
-
-    A token that has only some bytes of a character spans that whole character.
-    """
-    ids = encoder.encode(texts)
-    edges = bounds_of(encoder.token_bytes[ids.values])
-    begun = bounds_of(starts_character(texts.values))
-    return Ragged(begun[edges[:-1] + 1] - 1, ids.bounds), begun[edges[1:]], begun[texts.bounds]
-
-
 def _section(name: str, start: Column, stop: Column) -> Column:
     return F.struct(F.lit(name).alias("name"), start.alias("start"), stop.alias("stop"))
 

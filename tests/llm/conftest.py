@@ -1,4 +1,4 @@
-"""The tokenizer that the tests compare with."""
+"""The tokenizers that the tests compare with."""
 
 import os
 
@@ -11,3 +11,9 @@ from kindred.llm.encoding import DEFAULT_TOKENIZER
 @pytest.fixture(scope="session")
 def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}")
+
+
+@pytest.fixture(scope="session")
+def word_tokenizer_path() -> str:
+    """A tokenizer that lower-cases and drops white space."""
+    return f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"

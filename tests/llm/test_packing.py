@@ -6,6 +6,7 @@ from math import ceil
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from kindred.llm.packing import SumOfSquares, assemble_sequences, cut_into_pieces, pack
 from tests.helpers import frame, rows
@@ -84,3 +85,12 @@ def test_placement_is_tight_and_ignores_partitioning_and_extra_columns(spark):
 
 def test_no_documents(spark):
     assert assemble_sequences(pack(cut_into_pieces(docs_frame(spark, [])), 0)).count() == 0
+
+
+def test_any_tokenizer_file_can_cut_the_pieces(spark, word_tokenizer_path):
+    tokenizer = Tokenizer.from_file(word_tokenizer_path)
+    docs = list(enumerate([*ODD_TEXTS, "Some Words " * 100]))
+    pieces = rows(cut_into_pieces(docs_frame(spark, docs), 64, 7, word_tokenizer_path))
+    for doc_id, text in docs:
+        ids = np.frombuffer(b"".join(piece[-1] for piece in pieces if piece[0] == doc_id), "<u4")
+        assert ids.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 7]

@@ -1,6 +1,5 @@
 """Encoding and attribution, against the tokenizer's own ids and offsets for whole texts."""
 
-import os
 import random
 
 import pyarrow as pa
@@ -8,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from kindred.llm.encoding import Encoder, share_tokenizer
+from kindred.llm.encoding import ByteLevelEncoder
 from kindred.llm.texts import utf8
 from kindred.llm.token_counts import SECTIONS, count_tokens, joined_fields, lead_and_body
 from tests.helpers import frame
@@ -23,7 +23,7 @@ SNIPPETS = [
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer):
-    return Encoder(tokenizer.to_str())
+    return ByteLevelEncoder(tokenizer.to_str())
 
 
 @settings(max_examples=500, deadline=None)
@@ -80,6 +80,12 @@ def test_null_sections_open_ends_and_no_documents(spark):
     assert count_tokens(table.limit(0), F.col("parts")).count() == 0
 
 
-def test_a_tokenizer_that_splits_otherwise_is_refused(spark):
-    with pytest.raises(ValueError, match="byte-level"):
-        share_tokenizer(spark, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+def test_a_tokenizer_that_drops_white_space_counts_by_its_own_offsets(spark, word_tokenizer_path):
+    tokenizer = Tokenizer.from_file(word_tokenizer_path)
+    docs = list(enumerate([*ODD_TEXTS, "A  Title\n\nİts body, 42.", "one\n" * 20_000]))
+    sections = lead_and_body(F.col("text"))
+    counted = count_tokens(docs_frame(spark, docs), sections, "first", word_tokenizer_path)
+    for row, (_, text) in zip(sorted(counted.collect()), docs, strict=True):
+        offsets = tokenizer.encode(text or "", add_special_tokens=False).offsets
+        in_lead = sum("\n" not in text[:start] for start, _ in offsets)
+        assert [section.n_tokens for section in row.sections] == [in_lead, len(offsets) - in_lead]
