@@ -9,7 +9,7 @@ from kindred.operators.cleaning import clean_list, clean_ratings, dump_events
 from kindred.operators.neighbours import NEIGHBOUR_COUNT
 from kindred.operators.sql_views import create_views
 from kindred.operators.user_based import SUGGESTION_COUNT, best_first, rate_titles
-from kindred.runtime import checkpoint, run_concurrently
+from kindred.runtime import checkpoint_for_joins, run_concurrently
 from kindred.schemas import DUMP_CELLS, LIST_CELLS
 from kindred.sources.csv_files import read_by_header, read_by_position, with_types
 
@@ -25,10 +25,11 @@ def suggest_from_csv(
 ) -> DataFrame:
     """The 15 best titles that the list's owner has not scored. Cells are found by position."""
     dump, listed = _read_inputs(spark, read_by_position, scores_path, list_path)
-    # Parsing is the costly part, so both passes of the recommender read stored ratings.
-    ratings = checkpoint(clean_ratings(dump_events(dump, "position")))
-    rated = rate_titles(ratings, clean_list(listed, "position"), measure, neighbour_count)
-    return preview(rated, SUGGESTION_COUNT)
+    # Parsing is the costly part, so every step of the recommender reads stored rows.
+    ratings, profile = checkpoint_for_joins(
+        clean_ratings(dump_events(dump, "position")), clean_list(listed, "position")
+    )
+    return preview(rate_titles(ratings, profile, measure, neighbour_count), SUGGESTION_COUNT)
 
 
 def suggest_with_sql(

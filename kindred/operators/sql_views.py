@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from kindred.functions.similarity import LOG_OVERLAP
 from kindred.operators.neighbours import NEIGHBOUR_COUNT
-from kindred.runtime import broadcast_within, checkpoint
+from kindred.runtime import broadcast_within, checkpoint_for_joins
 from kindred.schemas import COMPLETED
 
 RATINGS = f"""
@@ -63,13 +63,14 @@ def create_views(
 ) -> DataFrame:
     """Register the views over typed entries with a ``position``, and return ``suggestions``.
 
-    The ratings are cleaned once, so that no later statement parses the dump again.
+    Ratings and profile are cleaned once, so that no later statement parses a file again.
     """
     spark = dump_entries.sparkSession
     dump_entries.createOrReplaceTempView("dump_entries")
     profile_entries.createOrReplaceTempView("profile_entries")
-    checkpoint(spark.sql(RATINGS)).createOrReplaceTempView("ratings")
-    spark.sql(PROFILE).createOrReplaceTempView("profile")
+    ratings, profile = checkpoint_for_joins(spark.sql(RATINGS), spark.sql(PROFILE))
+    ratings.createOrReplaceTempView("ratings")
+    profile.createOrReplaceTempView("profile")
     spark.sql(SIMILARITIES).createOrReplaceTempView("similarities")
     neighbours = spark.sql(NEIGHBOURS.format(neighbour_count=neighbour_count))
     broadcast_within(neighbours, neighbour_count).createOrReplaceTempView("neighbours")

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from operator import call
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +107,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return broadcast_within(rows, row_count)
 
 
+def checkpoint_for_joins(large: DataFrame, small: DataFrame) -> list[DataFrame]:
+    """Compute two sides of later joins at once. ``small`` is broadcast if it proves to be so."""
+    steps = [lambda: checkpoint(large), lambda: broadcast_if_small(small)]
+    return run_concurrently(large.sparkSession, call, steps)
+
+
 def written_for_join(rows: DataFrame) -> DataFrame:
     """Store ``rows`` of a fixed width as a table, and mark them for broadcast if they are few.
 
