@@ -85,7 +85,7 @@ def suggestions_by_day(
     shared = spread_by(co_ratings(history, profile), "user_name")
     pairs = shared.withColumn("dt", F.explode(days)).where(valid)
     users = with_similarity(overlap_sums(pairs, ["dt"]))
-    neighbours = nearest_for_each(users, ["dt"], len(calendar), neighbour_count)
+    neighbours = nearest_for_each(users, ["dt"], neighbour_count)
     weighted = neighbour_ratings(history, neighbours, ["dt"]).where(valid)
     best = best_titles(weight_shares(weighted, profile, ["dt"]), by=["dt"])
 

@@ -15,6 +15,7 @@ from kindred.operators.relational import selective_join, summarise
 from kindred.runtime import (
     broadcast_if_small,
     broadcast_within,
+    checkpoint,
     never_broadcast,
     spread_by,
     written,
@@ -84,10 +85,10 @@ def nearest(users: DataFrame, count: int = NEIGHBOUR_COUNT) -> DataFrame:
 
 
 def nearest_for_each(
-    users: DataFrame, by: Sequence[str], profile_count: int, count: int = NEIGHBOUR_COUNT
+    users: DataFrame, by: Sequence[str], count: int = NEIGHBOUR_COUNT
 ) -> DataFrame:
-    """:func:`nearest` for each of at most ``profile_count`` profiles."""
-    return keep_nearest(contenders_for_each(users, by, profile_count, count), by, count)
+    """:func:`nearest` for each profile."""
+    return keep_nearest(contenders_for_each(users, by, count), by, count)
 
 
 def keep_nearest(contenders: DataFrame, by: Sequence[str], count: int) -> DataFrame:
@@ -95,20 +96,22 @@ def keep_nearest(contenders: DataFrame, by: Sequence[str], count: int) -> DataFr
     return with_rank(spread_by(contenders, *by), by, _nearest_first()).where(f"rank <= {count}")
 
 
-def contenders_for_each(
-    users: DataFrame, by: Sequence[str], profile_count: int, count: int
-) -> DataFrame:
+def contenders_for_each(users: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     """Fewer than twice ``count`` users per profile, among whom its ``count`` nearest are.
 
     ``users`` are computed once. A histogram of their similarities then tells in which band the cut
-    falls. Everyone above it is in, and only that band, which ties can make any size, is thinned.
+    falls. Everyone above it is in. Ties can make that band any size, so a crowded one is thinned.
     """
     band = f"floor(nvl(similarity, -1e6) * {BANDS_PER_UNIT}) AS band"
     banded = written(users).selectExpr("*", band)
     nearer = f"sum(size) OVER (PARTITION BY {', '.join(by)} ORDER BY band DESC) - size AS nearer"
     bands = summarise(banded, [*by, "band"], size="count(*)").selectExpr("*", nearer)
-    floors = summarise(bands.where(f"nearer < {count}"), by, lowest_band="min(band)")
+    reached = bands.where(f"nearer < {count}")
+    floors = checkpoint(summarise(reached, by, lowest_band="min(band)", crowd="min_by(size, band)"))
+    profile_count, largest_crowd = floors.selectExpr("count(*)", "nvl(max(crowd), 0)").first()
     contenders = banded.join(broadcast_within(floors, profile_count), list(by))
+    if largest_crowd <= count:
+        return contenders.where("band >= lowest_band").select(users.columns)
     certain = contenders.where("band > lowest_band").select(users.columns)
     on_the_cut = top_per_group(contenders.where("band = lowest_band"), by, _nearest_first(), count)
     return certain.union(on_the_cut.select(users.columns))
@@ -129,8 +132,7 @@ def find_neighbours_for_many(
 ) -> DataFrame:
     """The same for each ``profile_id``. Ratings that are partitioned by user are not moved."""
     sums = overlap_sums(co_ratings(ratings, profiles, PROFILE_KEY), PROFILE_KEY)
-    profile_count = profiles.select(PROFILE_KEY).distinct().count()
-    return nearest_for_each(with_similarity(sums), PROFILE_KEY, profile_count, count)
+    return nearest_for_each(with_similarity(sums), PROFILE_KEY, count)
 
 
 def neighbour_ratings(

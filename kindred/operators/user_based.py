@@ -22,14 +22,7 @@ from kindred.operators.neighbours import (
 )
 from kindred.operators.ranking import TIE_DECIMALS, Order, highest_first, top_per_group
 from kindred.operators.relational import scalar, summarise
-from kindred.runtime import (
-    broadcast_if_small,
-    broadcast_within,
-    checkpoint,
-    never_broadcast,
-    spread_by,
-    written,
-)
+from kindred.runtime import broadcast_if_small, checkpoint, never_broadcast, spread_by
 from kindred.schemas import PROFILE_KEY
 
 SUGGESTION_COUNT = 15
@@ -72,15 +65,14 @@ def rate_titles_for_many(
     follow need no further shuffle.
     """
     profiles = broadcast_if_small(profiles)
-    profile_count = profiles.select(PROFILE_KEY).distinct().count()
     shared = spread_by(ratings.join(profiles, "anime_id", "left_semi"), "user_name")
     pairs = shared.join(profiles.withColumnRenamed("score", "profile_score"), "anime_id")
     users = with_similarity(overlap_sums(pairs, PROFILE_KEY))
     users = users.select(*PROFILE_KEY, "user_name", "closeness", "similarity")
-    contenders = written(contenders_for_each(users, PROFILE_KEY, profile_count, neighbour_count))
+    contenders = contenders_for_each(users, PROFILE_KEY, neighbour_count)
 
-    names = broadcast_within(contenders.select("user_name").distinct(), contenders.count())
-    theirs = ratings.join(names, "user_name", "left_semi")
+    names = broadcast_if_small(contenders.select("user_name").distinct())
+    theirs = spread_by(ratings.join(names, "user_name", "left_semi"), "user_name")
     lists = summarise(theirs, ["user_name"], entries="collect_list(struct(anime_id, score))")
     sent = lists.join(never_broadcast(contenders), "user_name")
     rated = keep_nearest(sent, PROFILE_KEY, neighbour_count).selectExpr("*", "inline(entries)")

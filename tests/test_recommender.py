@@ -6,7 +6,11 @@ import pytest
 
 from kindred.functions.similarity import COSINE, LOG_COSINE, LOG_OVERLAP, MEASURES
 from kindred.jobs.suggest import suggest_from_csv, suggest_with_sql
-from kindred.operators.neighbours import find_neighbours, find_neighbours_for_many
+from kindred.operators.neighbours import (
+    contenders_for_each,
+    find_neighbours,
+    find_neighbours_for_many,
+)
 from kindred.operators.user_based import best_titles, rate_titles, rate_titles_for_many
 from kindred.plans.inputs import Inputs
 from kindred.plans.inputs_sql import PROFILE, PROFILES, RATINGS, recommender
@@ -93,6 +97,15 @@ def test_each_of_many_profiles_gets_its_own_cut(spark, sample_dir, count):
     assert_same_rows(rated, run_sql(sample_dir, statement))
 
 
+@pytest.mark.parametrize(("tied", "kept"), [(3, 3), (5, 5), (200, 5)])
+def test_only_a_crowd_of_ties_on_the_cut_is_thinned(spark, tied, kept):
+    similarities = [9.0] * 4 + [5.0] * tied + [1.0] * 10
+    users = [(1, f"{n:03d}", value, value) for n, value in enumerate(similarities)]
+    schema = "profile_id bigint, user_name string, closeness double, similarity double"
+    contenders = contenders_for_each(spark.createDataFrame(users, schema), ["profile_id"], 5)
+    assert rows(contenders) == users[: 4 + kept]
+
+
 def test_the_plan_stays_in_the_jvm_and_filters_in_the_scan(spark, odd_dir, capsys):
     inputs = Inputs(spark, odd_dir)
     rate_titles(inputs.ratings(), inputs.profile()).explain("formatted")
