@@ -3,10 +3,9 @@
 from contextlib import suppress
 from xml.etree import ElementTree
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from kindred import schemas
 from kindred.runtime import use_all_cores
@@ -15,7 +14,7 @@ from kindred.sources.files import Files, path_segment
 # The element of one entry, and the children that are read from it.
 ENTRY_TAG = "anime"
 ENTRY_CHILDREN = ("series_animedb_id", "my_score", "my_status")
-ENTRIES_SCHEMA = pa.list_(pa.struct([(child, pa.string()) for child in ENTRY_CHILDREN]))
+ENTRIES_SCHEMA = ArrayType(StructType([StructField(tag, StringType()) for tag in ENTRY_CHILDREN]))
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -37,20 +36,18 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     """Replace ``xml_text`` by ``entries``, which is null unless the document is well-formed.
 
     Spark's own XML functions match tags regardless of case and accept anything after the root
-    element, so a damaged export could replace someone's list. A conforming parser runs on Arrow
-    batches instead.
+    element, so a damaged export could replace someone's list. A conforming parser runs instead, on
+    one document at a time. An Arrow batch would put thousands of them in a worker's memory at once.
     """
     # The optimiser would copy a deterministic function into each filter on its result.
-    parse = F.arrow_udf(_parse_batch, from_arrow_type(ENTRIES_SCHEMA)).asNondeterministic()
-    return use_all_cores(exports).withColumn("entries", parse("xml_text")).drop("xml_text")
+    parse = F.udf(_entries, ENTRIES_SCHEMA, useArrow=False).asNondeterministic()
+    entries = parse(F.col("xml_text").cast("binary"))
+    return use_all_cores(exports).withColumn("entries", entries).drop("xml_text")
 
 
-def _parse_batch(documents: pa.Array) -> pa.Array:
-    texts = documents.cast(pa.large_binary()).fill_null(b"")
-    return pa.array([_entries(text.as_py()) for text in texts], ENTRIES_SCHEMA)
-
-
-def _entries(document: bytes | str) -> list[dict] | None:
+def _entries(document: bytes | None) -> list[tuple] | None:
+    if document is None:
+        return None
     # Stored text is UTF-8 whatever it declares. Only a file can be in its declared encoding.
     with suppress(UnicodeDecodeError):
         document = document.decode()
@@ -58,4 +55,5 @@ def _entries(document: bytes | str) -> list[dict] | None:
         root = ElementTree.fromstring(document)
     except (ElementTree.ParseError, LookupError, ValueError):
         return None
-    return [{child.tag: child.text for child in entry} for entry in root.iterfind(ENTRY_TAG)]
+    entries = ({child.tag: child.text for child in entry} for entry in root.iterfind(ENTRY_TAG))
+    return [tuple(map(texts.get, ENTRY_CHILDREN)) for texts in entries]

@@ -1,14 +1,22 @@
 """XML exports, checked against a document-by-document reading with another parser."""
 
 import re
+import weakref
+from datetime import UTC, datetime
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import pytest
+
 from kindred.jobs.exports import import_profiles
 from kindred.plans.intake import import_profile, scan_profile_xml
 from kindred.plans.merges import sync_exports_to_base
 from kindred.plans.steps import filter_completed_label, last_score_per_item
-from tests.helpers import read_lists, rows, sql_rows
+from kindred.sources import xml_exports
+from kindred.sources.dataset import TABLES
+from tests.helpers import read_lists, rows, sql_rows, write_parquet
+
+MANY = range(2_000)
 
 
 def children(node, name):
@@ -99,3 +107,39 @@ def test_only_broken_exports_leave_an_empty_table(tmp_path, warehouse, caplog):
     (tmp_path / "bob.xml").write_text("<list>")
     assert rows(import_profiles(warehouse, str(tmp_path))) == []
     assert "Skipped 1 broken exports" in caplog.text
+
+
+@pytest.fixture
+def many_exports(tmp_path, monkeypatch):
+    """A folder of made-up exports, which fails any worker that holds over 100 of them parsed."""
+    document = (
+        "<list><anime><series_animedb_id>5</series_animedb_id><my_score>7</my_score>"
+        "<my_status>Completed</my_status></anime></list>"
+    )
+    day = datetime(2024, 3, 1, tzinfo=UTC)
+    tables = {
+        "profile_exports": [(n, f"user{n}", day, document) for n in MANY],
+        "completed_list": [("other", 1, 2), ("user0", 1, 2)],
+        "my_completed_list": [(1, 2)],
+        "user_scores": [(1, day.date(), "other", 1, 2, 2)],
+    }
+    for name, values in tables.items():
+        write_parquet(tmp_path / f"{name}.parquet", values, TABLES[name])
+    parse, held = xml_exports._entries, []
+
+    class Entries(list):
+        """A list that can be referred to weakly."""
+
+    def watched(text):
+        entries = Entries(parse(text))
+        held[:] = [weakref.ref(entries), *(earlier for earlier in held if earlier())]
+        if len(held) > 100:
+            raise MemoryError("Too many parsed exports at once.")
+        return entries
+
+    monkeypatch.setattr(xml_exports, "_entries", watched)
+    return str(tmp_path)
+
+
+def test_scanning_holds_few_exports_at_once(spark, many_exports):
+    assert rows(scan_profile_xml(spark, many_exports)) == [(n, 1, 5, 7, "Completed") for n in MANY]
