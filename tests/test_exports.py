@@ -143,3 +143,7 @@ def many_exports(tmp_path, monkeypatch):
 
 def test_scanning_holds_few_exports_at_once(spark, many_exports):
     assert rows(scan_profile_xml(spark, many_exports)) == [(n, 1, 5, 7, "Completed") for n in MANY]
+
+
+def test_importing_holds_few_exports_at_once(spark, many_exports):
+    assert rows(import_profile(spark, many_exports)) == sorted((f"user{n}", 5, 7) for n in MANY)
