@@ -147,3 +147,7 @@ def test_scanning_holds_few_exports_at_once(spark, many_exports):
 
 def test_importing_holds_few_exports_at_once(spark, many_exports):
     assert rows(import_profile(spark, many_exports)) == sorted((f"user{n}", 5, 7) for n in MANY)
+
+
+def test_finding_last_scores_holds_few_exports_at_once(spark, many_exports):
+    assert rows(last_score_per_item(spark, many_exports)) == [(n, 5, 7) for n in MANY]
