@@ -151,3 +151,8 @@ def test_importing_holds_few_exports_at_once(spark, many_exports):
 
 def test_finding_last_scores_holds_few_exports_at_once(spark, many_exports):
     assert rows(last_score_per_item(spark, many_exports)) == [(n, 5, 7) for n in MANY]
+
+
+def test_syncing_holds_few_exports_at_once(spark, many_exports):
+    expected = [("other", 1, 2, "base"), *((f"user{n}", 5, 7, "export") for n in MANY)]
+    assert rows(sync_exports_to_base(spark, many_exports)) == sorted(expected)
