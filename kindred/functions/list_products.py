@@ -1,105 +1,234 @@
 """Sparse products between two tables of lists, inside one task.
 
-A list is a row with ``entries``, an array of ``(anime_id, score)``. The products touch each rating
+An asker's list is ``entries``, an array of ``(anime_id, score)``. The lists that askers are
+compared with go to many tasks, and come ``packed`` as bytes. The products touch each rating
 hundreds of times, which is far cheaper on arrays than as rows of a join.
 """
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kindred.functions.sparse import Groups
+from kindred.functions.sparse import Groups, runs
+
+# Work arrays of these sizes stay in the processor's cache.
+CELLS_PER_BLOCK = 64_000
+RATINGS_PER_STEP = 1_024
+SHORTEST_PADDED_LIST = 8
+LIKELY_TITLES = 256
+
+
+def entry_layout(id_range: Sequence[int], score_range: Sequence[float]) -> np.dtype:
+    """The narrowest record that holds the titles and scores within these bounds without loss."""
+    return np.dtype([("anime_id", _narrowest(*id_range)), ("score", _narrowest(*score_range))])
 
-CELLS_PER_BLOCK = 2_000_000
 
+def pack_lists(lists: pa.Array, layout: np.dtype) -> pa.Array:
+    """Each array of ``(anime_id, score)`` as the bytes of its records."""
+    columns = [column.to_numpy() for column in pc.list_flatten(lists).flatten()]
+    records = np.rec.fromarrays(columns, dtype=layout).tobytes()
+    bounds = np.append(0, pc.list_value_length(lists)).cumsum() * layout.itemsize
+    return pa.array([records[start:stop] for start, stop in pairwise(bounds)], pa.binary())
 
-def nearest_nominees(askers: pa.Table, nominees: pa.Table, count: int) -> pa.Table:
+
+def nearest_nominees(
+    askers: pa.Table, nominees: pa.Table, count: int, layout: np.dtype
+) -> pa.Table:
     """For each ``user``, the ``count`` nearest of the nominees for the user's titles.
 
     Closeness is (Σrm)² / (Σr² + Σm²) over all shared titles. It must exceed 1 and reach the user's
     ``floor``. Ties go to the larger ``other``.
     """
-    owners, title_ids, scores = _entries(askers)
-    catalogue, titles = np.unique(title_ids, return_inverse=True)
-    own, theirs = Groups(owners, len(askers), titles, scores), _lists_within(nominees, catalogue)
-    holders = Groups(titles, len(catalogue), owners)
-    nominators, nominated_ids = _flat(nominees["nominated_for"])
-    nominated = Groups(nominators, len(nominees), np.searchsorted(catalogue, nominated_ids))
+    askers = askers.take(pc.sort_indices(pc.list_value_length(askers["entries"])))
     users, others = askers["user"].to_numpy(), nominees["other"].to_numpy()
-
     floors = np.maximum(askers["floor"].to_numpy(), np.nextafter(1, 2))
-    found, waiting = [(owners[:0], floors[:0], others[:0])], 0
-    for block in _blocks(len(nominees), len(titles)):
-        sizes, asked_titles = nominated.gather(block)
-        counts, rows = holders.gather(asked_titles)
-        meets = np.zeros((len(block), len(askers)), bool)
-        meets[np.arange(len(block)).repeat(sizes).repeat(counts), rows] = True
-        places, rows = np.nonzero(meets)
-        closeness = _closeness(own, rows, _matrix(theirs, block, len(catalogue)), places)
-        kept = (closeness >= floors[rows]) & (users[rows] != others[block[places]])
-        found.append((rows[kept], closeness[kept], others[block[places[kept]]]))
-        waiting += np.count_nonzero(kept)
-        if waiting > 2 * count * len(askers):
-            found, waiting = [_nearest(found, count, floors)], 0
-
-    rows, closeness, chosen = _nearest(found, count, floors)
-    pairs = pa.StructArray.from_arrays([closeness, chosen], ["closeness", "other"])
-    return pa.table({"user": users, "found": _as_lists(rows, len(askers), pairs)})
-
-
-def heaviest_titles(askers: pa.Table, neighbours: pa.Table, limit: int, decimals: int) -> pa.Table:
-    """For each ``user``, the unrated titles with the largest Σ(score × similarity), best first.
-
-    The sum runs over the user's ``others``. Sums equal to ``decimals`` places go by the lower id.
+    # Rounding keeps the order, so what is below a row's rounded highest values is truly beaten.
+    bars = floors.astype(np.float32)
+    highest = bars[:, None].repeat(count, axis=1)
+
+    def nearest(found: list[tuple]) -> tuple[np.ndarray, ...]:
+        for index, (rows, closeness, chosen) in enumerate(found):
+            kept = (closeness.astype(np.float32) >= bars[rows]) & (closeness >= floors[rows])
+            found[index] = rows[kept], closeness[kept], chosen[kept]
+        return _nearest(*map(np.concatenate, zip(*found, strict=True)), count)
+
+    found, waiting = [(users[:0], floors[:0], others[:0])], 0
+    for rows, met, closeness in _meetings(askers, nominees, layout):
+        closeness[users[rows, None] == others[met]] = 0
+        rounded = closeness.astype(np.float32)
+        highest[rows] = np.sort(np.hstack([highest[rows], rounded]))[:, -count:]
+        bars[rows] = highest[rows, 0]
+        kept = np.flatnonzero(rounded >= bars[rows, None])
+        found.append((rows[kept // len(met)], closeness.take(kept), others[met][kept % len(met)]))
+        waiting += len(kept)
+        if waiting > 3 * count * len(askers):
+            found, waiting = [nearest(found)], 0
+    return pa.table({"user": users, "found": _as_near(*nearest(found), len(askers))})
+
+
+def nearest_distinct(others: pa.Array, closeness: pa.Array, count: int) -> pa.Array:
+    """The ``count`` nearest of each row's ``others``, each once and the nearest first."""
+    return _as_near(*_nearest(*_flat(closeness), _flat(others)[1], count), len(others))
+
+
+def heaviest_titles(
+    askers: pa.Table, neighbours: pa.Table, limit: int, decimals: int, layout: np.dtype
+) -> pa.Table:
+    """Per ``user_name``, the unrated titles with the largest Σ(score × similarity), best first.
+
+    The sum runs over the user's ``others``, who are also returned by name. Sums equal to
+    ``decimals`` places go by the lower id.
     """
-    neighbours = neighbours.sort_by("other")
-    catalogue = np.unique(_entries(neighbours)[1])
-    own, theirs = _lists_within(askers, catalogue), _lists_within(neighbours, catalogue)
+    list_sizes, their_ids, their_scores = _unpack(neighbours, layout)
+    counted = pc.value_counts(pa.array(their_ids))
+    catalogue = np.asarray(counted.field("values"), np.int64)
+    catalogue = catalogue[np.argsort(-counted.field("counts").to_numpy())]
+    theirs = Groups.of_sizes(list_sizes, _places(their_ids, catalogue), their_scores)
+    owners, title_ids, _ = _entries(askers)
+    own = Groups(owners, len(askers), _places(title_ids, catalogue))
     (owners, others), (_, similarities) = _flat(askers["others"]), _flat(askers["similarities"])
-    links = Groups(owners, len(askers), np.searchsorted(neighbours["other"], others), similarities)
+    others = _places(others, neighbours["other"].to_numpy())
+    links = Groups(owners, len(askers), others, similarities)
 
-    best, width = [], len(catalogue)
-    for block in _blocks(len(askers), 8 * width):
+    best, width = [], len(catalogue) + 1
+    for block in _blocks(np.arange(len(askers)), width):
+        starts = np.arange(len(block)) * width
         counts, near, weights = links.gather(block)
         sizes, titles, scores = theirs.gather(near)
-        cells = (np.arange(len(block)) * width).repeat(counts).repeat(sizes) + titles
+        cells = starts.repeat(counts).repeat(sizes) + titles
         sums = np.bincount(cells, scores * weights.repeat(sizes), len(block) * width)
-        totals = np.full((len(block), width), -np.inf)
-        totals.ravel()[cells] = np.rint(sums * 10.0**decimals)[cells]
-        totals[~np.isnan(_matrix(own, block, width))] = -np.inf
-
-        bars = np.partition(totals, -min(limit, width))[:, [-min(limit, width)]]
-        rows, columns = np.nonzero((totals >= bars) & (totals > -np.inf))
-        kept = _leading(rows, np.lexsort((-totals[rows, columns], rows)), limit)
-        best.append(_as_lists(rows[kept], len(block), pa.array(catalogue[columns[kept]])))
-    return pa.table({"user": askers["user"], "titles": pa.concat_arrays(best)})
-
-
-def _closeness(own: Groups, rows: np.ndarray, matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
-    sizes, titles, scores = own.gather(rows)
-    their_scores = matrix.take((places * matrix.shape[1]).repeat(sizes) + titles)
-    shared = np.flatnonzero(~np.isnan(their_scores))
-    pairs, m, r = np.arange(len(rows)).repeat(sizes)[shared], scores[shared], their_scores[shared]
-    dot_sums = np.maximum(np.bincount(pairs, r * m, len(rows)), 0)
-    return dot_sums * dot_sums / np.bincount(pairs, r * r + m * m, len(rows))
-
-
-def _nearest(found: list[tuple], count: int, floors: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Keep each row's ``count`` nearest, and raise the floors of the rows that have as many."""
-    rows, closeness, others = map(np.concatenate, zip(*found, strict=True))
-    kept = _leading(rows, np.lexsort((-others, -closeness, rows)), count)
-    sizes = np.bincount(rows[kept], minlength=len(floors))
-    floors[sizes == count] = closeness[kept[sizes.cumsum()[sizes == count] - 1]]
+        offered = np.zeros(len(sums), bool)
+        offered[cells] = True
+        sizes, titles = own.gather(block)
+        offered[starts.repeat(sizes) + titles] = False
+
+        cells = _contenders(sums.reshape(-1, width), offered.reshape(-1, width), limit, decimals)
+        rows, ids = cells // width, catalogue[cells % width]
+        order = np.lexsort((ids, -np.rint(sums[cells] * 10.0**decimals), rows))
+        kept = _leading(rows, order, limit)
+        best.append((block[rows[kept]], ids[kept]))
+
+    rows, ids = map(np.concatenate, zip(*best, strict=True))
+    names = _as_lists(owners, len(askers), neighbours["user_name"].combine_chunks().take(others))
+    columns = [askers["user_name"], names, _as_lists(rows, len(askers), ids)]
+    return pa.table(columns, ["user_name", "neighbours", "titles"])
+
+
+class _PaddedLists:
+    """Lists that come shortest first, padded to powers of two so that many multiply at once."""
+
+    def __init__(self, lists: Groups, blank_title: int, number: type):
+        self._number, self._bands, self._edges = number, [], [0]
+        lengths = 2 ** np.ceil(np.log2(np.maximum(lists.sizes, SHORTEST_PADDED_LIST))).astype(int)
+        for band in runs(lengths):
+            sizes, *entries = lists.gather(np.arange(band.start, band.stop))
+            filled = np.arange(lengths[band.start]) < sizes[:, None]
+            titles, scores = np.full(filled.shape, blank_title), np.zeros(filled.shape, number)
+            titles[filled], scores[filled] = entries
+            self._bands.append((band.start, titles, scores[:, None], np.ones_like(scores[:1])))
+            self._edges.append(band.stop)
+
+    def sums(self, rows: np.ndarray, scores: np.ndarray, held: np.ndarray) -> list[np.ndarray]:
+        """Σrm and Σr² + Σm², between the lists in the ascending ``rows`` and some other lists.
+
+        Those are the columns of ``scores`` and ``held``, which are 0 for the titles that they lack.
+        """
+        dots, theirs, own = np.empty((3, len(rows), 1, scores.shape[1]), self._number)
+        stretches = pairwise(rows.searchsorted(self._edges).tolist())
+        for (first, titles, given, ones), (start, stop) in zip(self._bands, stretches, strict=True):
+            size = max(1, RATINGS_PER_STEP // titles.shape[1])
+            for begin in range(start, stop, size):
+                step = slice(begin, min(begin + size, stop))
+                lists = rows[step] - first
+                rated, m = titles.take(lists, 0), given.take(lists, 0)
+                r = scores.take(rated, 0).astype(self._number)
+                np.matmul(m, r, out=dots[step])
+                np.matmul(ones, np.square(r, out=r), out=theirs[step])
+                r[:] = held.take(rated, 0)
+                np.matmul(m * m, r, out=own[step])
+        return [dots[:, 0], (theirs + own)[:, 0]]
+
+
+def _meetings(askers: pa.Table, nominees: pa.Table, layout: np.dtype) -> Iterator[tuple]:
+    """Title by title: rows of askers who have it, rows of its nominees, and their closeness.
+
+    Two who already met at an earlier title get the closeness 0.
+    """
+    if not len(askers) or not len(nominees):
+        return
+    owners, title_ids, own_scores = _entries(askers)
+    catalogue, titles = np.unique(title_ids, return_inverse=True)
+    holders = Groups(titles, len(catalogue), owners.astype(np.int32))
+    list_sizes, their_ids, their_scores = _unpack(nominees, layout)
+    theirs = Groups.of_sizes(list_sizes, _places(their_ids, catalogue), their_scores)
+    nominee_rows, nominated_ids = _flat(nominees["nominated_for"])
+    nominations = _places(nominated_ids, catalogue)
+    nominated = Groups(nominee_rows, len(nominees), nominations)
+    queues = Groups(nominations, len(catalogue) + 1, nominee_rows)
+
+    # After the askers' titles comes one row for all other titles, and one that stays blank.
+    height = len(catalogue) + 2
+    lists = Groups(owners, len(askers), titles, own_scores)
+    stored, number, met_before = _exact_types(own_scores, their_scores, lists.sizes.max())
+    own = _PaddedLists(lists, height - 1, number)
+    room = height * queues.sizes[:-1].max()
+    scores, held = np.zeros(room, stored), np.zeros(room, np.int8)
+    for title, ([rows], [met]) in enumerate(zip(holders, queues, strict=False)):
+        if not (width := np.intp(len(met))):
+            continue
+        sizes, rated, given = theirs.gather(met)
+        cells = rated * width + np.arange(width).repeat(sizes)
+        scores[cells], held[cells] = given.astype(stored), 1
+        sizes, also = nominated.gather(met)
+        scores[(also * width + np.arange(width).repeat(sizes))[also < title]] = met_before
+
+        by_title = [part[: height * width].reshape(height, width) for part in (scores, held)]
+        for block in _blocks(rows, width):
+            dots, squares = own.sums(block, *by_title)
+            dots *= (dots > 0) & (squares < met_before**2)
+            yield block, met, np.square(dots, dtype=float) / squares
+        scores[cells] = held[cells] = 0
+
+
+def _exact_types(own: np.ndarray, theirs: np.ndarray, longest: int) -> tuple[type, type, float]:
+    """Narrow types that store and add these scores exactly, and a score beyond all their sums."""
+    largest = max(np.abs(own).max(), float(theirs.max()), -float(theirs.min()))
+    if np.issubdtype(theirs.dtype, np.integer) and 2 * largest**2 * longest <= 2**24:
+        return np.int16, np.float32, 2.0**14
+    return np.float64, np.float64, 2.0**200
+
+
+def _contenders(sums: np.ndarray, offered: np.ndarray, limit: int, decimals: int) -> np.ndarray:
+    """The ``offered`` cells that ``limit`` of their row's first columns do not clearly beat."""
+    likely = slice(limit + LIKELY_TITLES)
+    leaders = np.sort(np.where(offered[:, likely], sums[:, likely], -np.inf))
+    bars = leaders[:, -limit:][:, :1]
+    return np.flatnonzero(offered & (sums >= bars - (np.abs(bars) + 2) * 10.0**-decimals))
+
+
+def _nearest(
+    rows: np.ndarray, closeness: np.ndarray, others: np.ndarray, count: int
+) -> tuple[np.ndarray, ...]:
+    """Keep each row's ``count`` nearest, each once."""
+    pairs = pa.table({"row": rows, "closeness": closeness, "other": others})
+    keys = [("row", "ascending"), ("closeness", "descending"), ("other", "descending")]
+    order = pc.sort_indices(pairs, keys).to_numpy().view(np.intp)
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (np.diff(rows[order]) != 0) | (np.diff(others[order]) != 0)
+    kept = _leading(rows, order[is_new], count)
     return rows[kept], closeness[kept], others[kept]
 
 
 def _leading(rows: np.ndarray, order: np.ndarray, count: int) -> np.ndarray:
     """The first ``count`` indices for each row, from an ``order`` that sorts by row first."""
-    sizes = np.bincount(rows)
+    sizes = np.bincount(rows[order])
     return order[np.arange(len(order)) - (sizes.cumsum() - sizes).repeat(sizes) < count]
 
 
-def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(column).to_numpy(), pc.list_flatten(column).to_numpy()
 
 
@@ -109,26 +238,41 @@ def _entries(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owners, title_ids.to_numpy(), scores.to_numpy().astype(float)
 
 
-def _lists_within(lists: pa.Table, catalogue: np.ndarray) -> Groups:
-    owners, title_ids, scores = _entries(lists)
-    titles = pc.index_in(title_ids, pa.array(catalogue)).fill_null(-1).to_numpy()
-    known = titles >= 0
-    return Groups(owners[known], len(lists), titles[known], scores[known])
+def _narrowest(low: float | None, high: float | None) -> type:
+    if not isinstance(low, int):
+        return np.float64
+    kinds = np.int8, np.int16, np.uint16, np.int32, np.int64
+    return next(kind for kind in kinds if np.iinfo(kind).min <= low and high <= np.iinfo(kind).max)
+
 
+def _unpack(lists: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    records = np.frombuffer(b"".join(lists["packed"].to_numpy()), layout)
+    sizes = pc.binary_length(lists["packed"]).to_numpy().astype(np.intp) // layout.itemsize
+    return sizes, records["anime_id"].copy(), records["score"].copy()
 
-def _matrix(lists: Groups, block: np.ndarray, width: int) -> np.ndarray:
-    """The scores of some lists by title, with NaN for the titles that they lack."""
-    sizes, titles, scores = lists.gather(block)
-    matrix = np.full((len(block), width), np.nan)
-    matrix[np.arange(len(block)).repeat(sizes), titles] = scores
-    return matrix
 
+def _places(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where ``ids`` stand among the ``known``. All others share the place after the last."""
+    places, known = np.empty(len(ids), np.min_scalar_type(len(known))), pa.array(known)
+    size = CELLS_PER_BLOCK + 4 * len(known)
+    for start in range(0, len(ids), size):
+        found = pc.index_in(pa.array(ids[start : start + size], known.type), known)
+        places[start : start + size] = found.fill_null(len(known)).to_numpy()
+    return places
 
-def _blocks(count: int, cells_each: int) -> list[np.ndarray]:
+
+def _blocks(rows: np.ndarray, cells_each: int) -> Iterator[np.ndarray]:
     size = max(1, CELLS_PER_BLOCK // cells_each)
-    return [np.arange(start, min(start + size, count)) for start in range(0, count, size)]
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
+def _as_near(
+    rows: np.ndarray, closeness: np.ndarray, others: np.ndarray, row_count: int
+) -> pa.StructArray:
+    columns = [_as_lists(rows, row_count, values) for values in (others, closeness)]
+    return pa.StructArray.from_arrays(columns, ["others", "closeness"])
 
 
-def _as_lists(rows: np.ndarray, row_count: int, values: pa.Array) -> pa.ListArray:
+def _as_lists(rows: np.ndarray, row_count: int, values: pa.Array | np.ndarray) -> pa.ListArray:
     bounds = np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(bounds, values)

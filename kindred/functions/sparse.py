@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,13 @@ class Groups:
         self._starts = np.cumsum(self.sizes) - self.sizes
         self._columns = [column[order] for column in columns]
 
+    @classmethod
+    def of_sizes(cls, sizes: np.ndarray, *columns: np.ndarray) -> Self:
+        """Columns that are in key order already, with ``sizes`` rows per key. Nothing is copied."""
+        groups = cls.__new__(cls)
+        groups.sizes, groups._starts, groups._columns = sizes, np.cumsum(sizes) - sizes, columns
+        return groups
+
     def __iter__(self) -> Iterator[list[np.ndarray]]:
         """The columns of each key in turn."""
         for start, size in zip(self._starts, self.sizes, strict=True):

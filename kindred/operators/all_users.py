@@ -7,15 +7,26 @@ measured exactly against the first slice of each of their titles, then against t
 and so on for as long as that still brings nearer neighbours. No queue is ever cut off.
 
 Users are dealt into groups by hash, and a task gets one group with the nominees of one slice. A
-title that everyone has therefore adds the same small load to every task.
+title that everyone has therefore adds the same small load to every task. A slice's nominees are
+gathered once for all groups, and their lists travel at a few bytes per rating.
 """
 
 from functools import reduce
+from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, PandasCogroupedOps
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.functions.list_products import heaviest_titles, nearest_nominees
+from kindred.functions.list_products import (
+    entry_layout,
+    heaviest_titles,
+    nearest_distinct,
+    nearest_nominees,
+    pack_lists,
+)
 from kindred.functions.numbers import bucket_of
 from kindred.functions.scores import HIGHEST_SCORE
 from kindred.functions.similarity import LOG_OVERLAP
@@ -27,12 +38,20 @@ from kindred.runtime import never_broadcast, spread_by, task_count, written
 SLICE_BY_PROMISE = 56
 SLICE_BY_LOT = 8
 RATINGS_PER_GROUP = 1_000_000
-NEIGHBOURS_PER_GROUP = 100_000
+NEIGHBOURS_PER_GROUP = 1_000_000
+SMALL_GROUPS_PER_CORE = 3
 MIN_GAIN = 0.02
 
 # A positive score as evidence of nearness. One above the scale is more likely a fault than love.
 LIKING = f"if(score > {HIGHEST_SCORE}, 1, greatest(score, 0))"
-NEAR = "array<struct<closeness: double, other: int>>"
+NEAR = "struct<others: array<int>, closeness: array<double>>"
+
+
+class _PackedLists(NamedTuple):
+    """``rows`` are ``(other, user_name, packed)``, with each rating as a record of ``layout``."""
+
+    rows: DataFrame
+    layout: np.dtype
 
 
 def suggest_for_everyone(
@@ -49,25 +68,30 @@ def suggest_for_everyone(
     who is served, and not who can be a neighbour.
     """
     lists = summarise(
-        ratings,
+        spread_by(ratings, "user_name"),
         ["user_name"],
         entries="collect_list(struct(anime_id, score))",
         liking=f"sum({LIKING})",
     )
-    lists = written(rank_all(lists, ["user_name"]).withColumnRenamed("rank", "user"))
+    lists = written(rank_all(written(lists), ["user_name"]).withColumnRenamed("rank", "user"))
     askers = lists if users is None else matching(lists, users, ["user_name"])
-    served = _search(askers, lists, neighbour_count, min_gain)
-
-    links = served.selectExpr("user", "explode(near.other) AS other")
-    named = links.join(never_broadcast(lists.selectExpr("user AS other", "user_name")), "other")
-    names = summarise(named, ["user"], neighbours="sort_array(collect_list(user_name))")
-    return (
-        askers.join(never_broadcast(names), "user", "left")
-        .join(never_broadcast(_best_titles(served, lists, limit)), "user", "left")
-        .selectExpr(
-            "user_name", "nvl(neighbours, array()) AS neighbours", "nvl(titles, array()) AS titles"
-        )
-    )
+    packed = _packed(lists)
+    served = _search(askers, _queues(lists), packed, neighbour_count, min_gain)
+    alone = served.where("size(near.others) = 0").selectExpr("user_name", "array()", "array()")
+    suggested = _best_titles(served.where("size(near.others) > 0"), packed, limit)
+    return suggested.withColumn("neighbours", F.sort_array("neighbours")).union(alone)
+
+
+def _packed(lists: DataFrame) -> _PackedLists:
+    ranges = (f"array(min({column}), max({column}))" for column in ("anime_id", "score"))
+    layout = entry_layout(*lists.selectExpr("inline(entries)").selectExpr(*ranges).first())
+
+    @F.arrow_udf("binary")
+    def pack(entries: pa.Array) -> pa.Array:
+        return pack_lists(entries, layout)
+
+    rows = lists.select("user", "user_name", pack("entries")).toDF("other", "user_name", "packed")
+    return _PackedLists(written(rows), layout)
 
 
 def _queues(lists: DataFrame) -> DataFrame:
@@ -84,24 +108,30 @@ def _queues(lists: DataFrame) -> DataFrame:
     return written(by_promise.union(by_lot))
 
 
-def _search(askers: DataFrame, lists: DataFrame, count: int, min_gain: float) -> DataFrame:
-    """``(user, entries, near)`` for each of the askers, with the nearest first."""
-    queues = _queues(lists)
-    gaining = askers.selectExpr("user", "entries", f"CAST(array() AS {NEAR}) AS near")
+def _search(
+    askers: DataFrame, queues: DataFrame, lists: _PackedLists, count: int, min_gain: float
+) -> DataFrame:
+    """``(user, user_name, entries, near)`` for each of the askers, with the nearest first."""
+
+    @F.arrow_udf(NEAR)
+    def nearest(others: pa.Array, closeness: pa.Array) -> pa.Array:
+        return nearest_distinct(others, closeness, count)
+
+    def old_and_new(field: str) -> Column:
+        return F.expr(f"concat(near.{field}, nvl(flatten(found.{field}), array()))")
+
+    asker = ["user", "user_name", "entries"]
+    merged = nearest(old_and_new("others"), old_and_new("closeness")).alias("merged")
+    gains = f"{_total('merged')} > before * {1 + min_gain}D AS gains"
+    gaining = askers.selectExpr(*asker, f"CAST(struct(array(), array()) AS {NEAR}) AS near")
     settled, slices = [gaining.limit(0)], range(1)
     while ratings := gaining.selectExpr("sum(size(entries))").first()[0]:
-        grouped = _in_groups(gaining, ratings / RATINGS_PER_GROUP)
-        found = _nearest_in_slices(grouped, queues, slices, lists, count)
-        merged = f"slice(sort_array(array_union(near, nvl(found, array())), false), 1, {count})"
+        groups = _group_count(askers.sparkSession, ratings / RATINGS_PER_GROUP, slices.stop)
+        found = _nearest_in_slices(gaining, groups, queues, slices, lists, count)
         deeper = written(
             gaining.join(never_broadcast(found), "user", "left")
-            .selectExpr("user", "entries", f"{_total('near')} AS before", f"{merged} AS merged")
-            .selectExpr(
-                "user",
-                "entries",
-                "merged AS near",
-                f"{_total('merged')} > before * {1 + min_gain}D AS gains",
-            )
+            .select(*asker, F.expr(f"{_total('near')} AS before"), merged)
+            .selectExpr(*asker, "merged AS near", gains)
         )
         settled.append(deeper.where("NOT gains").drop("gains"))
         gaining, slices = deeper.where("gains").drop("gains"), range(slices.stop, 2 * slices.stop)
@@ -109,60 +139,73 @@ def _search(askers: DataFrame, lists: DataFrame, count: int, min_gain: float) ->
 
 
 def _nearest_in_slices(
-    askers: DataFrame, queues: DataFrame, slices: range, lists: DataFrame, count: int
+    askers: DataFrame,
+    groups: int,
+    queues: DataFrame,
+    slices: range,
+    lists: _PackedLists,
+    count: int,
 ) -> DataFrame:
     """``(user, found)``: from each slice, the nominees who could be among the user's nearest."""
-    cell = ["group", "slice"]
-    wanted = askers.selectExpr("group", "explode(entries.anime_id) AS anime_id").distinct()
+    cells, layout = groups * len(slices), lists.layout
+    wanted = askers.selectExpr("explode(entries.anime_id) AS anime_id").distinct()
     queued = queues.where(F.col("slice").between(slices[0], slices[-1]))
     nominees = summarise(
         wanted.join(never_broadcast(queued), "anime_id"),
-        [*cell, "other"],
+        ["slice", "other"],
         nominated_for="collect_set(anime_id)",
     )
-    askers = askers.selectExpr(
-        "group",
-        f"explode(sequence({slices[0]}L, {slices[-1]}L)) AS slice",
+    first_cell = f"int(slice - {slices[0]}) * {groups}"
+    nominees = _with_lists(nominees, lists).selectExpr(
+        f"explode(sequence({first_cell}, {first_cell} + {groups - 1})) AS cell",
+        "other",
+        "nominated_for",
+        "packed",
+    )
+    askers = askers.withColumn("group", bucket_of("user", groups)).selectExpr(
+        f"explode(sequence(group, {cells - 1}, {groups})) AS cell",
         "user",
         "entries",
-        f"nvl(get(near, {count - 1}).closeness, 1) AS floor",
+        f"nvl(get(near.closeness, {count - 1}), 1) AS floor",
     )
-    measured = _side_by_side(askers, _with_lists(nominees, lists), cell).applyInArrow(
-        lambda own, theirs: nearest_nominees(own, theirs, count), f"user int, found {NEAR}"
+    measured = _side_by_side(askers, nominees, cells).applyInArrow(
+        lambda own, theirs: nearest_nominees(own, theirs, count, layout), f"user int, found {NEAR}"
     )
-    return summarise(measured, ["user"], found="flatten(collect_list(found))")
+    return summarise(measured, ["user"], found="collect_list(found)")
 
 
-def _best_titles(served: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
-    links = served.selectExpr("nvl(sum(size(near)), 0)").first()[0]
-    grouped = _in_groups(served.where("size(near) > 0"), links / NEIGHBOURS_PER_GROUP).selectExpr(
-        "group",
-        "user",
+def _best_titles(served: DataFrame, lists: _PackedLists, limit: int) -> DataFrame:
+    links, layout = served.selectExpr("nvl(sum(size(near.others)), 0)").first()[0], lists.layout
+    groups = _group_count(served.sparkSession, links / NEIGHBOURS_PER_GROUP)
+    grouped = served.withColumn("cell", bucket_of("user", groups)).selectExpr(
+        "cell",
+        "user_name",
         "entries",
-        "near.other AS others",
+        "near.others",
         f"transform(near.closeness, closeness -> {LOG_OVERLAP.similarity}) AS similarities",
     )
-    neighbours = grouped.selectExpr("group", "explode(others) AS other").distinct()
-    return _side_by_side(grouped, _with_lists(neighbours, lists), ["group"]).applyInArrow(
-        lambda own, theirs: heaviest_titles(own, theirs, limit, TIE_DECIMALS),
-        "user int, titles array<bigint>",
+    by_cell = grouped.select("cell", "others").repartitionById(groups, "cell")
+    neighbours = by_cell.selectExpr("cell", "explode(others) AS other").distinct()
+    return _side_by_side(grouped, _with_lists(neighbours, lists), groups).applyInArrow(
+        lambda own, theirs: heaviest_titles(own, theirs, limit, TIE_DECIMALS, layout),
+        "user_name string, neighbours array<string>, titles array<bigint>",
     )
 
 
-def _in_groups(users: DataFrame, groups_needed: float) -> DataFrame:
-    groups = max(task_count(users.sparkSession), int(groups_needed) + 1)
-    return users.withColumn("group", bucket_of("user", groups))
+def _group_count(spark: SparkSession, needed: float, depth: int = 1) -> int:
+    """Every group is sent lists, so there are more than ``needed`` only to occupy the cores."""
+    tasks = min(task_count(spark), SMALL_GROUPS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return ceil(max(needed, tasks / depth))
 
 
-def _with_lists(others: DataFrame, lists: DataFrame) -> DataFrame:
-    return others.join(never_broadcast(lists.selectExpr("user AS other", "entries")), "other")
+def _with_lists(others: DataFrame, lists: _PackedLists) -> DataFrame:
+    return spread_by(others, "other").join(never_broadcast(lists.rows), "other")
 
 
-def _side_by_side(own: DataFrame, theirs: DataFrame, keys: list[str]) -> PandasCogroupedOps:
-    their_keys = [f"their_{key}" for key in keys]
-    theirs = theirs.withColumnsRenamed(dict(zip(keys, their_keys, strict=True)))
-    their_groups = spread_by(theirs, *their_keys).groupBy(their_keys)
-    return spread_by(own, *keys).groupBy(keys).cogroup(their_groups)
+def _side_by_side(own: DataFrame, theirs: DataFrame, cells: int) -> PandasCogroupedOps:
+    """One task for each ``cell``, with its rows from both sides."""
+    theirs = theirs.withColumnRenamed("cell", "their_cell").repartitionById(cells, "their_cell")
+    return own.repartitionById(cells, "cell").groupBy("cell").cogroup(theirs.groupBy("their_cell"))
 
 
 def _total(near: str) -> str:

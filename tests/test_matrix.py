@@ -111,3 +111,29 @@ def test_a_crowd_of_copies_finds_itself_among_users_with_longer_lists(spark):
 def test_users_without_any_positive_score_get_empty_lists(spark):
     ratings = ratings_frame(spark, {"ann": {1: 0}, "bob": {1: 0, 2: 0}})
     assert rows(suggest_for_everyone(ratings)) == [("ann", [], []), ("bob", [], [])]
+
+
+@pytest.mark.parametrize("odd_score", [-300, 10**6])
+def test_ids_and_scores_of_any_width_give_exact_suggestions(spark, odd_score):
+    random, titles = Random(0), [-5, 2**40, *range(20)]
+    lists = {
+        f"user{number}": {title: random.randint(0, 10) for title in random.sample(titles, 9)}
+        for number in range(20)
+    } | {"odd": {-5: odd_score, 2**40: 7}}
+    result = rows(suggest_for_everyone(ratings_frame(spark, lists)))
+    check_everyones_suggestions(lists, result)
+    assert all(neighbours == sorted(neighbours) for _, neighbours, _ in result)
+
+
+def test_a_wide_shuffle_does_not_multiply_the_copies_of_the_lists(spark, monkeypatch):
+    search, copies = all_users.nearest_nominees, spark.sparkContext.accumulator(0)
+
+    def counted(askers, nominees, *settings):
+        copies.add(len(nominees))
+        return search(askers, nominees, *settings)
+
+    monkeypatch.setattr(all_users, "nearest_nominees", counted)
+    monkeypatch.setattr(all_users, "task_count", lambda _: 200)
+    lists = {f"user{number}": {1: 7, 2: 8} for number in range(56)}
+    check_everyones_suggestions(lists, rows(suggest_for_everyone(ratings_frame(spark, lists))))
+    assert 0 < copies.value <= 20 * len(lists)
