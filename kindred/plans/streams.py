@@ -39,7 +39,8 @@ def stream_decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sent message once, although senders retry."""
     warehouse = Warehouse.scratch(spark)
-    intake.start_dropping_resends(Inputs(spark, data_dir).messages(), warehouse).awaitTermination()
+    messages = Inputs(spark, data_dir).messages_to_parse()
+    intake.start_dropping_resends(messages, warehouse).awaitTermination()
     return intake.read_sent_messages(warehouse)
 
 

@@ -7,7 +7,7 @@ from kindred.functions.days import utc_date
 from kindred.functions.numbers import bucket_of
 from kindred.operators.events import decode
 from kindred.operators.relational import summarise
-from kindred.runtime import shuffle_width
+from kindred.runtime import shuffle_width, state_on_disk
 from kindred.schemas import EVENT, EVENT_COLUMNS, MESSAGE
 from kindred.sources.tables import PartitionedTable
 from kindred.sources.warehouse import Warehouse
@@ -60,7 +60,8 @@ def start_dropping_resends(messages: DataFrame, warehouse: Warehouse) -> Streami
         .dropDuplicates(["digest", "lane"])
         .dropDuplicates(["digest"])
     )
-    return start_appending(firsts.select(*SENT_MESSAGE), warehouse, "sent_messages")
+    with state_on_disk(messages.sparkSession):
+        return start_appending(firsts.select(*SENT_MESSAGE), warehouse, "sent_messages")
 
 
 def read_sent_messages(warehouse: Warehouse) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from kindred.jobs.daily import merge_days
 from kindred.plans.inputs import Inputs
+from kindred.plans.streams import stream_drop_resends
 from kindred.schemas import MESSAGE
 from kindred.sources.topic import FolderTopic, from_kafka_records, open_topic
 from kindred.sources.warehouse import Warehouse
@@ -51,6 +52,22 @@ def test_a_folder_is_consumed_in_batches_of_about_the_set_size(spark, tmp_path,
     assert [batch.numInputRows for batch in stream.recentProgress] == [200] * 3
 
 
+def test_a_backlog_of_resends_is_one_batch_with_its_state_on_disk(spark, tmp_path, monkeypatch):
+    for number in range(3):
+        messages = [(f"key{n}", "text", "events", number, n, None, NOON) for n in range(13_000)]
+        write_parquet(tmp_path / "topic_messages.parquet" / f"{number}.parquet", messages, MESSAGE)
+    start, streams = intake.start_dropping_resends, []
+
+    def watched(messages, warehouse):
+        streams.append(start(messages, warehouse))
+        return streams[-1]
+
+    monkeypatch.setattr(intake, "start_dropping_resends", watched)
+    assert stream_drop_resends(spark, str(tmp_path)).count() == 13_000
+    [batch] = streams[0].recentProgress
+    assert all("rocksdbSstFileSize" in state.customMetrics for state in batch.stateOperators)
+
+
 def test_decoded_events_can_be_merged_and_unreadable_ones_are_kept(spark, tmp_path, settings):
     warehouse = Warehouse(spark, replace(settings, batch_table="decoded_events"))
     # The broken payload is made up for the test.
