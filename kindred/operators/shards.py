@@ -20,7 +20,8 @@ from kindred.functions.sparse import as_matrix, encode, from_bytes, to_bytes
 from kindred.operators.relational import summarise
 from kindred.runtime import broadcast_within, checkpoint, task_count
 
-RATINGS_PER_SHARD = 1_000_000
+# Work on a shard takes a few hundred bytes per rating in a Python worker.
+RATINGS_PER_SHARD = 320_000
 
 TITLE_SUMS = "anime_id bigint, sums array<double>"
 

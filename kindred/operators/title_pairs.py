@@ -26,6 +26,7 @@ TITLES_PER_BLOCK = 2_048
 MIN_BLOCKS = 3
 MIN_RATINGS_PER_LANE = 20_000_000
 PRODUCTS_PER_STEP = 250_000
+PAIRS_PER_BATCH = 65_536
 
 PAIR_SUMS = "place bigint, other_place bigint, common_users bigint, dot_sum double"
 
@@ -84,7 +85,12 @@ class _Grid:
         ratings = pa.table({"owner": owners, "slot": slot, "score": shard.scores})
         parts = [to_bytes(ratings.filter((block == b) & (slot >= 0))) for b in range(self.blocks)]
         low, high = np.array(list(combinations_with_replacement(range(self.blocks), 2))).T
-        sides = {"lows": [parts[b] for b in low], "highs": [parts[b] for b in high]}
+        # As chunks, all tiles of a block share one copy of its ratings.
+        chunks = [pa.array([part]) for part in parts]
+        sides = {
+            name: pa.chunked_array([chunks[b] for b in blocks])
+            for name, blocks in (("lows", low), ("highs", high))
+        }
         tile = np.arange(len(low), dtype=np.int32)
         return pa.table({"tile": tile, "low": low, "high": high} | sides)
 
@@ -101,10 +107,12 @@ class _Grid:
 
         common = counts.reshape(self.slots, self.slots) >= self.min_common_users
         # A block that is paired with itself holds every pair twice, and each title with itself.
-        cells = np.flatnonzero(np.triu(common, 1) if low == high else common)
-        row, column = np.divmod(cells, self.slots)
-        places = {"place": row * self.blocks + low, "other_place": column * self.blocks + high}
-        yield pa.record_batch(places | {"common_users": counts[cells], "dot_sum": dots[cells]})
+        common = (np.triu(common, 1) if low == high else common).ravel()
+        for start in range(0, len(common), PAIRS_PER_BATCH):
+            cells = start + np.flatnonzero(common[start : start + PAIRS_PER_BATCH])
+            row, column = np.divmod(cells, self.slots)
+            places = {"place": row * self.blocks + low, "other_place": column * self.blocks + high}
+            yield pa.record_batch(places | {"common_users": counts[cells], "dot_sum": dots[cells]})
 
     def _products(self, lows: pa.Table, highs: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         # In slot order, each step works on a few rows of the matrix, which stay in the CPU's cache.
