@@ -27,13 +27,12 @@ from kindred.llm.texts import (
     LOWER_CASE,
     distinct,
     id_and_text,
-    limit_batches,
     shingles,
     translated,
     utf8,
     word_hashes,
 )
-from kindred.runtime import broadcast_if_small, checkpoint
+from kindred.runtime import broadcast_if_small, checkpoint, limit_batches
 
 LEAKS = "array<struct<item_id: long, containment: double>>"
 ITEM_BLOCK_BYTES = 16 << 20

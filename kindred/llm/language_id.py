@@ -15,7 +15,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kindred.llm.texts import id_and_text, limit_batches
+from kindred.llm.texts import id_and_text
+from kindred.runtime import limit_batches
 
 UNDETERMINED = "und"
 GUESS = "lang_pred string, score double, rejected boolean"

@@ -25,14 +25,13 @@ from kindred.llm.texts import (
     LOWER_CASE,
     distinct,
     id_and_text,
-    limit_batches,
     shingles,
     translated,
     utf8,
     word_hashes,
 )
 from kindred.llm.union_find import components
-from kindred.runtime import checkpoint, never_broadcast, written, written_for_join
+from kindred.runtime import checkpoint, limit_batches, never_broadcast, written, written_for_join
 
 SKETCH = "doc_id long, size long, digest binary, buckets array<long>"
 BLOCK_BYTES = 1 << 20

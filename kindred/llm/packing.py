@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from kindred.llm.arrays import Ragged, bounds_of, unroll
 from kindred.llm.encoding import BLOCK_BYTES, Encoder, share_tokenizer
-from kindred.llm.texts import id_and_text, limit_batches, to_binary, utf8
+from kindred.llm.texts import id_and_text, to_binary, utf8
+from kindred.runtime import limit_batches
 
 SEQUENCE_TOKENS = 2048
 PIECE = "doc_id long, piece int, start long, length long, ids binary"

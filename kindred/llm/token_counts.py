@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from kindred.llm.arrays import bounds_of, struct_lists
 from kindred.llm.encoding import BLOCK_BYTES, Encoder, share_tokenizer
-from kindred.llm.texts import id_and_text, limit_batches, utf8
+from kindred.llm.texts import id_and_text, utf8
+from kindred.runtime import limit_batches
 
 SECTIONS = "array<struct<name: string, start: long, stop: long>>"
 COUNTED = "struct<name: string, start: long, stop: long, n_tokens: long, n_crossing: long>"

@@ -20,7 +20,7 @@ from kindred.functions.numbers import PARTITION_AND_ROW
 from kindred.functions.sparse import Groups, from_bytes, runs, to_bytes
 from kindred.operators.relational import summarise
 from kindred.operators.shards import Shard, Shards
-from kindred.runtime import broadcast_within, checkpoint
+from kindred.runtime import broadcast_within, checkpoint, limit_batches
 
 TITLES_PER_BLOCK = 2_048
 MIN_BLOCKS = 3
@@ -46,6 +46,7 @@ def title_pairs(shards: Shards, min_common_users: int, lanes: int | None = None)
     # Only a task that sees all users can tell that a pair is too rare.
     grid = _Grid(blocks, ceil(places / blocks), min_common_users if lanes == 1 else 1)
 
+    limit_batches(titles.sparkSession)
     schema = "tile int, low bigint, high bigint, lows binary, highs binary"
     pieces = shards.apply(titles.select("anime_id", "place"), grid.cut, schema, places)
     task = F.expr(f"tile + {tiles} * (spark_partition_id() % {lanes})")

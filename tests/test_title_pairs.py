@@ -29,3 +29,13 @@ def test_a_dense_tile_gives_its_pairs_in_small_batches(spark, monkeypatch):
     shards = Shards.of(ratings_frame(spark, {"ann": dict.fromkeys(range(1_200), 2)}))
     sums = title_pairs(shards, 1).selectExpr("count(*)", "min(dot_sum)", "max(dot_sum)")
     assert sums.first() == (comb(1_200, 2), 4, 4)
+
+
+def test_a_tile_takes_many_ratings_in_small_batches(spark, monkeypatch):
+    refuse_large_batches(monkeypatch, 5 << 20)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    ratings = spark.range(900_000).selectExpr(
+        "string(id DIV 3) AS user_name", "id % 3 AS anime_id", "7L AS score"
+    )
+    families = title_families(Shards.of(ratings, size=20_000))
+    assert [row.family_size for row in families.collect()] == [3] * 3
