@@ -7,7 +7,7 @@ users is solved in place, and only partial sums per title are shuffled.
 A ``vector`` holds a bias followed by the factors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from itertools import product
 from typing import Self
@@ -21,7 +21,7 @@ from kindred.functions.numbers import bucket_of
 from kindred.functions.scores import HIGHEST_SCORE, LOWEST_SCORE, ON_SCALE, clamp_to_scale
 from kindred.functions.sparse import as_lists, as_matrix
 from kindred.operators.shards import TITLE_SUMS, Shard, Shards, add_up
-from kindred.runtime import broadcast_if_small, cached, checkpoint, run_concurrently
+from kindred.runtime import broadcast_if_small, cached, checkpoint, run_concurrently, written
 
 VECTOR = "vector array<double>"
 SETTINGS = "factors int, regularisation double"
@@ -36,9 +36,16 @@ class LeastSquares:
 
     def sums(self, owners: np.ndarray, given: np.ndarray, excess: np.ndarray) -> np.ndarray:
         """Each owner's normal equations as one row of sums. Rows from other shards add to it."""
-        terms = np.vstack([np.ones(len(given)), given[:, 1:].T, excess - given[:, 0]])
-        cells = zip(*self.cells(), strict=True)
-        return np.column_stack([np.bincount(owners, terms[a] * terms[b]) for a, b in cells])
+        sizes = np.bincount(owners)
+        starts = (sizes.cumsum() - sizes)[sizes > 0]
+        order = np.argsort(owners.astype(np.min_scalar_type(len(sizes))), kind="stable")
+        columns = (column.take(order) for column in (*given[:, 1:].T, excess - given[:, 0]))
+        terms, products = [np.ones(len(given)), *columns], np.empty(len(given))
+        cells = list(zip(*self.cells(), strict=True))
+        sums = np.zeros((len(cells), len(sizes)))
+        for totals, (a, b) in zip(sums, cells, strict=True):
+            totals[sizes > 0] = np.add.reduceat(np.multiply(terms[a], terms[b], products), starts)
+        return sums.T
 
     def solve(self, sums: np.ndarray) -> np.ndarray:
         """One vector per row of :meth:`sums`."""
@@ -108,7 +115,7 @@ def fit_taste(
     """Learn a model from the scores from 1 to 10."""
     shards = Shards.of(ratings.where(ON_SCALE))
     with cached(shards.placed()):
-        return _fit(shards, solver, iterations)
+        return _fit(shards, [solver], iterations)[0]
 
 
 def tune_taste(
@@ -122,17 +129,18 @@ def tune_taste(
     Returns their errors, and a model with the best settings that has learned from all ratings.
     """
     spark = ratings.sparkSession
-    scored = checkpoint(ratings.where(ON_SCALE))
+    scored = written(ratings.where(ON_SCALE))
     is_withheld = bucket_of("user_name, anime_id", 5) == 0
     solvers = [LeastSquares(*settings) for settings in product(factors, regularisations)]
     shards = Shards.of(scored.where(~is_withheld))
 
-    def trial(solver: LeastSquares) -> tuple[int, float | None]:
-        guesses = _fit(shards, solver, iterations).predict(scored.where(is_withheld))
+    def trial(model: TasteModel) -> tuple[int, float | None]:
+        guesses = model.predict(scored.where(is_withheld))
         return guesses.selectExpr("count(*)", "sqrt(avg(pow(predicted - score, 2)))").first()
 
     with cached(shards.placed()):
-        outcomes = dict(zip(solvers, run_concurrently(spark, trial, solvers), strict=True))
+        models = _fit(shards, solvers, iterations)
+        outcomes = dict(zip(solvers, run_concurrently(spark, trial, models), strict=True))
     best = min(solvers, key=lambda solver: outcomes[solver][1] or 0)
     report = spark.createDataFrame(
         [(*astuple(solver), *outcome, solver == best) for solver, outcome in outcomes.items()],
@@ -141,40 +149,67 @@ def tune_taste(
     return report, fit_taste(scored, best, iterations)
 
 
-def _fit(shards: Shards, solver: LeastSquares, iterations: int) -> TasteModel:
+def _fit(shards: Shards, solvers: Sequence[LeastSquares], iterations: int) -> list[TasteModel]:
+    """One model per solver. They share each pass over the shards, their vectors side by side."""
     middle = (LOWEST_SCORE + HIGHEST_SCORE) / 2
     mean = shards.contents.selectExpr(f"nvl(sum(total) / sum(raters), {middle})").first()[0]
+    vector_ends = np.cumsum([solver.factors + 1 for solver in solvers])
+    sum_ends = np.cumsum([len(solver.cells()[0]) for solver in solvers])
+
+    def by_solver(matrix: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+        return zip(solvers, np.hsplit(matrix, ends[:-1]), strict=True)
 
     def title_sums(shard: Shard, titles: pa.Table) -> pa.Table:
-        owners = _solve_owners(shard, titles, mean, solver)
-        sums = solver.sums(shard.titles, owners[shard.owners], shard.scores - mean)
-        return pa.table({"anime_id": shard.title_ids, "sums": as_lists(sums)})
+        sums = []
+        for solver, vectors in by_solver(shard.vectors_of(titles), vector_ends):
+            owners = _per_rating(_solve_owners(shard, vectors, mean, solver), shard.owners)
+            sums.append(solver.sums(shard.titles, owners, shard.scores - mean))
+        return pa.table({"anime_id": shard.title_ids, "sums": as_lists(np.hstack(sums))})
 
     @F.arrow_udf("array<double>")
     def solve(sums: pa.Array) -> pa.Array:
-        return as_lists(solver.solve(as_matrix(sums)))
+        vectors = [solver.solve(own) for solver, own in by_solver(as_matrix(sums), sum_ends)]
+        return as_lists(np.hstack(vectors))
 
-    # Factors start from repeatable noise between -1/2 and 1/2.
-    noise = (f"xxhash64(anime_id, {index}) / pow(2, 64)" for index in range(solver.factors))
-    titles = shards.titles().selectExpr("anime_id", f"array({', '.join(['0D', *noise])}) AS vector")
+    first_vectors = ", ".join(map(_first_vector, solvers))
+    titles = shards.titles().selectExpr("anime_id", f"concat({first_vectors}) AS vector")
     for _ in range(iterations):
         parts = shards.apply(titles, title_sums, TITLE_SUMS)
-        equations = add_up(parts, ["anime_id"], len(solver.cells()[0]))
+        equations = add_up(parts, ["anime_id"], sum_ends[-1])
         titles = checkpoint(equations.select("anime_id", solve("sums").alias("vector")))
-    users = _owner_vectors(shards, titles, mean, solver, "string").toDF("user_name", "vector")
-    return TasteModel(mean, solver, titles, users)
+
+    def model(solver: LeastSquares, end: int) -> TasteModel:
+        vector = f"slice(vector, {end - solver.factors}, {solver.factors + 1}) AS vector"
+        own = titles.selectExpr("anime_id", vector)
+        users = _owner_vectors(shards, own, mean, solver, "string").toDF("user_name", "vector")
+        return TasteModel(mean, solver, own, users)
+
+    return list(map(model, solvers, vector_ends))
+
+
+def _first_vector(solver: LeastSquares) -> str:
+    """SQL for a title's start: no bias, and factors of repeatable noise between -1/2 and 1/2."""
+    noise = (f"xxhash64(anime_id, {index}) / pow(2, 64)" for index in range(solver.factors))
+    return f"array({', '.join(['0D', *noise])})"
 
 
 def _owner_vectors(
     shards: Shards, titles: DataFrame, mean: float, solver: LeastSquares, owner_type: str
 ) -> DataFrame:
     def solve(shard: Shard, own_titles: pa.Table) -> pa.Table:
-        vectors = _solve_owners(shard, own_titles, mean, solver)
+        vectors = _solve_owners(shard, shard.vectors_of(own_titles), mean, solver)
         return pa.table({"owner": shard.owner_ids, "vector": as_lists(vectors)})
 
     return shards.apply(titles, solve, f"owner {owner_type}, {VECTOR}")
 
 
-def _solve_owners(shard: Shard, titles: pa.Table, mean: float, solver: LeastSquares) -> np.ndarray:
-    given = shard.vectors_of(titles)[shard.titles]
+def _solve_owners(
+    shard: Shard, titles: np.ndarray, mean: float, solver: LeastSquares
+) -> np.ndarray:
+    given = _per_rating(titles, shard.titles)
     return solver.solve(solver.sums(shard.owners, given, shard.scores - mean))
+
+
+def _per_rating(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``vectors[rows]``, stored column by column because that is how the sums read it."""
+    return vectors.T.take(rows, axis=1).T

@@ -11,7 +11,7 @@ import pytest
 from kindred.jobs.models import load_taste
 from kindred.learning.taste import LeastSquares, TasteModel, fit_taste, tune_taste
 from kindred.learning.title_vectors import title_vectors
-from kindred.operators.shards import Shards
+from kindred.operators.shards import TITLE_SUMS, Shards
 from kindred.plans import learned
 from kindred.plans.suggestions_sql import RECOMMEND_POPULAR
 from tests.helpers import frame, ratings_frame, read_lists, rows, sql_rows
@@ -77,6 +77,20 @@ def test_tuning_keeps_the_settings_with_the_least_withheld_error(spark):
     assert model.solver == LeastSquares(2, 1.0)
 
 
+def test_tuned_settings_share_their_passes_and_do_not_affect_each_other(spark, monkeypatch):
+    ratings, apply, passes = ratings_frame(spark, two_camps(8)), Shards.apply, []
+    alone = tune_taste(ratings, [3], [2.0], iterations=2)[0].first()
+
+    def counted(shards, titles, work, schema):
+        passes.append(schema)
+        return apply(shards, titles, work, schema)
+
+    monkeypatch.setattr(Shards, "apply", counted)
+    report, _ = tune_taste(ratings, [1, 3], [1.0, 2.0], iterations=2)
+    assert passes.count(TITLE_SUMS) == 2 + 2
+    assert report.collect()[-1][:4] == pytest.approx(alone[:4])
+
+
 def test_titles_of_one_camp_have_the_nearest_vectors(spark):
     result = rows(title_vectors(Shards.of(ratings_frame(spark, two_camps(1))), dimensions=3))
     vectors = {title: np.array(vector) for title, _, vector in result}
