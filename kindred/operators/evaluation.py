backtest_suggestions: shuffle the ratings by user once

Symptom: The backtest shuffled 402 MB for 0.02 GB of input.
Evidence: The cleaned ratings were shuffled four times: for the anti-join (34 MB), the known users (9 MB), the shards (41 MB) and the evaluated users (34 MB).
Fix: Partition them by user once and keep that on the executors' disks until the backtest ends. New completions compare each user's two lists in place. Nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1114 -> 1090 s, shuffle 4.80 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.52 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4195 -> 3533 s, shuffle 30.59 -> 19.02 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 3.11 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1027 -> 999 s, shuffle 3.87 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.43 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 247 -> 247 MB.

@@ -123,10 +123,18 @@ def leave_one_out(
 
 
 def new_completions(ratings: DataFrame, later: DataFrame) -> DataFrame:
-    """The distinct titles that known users completed ``later`` and had not rated before."""
-    pairs = later.select(RATING_KEY).distinct()
-    unrated = pairs.join(never_broadcast(ratings), RATING_KEY, "left_anti")
-    return unrated.join(never_broadcast(ratings.select("user_name").distinct()), "user_name")
+    """The distinct titles that known users completed ``later`` and had not rated before.
+
+    The two lists of a user are compared, and neither is longer than the catalogue. Ratings that are
+    partitioned by user are not moved. A null title counts as one title that nobody has rated.
+    """
+    titles = "collect_set(anime_id)"
+    with_null = f"if(any(anime_id IS NULL), array_append({titles}, NULL), {titles})"
+    done = summarise(later, ["user_name"], done=with_null)
+    rated = summarise(ratings, ["user_name"], rated=titles)
+    return done.join(never_broadcast(rated), "user_name").selectExpr(
+        "user_name", "explode(array_except(done, rated)) AS anime_id"
+    )
 
 
 def backtest(

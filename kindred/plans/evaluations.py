@@ -9,7 +9,7 @@ from kindred.operators.relational import matching
 from kindred.operators.shards import Shards
 from kindred.operators.title_stats import popularity
 from kindred.plans.inputs import Inputs
-from kindred.runtime import checkpoint
+from kindred.runtime import checkpoint, kept_by
 
 
 def neighbour_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +42,15 @@ def backtest_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     ratings = inputs.stored_ratings()
     later = completions(inputs.table("user_scores"))
-    truth = checkpoint(evaluation.new_completions(ratings, later))
-    evaluated = matching(ratings, truth, ["user_name"])
-    shards = Shards.of(ratings)
-    methods = {
-        "item_based": suggest_similar(shards, similar_titles(shards)),
-        "popular": suggest_popular(evaluated, popularity(shards.titles())),
-    }
-    return evaluation.backtest(methods, truth)
+    with kept_by(ratings, "user_name") as by_user:
+        truth = checkpoint(evaluation.new_completions(by_user, later))
+        evaluated = matching(by_user, truth, ["user_name"])
+        shards = Shards.of(by_user)
+        methods = {
+            "item_based": suggest_similar(shards, similar_titles(shards)),
+            "popular": suggest_popular(evaluated, popularity(shards.titles())),
+        }
+        return checkpoint(evaluation.backtest(methods, truth))
 
 
 def suggestion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

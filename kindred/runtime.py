@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from operator import call
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +107,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def kept_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Shuffle and sort ``rows`` by ``key`` once, for all the jobs of a block that work by that key.
+
+    They stay on the executors' disks, since a checkpoint would forget how they are partitioned.
+    Lost parts are recomputed. The rows of one key must be known to be few enough for a task.
+    """
+    placed = spread_by(rows, key).sortWithinPartitions(key)
+    try:
+        yield placed.persist(StorageLevel.DISK_ONLY)
+    finally:
+        placed.unpersist()
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make a join with ``rows`` shuffle. Compressed files look small long after they are not."""
     return rows.hint("merge")

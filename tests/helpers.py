@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import json
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -98,6 +99,23 @@ def started_ahead(request: pytest.FixtureRequest, work: Callable, *names: str) -
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's figures for each stage that the block ran."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    # Spark forgets skipped stages first, however recent they are.
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    stages.extend(map(core.statusStore().lastStageAttempt, sorted(numbers)))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
