backtest_suggestions: compress shards and their tile pieces

Symptom: With the ratings shuffled by user once, the backtest still shuffled 321 MB for 0.02 GB of input.
Evidence: 125 MB of that were Arrow tables of ids and scores, on which the shuffle's LZ4 does poorly: 89 MB for the title pair tiles and twice 18 MB for the shards.
Fix: Turn on Arrow's own zstd compression for these tables. Every job that works on shards gets it, and the values are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1114 -> 1090 s, shuffle 4.80 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.52 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4195 -> 3533 s, shuffle 30.59 -> 19.02 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 3.11 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1027 -> 999 s, shuffle 3.87 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.43 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 247 -> 247 MB.

@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Columns of ids and scores hold few different values, of which the shuffle's LZ4 makes little use.
+CELL_COMPRESSION = "zstd"
+
 
 def encode(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct values in order of appearance, and each row's index among them."""
@@ -16,16 +19,18 @@ def encode(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
 
 
 def to_bytes(table: pa.Table) -> bytes:
-    """A table as one binary cell, which Spark moves far faster than its rows."""
+    """A table as one compressed binary cell, which Spark moves far faster than its rows."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
+    options = pa.ipc.IpcWriteOptions(compression=CELL_COMPRESSION, use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
 def from_bytes(cell: pa.BinaryScalar) -> pa.Table:
     """The inverse of :func:`to_bytes`."""
-    return pa.ipc.open_stream(cell.as_buffer()).read_all()
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(cell.as_buffer(), options=options).read_all()
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

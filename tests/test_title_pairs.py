@@ -5,7 +5,7 @@ from math import comb
 from kindred.operators.baskets import title_families
 from kindred.operators.shards import Shards
 from kindred.operators.title_pairs import _Grid, title_pairs
-from tests.helpers import ratings_frame
+from tests.helpers import ratings_frame, recorded_stages
 
 
 def refuse_large_batches(monkeypatch, limit):
@@ -33,9 +33,24 @@ def test_a_dense_tile_gives_its_pairs_in_small_batches(spark, monkeypatch):
 
 def test_a_tile_takes_many_ratings_in_small_batches(spark, monkeypatch):
     refuse_large_batches(monkeypatch, 5 << 20)
+    # Compressed, these uniform ratings would fit any batch.
+    monkeypatch.setattr("kindred.functions.sparse.CELL_COMPRESSION", None)
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     ratings = spark.range(900_000).selectExpr(
         "string(id DIV 3) AS user_name", "id % 3 AS anime_id", "7L AS score"
     )
     families = title_families(Shards.of(ratings, size=20_000))
     assert [row.family_size for row in families.collect()] == [3] * 3
+
+
+def test_ratings_reach_their_tiles_in_a_few_bytes_each(spark):
+    count, tiles_per_rating = 200_000, 3
+    ratings = spark.range(count).selectExpr(
+        "string(id DIV 10) AS user_name",
+        "id % 10 * 3 + pmod(xxhash64(id), 3) AS anime_id",
+        "pmod(xxhash64(-id), 11) AS score",
+    )
+    pairs = title_pairs(Shards.of(ratings), 1)
+    with recorded_stages(spark) as stages:
+        assert pairs.selectExpr("sum(common_users)").first() == (count // 10 * comb(10, 2),)
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 3 * tiles_per_rating * count
