@@ -5,7 +5,13 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.operators.events import accepted, rejected, screen_records, to_messages
+from kindred.operators.events import (
+    EVENT_CELL_COUNT,
+    accepted,
+    rejected,
+    screen_records,
+    to_messages,
+)
 from kindred.operators.ranking import rank_all
 from kindred.operators.relational import summarise
 from kindred.runtime import broadcast_within, checkpoint
@@ -37,7 +43,7 @@ def publish_dump(spark: SparkSession, path: str, topic: Topic, keep_order: bool
 
     With ``keep_order``, a folder topic gets a partition per file, with line numbers as offsets.
     """
-    records, faults = CsvRecords(spark, path), Observation()
+    records, faults = CsvRecords(spark, path, EVENT_CELL_COUNT), Observation()
     screened = _screened(records.rows.where(f"NOT {IS_SKIPPED}")).observe(
         faults,
         F.expr("count(reason) AS lines"),

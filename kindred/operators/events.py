@@ -8,6 +8,7 @@ from kindred.operators.relational import not_null
 from kindred.schemas import EVENT_COLUMNS
 
 # The status is the seventh cell, so a usable record has six commas outside quotes.
+EVENT_CELL_COUNT = 7
 SEVEN_CELLS = r'\A(?:(?:"[^"]*+")*+[^,]*+,){6}'
 
 # The numbers of an event with their stored types, and the name that stands for a JSON null.

@@ -19,7 +19,9 @@ FIRST_LINE = rf'\A(?:{_CELL},)*+"{_INSIDE}\z'
 LAST_LINE = rf'\A{_INSIDE}"(?:,{_CELL})*+\r?\z'
 
 SPLIT = ["file", "block"]
+LINE = ["file", "number"]
 LINES_PER_CHUNK = 1_000_000
+_CONTINUES = "number > first_line"
 _ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -29,14 +31,18 @@ class CsvRecords:
     ``rows`` has ``file``, ``file_name``, ``position``, ``first_line`` (the number of the record's
     first line in its file) and ``line``, the exact text without its line end. ``headers`` has each
     ``file`` and its first ``line``. A line whose quote no later line closes is a record of its own.
+
+    Bringing the lines of records together takes a scan of its own. A caller that reads only the
+    first ``needed_cells`` cells can say so. Unless a line break falls into one of those cells, that
+    scan is then left out, and ``line`` is only the first line of its record.
     """
 
-    def __init__(self, spark: SparkSession, path: str | list[str]):
+    def __init__(self, spark: SparkSession, path: str | list[str], needed_cells: int | None = None):
         pin_file_splits(spark)
         scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         lines = scan.select(scan_position(F.col("_metadata.file_path")).alias("position"), "value")
         lines = lines.selectExpr("position.*", "position", "value AS line")
-        survey = checkpoint(_survey(lines))
+        survey = checkpoint(_survey(lines, needed_cells))
         self.split_count, edge_count = survey.selectExpr("count(*)", "sum(size(edges))").first()
         self.headers = survey.where("block = 0").selectExpr("file", _without_return("opening"))
 
@@ -45,11 +51,15 @@ class CsvRecords:
         self._spanned = lines.selectExpr("file", "number", "number AS first_line").limit(0)
         if edge_count:
             self._spanned = broadcast_if_small(_spanned_lines(survey, splits))
-        self.rows = _joined(lines, self._spanned)
+        if edge_count and needed_cells and self._spanned.where("breaks_early").isEmpty():
+            records = _lines_except(lines, self._spanned.where(_CONTINUES))
+        else:
+            records = _joined(lines, self._spanned)
+        self.rows = records.selectExpr("* EXCEPT (line)", _without_return("line"))
 
     def numbered(self, some: DataFrame) -> DataFrame:
         """Add ``line_no`` to some of the ``rows``: which record of its file each is, from 1."""
-        skipped = self._spanned.where("number > first_line")
+        skipped = self._spanned.where(_CONTINUES)
         marks = some.unionByName(
             skipped.selectExpr("file", "number AS first_line", "1 AS skip"),
             allowMissingColumns=True,
@@ -66,10 +76,12 @@ class CsvRecords:
         )
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _survey(lines: DataFrame, needed_cells: int | None) -> DataFrame:
     """Per split, its size and its ``edges``: the lines with an odd number of quotes, last first."""
     is_odd = """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
-    edge = f"struct(row, line RLIKE r'{FIRST_LINE}' AS opens, line RLIKE r'{LAST_LINE}' AS closes)"
+    shape = f"line RLIKE r'{FIRST_LINE}' AS opens, line RLIKE r'{LAST_LINE}' AS closes"
+    lacks_cells = rf"line NOT RLIKE r'\A(?:{_CELL},){{{needed_cells}}}'" if needed_cells else "true"
+    edge = f"struct(row, {shape}, {lacks_cells} AS breaks_early)"
     return summarise(
         lines,
         SPLIT,
@@ -117,7 +129,7 @@ def _phase(opens: str, closes: str, rank: str) -> str:
 
 
 def _spanned_lines(survey: DataFrame, splits: DataFrame) -> DataFrame:
-    """``(file, number, first_line)`` for each line of a record that has several.
+    """``(file, number, first_line, breaks_early)`` for each line of a record that has several.
 
     Such a record starts and ends on neighbouring edges. Their shape nearly always tells which is
     which, so a stray quote harms no other record. Edges that could be either are paired off from
@@ -137,7 +149,8 @@ def _spanned_lines(survey: DataFrame, splits: DataFrame) -> DataFrame:
             f"coalesce({phase_below}, later_phase, -1) AS phase",
         )
         .where("opens AND (phase + later_edges + index) % 2 = 0")
-        .selectExpr("file", "explode(sequence(first_line, last_line)) AS number", "first_line")
+        .withColumn("number", F.explode(F.sequence("first_line", "last_line")))
+        .select("file", "number", "first_line", "breaks_early")
     )
 
 
@@ -149,16 +162,18 @@ def _numbered_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
+def _lines_except(lines: DataFrame, others: DataFrame) -> DataFrame:
+    return lines.join(others, LINE, "left_anti").withColumnRenamed("number", "first_line")
+
+
 def _joined(lines: DataFrame, spanned: DataFrame) -> DataFrame:
-    place = ["file", "number"]
-    single = lines.join(spanned, place, "left_anti").withColumnRenamed("number", "first_line")
     several = summarise(
-        lines.join(spanned, place),
+        lines.join(spanned, LINE),
         ["file", "file_name", "first_line"],
         position="min(position)",
         line=r"array_join(sort_array(collect_list(struct(number, line))).line, '\n')",
     )
-    return single.unionByName(several).selectExpr("* EXCEPT (line)", _without_return("line"))
+    return _lines_except(lines, spanned).unionByName(several)
 
 
 def _without_return(text: str) -> str:

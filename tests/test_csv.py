@@ -12,7 +12,7 @@ from kindred.jobs.dumps import convert_dump, publish_dump, publish_with_quaranti
 from kindred.sources.csv_files import read_by_header, read_by_position
 from kindred.sources.csv_splits import CsvRecords
 from kindred.sources.topic import open_topic
-from tests.helpers import DUMP_HEADER, dump_line, rows, write_lines
+from tests.helpers import DUMP_HEADER, dump_line, recorded_stages, rows, write_lines
 
 CELLS = ["a", "b", "c"]
 
@@ -118,6 +118,37 @@ def test_good_lines_are_published_under_their_own_keys(spark, tmp_path, dump, ca
     assert {batch.row_group(0).column(0).compression for batch in batches} == {"GZIP"}
 
 
+def test_line_breaks_in_tags_cost_publishing_no_further_scan(spark, tmp_path):
+    lines = [dump_line("ann", number, 7, tags='"one\ntwo\nthree"') for number in range(50)]
+    path = write_lines(tmp_path / "dump.csv", [DUMP_HEADER, *lines])
+    topic = open_topic(str(tmp_path / "topics"))
+    with recorded_stages(spark) as stages:
+        publish_dump(spark, path, topic, keep_order=True)
+    assert topic.read(spark).count() == 50
+    assert sum(stage.inputRecords() for stage in stages) == 2 * 151
+
+
+@pytest.mark.parametrize(
+    "last", ["", dump_line('"two\nlines"', 1, 7), dump_line("ann", 1, 7, status='"2\n"')]
+)
+def test_publishing_finds_the_events_of_the_whole_records(
+    spark, tmp_path, warehouse, split_bytes, last
+):
+    names = ["ann", "", '"lee, ""jr"""', "#", " a\rb "]
+    tags = ['"\n"', '"a\r\n\r\nb"', '"""\n"""', f'"\n{dump_line("inner", 1, 1)}\n",x', '"open', ""]
+    lines = [dump_line(n, 1, s, tags=t) for n in names for s in (7, "", "x") for t in tags]
+    lines += ['ann,1,,,,7,2,"\n"', 'ann,1,,,,7,,"\n"', "ann,1"]
+    path = write_lines(tmp_path / "dump.csv", [DUMP_HEADER, *lines, *lines, last])
+    topics = [open_topic(str(tmp_path / name)) for name in ("needed", "whole")]
+    bad_lines = publish_dump(spark, path, topics[0], keep_order=True)
+    publish_with_quarantine(warehouse, path, topics[1])
+
+    found, expected = (rows(topic.read(spark).select("offset_no", "payload")) for topic in topics)
+    assert found == expected
+    assert len(found) == 62 + bool(last)
+    assert bad_lines == warehouse.read("rejected_lines").count() == 124
+
+
 def test_publishing_again_continues_the_offsets(spark, tmp_path, dump):
     topic = open_topic(str(tmp_path / "topics"))
     for _ in range(2):
