@@ -4,7 +4,7 @@ import logging
 from datetime import UTC, datetime, time
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kindred.functions.days import parse_day_key, require_day_keys
@@ -12,7 +12,6 @@ from kindred.jobs.daily import compact_days, load_days
 from kindred.jobs.dumps import QUARANTINE, publish_with_quarantine
 from kindred.jobs.rebuild import REPLAY_ROLL_COUNT, replay_topic
 from kindred.operators.relational import summarise
-from kindred.sources.landing import LandingZone
 from kindred.sources.warehouse import Warehouse
 from kindred.streaming.landing import start_landing
 
@@ -38,11 +37,12 @@ def ingest_dump(warehouse: Warehouse, path: str, day_key: str) -> DataFrame:
     arrival = F.lit(datetime.combine(day, time(), UTC))
     messages = topic.subscribe(spark).withColumn("arrived_at", arrival)
     start_landing(messages, settings, REPLAY_ROLL_COUNT, name).awaitTermination()
-    compact_days(spark, settings, [day_key])
+    # What landing and compaction have stored is counted while the next stage reads it.
+    landed, compacted = compact_days(spark, settings, [day_key]), Observation()
 
     entries = [warehouse.read(f"{quarantine}_tally").selectExpr("'publish'", "*")]
-    if load_days(warehouse, [day_key]):
-        entries += _count_stored(warehouse, day_key)
+    if load_days(warehouse, [day_key], compacted):
+        entries += _count_stored(warehouse, day_key, landed[day_key], compacted.get["lines"])
     ledger = reduce(DataFrame.union, entries).toDF(*LEDGER_KEY, "line_count")
     ledger = warehouse.store(f"ingest_ledger_{day:%y%m%d}", ledger)
     report_imbalances(ledger)
@@ -59,16 +59,18 @@ def report_imbalances(ledger: DataFrame) -> None:
             LOG.warning("The %s stage holds %d lines, but %d were published", stage, held, sent)
 
 
-def _count_stored(warehouse: Warehouse, day_key: str) -> list[DataFrame]:
-    def count(lines: DataFrame, stage: str, source: str, outcome: str = "'stored'") -> DataFrame:
-        keys = lines.select(F.lit(stage), F.lit(source), F.expr(outcome)).toDF(*LEDGER_KEY)
-        return summarise(keys, LEDGER_KEY, line_count="count(*)")
-
-    zone, batch = LandingZone(warehouse.spark, warehouse.settings), warehouse.batch_name(day_key)
+def _count_stored(
+    warehouse: Warehouse, day_key: str, landed: int, compacted: int
+) -> list[DataFrame]:
+    text_stages = warehouse.spark.sql(
+        "VALUES ('land', :day, 'stored', :landed), ('compact', :day, 'stored', :compacted)",
+        {"day": day_key, "landed": landed, "compacted": compacted},
+    )
+    batch = warehouse.batch_name(day_key)
     # A published event has every field, so a null is a number that its column could not hold.
-    fit = "if(score IS NULL OR status IS NULL, 'out_of_range', 'stored')"
+    fit = F.expr("if(score IS NULL OR status IS NULL, 'out_of_range', 'stored')")
+    loaded = warehouse.read(batch).select(F.lit("load"), F.lit(batch), fit)
     return [
-        count(zone.read_landed([day_key]), "land", day_key),
-        count(zone.read_compacted([day_key]), "compact", day_key),
-        count(warehouse.read(batch), "load", batch, fit),
+        text_stages.toDF(*LEDGER_KEY, "line_count").where("line_count > 0"),
+        summarise(loaded.toDF(*LEDGER_KEY), LEDGER_KEY, line_count="count(*)"),
     ]

@@ -44,7 +44,7 @@ def test_a_large_day_is_compacted_into_ordered_parts(spark, settings):
     lines = [f"line {number}" for number in range(300)]
     for start in range(0, 300, 30):
         land(settings, DAY, f"{start:03d}", lines[start : start + 30])
-    compact_days(spark, settings, [DAY], part_bytes=700)
+    assert compact_days(spark, settings, [DAY], part_bytes=700) == {DAY: 300}
 
     parts = compacted_parts(settings, DAY)
     assert len(parts) == 4

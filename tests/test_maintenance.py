@@ -14,7 +14,16 @@ from kindred.schemas import EVENT, PROFILE, RATING, SUGGESTION
 from kindred.sources import tables
 from kindred.sources.landing import LandingZone
 from kindred.sources.warehouse import Warehouse
-from tests.helpers import DUMP_HEADER, day_folder, dump_line, frame, payload, rows, write_lines
+from tests.helpers import (
+    DUMP_HEADER,
+    day_folder,
+    dump_line,
+    frame,
+    payload,
+    recorded_stages,
+    rows,
+    write_lines,
+)
 
 TEXT_TABLES = {
     "completed_list": (RATING, ["bob,1,2", "bob,2,10", "bob,3,4", "bob,4,5", ",,", ",,"]),
@@ -92,6 +101,26 @@ def test_a_ledger_accounts_for_every_line_and_reports_a_stage_that_differs(
     assert "The land stage holds 3 lines, but 2 were published" in caplog.text
 
 
+def test_a_ledger_reads_what_each_stage_stored_once(spark, tmp_path, settings, warehouse):
+    dump = write_lines(tmp_path / "dump.csv", [DUMP_HEADER, *[dump_line("a", 1, 7)] * 97])
+    write_lines(day_folder(settings, DAY) / "anime-events.other", ["", "{broken", "null"])
+    ledger = rows(ingest_dump(warehouse, dump, DAY))
+    assert [row[3] for row in ledger] == [100, 100, 3, 97, 97, 1]
+
+    # A repeated call has nothing left to publish or land.
+    with recorded_stages(spark) as stages:
+        assert rows(ingest_dump(warehouse, dump, DAY)) == ledger
+    assert [stage.inputRecords() for stage in stages].count(100) == 3
+
+
+@pytest.mark.parametrize("has_folder", [False, True])
+def test_a_ledger_has_no_rows_for_stages_without_lines(tmp_path, settings, warehouse, has_folder):
+    if has_folder:
+        day_folder(settings, DAY).mkdir(parents=True)
+    ledger = ingest_dump(warehouse, write_lines(tmp_path / "dump.csv", [DUMP_HEADER, "a"]), DAY)
+    assert rows(ledger) == [("publish", "dump.csv", why, 1) for why in ("short_row", "skipped")]
+
+
 @pytest.fixture
 def purge(spark, settings, warehouse):
     """Fill all three stores, and return the call that purges the account "zoë" from them."""
