@@ -1,7 +1,8 @@
 """Applying daily batches of events ``(dt, seq, user_name, anime_id, score, status)`` to a base.
 
 Any number of days is applied in one pass, with the result of applying them one at a time, oldest
-first. ``batch`` names the columns that tell the batches apart and order them.
+first. ``batch`` names the columns that tell the batches apart and order them; a single batch
+needs none.
 """
 
 from collections.abc import Sequence
@@ -56,7 +57,7 @@ def apply_with_retractions(
         f"status != {COMPLETED} OR score IS NOT NULL"
     )
     verdict = f"if(status = {COMPLETED}, bigint(score), NULL)"
-    latest = f"max_by({verdict}, struct({', '.join(batch)}, seq))"
+    latest = f"max_by({verdict}, struct({', '.join([*batch, 'seq'])}))"
     return _override(base, summarise(telling, RATING_KEY, score=latest))
 
 

@@ -10,7 +10,16 @@ from kindred.jobs.rebuild import backfill_base, fill_from_dump
 from kindred.schemas import EVENT_COLUMNS, RATING
 from kindred.sources.files import number_lines
 from kindred.sources.landing import LandingZone
-from tests.helpers import DUMP_HEADER, day_folder, dump_line, frame, payload, rows, write_lines
+from tests.helpers import (
+    DUMP_HEADER,
+    day_folder,
+    dump_line,
+    frame,
+    payload,
+    recorded_stages,
+    rows,
+    write_lines,
+)
 
 DAY, NEXT_DAY = "24-03-05", "24-3-6"
 
@@ -97,6 +106,32 @@ def test_refresh_merges_the_day_and_can_be_repeated(spark, settings, stocked):
     assert stocked.batches().read().count() == 3
 
 
+@pytest.mark.parametrize(
+    ("mode", "expected"),
+    [
+        ("update", [("bob", 1, 2), ("bob", 2, 10), ("bob", 3, 6)]),
+        ("upsert", [("", 4, 9), ("bob", 1, 2), ("bob", 2, 10), ("bob", 3, 6)]),
+        ("retract", [("", 4, 9), ("bob", 1, 5), ("bob", 3, 6)]),
+    ],
+)
+def test_a_single_day_with_repeats_and_nulls_is_merged(spark, settings, stocked, mode, expected):
+    saves = [(3, 8, 2), (3, 6, 2), (1, 5, 2), (1, 300, 2), (2, 1, 4)]
+    lines = [*(payload("bob", *save) for save in saves), payload("", 4, 9, 2), "", "{broken"]
+    land(settings, DAY, 1, lines * 2)
+    compact_days(spark, settings, [DAY])
+    refresh(spark, settings, [DAY], mode)
+    assert rows(stocked.base().read()) == expected
+
+
+def test_a_single_day_is_not_regrouped_across_batches(spark, settings):
+    land(settings, DAY, 1, [payload("ann", title, 7, 2) for title in range(97)])
+    compact_days(spark, settings, [DAY])
+    with recorded_stages(spark) as stages:
+        refresh(spark, settings, [DAY], "upsert")
+    # Once for the last score of each key, and once to meet the base.
+    assert [stage.shuffleWriteRecords() for stage in stages].count(97) == 2
+
+
 def test_a_marked_day_without_lines_still_refreshes(spark, settings, stocked):
     day_folder(settings, DAY).mkdir(parents=True)
     compact_days(spark, settings, [DAY])
