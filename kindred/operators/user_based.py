@@ -22,7 +22,13 @@ from kindred.operators.neighbours import (
 )
 from kindred.operators.ranking import TIE_DECIMALS, Order, highest_first, top_per_group
 from kindred.operators.relational import scalar, summarise
-from kindred.runtime import broadcast_if_small, checkpoint, never_broadcast, spread_by
+from kindred.runtime import (
+    broadcast_if_small,
+    broadcast_within,
+    checkpoint,
+    never_broadcast,
+    spread_by,
+)
 from kindred.schemas import PROFILE_KEY
 
 SUGGESTION_COUNT = 15
@@ -34,13 +40,17 @@ def rate_titles(
     profile: DataFrame,
     measure: Measure = LOG_OVERLAP,
     neighbour_count: int = NEIGHBOUR_COUNT,
+    eager: bool = False,
 ) -> DataFrame:
     """``(anime_id, rating)`` for every title that a neighbour has and the profile lacks.
 
     It takes two scans of the ratings. The first shuffles only the profile's titles, and the
-    second only the neighbours' lists.
+    second only the neighbours' lists. With ``eager`` the first runs at once and its neighbours are
+    stored, so that the users are not ranked again for each use of them.
     """
     neighbours = find_neighbours(ratings, profile, measure, neighbour_count)
+    if eager:
+        neighbours = broadcast_within(checkpoint(neighbours), neighbour_count)
     return rate_by_neighbours(ratings, neighbours, profile, measure)
 
 

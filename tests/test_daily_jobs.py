@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from kindred.jobs.daily import compact_days, inspect_days, load_days, refresh
+from kindred.jobs.daily import compact_days, inspect_days, load_days, refresh, store_suggestions
 from kindred.jobs.rebuild import backfill_base, fill_from_dump
 from kindred.schemas import EVENT_COLUMNS, RATING
 from kindred.sources.files import number_lines
@@ -132,6 +132,17 @@ def test_a_single_day_is_not_regrouped_across_batches(spark, settings):
     assert [stage.shuffleWriteRecords() for stage in stages].count(97) == 2
 
 
+def test_storing_suggestions_ranks_the_users_once(spark, stocked):
+    users = [None, "", *(f"user {number}" for number in range(95))]
+    scores = [(1, 2), (1, 2), (2, 10), (3, 4), (4, None)]
+    base = frame(spark, [(user, *score) for user in users for score in scores], RATING)
+    stocked.base().replace(base.coalesce(1))
+    with recorded_stages(spark) as stages:
+        rates = rows(store_suggestions(stocked, neighbour_count=10))
+    assert rates == [(3, pytest.approx(4)), (4, None)]
+    assert [stage.shuffleReadRecords() for stage in stages].count(len(users)) == 1
+
+
 def test_a_marked_day_without_lines_still_refreshes(spark, settings, stocked):
     day_folder(settings, DAY).mkdir(parents=True)
     compact_days(spark, settings, [DAY])
